@@ -1,0 +1,32 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
