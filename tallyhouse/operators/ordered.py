@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import Expression, as_column
 from tallyhouse.operators.joins import equi_join
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize
 
 type Ordering = Sequence[Column | str]
@@ -91,7 +92,9 @@ def running(
     is_hot = hot.holds(group_by)
     ranges = rows.where(is_hot).repartitionByRange(*group_by, *order_by)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    completed = _add_earlier_slices(windowed(sliced, [*group_by, "_slice"]), sliced, group_by, aggregates)
+    # Hashing would put several slices into one task and leave others idle.
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    completed = _add_earlier_slices(windowed(one_per_task, [*group_by, "_slice"]), sliced, group_by, aggregates)
     return windowed(rows.where(~is_hot), group_by).unionByName(completed) if group_by else completed
 
 
