@@ -15,9 +15,11 @@ def customer_clusters(lines: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     The measures have long tails and different units, so k-means sees their standardized logarithms.
     """
     customers = rfm_measures(lines)
-    if customers.isEmpty():
+    measures = ("recency_days", "frequency", "monetary")
+    # Spark's k-means fails unless there are two different points.
+    if customers.select(*measures).distinct().limit(2).count() < 2:
         return customers.withColumn("cluster", F.lit(0))
-    logarithms = F.array(*(F.log1p(name) for name in ("recency_days", "frequency", "monetary")))
+    logarithms = F.array(*(F.log1p(name) for name in measures))
     points = customers.withColumn("logarithms", array_to_vector(logarithms))
     points = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features").fit(points).transform(points)
     model = KMeans(k=segments, seed=seed, tol=1e-2, maxIter=40, predictionCol="cluster").fit(points)

@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
@@ -72,14 +72,14 @@ def _count_candidates(baskets: Baskets, candidates: DataFrame, candidate_count:
         support = np.concatenate(counts).astype(np.int64)
         return pa.table({"id": sets["id"], "support": support}).filter(support > 0)
 
-    postings = baskets.postings.select(
-        "*", *named(chunk=f"pmod(xxhash64(basket), {chunks})", block=f"explode(sequence(0L, {blocks - 1}))")
-    )
-    sets = candidates.select(
-        "*", *named(chunk=f"explode(sequence(0L, {chunks - 1}))", block=f"pmod(xxhash64(id), {blocks})")
-    )
-    tasks = postings.groupBy("chunk", "block").cogroup(sets.groupBy("chunk", "block"))
-    partial = tasks.applyInArrow(count_in_chunk, "id bigint, support bigint")
+    def in_tasks(rows: DataFrame, chunk: str, block: str) -> GroupedData:
+        placed = rows.select("*", *named(chunk=chunk, block=block))
+        numbered = placed.select(*rows.columns, *named(task=f"int(chunk * {blocks} + block)"))
+        return numbered.repartitionById(chunks * blocks, "task").groupBy("task")
+
+    postings = in_tasks(baskets.postings, f"pmod(xxhash64(basket), {chunks})", f"explode(sequence(0, {blocks - 1}))")
+    sets = in_tasks(candidates, f"explode(sequence(0, {chunks - 1}))", f"pmod(xxhash64(id), {blocks})")
+    partial = postings.cogroup(sets).applyInArrow(count_in_chunk, "id bigint, support bigint")
     return partial.groupBy("id").agg(*named(support="sum(support)"))
 
 

@@ -94,9 +94,10 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Shed rows whose key is not among `keys`, if that can be done without a shuffle.
 
     This only saves work for a later step that ignores such rows anyway. With too many keys to
-    broadcast, all rows stay.
+    broadcast, all rows stay. It is written as a filter, which Spark moves down to the scan more reliably
+    than a join.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    return rows.where(F.struct(*keys.columns).isin(F.broadcast(keys))) if fits_broadcast(keys) else rows
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

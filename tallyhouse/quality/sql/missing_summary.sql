@@ -1,9 +1,12 @@
+-- NaN is sought as text because DuckDB answers isnan() from Parquet statistics, which leave NaN out.
 WITH filled AS (
     SELECT
         count(*) AS total,
         [
             count(invoiceno), count(stockcode), count(description), count(quantity), count(invoicedate),
-            count(*) FILTER (NOT isnan(unitprice)), count(*) FILTER (NOT isnan(customerid)), count(country)
+            count(*) FILTER (unitprice::VARCHAR NOT LIKE '%nan'),
+            count(*) FILTER (customerid::VARCHAR NOT LIKE '%nan'),
+            count(country)
         ] AS counts
     FROM sheet_rows
 ),

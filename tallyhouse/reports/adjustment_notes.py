@@ -1,8 +1,10 @@
 """Sort the free-text notes on stock adjustments into causes, forgiving typos."""
 
 from collections.abc import Mapping
+from itertools import product
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
@@ -11,8 +13,8 @@ from tallyhouse.reports.adjustments import negative_non_cancelled
 # Causes with the words that point to them. Where a note fits several equally well, the earlier cause wins.
 CAUSE_WORDS = {
     "damage": """
-        damage broken breakage crush crack chip smash dent torn scratch stain faded mould mold moth rusty
-        leak wet damp flood tipped dropped faulty
+        damage broken breakage crush crack chip smash dent torn scratch stain faded mould mouldy moth
+        rusty leak wet damp flood tipped dropped faulty
     """,
     "loss": "lost loss missing located stolen theft shrinkage vanished",
     "disposal": "thrown scrap destroy dispose discard expired unsaleable",
@@ -24,33 +26,47 @@ CAUSE_WORDS = {
 NO_NOTE = "no note"
 UNRECOGNISED = "other"
 
-# Endings that a word may add to a cause word, and the shortest cause word that may be misspelt.
-_ENDINGS = "(S|ES|D|ED|PED|ING|LY|Y|MENT)?"
-_SHORTEST_FUZZY_WORD = 6
+# The endings that a cause word may take.
+_ENDINGS = ("", "s", "es", "d", "ed", "ped", "ing", "ly", "ment")
+
+# Shorter words differ from too many others by one letter for a typo in them to be forgiven.
+_SHORTEST_FORGIVEN = 7
+
+
+def _spellings(spark: SparkSession, cause_words: Mapping[str, str]) -> DataFrame:
+    """Every form of every cause word, and the longer forms once more for each letter left out."""
+    spellings = []
+    for priority, (cause, words) in enumerate(cause_words.items()):
+        for word, ending in product(words.upper().split(), _ENDINGS):
+            form = word + ending.upper()
+            meaning = {"form": form, "priority": priority, "cause": cause, "cause_word": word}
+            gaps = range(len(form) + 1) if len(form) >= _SHORTEST_FORGIVEN else [len(form)]
+            spellings += [{"spelling": form[:gap] + form[gap + 1 :], **meaning} for gap in gaps]
+    return spark.createDataFrame(pa.Table.from_pylist(spellings))
 
 
 def adjustment_note_groups(cleaned: DataFrame, cause_words: Mapping[str, str] = CAUSE_WORDS) -> DataFrame:
     """One row per distinct upper-case note with its `cause`, the `cause_word` behind it, lines and units.
 
-    Every word of a note is compared with the cause words. A word matches with a common ending or, less
-    strongly, with one wrong, missing or extra letter or two letters swapped.
+    Two words that differ by a wrong, missing or extra letter, or by two swapped ones, become equal when each
+    loses at most one letter. That turns matching with typos into a join. An exact match beats a forgiven one.
     """
     notes = (
         negative_non_cancelled(cleaned)
         .groupBy(*named(note="upper(product_description)"))
         .agg(*named(line_count="count(*)", lost_units="-sum(quantity)"))
-        .withColumn("words", F.array_distinct(F.split("note", r"\P{L}+")))
     )
-    terms = ", ".join(
-        f"struct({priority} AS priority, {cause!r} AS cause, {term.upper()!r} AS term)"
-        for priority, (cause, words) in enumerate(cause_words.items())
-        for term in words.split()
+    shortened = (
+        notes.withColumn("word", F.explode_outer(F.array_distinct(F.split("note", r"\P{L}+"))))
+        .withColumn("gap", F.expr("explode_outer(sequence(0, length(word)))"))
+        .withColumn("spelling", F.expr("concat(left(word, gap), substring(word, gap + 2))"))
     )
-    exact = f"startswith(word, it.term) AND substring(word, length(it.term) + 1) RLIKE '^{_ENDINGS}$'"
-    swapped = "levenshtein(word, it.term, 2) = 2 AND array_sort(split(word, '')) = array_sort(split(it.term, ''))"
-    misspelt = f"length(it.term) >= {_SHORTEST_FUZZY_WORD} AND (levenshtein(word, it.term, 1) = 1 OR {swapped})"
-    typos = f"array_min(transform(words, word -> CASE WHEN {exact} THEN 0 WHEN {misspelt} THEN 1 END))"
-    scored = f"transform(array({terms}), it -> struct({typos} AS typos, it.priority, it.cause, it.term))"
-    matched = notes.withColumn("best", F.expr(f"array_min(filter({scored}, it -> it.typos IS NOT NULL))"))
+    # The spellings depend on the cause words alone, not on the data.
+    matches = shortened.join(F.broadcast(_spellings(cleaned.sparkSession, cause_words)), "spelling", "left")
+    best = f"""
+        min(struct(word != form, priority, cause, cause_word))
+        FILTER (WHERE word = form OR length(form) >= {_SHORTEST_FORGIVEN})
+    """
+    judged = matches.groupBy(*notes.columns).agg(*named(best=best))
     cause = f"coalesce(best.cause, nvl2(note, '{UNRECOGNISED}', '{NO_NOTE}'))"
-    return matched.select(*named(cause=cause), "note", *named(cause_word="best.term"), "line_count", "lost_units")
+    return judged.select(*named(cause=cause), "note", "best.cause_word", "line_count", "lost_units")

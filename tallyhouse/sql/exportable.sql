@@ -1,7 +1,9 @@
 -- The sheet rows whose numbers fit the staging types, as a CSV export gives them back.
+-- NaN is sought as text because DuckDB answers isnan() from Parquet statistics, which leave NaN out.
 WITH cells AS (
     SELECT * REPLACE (
-        if(isnan(unitprice), NULL, unitprice) AS unitprice, if(isnan(customerid), NULL, customerid) AS customerid
+        if(unitprice::VARCHAR LIKE '%nan', NULL, unitprice) AS unitprice,
+        if(customerid::VARCHAR LIKE '%nan', NULL, customerid) AS customerid
     )
     FROM sheet_rows
 )
