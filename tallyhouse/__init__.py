@@ -1,3 +1,7 @@
 """Tallyhouse turns raw invoice lines into a checked sales warehouse and its reports, on Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

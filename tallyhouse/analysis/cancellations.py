@@ -12,14 +12,14 @@ from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.ordered import running, running_max, running_min, running_sum
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def match_cancellations(lines: DataFrame) -> DataFrame:
     """Link each cancellation to the customer's latest earlier purchase of the product, and compare units."""
     columns = [*PURCHASE, "invoice_date", "staging_id", "quantity"]
-    sales = completed(lines, *PURCHASE).select(*columns)
-    matched = asof_join(cancelled(lines).select(*columns), sales, PURCHASE, "invoice_date", "staging_id", "sale")
+    cancellations, sales = cancelled(lines).select(*columns), completed(lines, *PURCHASE).select(*columns)
+    matched = asof_join(cancellations, sales, PURCHASE, "invoice_date", "staging_id", "sale", rows_are_few=True)
     outcomes = {
         "unidentified": ~is_known(*PURCHASE),
         "no_sale": "sale IS NULL",

@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import if_known, is_known, or_unknown
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.ordered import running, running_sum
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 RFM_LEVELS = 5
 

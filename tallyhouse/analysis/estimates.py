@@ -8,6 +8,7 @@ from tallyhouse.analysis.trends import EVERYTHING
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import match_key, or_unknown
+from tallyhouse.scratch import materialize
 
 # A HyperLogLog sketch of 2^15 buckets has a standard error of about 0.6%.
 _LOG_BUCKETS = 15
@@ -17,6 +18,8 @@ _COUNTED = {"invoices": "invoice_no", "products": "stock_code", "customers": "cu
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_SKETCH_GROUPS = 1_000
+
 
 def monthly_sketches(staging: DataFrame) -> DataFrame:
     """Per month, its raw rows and a sketch each of its distinct invoices, products and customers."""
@@ -50,9 +53,13 @@ def approx_invoice_quantiles(lines: DataFrame) -> DataFrame:
 def approx_frequent_products(staging: DataFrame, share: float = 0.002) -> DataFrame:
     """Every stock code on more than `share` of the raw rows that have one, and none on less than half that.
 
-    The sketch errs by under a quarter of `share`, so the line is drawn midway, at three quarters.
+    The sketches err by under a quarter of `share`, so the line is drawn midway, at three quarters.
     """
     codes = staging.select(*named(code=match_key("stock_code"))).dropna()
-    sketch = f"approx_top_k(code, {round(2 / share)}, {round(20 / share)})"
-    leaders = codes.agg(*named(total="count(*)", leaders=sketch)).select("total", F.inline("leaders"))
-    return leaders.where(f"count > {0.75 * share} * total").select(*named(stock_code="item", estimated_lines="count"))
+    tracked = round(20 / share)
+    # Groups of input splits are sketched apart and their counts added, so no task takes a sketch from every split.
+    groups = codes.groupBy(*named(splits=F.spark_partition_id() % _SKETCH_GROUPS))
+    sketches = materialize(groups.agg(*named(lines="count(*)", leaders=f"approx_top_k(code, {tracked}, {tracked})")))
+    leaders = sketches.select(F.inline("leaders").alias("stock_code", "lines"))
+    estimates = leaders.groupBy("stock_code").agg(*named(estimated_lines="sum(lines)"))
+    return estimates.where(F.col("estimated_lines") > sketches.agg(F.sum("lines")).scalar() * (0.75 * share))

@@ -5,24 +5,43 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import match_key, or_unknown
+from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running, running_sum
 
 
 def invoice_summary(lines: DataFrame) -> DataFrame:
     """One header per invoice number. `is_mixed` marks those whose lines disagree on customer or country."""
-    header = named(
-        invoice_time="min(invoice_date)",
-        customer_id="min_by(customer_id, nvl2(customer_id, staging_id, NULL))",
-        country="min_by(country, nvl2(country, staging_id, NULL))",
-        line_count="count(*)",
-        products="count(DISTINCT stock_code)",
-        units="coalesce(sum(quantity), 0)",
-        net_revenue="CAST(sum(net_revenue) AS decimal(28,4))",
-        is_cancellation="bool_or(transaction_status = 'Cancelled')",
-        is_mixed="(min(customer_id) != max(customer_id) OR min(country) != max(country)) IS TRUE",
+    numbered = lines.where("invoice_no IS NOT NULL")
+    # Spark must sort to aggregate text, so text stays in the key until lines have shrunk to a row per buyer.
+    buyers = numbered.groupBy("invoice_no", "customer_id", "country").agg(
+        *named(
+            first_id="min(staging_id)",
+            first_time="min(invoice_date)",
+            lines="count(*)",
+            units="sum(quantity)",
+            net="sum(net_revenue)",
+            is_cancelled="bool_or(transaction_status = 'Cancelled')",
+        )
+    )
+    headers = buyers.groupBy("invoice_no").agg(
+        *named(
+            invoice_time="min(first_time)",
+            customer_id="min_by(customer_id, nvl2(customer_id, first_id, NULL))",
+            country="min_by(country, nvl2(country, first_id, NULL))",
+            line_count="sum(lines)",
+            units="coalesce(sum(units), 0)",
+            net_revenue="sum(net)",
+            is_cancellation="bool_or(is_cancelled)",
+            is_mixed="(min(customer_id) != max(customer_id) OR min(country) != max(country)) IS TRUE",
+        )
+    )
+    products = numbered.groupBy("invoice_no").agg(*named(products="count(DISTINCT stock_code)"))
+    return conform(
+        headers.join(products, "invoice_no"),
+        """invoice_no string, invoice_time timestamp_ntz, customer_id string, country string, line_count bigint,
+        products bigint, units bigint, net_revenue decimal(28,4), is_cancellation boolean, is_mixed boolean""",
     )
-    return lines.where("invoice_no IS NOT NULL").groupBy("invoice_no").agg(*header)
 
 
 def stratified_invoice_sample(staging: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:

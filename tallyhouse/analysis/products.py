@@ -14,7 +14,7 @@ from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running, running_sum
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # A product falls into the first class whose share of revenue the better products have not yet used up.
 CLASS_SHARES = {"A": Fraction(80, 100), "B": Fraction(95, 100)}
@@ -114,7 +114,7 @@ def adjustment_valuation(lines: DataFrame) -> DataFrame:
     identity = ["staging_id", "stock_code", "invoice_date"]
     losses = lines.where("transaction_status = 'Adjustment'").select(*identity, *named(lost_units="-bigint(quantity)"))
     sales = completed(lines, "stock_code").select(*identity, "unit_price")
-    priced = asof_join(losses, sales, ["stock_code"], "invoice_date", "staging_id", "sale")
+    priced = asof_join(losses, sales, ["stock_code"], "invoice_date", "staging_id", "sale", rows_are_few=True)
     return priced.select(
         *losses.columns,
         *named(last_price="sale.unit_price", lost_value="CAST(lost_units * sale.unit_price AS decimal(28,4))"),

@@ -6,8 +6,8 @@ from tallyhouse.analysis import baskets, cancellations, customers, estimates, in
 from tallyhouse.analysis.lines import read_sales_lines
 from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.layers.dimensions import PRODUCT
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_staging
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import if_known, or_unknown
 from tallyhouse.operators.frames import conform
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 EVERYTHING = "ALL"
 

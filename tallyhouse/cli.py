@@ -15,7 +15,7 @@ from tallyhouse.plans import incremental, ingest, layout, publish, refresh
 from tallyhouse.plans.run import CheckFailed, Run
 from tallyhouse.quality.constraints import WAREHOUSE_RULES, constraint_violations
 from tallyhouse.quality.profiling import describe_schema
-from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE, STAGING_SCHEMA, STAGING_TABLE
+from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE, STAGING_SCHEMA
 from tallyhouse.session import build_session
 from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.storage.audit import audit_history
@@ -35,14 +35,9 @@ STREAMS = {
     ),
 }
 
-logger = logging.getLogger(__name__)
-
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Run:
-    warehouse = Warehouse(spark, args.warehouse)
-    run = Run(warehouse, args.run_id) if args.run_id else Run(warehouse)
-    logger.info("If this run stops, finish it with --run-id %s", run.id)
-    return run
+    return Run.start(Warehouse(spark, args.warehouse), args.run_id)
 
 
 def _export_workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,12 +52,9 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild, check and log every layer from the staged lines."""
-    run = _run(spark, args)
-    if args.staging:
-        staging = spark.read.schema(STAGING_SCHEMA).parquet(args.staging)
-    else:
-        staging = run.warehouse.read(STAGING_TABLE)
-    refresh.refresh_warehouse(run, staging, args.namespace, args.until)
+    refresh.refresh_warehouse(
+        spark, args.staging, args.warehouse, namespace=args.namespace, run_id=args.run_id, until=args.until
+    )
     return _history(spark, args)
 
 

@@ -1,7 +1,6 @@
 """The analytics layer: every cleaned line with its money measures, calendar features and indicators."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_name, month_name, weekend_flag
 from tallyhouse.functions.expressions import named

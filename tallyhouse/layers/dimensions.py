@@ -94,7 +94,7 @@ TEXT_DIMENSIONS = (PRODUCT, CUSTOMER, COUNTRY)
 
 def build_dim_date(lines: DataFrame) -> DataFrame:
     """One row per day on which something was invoiced. Gaps stay, and there is no unknown member."""
-    days = lines.select(F.to_date("invoice_date").alias("full_date")).dropna().distinct()
+    days = lines.where("invoice_date IS NOT NULL").select(*named(full_date="to_date(invoice_date)")).distinct()
     attributes = named(
         date_key=date_key("full_date"),
         calendar_year="year(full_date)",

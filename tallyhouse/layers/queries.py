@@ -11,8 +11,8 @@ from tallyhouse.plans import refresh
 from tallyhouse.plans.incremental import store_upserted
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_prior_dimensions, read_staging, read_table
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.calendar import date_key
 from tallyhouse.functions.expressions import named
 from tallyhouse.layers.dimensions import TEXT_DIMENSIONS, TextDimension
 from tallyhouse.layers.fact import loaded_value
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 LINE_COUNT = "line_count"
 

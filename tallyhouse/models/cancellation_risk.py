@@ -8,8 +8,8 @@ from tallyhouse.functions.text import is_known
 from tallyhouse.models.evaluation import Evaluated, area_under_roc, fit_probability
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.joins import LookupTable, lookup_all
+from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
-from tallyhouse.storage.scratch import materialize
 
 _FOLDS = 5
 _HOLDOUT_FOLD = -1

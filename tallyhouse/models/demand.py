@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analysis.lines import completed, with_age
 from tallyhouse.functions.expressions import named
 from tallyhouse.models.evaluation import Evaluated
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # A line counts half as much towards its product's share after this many days.
 HALF_LIFE_DAYS = 112

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 SCORES_TABLE = "model_scores"
@@ -28,13 +29,17 @@ class Evaluated(NamedTuple):
 def fit_probability(training: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
     """Fit a logistic regression and return it as a plain expression over the `features` columns.
 
+    The features are logarithms, for which one decimal is precise enough. Examples that are then alike are
+    merged and weighted, so the solver's many passes are over a grid of points instead of all rows.
     Without examples of both outcomes there is nothing to learn, and everyone gets the same smoothed rate.
     """
-    examples, positives = training.selectExpr("count(*)", f"count_if({label})").first()
+    grid = named(features=F.array(*(F.rint(F.col(name) * 10) / 10 for name in features)), label=f"double({label})")
+    points = materialize(training.groupBy(*grid).agg(*named(weight="count(*)")))
+    examples, positives = (total or 0 for total in points.selectExpr("sum(weight)", "sum(weight * label)").first())
     if positives in (0, examples):
         return F.lit((positives + 1) / (examples + 2))
-    points = training.select(*named(features=array_to_vector(F.array(*features)), label=f"double({label})"))
-    model = LogisticRegression(regParam=penalty, tol=1e-4, maxIter=50).fit(points)
+    solver = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, maxIter=50)
+    model = solver.fit(points.withColumn("features", array_to_vector("features")))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -20,7 +20,7 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.graph import both_ways
 from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.ordered import number_rows, running, running_sum
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # When two products count as bought together, and how much that weighs against popularity.
 MIN_SHARED_BASKETS = 5

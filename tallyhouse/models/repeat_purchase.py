@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analysis.lines import completed, with_age
 from tallyhouse.functions.expressions import named
 from tallyhouse.models.evaluation import Evaluated, area_under_roc, fit_probability
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # What is known about a customer, from `elapsed`: the days since each of their purchase days.
 _FEATURES = {
@@ -33,7 +33,7 @@ def repeat_purchase_model(lines: DataFrame, horizon_days: int = 90) -> Evaluated
     """
     sales = with_age(completed(lines, "customer_id"))
     purchase_days = materialize(sales.groupBy("customer_id", "age").agg(*named(revenue="sum(transaction_value)")))
-    training = materialize(_snapshot(purchase_days, 2 * horizon_days, horizon_days))
+    training = _snapshot(purchase_days, 2 * horizon_days, horizon_days)
     probability = fit_probability(training, list(_FEATURES), "bought_again", penalty=0.01)
     holdout = _snapshot(purchase_days, horizon_days, horizon_days)
     predictions = materialize(holdout.select("customer_id", "bought_again", *named(probability=probability)))

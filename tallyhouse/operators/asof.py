@@ -9,7 +9,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.ordered import running, running_max, running_min
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def asof_join(
@@ -21,16 +21,21 @@ def asof_join(
     name: str,
     *,
     forward: bool = False,
+    rows_are_few: bool = False,
 ) -> DataFrame:
     """Add to each row, as the struct `name`, the latest event with its key at or before its time.
 
     Both sides have the columns `on`, `time` (never null) and `row_id`; of simultaneous events the highest
     id wins. With `forward`, the match is the earliest event at or after the row's time, and the lowest id
     wins. A null key matches nothing, and a row without a match gets null.
+
+    With `rows_are_few`, the rows are computed first, so that events of other keys can be shed at the scan.
     """
-    rows = materialize(rows)
+    if rows_are_few:
+        rows = materialize(rows)
+        events = narrow_to(events, rows.select(*on))
     details = [column for column in events.columns if column not in (*on, time, row_id)]
-    candidates = narrow_to(events.dropna(subset=list(on)), rows.select(*on)).select(
+    candidates = events.dropna(subset=list(on)).select(
         *on, time, row_id, *named(_event=F.struct(time, row_id, *details), _is_row="false")
     )
     timeline = stack([rows.withColumn("_is_row", F.lit(True)), candidates])

@@ -11,7 +11,6 @@ Three things keep every task bounded, none of which changes a count:
 - Any other wide basket is cut into pieces, which meet each other in separate tiles.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -26,8 +25,8 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import reaches_share
 from tallyhouse.operators.joins import LookupTable, lookup, lookup_all
 from tallyhouse.operators.ordered import number_rows
+from tallyhouse.scratch import materialize
 from tallyhouse.session import task_count
-from tallyhouse.storage.scratch import materialize
 
 WIDE_BASKET = 2_000
 

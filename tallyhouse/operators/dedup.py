@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def _comparable(keys: Sequence[str], ignore_case: Sequence[str]) -> dict[str, str]:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.joins import LookupTable, lookup, lookup_all
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import materialize
 
 # Iterations between checkpoints. This bounds both the plan's depth and the work that a lost executor undoes.
 CHECKPOINT_INTERVAL = 5

@@ -19,8 +19,8 @@ from tallyhouse.functions.numbers import ratio, reaches_share
 from tallyhouse.operators.cooccurrence import Baskets, pair_counts
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import LookupTable, lookup, lookup_all, tiled_join
+from tallyhouse.scratch import materialize
 from tallyhouse.session import task_count
-from tallyhouse.storage.scratch import materialize
 
 # The baskets and the candidates that meet in one task.
 MIN_CHUNK_BASKETS = 8_192

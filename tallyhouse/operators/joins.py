@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.scratch import materialize
 from tallyhouse.session import broadcast_limit, in_parallel, shuffle_partitions
-from tallyhouse.storage.scratch import materialize
 
 # Rows from each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 1_000

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import Expression, as_column
 from tallyhouse.operators.joins import equi_join
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import materialize
 
 type Ordering = Sequence[Column | str]
 

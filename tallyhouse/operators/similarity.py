@@ -15,7 +15,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import ratio, reaches_share
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import LookupTable, lookup, lookup_all, tiled_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def similar_sets(records: DataFrame, threshold: Fraction) -> DataFrame:

@@ -15,8 +15,8 @@ SALT = "_salt"
 # A group this small cannot hold up a task, whatever its share of the rows.
 SMALLEST_HOT_GROUP = 10_000
 
-# Spark's limit on the size of a frequent-items sketch.
-_LARGEST_SKETCH = 1_000_000
+# How many rows of the smallest hot group are enough to estimate its size.
+_ROWS_PER_ESTIMATE = 100
 
 
 def _fingerprint(keys: Sequence[str]) -> str:
@@ -27,22 +27,21 @@ def _fingerprint(keys: Sequence[str]) -> str:
 class HotKeys:
     """Overloaded keys by fingerprint, each with the number of parts to split its rows into.
 
-    Fingerprints only steer where rows are processed. A key that shares one with a hot key is split
-    needlessly, which changes no result.
+    They only steer where rows are processed. A key that is wrongly taken for hot, or for cold, gives the same
+    result, so fingerprints and estimated sizes are good enough.
     """
 
     parts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find keys with over half a task's fair share of rows, in one pass with a fixed-size sketch."""
-        most = min(2 * shuffle_partitions(rows.sparkSession), _LARGEST_SKETCH)
-        tracked = min(32 * most, _LARGEST_SKETCH)
-        total, frequent = rows.agg(
-            *named(total="count(*)", frequent=f"approx_top_k({_fingerprint(keys)}, {most}, {tracked})")
-        ).first()
-        limit = max(total / most, SMALLEST_HOT_GROUP)
-        return cls({key: math.ceil(2 * size / limit) for key, size in frequent if size > limit})
+        """Find the keys with over half a task's fair share of rows, of which there are at most two per task."""
+        most = 2 * shuffle_partitions(rows.sparkSession)
+        fraction = min(1.0, _ROWS_PER_ESTIMATE / SMALLEST_HOT_GROUP)
+        sizes = rows.sample(fraction, seed=0).groupBy(*named(key=_fingerprint(keys))).agg(*named(size="count(*)"))
+        limit = F.greatest(sizes.agg(F.sum("size")).scalar() / most, F.lit(SMALLEST_HOT_GROUP * fraction))
+        overloads = sizes.select("key", (F.col("size") / limit).alias("overload")).where("overload > 1")
+        return cls({key: math.ceil(2 * overload) for key, overload in overloads.collect()})
 
     def __bool__(self) -> bool:
         return bool(self.parts)

@@ -22,8 +22,8 @@ from tallyhouse.plans.layout import in_layout_of
 from tallyhouse.plans.run import Check, Run
 from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, TableRules, constraint_violations
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, TEXT_COLUMNS
+from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
-from tallyhouse.storage.scratch import materialize
 
 MERGE_STEP = "Merge incoming lines"
 INCREMENT_STEP = "Extend star schema and fact_sales"

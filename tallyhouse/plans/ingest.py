@@ -11,12 +11,12 @@ from tallyhouse.plans.refresh import load_cleaned
 from tallyhouse.plans.run import Check, CheckFailed, Run
 from tallyhouse.quality import profiling
 from tallyhouse.schemas import BUSINESS_COLUMNS, QUARANTINE_TABLE, STAGING_TABLE
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_records import scan_lines, split_records
 from tallyhouse.sources.sheets import Screened
 from tallyhouse.sources.staging_csv import accepted_records, read_export, rejected_records, type_records
 from tallyhouse.sources.workbooks import read_workbooks
 from tallyhouse.storage.exports import csv_roundtrip, write_quality_report, write_staging_csv
-from tallyhouse.storage.scratch import materialize
 
 # The subfolders of an export.
 STAGING_FOLDER = "staging"

@@ -11,8 +11,8 @@ from tallyhouse.layers.dimensions import COUNTRY, CUSTOMER, DATE_TABLE, PRODUCT
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.refresh import read_star
 from tallyhouse.reports import adjustments, business
+from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 # The column of each business report whose sum lets a recipient check that they got all of it.

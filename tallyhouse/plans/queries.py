@@ -11,8 +11,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import incremental, layout, publish, refresh
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE, FACT_TABLE
+from tallyhouse.scratch import new_folder, new_namespace
 from tallyhouse.sources.deliveries import split_by_import_time
-from tallyhouse.sources.tables import read_staging, read_table
+from tallyhouse.sources.tables import read_staging, read_table, table_location
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -28,19 +29,17 @@ def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and check every layer, continuing the existing audit log; return the three new audit rows."""
-    run = Run.in_scratch(spark)
-    run.warehouse.replace(AUDIT_TABLE, read_table(spark, data_dir, "etl_audit_log"))
-    refresh.refresh_warehouse(run, read_staging(spark, data_dir), namespace=f"tallyhouse_{run.id}")
+    warehouse, staging = Warehouse.in_scratch(spark), table_location(data_dir, "staging_lines")
+    warehouse.replace(AUDIT_TABLE, read_table(spark, data_dir, "etl_audit_log"))
+    run = refresh.refresh_warehouse(spark, staging, warehouse.location, namespace=new_namespace())
     return run.audit_rows(refresh.CLEANED_STEP, refresh.ANALYTICS_STEP, refresh.STAR_STEP).drop("executed_at")
 
 
 def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a build before its fact table and resume it; return each table's size, revenue and audit rows."""
-    staging = read_staging(spark, data_dir)
-    stopped = Run.in_scratch(spark)
-    refresh.refresh_warehouse(stopped, staging, until="dimensions")
-    resumed = Run(Warehouse(spark, stopped.warehouse.location), stopped.id)
-    refresh.refresh_warehouse(resumed, staging)
+    locations = table_location(data_dir, "staging_lines"), new_folder(spark, "warehouse")
+    stopped = refresh.refresh_warehouse(spark, *locations, until="dimensions")
+    resumed = refresh.refresh_warehouse(spark, *locations, run_id=stopped.id)
     return refresh.warehouse_summary(resumed.warehouse)
 
 

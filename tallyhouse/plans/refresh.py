@@ -4,7 +4,7 @@ Each step stores its table, checks it, publishes it and logs it. A step that the
 published is skipped, so starting a stopped run again under its id finishes it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import first_match, named
@@ -16,7 +16,16 @@ from tallyhouse.operators.frames import row_count, stack
 from tallyhouse.plans.run import Check, Run
 from tallyhouse.quality import checks
 from tallyhouse.quality.duplicates import residual_duplicates
-from tallyhouse.schemas import ANALYTICS_TABLE, AUDIT_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, MEASURES
+from tallyhouse.schemas import (
+    ANALYTICS_TABLE,
+    AUDIT_TABLE,
+    CLEANED_TABLE,
+    FACT_TABLE,
+    LINE_COLUMNS,
+    MEASURES,
+    STAGING_SCHEMA,
+    STAGING_TABLE,
+)
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -126,24 +135,42 @@ def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions) -> DataFra
     return fact
 
 
-def refresh_warehouse(run: Run, staging: DataFrame, namespace: str | None = None, until: str = "fact") -> None:
-    """Run the `STAGES` in order, up to and including `until`, and offer the tables to SQL in `namespace`.
-
-    The namespace's views move on only when the last stage is done, so they always show one complete build.
-    """
+def run_stages(run: Run, staging: DataFrame, until: str = STAGES[-1]) -> None:
+    """Run the `STAGES` in order, up to and including `until`."""
     wanted = STAGES[: STAGES.index(until) + 1]
-    cleaned = load_cleaned(run, staging)
-    if "analytics" not in wanted:
-        return
-    analytics = load_analytics(run, cleaned)
-    if "dimensions" not in wanted:
-        return
-    dimensions = load_dimensions(run, analytics)
-    if "fact" not in wanted:
-        return
-    load_fact(run, analytics, dimensions)
-    if namespace:
+    load_cleaned(run, staging)
+    if "analytics" in wanted:
+        load_analytics(run, run.warehouse.read(CLEANED_TABLE))
+    if "dimensions" in wanted:
+        load_dimensions(run, run.warehouse.read(ANALYTICS_TABLE))
+    if "fact" in wanted:
+        dimensions = {table: run.warehouse.read(table) for table in DIMENSION_TABLES}
+        load_fact(run, run.warehouse.read(ANALYTICS_TABLE), dimensions)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    staging_location: str | None,
+    warehouse_location: str,
+    *,
+    namespace: str | None = None,
+    run_id: str | None = None,
+    until: str = STAGES[-1],
+) -> Run:
+    """Rebuild a warehouse from Parquet staged lines or, without a location, from its own staging table.
+
+    Pass the `run_id` of a stopped run to finish it. The views in the SQL `namespace` move on only when the
+    last stage is done, so they always show a complete build.
+    """
+    run = Run.start(Warehouse(spark, warehouse_location), run_id)
+    if staging_location:
+        staging = spark.read.schema(STAGING_SCHEMA).parquet(staging_location)
+    else:
+        staging = run.warehouse.read(STAGING_TABLE)
+    run_stages(run, staging, until)
+    if namespace and until == STAGES[-1]:
         run.warehouse.register(namespace)
+    return run
 
 
 def store_star(warehouse: Warehouse, staging: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """One run of a job against a warehouse: its checks, its audit rows and what it has already finished."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from tallyhouse.schemas import AUDIT_TABLE, CHECKS_TABLE
 from tallyhouse.storage.audit import log_load
 from tallyhouse.storage.warehouse import Verifier, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class CheckFailed(Exception):
     """A blocking check did not hold, so its load was not published."""
@@ -38,6 +41,13 @@ class Run:
     warehouse: Warehouse
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @classmethod
+    def start(cls, warehouse: Warehouse, run_id: str | None = None) -> "Run":
+        """Begin a run, or take up a stopped one, and announce its id."""
+        run = cls(warehouse, run_id) if run_id else cls(warehouse)
+        logger.info("Run id: %s. If this run stops, start it again under that id.", run.id)
+        return run
+
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Run":
         """A run against a new, empty warehouse in the cluster's shared scratch folder."""
@@ -69,8 +79,11 @@ class Run:
         )
         attempt = uuid.uuid4().hex
         self.warehouse.append(CHECKS_TABLE, outcomes, label=attempt)
-        failures = self.warehouse.read_loads(CHECKS_TABLE, attempt).where("blocking AND NOT passed").collect()
-        if failures:
+        results = self.warehouse.read_loads(CHECKS_TABLE, attempt).collect()
+        for row in results:
+            level, verdict = (logging.INFO, "PASS") if row.passed else (logging.WARNING, "FAIL")
+            logger.log(level, "%s %s: %s %s", verdict, table, row.check_name, row.findings)
+        if failures := [row for row in results if row.blocking and not row.passed]:
             raise CheckFailed("; ".join(f"{table}: {row.check_name} {row.findings}" for row in failures))
 
     def verifier(self, table: str, checks: Callable[[DataFrame], Sequence[Check]]) -> Verifier:

@@ -4,7 +4,9 @@ WITH existing (kind, member, key) AS (
     UNION ALL SELECT 'country', upper(country_name), country_key FROM country_members
 ),
 unseen (kind, member) AS (
-    SELECT unnest(['product', 'customer', 'country']), unnest([content.stock_code, content.customer_id, content.country])
+    SELECT
+        unnest(['product', 'customer', 'country']),
+        unnest([content.stock_code, content.customer_id, content.country])
     FROM inserted
     EXCEPT SELECT kind, member FROM existing
 ),

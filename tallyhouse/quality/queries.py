@@ -9,10 +9,10 @@ from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.plans.ingest import export_quality_report
 from tallyhouse.quality import checks, constraints, duplicates, profiling
 from tallyhouse.schemas import BUSINESS_COLUMNS, CLEANED_TABLE
+from tallyhouse.scratch import new_folder
 from tallyhouse.sources.sheets import normalize_names
 from tallyhouse.sources.tables import read_staging, read_table
 from tallyhouse.storage import audit
-from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.warehouse import Warehouse
 
 # What makes two stored facts the same line.

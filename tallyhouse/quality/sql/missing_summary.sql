@@ -14,7 +14,8 @@ per_column AS (
     SELECT
         total,
         unnest([
-            'invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date', 'unit_price', 'customer_id', 'country'
+            'invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date',
+            'unit_price', 'customer_id', 'country'
         ]) AS column_name,
         unnest(['string', 'string', 'string', 'bigint', 'timestamp_ntz', 'double', 'double', 'string']) AS data_type,
         total - unnest(counts) AS missing_count

@@ -13,21 +13,23 @@ from tallyhouse.reports.adjustments import negative_non_cancelled
 # Causes with the words that point to them. Where a note fits several equally well, the earlier cause wins.
 CAUSE_WORDS = {
     "damage": """
-        damage broken breakage crush crack chip smash dent torn scratch stain faded mould mouldy moth
+        damage broken breakage crush crack chip chipped smash dent torn scratch stain faded mould mouldy moth
         rusty leak wet damp flood tipped dropped faulty
     """,
     "loss": "lost loss missing located stolen theft shrinkage vanished",
-    "disposal": "thrown scrap destroy dispose discard expired unsaleable",
+    "disposal": "thrown scrap scrapped destroy dispose discard expired unsaleable",
     "supplier": "supplier recall delivery short undelivered",
     "own use": "showroom display sample given gift donate charity",
-    "booking error": "booked twice duplicate wrong incorrect error mistake label mislabel barcode mix",
-    "recount": "recount count check stocktake audit inventory found adjust",
+    "booking error": """
+        booked twice duplicate wrong wrongly incorrect incorrectly error mistake label mislabel barcode mix
+    """,
+    "recount": "recount count check stocktake audit inventory found adjust adjustment",
 }
 NO_NOTE = "no note"
 UNRECOGNISED = "other"
 
 # The endings that a cause word may take.
-_ENDINGS = ("", "s", "es", "d", "ed", "ped", "ing", "ly", "ment")
+_ENDINGS = ("", "s", "es", "d", "ed", "ing")
 
 # Shorter words differ from too many others by one letter for a typo in them to be forgiven.
 _SHORTEST_FORGIVEN = 7

@@ -26,6 +26,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}"
 
 
+def new_namespace() -> str:
+    """A SQL namespace for a scratch warehouse, so that its views replace nobody else's."""
+    return f"tallyhouse_{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -13,11 +13,14 @@ from tallyhouse.storage.files import Folder
 
 
 def unpack_files(archive: DataFrame, folder: str, relative_path: Column, content: str) -> str:
-    """Have the executors write each row's `content` to its own file, and return the folder's address.
+    """Have the executors write each row's `content` to its own file in a new folder; return its address.
 
     A file gets its name only when it is complete, so a task that dies or runs twice does no harm.
     """
-    address = Folder(archive.sparkSession, folder).create()
+    target = Folder(archive.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{target.uri} is not empty")
+    address = target.create()
 
     def write_files(rows: Iterable[Row]) -> None:
         # Arrow knows Hadoop's s3a scheme as s3.

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import ingest
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import QUARANTINE_TABLE
+from tallyhouse.scratch import materialize, new_folder, new_namespace
 from tallyhouse.sources import staging_csv, workbooks
 from tallyhouse.sources.archives import id_from_name, numbered_name, unpack_files
 from tallyhouse.sources.csv_records import archived_lines, split_records
 from tallyhouse.sources.sheets import Screened, normalize_names, screen_sheet_rows
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import exports
-from tallyhouse.storage.scratch import materialize, new_folder
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -62,8 +62,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_cleaned_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and clean a folder of the CSV files; return staged, cleaned and removed rows by status and flag."""
-    run = Run.in_scratch(spark)
-    return ingest.load_and_clean(run, _csv_folder(spark, data_dir), f"tallyhouse_{run.id}", id_from_name())
+    return ingest.load_and_clean(Run.in_scratch(spark), _csv_folder(spark, data_dir), new_namespace(), id_from_name())
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,14 @@ PRIOR_DIMENSIONS = {
 }
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of the input tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import stack
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.archives import id_from_path
 from tallyhouse.sources.sheets import STAGING_NAMES, Screened, normalize_names, screen_sheet_rows
-from tallyhouse.storage.scratch import materialize
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)

@@ -1 +1 @@
-"""Where results are kept: warehouse tables, their layout, the audit log, CSV exports and scratch space."""
+"""Where results are kept: warehouse tables, their layout, the audit log and CSV exports."""

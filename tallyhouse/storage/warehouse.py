@@ -14,9 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import new_folder
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.files import Folder
-from tallyhouse.storage.scratch import new_folder
 
 # Reading an upserted table picks each key's newest row, so its loads are folded into one this often.
 UPSERTS_PER_COMPACTION = 32

@@ -11,9 +11,9 @@ from tallyhouse.layers.cleaned import classify_status, flag_quality, standardize
 from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.plans.ingest import as_staged_rows
 from tallyhouse.schemas import LINE_COLUMNS, QUARANTINE_TABLE, STAGING_TABLE
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_records import located_lines, split_records
 from tallyhouse.sources.staging_csv import rejected_records, type_records
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.lines import (
     EVENT_TIME,

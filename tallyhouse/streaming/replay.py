@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.scratch import new_folder
 from tallyhouse.sources.archives import numbered_name, unpack_files
 from tallyhouse.sources.deliveries import DELIVERIES, delivery_number, import_second
 from tallyhouse.storage.files import Folder
-from tallyhouse.storage.scratch import new_folder
 from tallyhouse.streaming.sinks import drain
 
 

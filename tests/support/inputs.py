@@ -167,7 +167,8 @@ def _odd_csv_files(chance: random.Random, lines: Sequence[Line]) -> list[tuple]:
         4: ["2021-02-30 10:00:00", "0000-01-01 00:00:00", "2021-01-01T10:00:00", "2021-01-01 24:00:00", "2021-1-1"],
         5: ["1,5", ".5", "5.", "99999999.99995", "99999999.99994", "-0.00005", "NaN", "1." + "3" * 60, "9" * 60],
     }
-    texts = ["", "\n\r\n", CSV_HEADER, f"\n{CSV_HEADER}\r\n \n,,,,,,,\n", f'{CSV_HEADER}\n1,a,7" pot,1,,,,\n2,"open\n3,b']
+    texts = ["", "\n\r\n", CSV_HEADER, f"\n{CSV_HEADER}\r\n \n,,,,,,,\n"]
+    texts += [f'{CSV_HEADER}\n1,a,7" pot,1,,,,\n2,"open\n3,b']
     for start in range(0, 240, 40):
         text = io.StringIO()
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])

@@ -49,7 +49,9 @@ def test_approx_distinct_rollup(tables):
         SELECT
             period, count(*),
             count(DISTINCT content.invoice_no), count(DISTINCT content.stock_code), count(DISTINCT content.customer_id)
-        FROM (SELECT *, unnest([strftime(invoice_date, '%Y-%m'), year(invoice_date)::TEXT, 'ALL']) AS period FROM copies)
+        FROM (
+            SELECT *, unnest([strftime(invoice_date, '%Y-%m'), year(invoice_date)::TEXT, 'ALL']) AS period FROM copies
+        )
         WHERE invoice_date IS NOT NULL GROUP BY period
     """
     estimated = sorted(tuples(queries.approx_distinct_rollup(*tables)))

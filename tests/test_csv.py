@@ -108,8 +108,8 @@ def test_a_plain_folder_loads_in_name_order_and_quarantines_whole_records(wareho
 
 
 def test_every_text_survives_an_export(spark, tmp_path):
-    texts = [" pad ", '"', '""', 'a"b', ",", "\\", '\\"', "\\,", "a\nb", "a\r\nb", "a\rb", "end\r", "\t", "#x", "小😀", "\n"]
-    texts += [" ", "null", " ", "x" * 50_000]
+    texts = [" pad ", '"', '""', 'a"b', ",", "\\", '\\"', "\\,", "a\nb", "a\r\nb", "a\rb", "end\r"]
+    texts += ["\t", "#x", "小😀", "\n", " ", "null", "\N{NO-BREAK SPACE}", "x" * 50_000]
     lines = [Line(1, text, text, text, customer_id=text, country=text) for text in texts] + [Line(2, *[None] * 8)]
     expected = [line[1:-1] for line in lines]
     assert_same_rows(ingest.export_staging(frame(spark, lines), str(tmp_path)), expected)

@@ -44,7 +44,8 @@ def delivery(spark):
     """An old line under a new id, a new line sent three times, and another under an id already in use."""
     new = Line(40, customer_id="05", imported_at=datetime(2021, 5, 4))
     later_copy = new._replace(staging_id=31, description="BLUE JUG", imported_at=datetime(2021, 5, 5))
-    return frame(spark, [edge_rows()[3]._replace(staging_id=30), new, new, later_copy, Line(1, quantity=3, customer_id="9")])
+    resent, reused_id = edge_rows()[3]._replace(staging_id=30), Line(1, quantity=3, customer_id="9")
+    return frame(spark, [resent, new, new, later_copy, reused_id])
 
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
@@ -72,7 +73,7 @@ def test_a_second_build_gives_the_same_data_and_three_more_audit_rows(built):
         return [tuples(built.read(table).drop("cleaned_at", "created_at")) for table in LAYERS]
 
     before, log = contents(), audit_log(built)
-    refresh.refresh_warehouse(Run(built), built.read("staging_lines").repartition(3))
+    refresh.run_stages(Run(built), built.read("staging_lines").repartition(3))
     for now, then in zip(contents(), before, strict=True):
         assert_same_rows(now, then)
     assert audit_log(built) == log + [(number + 3, *entry) for number, *entry in log]
@@ -84,14 +85,15 @@ def test_a_build_that_dies_writing_facts_shows_the_old_star_and_resumes(spark, b
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="power cut"):
         failure = F.raise_error(F.lit("power cut")).cast("int")
         patch.setattr(refresh, "build_fact_sales", lambda *args: build_facts(*args).withColumn("quantity", failure))
-        refresh.refresh_warehouse(run, staging)
+        refresh.run_stages(run, staging)
     fact, dimensions = refresh.read_star(built)
     assert (fact.count(), dimensions["dim_customer"].count(), built.read("dim_customer").count()) == (17, 4, 2)
 
     before = versions(built)
-    refresh.refresh_warehouse(Run(Warehouse(spark, built.location), run.id), staging)
+    refresh.run_stages(Run(Warehouse(spark, built.location), run.id), staging)
     assert [table for table in LAYERS if versions(built)[table] != before[table]] == ["fact_sales"]
-    assert [entry[1] for entry in audit_log(built)[3:]] == [refresh.CLEANED_STEP, refresh.ANALYTICS_STEP, refresh.STAR_STEP]
+    steps = [entry[1] for entry in audit_log(built)[3:]]
+    assert steps == [refresh.CLEANED_STEP, refresh.ANALYTICS_STEP, refresh.STAR_STEP]
 
 
 def test_a_load_that_was_published_but_not_logged_is_logged_on_restart(warehouse, edge_lines):
@@ -139,7 +141,8 @@ def test_merging_a_delivery_again_adds_nothing_even_as_a_new_run(built, delivery
     for run in (first, first, Run(built)):
         incremental.merge_lines(run, delivery)
     added = built.read("cleaned_lines").where("cleaned_id > 22")
-    assert_same_rows(added.select("cleaned_id", "source_staging_id", "product_description"), [(23, 1, "Blue jug"), (24, 40, "Blue jug")])
+    expected = [(23, 1, "Blue jug"), (24, 40, "Blue jug")]
+    assert_same_rows(added.select("cleaned_id", "source_staging_id", "product_description"), expected)
     assert audit_log(built)[3:] == [(4, incremental.MERGE_STEP, 5, 2, 3), (5, incremental.MERGE_STEP, 5, 0, 5)]
 
 
@@ -193,8 +196,9 @@ def test_a_second_upsert_changes_nothing(spark, edge_lines):
 
 def test_an_upsert_that_moves_a_key_is_refused(built):
     before = built.read("dim_customer")
+    renumbered = before.withColumn("customer_key", F.expr("5 - customer_key"))
     with pytest.raises(CheckFailed, match="existing keys are unchanged"):
-        incremental.store_upserted(Run(built), CUSTOMER, before, before.withColumn("customer_key", F.expr("5 - customer_key")))
+        incremental.store_upserted(Run(built), CUSTOMER, before, renumbered)
 
 
 @pytest.mark.parametrize(

@@ -37,7 +37,8 @@ def supports(baskets, max_size: int, min_support: int = 1) -> Counter:
             holding.setdefault(item, set()).add(number)
     found, level = Counter(), {(): set(range(len(baskets)))}
     for _ in range(max_size):
-        grown = ((items + (item,), ids & holding[item]) for items, ids in level.items() for item in holding if (item,) > items[-1:])
+        extensions = ((items, item) for items in level for item in holding if (item,) > items[-1:])
+        grown = [((*items, item), level[items] & holding[item]) for items, item in extensions]
         level = {items: ids for items, ids in grown if len(ids) >= min_support}
         found.update({items: len(ids) for items, ids in level.items()})
     return found

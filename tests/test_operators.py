@@ -95,16 +95,16 @@ def test_tiled_join_gives_every_match_once(any_size):
     assert_same_rows(tiled_join(*sides, ["key"]).select("id", "other_id"), expected)
 
 
-@pytest.mark.parametrize("forward", [False, True])
-def test_asof_join(any_size, forward):
+@pytest.mark.parametrize(("forward", "few"), [(False, False), (False, True), (True, False)])
+def test_asof_join(any_size, forward, few):
     rows, events = ([row for row in skewed_rows(200, seed) if row[2] is not None] for seed in (3, 4))
     sides = frame(any_size, rows, SCHEMA), frame(any_size, events, SCHEMA)
-    actual = asof_join(*sides, ["key"], "value", "id", "match", forward=forward).select("id", "match.id")
+    actual = asof_join(*sides, ["key"], "value", "id", "match", forward=forward, rows_are_few=few)
     expected = []
     for number, key, time in rows:
         eligible = [(t, n) for n, k, t in events if key and k == key and (t >= time if forward else t <= time)]
         expected.append((number, (min if forward else max)(eligible, default=(None, None))[1]))
-    assert_same_rows(actual.toDF("id", "match_id"), expected)
+    assert_same_rows(actual.selectExpr("id", "match.id AS match_id"), expected)
 
 
 def test_conform_refuses_to_invent_a_column(spark):

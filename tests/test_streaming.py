@@ -60,7 +60,8 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(warehouse, land
 def test_a_mistyped_year_does_not_make_good_lines_late(warehouse, landing, deliver):
     writers = jobs.track_daily_revenue(warehouse, landing)
     too_late, undated = line(0, 14.001, quantity=50), line(0, 14)._replace(invoice_date=None)
-    for lines in ([line(0, 1), line(3652, 1)], [line(13, 14)], [line(0, 14), line(0, 14, quantity=2), too_late, undated]):
+    just_in_time = [line(0, 14), line(0, 14, quantity=2)]
+    for lines in ([line(0, 1), line(3652, 1)], [line(13, 14)], [*just_in_time, too_late, undated]):
         deliver(*lines)
         drain(warehouse.spark, writers)
     days = warehouse.read(jobs.DAILY_REVENUE_TABLE).select("sales_date", "line_count", "net_revenue")
@@ -70,8 +71,9 @@ def test_a_mistyped_year_does_not_make_good_lines_late(warehouse, landing, deliv
 
 def test_a_sale_may_follow_its_cancellation_and_old_state_is_released(warehouse, landing, deliver):
     [writer] = jobs.alert_quick_cancellations(warehouse, landing)
+    bystanders = [line(1, 2, stock_code=code) for code in "xyz"]
     deliveries = [
-        [line(1, 2, invoice_no="C1"), line(1.001, 2, invoice_no="C2"), *(line(1, 2, stock_code=code) for code in "xyz")],
+        [line(1, 2, invoice_no="C1"), line(1.001, 2, invoice_no="C2"), *bystanders],
         [line(0, 14), line(0, 14, quantity=5), line(60, 61), line(70, 71, invoice_no="C3")],
         [line(80, 81)],
     ]

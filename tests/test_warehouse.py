@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize, new_folder, shared_folder
 from tallyhouse.storage import warehouse as storage
-from tallyhouse.storage.scratch import materialize, new_folder, shared_folder
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.inputs import frame

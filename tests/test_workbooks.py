@@ -34,7 +34,7 @@ def sample_lines(data_root) -> list[tuple]:
 
 
 def test_layouts_do_not_matter(spark):
-    shuffled = {1: ["Remarks", *(title.upper() for title in reversed(HEADER))], 3: ["only a remark"], 9: [0, *CELLS[::-1]]}
+    shuffled = {1: ["Remarks", *map(str.upper, HEADER[::-1])], 3: ["only a remark"], 9: [0, *CELLS[::-1]]}
     workbooks = [make_workbook({1: HEADER, 2: CELLS}, shared=False), make_workbook(shuffled, first_tab="sheet2")]
     assert_same_rows(read(spark, *workbooks, make_workbook({1: HEADER})).accepted, [(0, 2, *VALUES), (1, 9, *VALUES)])
 
@@ -103,8 +103,9 @@ def test_the_export_job_writes_report_lines_and_rejects(spark, tmp_path):
     (tmp_path / "in" / "readme.txt").write_text("ignored")
     export_workbooks(scan_workbooks(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     [report] = (tmp_path / "out" / "quality_report").glob("*.csv")
-    assert report.read_text().splitlines()[:4] == ["metric,value", "Total rows,2", "Total columns,8", "Exact duplicate rows,1"]
-    exported = [line for file in (tmp_path / "out" / "staging").glob("*.csv") for line in file.read_text().splitlines()[1:]]
+    assert report.read_text().startswith("metric,value\nTotal rows,2\nTotal columns,8\nExact duplicate rows,1\n")
+    files = (tmp_path / "out" / "staging").glob("*.csv")
+    exported = [line for file in files for line in file.read_text().splitlines()[1:]]
     assert exported == ["1001,A1, jug & lid ,2,2021-01-01 12:00:00,1.2500,7,Norland"] * 2
     [rejected] = spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()
     assert rejected.workbook_id.endswith("south.xlsx")

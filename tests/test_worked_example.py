@@ -10,7 +10,7 @@ from tallyhouse.layers.dimensions import build_dimensions
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.quality import checks, profiling
 from tallyhouse.reports import adjustments, business
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.scratch import materialize
 from tests.support.compare import assert_same_rows, tuples
 
 
