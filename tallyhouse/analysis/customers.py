@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import if_known, is_known, or_unknown
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.ordered import running, running_sum
+from tallyhouse.operators.periods import validity_periods
 from tallyhouse.scratch import materialize
 
 RFM_LEVELS = 5
@@ -78,6 +79,12 @@ def customer_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_country_history(lines: DataFrame) -> DataFrame:
+    """The periods in which each customer bought from one country, which the customer dimension does not keep."""
+    sales = completed(lines, "customer_id", "country").withColumn("day", F.to_date("invoice_date"))
+    return validity_periods(sales, "customer_id", "day", "country").withColumnRenamed("observed_dates", "purchase_days")
+
+
 def _customer_months(lines: DataFrame) -> DataFrame:
     months = completed(lines, "customer_id").groupBy("customer_id", *named(month=month_start("invoice_date")))
     return months.agg(*named(revenue="CAST(sum(transaction_value) AS decimal(28,4))"))

@@ -14,6 +14,7 @@ from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running, running_sum
+from tallyhouse.operators.periods import validity_periods
 from tallyhouse.scratch import materialize
 
 # A product falls into the first class whose share of revenue the better products have not yet used up.
@@ -65,29 +66,9 @@ def product_abc_classes(lines: DataFrame) -> DataFrame:
 
 def product_price_history(lines: DataFrame) -> DataFrame:
     """The periods in which each product kept its going price: the one on most of a month's sales."""
-    prices = completed(lines, "stock_code").groupBy(
-        "stock_code", *named(valid_from=month_start("invoice_date")), "unit_price"
-    )
-    months = (
-        prices.agg(*named(sales="count(*)"))
-        .groupBy("stock_code", "valid_from")
-        .agg(*named(unit_price="min(struct(-sales, unit_price)).unit_price"))
-    )
-    by_month = Window.partitionBy("stock_code").orderBy("valid_from")
-    changes = months.withColumns(
-        {
-            "month_no": F.row_number().over(by_month),
-            "all_months": F.count("*").over(Window.partitionBy("stock_code")),
-            "price_before": F.lag("unit_price").over(by_month),
-        }
-    ).where("NOT unit_price <=> price_before")
-    periods = changes.withColumns(
-        {"valid_to": F.lead("valid_from").over(by_month), "next_month_no": F.lead("month_no").over(by_month)}
-    )
-    return conform(
-        periods.select("*", *named(selling_months="coalesce(next_month_no, all_months + 1) - month_no")),
-        "stock_code string, valid_from date, valid_to date, unit_price decimal(12,4), selling_months int",
-    )
+    sales = completed(lines, "stock_code").withColumn("month", month_start("invoice_date"))
+    periods = validity_periods(sales, "stock_code", "month", "unit_price")
+    return periods.withColumnRenamed("observed_dates", "selling_months")
 
 
 def price_outliers(lines: DataFrame, factor: int = 5, min_sales: int = 10) -> DataFrame:

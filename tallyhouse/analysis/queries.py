@@ -79,6 +79,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profile(read_sales_lines(spark, data_dir))
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country that each customer bought from over time, as validity periods."""
+    return customers.customer_country_history(read_sales_lines(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
     return customers.cohort_retention(read_sales_lines(spark, data_dir))

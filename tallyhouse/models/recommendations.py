@@ -45,7 +45,7 @@ def _popular_offers(bought: DataFrame, products: DataFrame, size: int) -> DataFr
     reach = owned.where(f"nth = 1 OR rank - nth < {size}").select(
         "customer_id", *named(rank=f"explode(sequence(if(nth = 1, 1, {size} + nth), {size} + nth))")
     )
-    return lookup(reach, ranks, ["rank"], "inner").select(*PURCHASE)
+    return lookup(reach, ranks, ["rank"], "inner").select(*PURCHASE, *named(is_popular="true"))
 
 
 def _best(candidates: DataFrame, merit: str, size: int) -> DataFrame:
@@ -70,14 +70,15 @@ def product_recommendations(lines: DataFrame, size: int = 10, holdout_days: int
     unbought = materialize(
         stack([*offers, bought.withColumn("is_bought", F.lit(True))])
         .groupBy(*PURCHASE)
-        .agg(*named(affinity="coalesce(sum(affinity), 0)", is_bought="bool_or(is_bought)"))
+        .agg(*named(affinity="sum(affinity)", is_popular="bool_or(is_popular)", is_bought="bool_or(is_bought)"))
         .where("is_bought IS NULL")
     )
-    score = named(score=f"popularity + {AFFINITY_WEIGHT} * double(affinity)")
+    score = named(score=f"popularity + {AFFINITY_WEIGHT} * coalesce(double(affinity), 0)")
     candidates = lookup(unbought, products, ["stock_code"]).select("*", *score)
     recommended = materialize(_best(candidates, "score", size))
 
     later = sales.where(f"age < {holdout_days}").select(*PURCHASE).distinct()
-    hits = stack([recommended, _best(candidates, "popularity", size)]).join(later, list(PURCHASE))
+    baseline = _best(candidates.where("is_popular"), "popularity", size)
+    hits = stack([recommended, baseline]).join(later, list(PURCHASE))
     scores = hits.agg(*named(hits="count(score)", baseline_hits="count(popularity)"))
     return Evaluated(recommended, scores.first().asDict())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrow_to
 from tallyhouse.scratch import materialize
 
 
@@ -40,20 +40,31 @@ def deduplicate(
     return groups.select(*named(**{name: restored(name) for name in rows.columns}))
 
 
+def _repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `_fingerprint` of their keys, and the fingerprints that occur more than once.
+
+    This shuffles eight bytes per row and clears nearly all rows. Only the rest need comparing in full.
+    """
+    marked = rows.withColumn("_fingerprint", F.xxhash64(*keys))
+    return marked, materialize(marked.groupBy("_fingerprint").count().where("count > 1").drop("count"))
+
+
+def _groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*named(group_size="count(*)", first_id=f"min({row_id})")).where("group_size > 1")
+
+
 def duplicate_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """One row per combination of `keys` that occurs more than once, with `group_size` and `first_id`."""
-    groups = rows.groupBy(*keys).agg(*named(group_size="count(*)", first_id=f"min({row_id})"))
-    return groups.where("group_size > 1")
+    return _groups(narrow_to(*_repeated_fingerprints(rows, keys)), keys, row_id)
 
 
-def with_duplicate_group(
-    rows: DataFrame, keys: Sequence[str], row_id: str, ignore_case: Sequence[str] = ()
-) -> DataFrame:
-    """Add `group_size` and `first_id` to every row that has a duplicate; both are null on other rows."""
+def duplicated_rows(rows: DataFrame, keys: Sequence[str], row_id: str, ignore_case: Sequence[str] = ()) -> DataFrame:
+    """Every row that equals another on `keys`, with the `group_size` and `first_id` of its equals."""
     comparable = _comparable(keys, ignore_case)
-    keyed = rows.select("*", *named(**comparable))
-    groups = materialize(duplicate_groups(keyed, list(comparable), row_id))
-    return lookup(keyed, groups, list(comparable), null_safe=True).drop(*comparable)
+    marked, repeated = _repeated_fingerprints(rows.select("*", *named(**comparable)), list(comparable))
+    suspects = materialize(lookup(marked, repeated, ["_fingerprint"], "left_semi"))
+    groups = materialize(_groups(suspects, list(comparable), row_id))
+    return lookup(suspects, groups, list(comparable), "inner", null_safe=True).drop("_fingerprint", *comparable)
 
 
 def most_frequent_value(rows: DataFrame, key: str, value: str, weight: str = "1") -> DataFrame:

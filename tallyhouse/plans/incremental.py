@@ -19,7 +19,7 @@ from tallyhouse.operators.frames import conform, row_count, side_by_side, stack
 from tallyhouse.operators.joins import equi_join, fits_broadcast
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.layout import in_layout_of
-from tallyhouse.plans.run import Check, Run
+from tallyhouse.plans.run import Check, CheckFailed, Run
 from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, TableRules, constraint_violations
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, TEXT_COLUMNS
 from tallyhouse.scratch import materialize
@@ -84,10 +84,19 @@ def _extend_dimension(run: Run, table: str, lines: DataFrame) -> DataFrame:
     return run.warehouse.read(table)
 
 
+def _refuse_unfinished_runs(run: Run) -> None:
+    """Building on a run that stopped before its facts would lose its lines, or mix two numberings of keys."""
+    tables = (CLEANED_TABLE, *DIMENSION_TABLES)
+    begun = {label for table in tables for label in run.warehouse.version(table).labelled_folders}
+    if unfinished := begun - {run.id, *run.warehouse.version(FACT_TABLE).labelled_folders}:
+        raise CheckFailed(f"Finish the run {', '.join(sorted(unfinished))} or refresh the warehouse first")
+
+
 def load_increment(run: Run, incoming: DataFrame) -> None:
     """Carry a delivery's new lines through every stored layer. Existing members and facts keep their keys."""
     if run.has_logged(INCREMENT_STEP):
         return
+    _refuse_unfinished_runs(run)
     warehouse = run.warehouse
     analytics = build_analytics(_insert_new_lines(run, incoming))
     if warehouse.exists(ANALYTICS_TABLE):

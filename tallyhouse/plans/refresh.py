@@ -175,9 +175,10 @@ def refresh_warehouse(
 
 def store_star(warehouse: Warehouse, staging: DataFrame) -> None:
     """Store the cleaned layer and the star schema without checks or audit rows, as a quick working copy."""
-    analytics = build_analytics(warehouse.replace(CLEANED_TABLE, build_cleaned(staging)))
-    fact = build_fact_sales(analytics, load_dimensions(Run(warehouse), analytics))
-    warehouse.replace(FACT_TABLE, fact, built_against=DIMENSION_TABLES)
+    run = Run(warehouse)
+    analytics = build_analytics(warehouse.replace(CLEANED_TABLE, build_cleaned(staging), label=run.id))
+    fact = build_fact_sales(analytics, load_dimensions(run, analytics))
+    warehouse.replace(FACT_TABLE, fact, label=run.id, built_against=DIMENSION_TABLES)
 
 
 def read_star(warehouse: Warehouse) -> tuple[DataFrame, Dimensions]:

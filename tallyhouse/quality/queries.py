@@ -7,7 +7,7 @@ from tallyhouse.layers.cleaned import build_cleaned, build_cleaned_upper
 from tallyhouse.layers.dimensions import Dimensions, build_dim_date, build_dimensions
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.plans.ingest import export_quality_report
-from tallyhouse.quality import checks, constraints, duplicates, profiling
+from tallyhouse.quality import checks, constraints, duplicates, gaps, profiling
 from tallyhouse.schemas import BUSINESS_COLUMNS, CLEANED_TABLE
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.sheets import normalize_names
@@ -210,3 +210,18 @@ def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and money totals of the analytics layer beside those of the keyed facts."""
     analytics, dimensions = _analytics_and_dimensions(spark, data_dir)
     return checks.reconcile_revenue(analytics, build_fact_sales(analytics, dimensions))
+
+
+def sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of two or more days without a completed sale."""
+    return gaps.sales_gaps(_cleaned(spark, data_dir))
+
+
+def recover_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without a customer whose invoice shows who bought them."""
+    return gaps.recover_customer_ids(_cleaned(spark, data_dir))
+
+
+def lookalike_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension members that differ from a busier one only in accents or invisible characters."""
+    return gaps.lookalike_members(_cleaned(spark, data_dir))

@@ -18,17 +18,17 @@ WITH tallies AS (
         'stock_code unique': count(member) - count(DISTINCT member),
         'stock_code length': count(*) FILTER (length(stock_code) > 30),
         'product_description length': count(*) FILTER (length(product_description) > 255)
-    } FROM (SELECT *, nullif(upper(trim(stock_code, ' ')), '') AS member FROM prior_products)
+    } FROM (SELECT *, upper(trim(stock_code, ' ')) AS member FROM prior_products)
     UNION ALL
     SELECT 'prior_customers', MAP {
         'customer_id unique': count(member) - count(DISTINCT member),
         'customer_id length': count(*) FILTER (length(customer_id) > 20)
-    } FROM (SELECT *, nullif(upper(trim(customer_id, ' ')), '') AS member FROM prior_customers)
+    } FROM (SELECT *, upper(trim(customer_id, ' ')) AS member FROM prior_customers)
     UNION ALL
     SELECT 'prior_countries', MAP {
         'country_name unique': count(member) - count(DISTINCT member),
         'country_name length': count(*) FILTER (length(country_name) > 100)
-    } FROM (SELECT *, nullif(upper(trim(country_name, ' ')), '') AS member FROM prior_countries)
+    } FROM (SELECT *, upper(trim(country_name, ' ')) AS member FROM prior_countries)
     UNION ALL
     SELECT 'staging_lines', MAP {
         'invoice_no length': count(*) FILTER (length(invoice_no) > 20),

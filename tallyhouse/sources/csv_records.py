@@ -78,17 +78,9 @@ def _number_records(lines: DataFrame) -> DataFrame:
     has_quote = text.contains('"')
     opens = has_quote & text.rlike(_ENDS_INSIDE_QUOTES)
     stays_open = ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)
-    described = lines.select(
-        "*",
-        *named(
-            line=F.monotonically_increasing_id(),
-            has_text=~text.isin("", "\r"),
-            opens=opens,
-            settles=opens == stays_open,
-        ),
-    )
+    quoting = named(line=F.monotonically_increasing_id(), opens=opens, settles=opens == stays_open)
     in_block = Window.partitionBy("file_id", "block").orderBy("line")
-    described = _with_quote_state(described, in_block)
+    described = _with_quote_state(lines.select("*", *quoting), in_block).withColumn("has_text", ~text.isin("", "\r"))
 
     def continues(block_entered_inside: str) -> str:
         return f"(opened != ({block_entered_inside} AND NOT settled))"

@@ -71,8 +71,8 @@ def infer_csv_schema(records: DataFrame) -> DataFrame:
     Records with another number of fields than their header are left out. Grouping by that number puts them
     into groups without a header, so no join is needed.
     """
-    cells = records.select("file_id", "record_no", F.explode(F.array("fields")).alias("fields")).select(
-        "file_id", "record_no", *named(width="size(fields)"), F.posexplode("fields").alias("index", "field")
+    cells = records.select(
+        "file_id", "record_no", *named(width="size(fields)"), F.posexplode_outer("fields").alias("index", "field")
     )
     is_value = F.expr("record_no > 0 AND field != ''")
     fits = {

@@ -51,13 +51,18 @@ def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]
 
 
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    ending = f"}}{tag}"
     with package.open(posixpath.normpath(part)) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(ending):
                 yield element
                 element.clear()
 
 
+def _name(element: Element) -> str:
+    return element.tag.rpartition("}")[2]
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
@@ -66,19 +71,24 @@ def _column_number(address: str) -> int:
 
 
 def _rich_text(item: Element) -> str:
-    text = "".join(run.text or "" for run in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
+    """A string's plain text, or the texts of its formatted runs. Pronunciation hints are left out."""
+    pieces = [piece for child in item for piece in (child if _name(child) == "r" else [child])]
+    text = "".join([piece.text or "" for piece in pieces if _name(piece) == "t"])
     return _ESCAPED_CONTROL_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _cell_text(cell: Element, shared_texts: Sequence[str]) -> str:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
-    if kind == "inlineStr":
-        return "".join(_rich_text(item) for item in cell.findall("{*}is"))
+    kind, value = cell.get("t", "n"), ""
+    for child in cell:
+        if child.tag.endswith("}is"):
+            return _rich_text(child)
+        if child.tag.endswith("}v"):
+            value = child.text or ""
     if kind == "s" and value:
         return shared_texts[int(value)]
     if kind == "b" and value:
         return "TRUE" if value == "1" else "FALSE"
     # A code typed as a number must not come out with a decimal point or an exponent.
-    if kind == "n" and _NUMBER.fullmatch(value) and (number := Decimal(value)) == int(number):
+    if kind == "n" and not value.isdigit() and _NUMBER.fullmatch(value) and (number := Decimal(value)) == int(number):
         return str(int(number))
     return value

@@ -165,6 +165,15 @@ class Warehouse:
         emptied = dataclasses.replace(emptied, labelled_folders=dict.fromkeys(emptied.labelled_folders))
         self._publish(table, emptied, self._write(table, emptied, rows, verify))
 
+    def unused_folders(self) -> list[str]:
+        """The load folders that no current table needs. They may be expired while no job is running."""
+        current = {table: self.version(table) for table in self.tables()}
+        pinned = [(name, self.version(name, n)) for it in current.values() for name, n in it.built_against.items()]
+        used = {(table, folder.partition("/")[0]) for table, it in [*current.items(), *pinned] for folder in it.folders}
+        stored = [(table, load) for table in self._root.names() for load in self._root.names(table)]
+        unused = [(table, load) for table, load in stored if load.startswith("load_id=") and (table, load) not in used]
+        return [f"{self.location}/{table}/{load}" for table, load in unused]
+
     def register(self, namespace: str) -> None:
         """Create the SQL namespace if absent and point a view at each table's current version."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.location}/_namespace'")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.scratch import new_folder
+from tallyhouse.session import settings_where_unset
 from tallyhouse.sources.archives import numbered_name, unpack_files
 from tallyhouse.sources.deliveries import DELIVERIES, delivery_number, import_second
 from tallyhouse.storage.files import Folder
@@ -34,9 +35,12 @@ class Replay:
 
     def run(self, writers: Sequence[DataStreamWriter]) -> None:
         """Land the deliveries oldest first. The streams stop after each and resume from their checkpoints."""
-        for delivery in self._folder.names("waiting"):
-            self._folder.move(f"waiting/{delivery}", f"landing/{delivery}")
-            drain(self._spark, writers)
+        # Every partition saves state in every batch. This state is not kept, so it need only fit today's cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
+        with settings_where_unset(self._spark, partitions):
+            for delivery in self._folder.names("waiting"):
+                self._folder.move(f"waiting/{delivery}", f"landing/{delivery}")
+                drain(self._spark, writers)
 
     def _delivery_name(self, rows: DataFrame, position: Column) -> Column:
         number = delivery_number(rows, position, self._deliveries)

@@ -8,9 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.session import settings_where_unset
 from tallyhouse.storage.warehouse import Warehouse
 
-# No output here waits for a watermark, so old state can be released with the next delivery instead.
-_DRAIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def batch_label(batch_id: int) -> str:
     """The label of a micro-batch's load. Spark repeats a batch under the same id after a failure."""
@@ -42,9 +39,15 @@ def drain(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
 
     Raises if a watermark discarded rows, which can only mean that deliveries arrived out of order.
     """
+    settings = {
+        # No output here waits for a watermark, so old state can be released with the next delivery instead.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # By default Spark starts a task per file just to look up the files of a batch.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
     streams = []
     try:
-        with settings_where_unset(spark, _DRAIN_SETTINGS):
+        with settings_where_unset(spark, settings):
             for writer in writers:
                 streams.append(writer.trigger(availableNow=True).start())
         for stream in streams:

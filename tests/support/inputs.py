@@ -202,7 +202,7 @@ def write_odd_tables(folder: Path) -> str:
     def number(value: object, *others: float) -> float | None:
         return chance.choice([None if value is None else float(value)] * 9 + [math.nan, *others])
 
-    products = members("UNKNOWN", "p1", " P1", "P2", None, "", "p3 ", "retired" * 5)
+    products = members("UNKNOWN", "p1", " P1", "P2", None, "", " ", "p3 ", "retired" * 5)
     facts = [
         (
             *(line.staging_id // 3, key(20201120), key(1, 3, 5), key(3, 3, 5), key(1, 3), line.invoice_no),

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.analysis import invoices, queries
 from tallyhouse.layers.cleaned import build_cleaned
+from tallyhouse.quality.gaps import lookalike_members
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports.adjustment_notes import adjustment_note_groups
 from tallyhouse.sources.tables import read_staging
@@ -99,6 +100,14 @@ def test_stratified_invoice_sample(tables):
     assert_same_rows(invoices.stratified_invoice_sample(staging.repartition(5)), drawn)
 
 
+def test_lookalike_members_point_at_the_busiest_spelling(any_size):
+    countries = ["Côte Verte"] * 3 + ["cote verte", "Côte\N{NO-BREAK SPACE}Verte\r", "Côte Vert", None]
+    lines = [Line(number, quantity=number, country=country) for number, country in enumerate(countries)]
+    found = lookalike_members(build_cleaned(frame(any_size, [*lines, Line(9, stock_code="\tA1", country=None)])))
+    splits = [("country", name.upper(), 1, "CÔTE VERTE") for name in countries[3:5]]
+    assert_same_rows(found, [*splits, ("product", "\tA1", 1, "A1")])
+
+
 def test_notes_are_sorted_into_causes(spark):
     # The misspellings are made up for the test.
     causes = {

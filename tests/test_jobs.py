@@ -153,6 +153,8 @@ def test_an_interrupted_increment_is_finished_and_keeps_keys_constraints_and_lay
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(incremental, "build_fact_sales", lambda *args: 1 / 0)
         incremental.load_increment(run, delivery)
+    with pytest.raises(CheckFailed, match=f"Finish the run {run.id}"):
+        incremental.load_increment(Run(built), delivery)
     incremental.load_increment(run, delivery)
 
     fact, dimensions = refresh.read_star(built)

@@ -44,6 +44,15 @@ def test_readers_never_see_a_failed_or_refused_load(warehouse, stock):
     assert_same_rows(warehouse.read("stock"), [("a", 1)])
 
 
+def test_only_loads_that_nothing_needs_are_offered_for_expiry(warehouse, stock):
+    oldest = warehouse.replace("stock", stock(("a", 1)))
+    warehouse.replace("stock", stock(("a", 2)))
+    warehouse.replace("orders", stock(("a", 2)), built_against=["stock"])
+    warehouse.replace("stock", stock(("a", 3)))
+    [unused] = warehouse.unused_folders()
+    assert all(unused.removeprefix("file:") in file for file in oldest.inputFiles())
+
+
 def test_a_labelled_append_happens_once(warehouse, stock):
     for label in ("monday", "tuesday", "monday"):
         warehouse.append("stock", stock((label, 1)), label=label)
