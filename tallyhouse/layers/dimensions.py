@@ -10,7 +10,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import UNKNOWN, match_key, or_unknown
 from tallyhouse.operators.dedup import most_frequent_value
 from tallyhouse.operators.frames import conform, stack
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import next_id, number_rows
 from tallyhouse.schemas import DIM_DATE_SCHEMA
 from tallyhouse.session import in_parallel
 
@@ -82,8 +82,7 @@ class TextDimension:
         """Those `members` that a stored dimension lacks, with keys that count on from its highest."""
         comparable = F.upper(self.member_column)
         unseen = members.join(self.keys_by_value(dimension), comparable == F.col("member_value"), "left_anti")
-        highest = dimension.agg(F.max(self.key)).first()[0] or 0
-        return number_rows(unseen, self.key, [comparable], start=highest + 1).select(*dimension.columns)
+        return number_rows(unseen, self.key, [comparable], next_id(dimension, self.key)).select(*dimension.columns)
 
 
 PRODUCT = TextDimension("product", "stock_code", "stock_code", UNKNOWN, has_description=True)

@@ -1,17 +1,25 @@
 """Connected components and PageRank over links given as a DataFrame."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import LookupTable, lookup, lookup_all
+from tallyhouse.operators.joins import LookupTable, fits_broadcast, lookup, lookup_all
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.scratch import materialize
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shuffle_partitions, task_count
 
 # Iterations between checkpoints. This bounds both the plan's depth and the work that a lost executor undoes.
 CHECKPOINT_INTERVAL = 5
 
+# The links that one task goes through in every iteration.
+MIN_TASK_LINKS = 100_000
+MAX_TASK_LINKS = 5_000_000
+
+type _JoinByNode = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def both_ways(links: DataFrame, one_end: str, other_end: str, *carried: str) -> DataFrame:
     """Each undirected link as two rows of `node` and `partner`."""
@@ -45,31 +53,35 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(roots, materialize(components), ["target"]).drop("target")
 
 
+def _arrange_for_joins(links: DataFrame, nodes: DataFrame, link_count: int) -> tuple[DataFrame, _JoinByNode]:
+    """Partition links once, and return a join that brings a value per node to them without moving them again."""
+    spark = links.sparkSession
+    if fits_broadcast(nodes):
+        tasks = task_count(spark, link_count, MIN_TASK_LINKS, MAX_TASK_LINKS)
+        return links.repartition(tasks, "node", "partner"), lambda rows, values: rows.join(F.broadcast(values), "node")
+    hubs = HotKeys.find(links, ["node"])
+    place = ["node", *hubs.salt_columns]
+    arranged = hubs.scatter(links, ["node"]).repartition(shuffle_partitions(spark), *place)
+    return arranged, lambda rows, values: rows.join(hubs.replicate(values, ["node"]).hint("shuffle_hash"), place)
+
+
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each linked `node` with its number of `partners` and its `score`. Scores start equal and sum to 1.
 
     `links` come from `both_ways` and carry a `weight`; a node passes on its score in proportion to them.
-    They are partitioned once, with hubs split, so that an iteration shuffles only scores.
     """
     links = materialize(links)
     nodes = materialize(links.groupBy("node").agg(*named(partners="count(*)", total_weight="sum(weight)")))
-    even_share = 1 / max(nodes.count(), 1)
-    hubs = HotKeys.find(links, ["node"])
-    place = ["node", *hubs.salt_columns]
-    shares = (
-        hubs.scatter(links, ["node"])
-        .repartition(shuffle_partitions(links.sparkSession), *place)
-        .join(hubs.replicate(nodes, ["node"]).hint("shuffle_hash"), place)
-        .select(*place, "partner", *named(share="weight / total_weight"))
-        .persist()
-    )
+    node_count, link_count = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(partners), 0)").first()
+    arranged, join_by_node = _arrange_for_joins(links, nodes, link_count)
+    weighted = join_by_node(arranged, nodes.drop("partners"))
+    shares = weighted.withColumn("share", F.expr("weight / total_weight")).drop("weight", "total_weight").persist()
     try:
         shares.count()
-        scores = nodes.select("node", *named(score=F.lit(even_share)))
-        new_score = named(score=F.lit((1 - damping) * even_share) + F.expr("sum(score * share)") * damping)
+        scores = nodes.select("node", *named(score=F.lit(1 / node_count)))
+        new_score = named(score=F.lit((1 - damping) / node_count) + F.expr("sum(score * share)") * damping)
         for iteration in range(1, iterations + 1):
-            passed = shares.join(hubs.replicate(scores, ["node"]).hint("shuffle_hash"), place)
-            scores = passed.groupBy("partner").agg(*new_score).toDF("node", "score")
+            scores = join_by_node(shares, scores).groupBy("partner").agg(*new_score).toDF("node", "score")
             if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:

@@ -37,6 +37,11 @@ def number_rows(rows: DataFrame, name: str, order_by: Ordering, start: int = 1)
     return sliced.withColumn(name, F.expr(number)).drop("_slice", "_index")
 
 
+def next_id(table: DataFrame, name: str) -> int:
+    """Where numbering continues: one above the highest value of a column, or 1 in an empty table."""
+    return (table.agg(F.max(name)).first()[0] or 0) + 1
+
+
 @dataclass(frozen=True)
 class RunningAggregate:
     """A value, the aggregate to take of it, and how to combine the aggregates of two stretches of rows."""

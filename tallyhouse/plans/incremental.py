@@ -17,8 +17,8 @@ from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.frames import conform, row_count, side_by_side, stack
 from tallyhouse.operators.joins import equi_join, fits_broadcast
-from tallyhouse.operators.ordered import number_rows
-from tallyhouse.plans.layout import in_layout_of
+from tallyhouse.operators.ordered import next_id, number_rows
+from tallyhouse.plans.layout import append_to_layer
 from tallyhouse.plans.run import Check, CheckFailed, Run
 from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, TableRules, constraint_violations
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, TEXT_COLUMNS
@@ -55,15 +55,12 @@ def new_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _insert_new_lines(run: Run, incoming: DataFrame) -> DataFrame:
-    warehouse = run.warehouse
-    if not run.has_loaded(CLEANED_TABLE):
-        stored = warehouse.read(CLEANED_TABLE)
-        # A delivery may reuse a staging id for another line, so row ids continue from the highest stored.
-        highest = stored.agg(F.max("cleaned_id")).first()[0] or 0
-        numbered = number_rows(new_lines(stored, incoming), "row_id", ["staging_id"], start=highest + 1)
-        rows = in_layout_of(warehouse, CLEANED_TABLE, as_cleaned_rows(numbered, "row_id"))
-        warehouse.append(CLEANED_TABLE, rows, label=run.id)
-    return warehouse.read_loads(CLEANED_TABLE, run.id)
+    if run.has_loaded(CLEANED_TABLE):
+        return run.warehouse.read_loads(CLEANED_TABLE, run.id)
+    stored = run.warehouse.read(CLEANED_TABLE)
+    # A delivery may reuse a staging id for another line, so row ids continue from the highest stored.
+    numbered = number_rows(new_lines(stored, incoming), "row_id", ["staging_id"], start=next_id(stored, "cleaned_id"))
+    return append_to_layer(run, CLEANED_TABLE, as_cleaned_rows(numbered, "row_id"))
 
 
 def merge_lines(run: Run, incoming: DataFrame) -> None:
@@ -100,7 +97,7 @@ def load_increment(run: Run, incoming: DataFrame) -> None:
     warehouse = run.warehouse
     analytics = build_analytics(_insert_new_lines(run, incoming))
     if warehouse.exists(ANALYTICS_TABLE):
-        warehouse.append(ANALYTICS_TABLE, in_layout_of(warehouse, ANALYTICS_TABLE, analytics), label=run.id)
+        append_to_layer(run, ANALYTICS_TABLE, analytics)
     extended = in_parallel(warehouse.spark, lambda table: _extend_dimension(run, table, analytics), DIMENSION_TABLES)
     dimensions = dict(zip(DIMENSION_TABLES, extended, strict=True))
 
@@ -113,14 +110,8 @@ def load_increment(run: Run, incoming: DataFrame) -> None:
             Check("every dated line became a fact", counts, "dated_lines = facts"),
         ]
 
-    warehouse.append(
-        FACT_TABLE,
-        in_layout_of(warehouse, FACT_TABLE, build_fact_sales(analytics, dimensions)),
-        label=run.id,
-        verify=run.verifier(FACT_TABLE, increment_checks),
-        built_against=DIMENSION_TABLES,
-    )
-    run.log(INCREMENT_STEP, incoming, warehouse.read_loads(FACT_TABLE, run.id))
+    facts = append_to_layer(run, FACT_TABLE, build_fact_sales(analytics, dimensions), increment_checks)
+    run.log(INCREMENT_STEP, incoming, facts)
 
 
 def store_upserted(run: Run, dimension: TextDimension, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Rewrite a layer in its lookup layout, keep that layout on later appends, and look lines up in it."""
-
-from collections.abc import Sequence
+"""Store the line-level layers. Once a layer has been given its lookup layout, rebuilds and appends keep it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import is_known
-from tallyhouse.layers.dimensions import UNKNOWN_KEY
+from tallyhouse.layers.dimensions import DIMENSION_TABLES, UNKNOWN_KEY
 from tallyhouse.operators.frames import conform, row_count, side_by_side, stack
-from tallyhouse.plans.run import Check, Run
+from tallyhouse.plans.run import Check, Checks, Run
+from tallyhouse.schemas import FACT_TABLE
 from tallyhouse.storage.layout import LAYOUTS, MONTH_COLUMN
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -22,27 +21,45 @@ FACT_LOOKUPS = {
 }
 
 
-def write_layout(run: Run, table: str) -> DataFrame:
-    """Rewrite the cleaned, analytics or fact table in its layout, making sure that no row is lost."""
-    before, layout = run.warehouse.read(table), LAYOUTS[table]
+def _is_laid_out(warehouse: Warehouse, table: str) -> bool:
+    return warehouse.exists(table) and warehouse.version(table).partition_by == MONTH_COLUMN
+
+
+def _keeps_every_row(before: DataFrame, after: DataFrame) -> Check:
+    counts = side_by_side(row_count(before, "rows_before"), row_count(after, "rows_after"))
+    return Check("the layout keeps every row", counts, "rows_before = rows_after")
 
-    def layout_checks(after: DataFrame) -> Sequence[Check]:
-        counts = side_by_side(row_count(before, "rows_before"), row_count(after, "rows_after"))
-        return [Check("the layout keeps every row", counts, "rows_before = rows_after")]
 
-    run.warehouse.rewrite(
-        table,
-        layout.arrange(before),
-        partition_by=MONTH_COLUMN,
-        options=layout.write_options,
-        verify=run.verifier(table, layout_checks),
-    )
+def write_layout(run: Run, table: str) -> DataFrame:
+    """Rewrite the stored cleaned, analytics or fact table in its layout, making sure that no row is lost."""
+    rows, layout = run.warehouse.read(table), LAYOUTS[table]
+    verify = run.verifier(table, lambda stored: [_keeps_every_row(rows, stored)])
+    run.warehouse.rewrite(table, layout.arrange(rows), verify=verify, **layout.storage)
     return run.warehouse.read(table)
 
 
-def in_layout_of(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Arrange rows for appending to a layer, if that layer has been given its layout."""
-    return LAYOUTS[table].arrange(rows) if warehouse.version(table).partition_by else rows
+def replace_layer(
+    run: Run, table: str, rows: DataFrame, checks: Checks | None = None, *, laid_out: bool = False
+) -> DataFrame:
+    """Replace a layer behind its `checks`. It is written in its layout if `laid_out`, or if it was before."""
+    storage = {}
+    if laid_out or _is_laid_out(run.warehouse, table):
+        source = rows
+        checks = checks or (lambda stored: [_keeps_every_row(source, stored)])
+        rows, storage = LAYOUTS[table].arrange(source), LAYOUTS[table].storage
+    verify = run.verifier(table, checks) if checks else None
+    dimensions = DIMENSION_TABLES if table == FACT_TABLE else ()
+    return run.warehouse.replace(table, rows, label=run.id, verify=verify, built_against=dimensions, **storage)
+
+
+def append_to_layer(run: Run, table: str, rows: DataFrame, checks: Checks | None = None) -> DataFrame:
+    """Add a run's rows to a layer once, behind `checks` and in the layer's layout; return them as stored."""
+    if _is_laid_out(run.warehouse, table):
+        rows = LAYOUTS[table].arrange(rows)
+    verify = run.verifier(table, checks) if checks else None
+    dimensions = DIMENSION_TABLES if table == FACT_TABLE else ()
+    run.warehouse.append(table, rows, label=run.id, verify=verify, built_against=dimensions)
+    return run.warehouse.read_loads(table, run.id)
 
 
 def probe_fact_layout(fact: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def adjustment_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the fact table out for lookups, and answer one of each kind from it."""
-    return layout.probe_fact_layout(layout.write_layout(Run(_stored_star(spark, data_dir)), FACT_TABLE))
+    fact = refresh.store_star(Warehouse.in_scratch(spark), read_staging(spark, data_dir), laid_out=True)
+    return layout.probe_fact_layout(fact)
 
 
 def merge_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:

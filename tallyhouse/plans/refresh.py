@@ -13,6 +13,7 @@ from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.layers.dimensions import DIMENSION_BUILDERS, DIMENSION_TABLES, Dimensions, TextDimension
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.operators.frames import row_count, stack
+from tallyhouse.plans.layout import replace_layer
 from tallyhouse.plans.run import Check, Run
 from tallyhouse.quality import checks
 from tallyhouse.quality.duplicates import residual_duplicates
@@ -48,8 +49,7 @@ def load_cleaned(run: Run, staging: DataFrame) -> DataFrame:
         ]
 
     if not run.has_loaded(CLEANED_TABLE):
-        verify = run.verifier(CLEANED_TABLE, cleaned_checks)
-        run.warehouse.replace(CLEANED_TABLE, build_cleaned(staging), label=run.id, verify=verify)
+        replace_layer(run, CLEANED_TABLE, build_cleaned(staging), cleaned_checks)
     cleaned = run.warehouse.read(CLEANED_TABLE)
     run.log(CLEANED_STEP, staging, cleaned)
     return cleaned
@@ -71,8 +71,7 @@ def load_analytics(run: Run, cleaned: DataFrame) -> DataFrame:
         ]
 
     if not run.has_loaded(ANALYTICS_TABLE):
-        verify = run.verifier(ANALYTICS_TABLE, analytics_checks)
-        run.warehouse.replace(ANALYTICS_TABLE, build_analytics(cleaned), label=run.id, verify=verify)
+        replace_layer(run, ANALYTICS_TABLE, build_analytics(cleaned), analytics_checks)
     analytics = run.warehouse.read(ANALYTICS_TABLE)
     run.log(ANALYTICS_STEP, cleaned, analytics)
     return analytics
@@ -123,13 +122,7 @@ def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions) -> DataFra
             Check("every key resolves", coverage, "missing_keys = 0", blocking=False),
         ]
         run.check("dimensions", key_checks)
-        run.warehouse.replace(
-            FACT_TABLE,
-            build_fact_sales(analytics, dimensions),
-            label=run.id,
-            verify=run.verifier(FACT_TABLE, fact_checks),
-            built_against=DIMENSION_TABLES,
-        )
+        replace_layer(run, FACT_TABLE, build_fact_sales(analytics, dimensions), fact_checks)
     fact = run.warehouse.read(FACT_TABLE)
     run.log(STAR_STEP, analytics, fact)
     return fact
@@ -173,12 +166,12 @@ def refresh_warehouse(
     return run
 
 
-def store_star(warehouse: Warehouse, staging: DataFrame) -> None:
-    """Store the cleaned layer and the star schema without checks or audit rows, as a quick working copy."""
+def store_star(warehouse: Warehouse, staging: DataFrame, laid_out: bool = False) -> DataFrame:
+    """Store the cleaned layer and the star without audit rows, as a quick working copy; return the facts."""
     run = Run(warehouse)
-    analytics = build_analytics(warehouse.replace(CLEANED_TABLE, build_cleaned(staging), label=run.id))
+    analytics = build_analytics(replace_layer(run, CLEANED_TABLE, build_cleaned(staging)))
     fact = build_fact_sales(analytics, load_dimensions(run, analytics))
-    warehouse.replace(FACT_TABLE, fact, label=run.id, built_against=DIMENSION_TABLES)
+    return replace_layer(run, FACT_TABLE, fact, laid_out=laid_out)
 
 
 def read_star(warehouse: Warehouse) -> tuple[DataFrame, Dimensions]:

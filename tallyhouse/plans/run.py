@@ -34,6 +34,9 @@ class Check:
     blocking: bool = True
 
 
+type Checks = Callable[[DataFrame], Sequence[Check]]
+
+
 @dataclass(frozen=True)
 class Run:
     """A warehouse and the id that labels everything written to it. Reuse the id to resume a stopped run."""
@@ -86,7 +89,7 @@ class Run:
         if failures := [row for row in results if row.blocking and not row.passed]:
             raise CheckFailed("; ".join(f"{table}: {row.check_name} {row.findings}" for row in failures))
 
-    def verifier(self, table: str, checks: Callable[[DataFrame], Sequence[Check]]) -> Verifier:
+    def verifier(self, table: str, checks: Checks) -> Verifier:
         """A `verify` option for a warehouse write that applies `checks` to the stored rows."""
         return lambda stored: self.check(table, checks(stored))
 

@@ -39,11 +39,11 @@ class Layout:
         return rows.drop(*extra).select("*", *named(**extra)).repartitionByRange(*order).sortWithinPartitions(*order)
 
     @property
-    def write_options(self) -> dict[str, str]:
-        """Parquet options for Bloom filters that are sized to the values they hold."""
+    def storage(self) -> dict:
+        """The warehouse options for arranged rows: month folders, and Bloom filters sized to their contents."""
         filtered = [*(f"{name}_upper" for name in self.text_lookups), *self.key_lookups]
-        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in filtered}
-        return {**options, "parquet.bloom.filter.adaptive.enabled": "true"}
+        switches = [*(f"enabled#{name}" for name in filtered), "adaptive.enabled"]
+        return {"partition_by": MONTH_COLUMN, "options": {f"parquet.bloom.filter.{it}": "true" for it in switches}}
 
 
 _LINE_LOOKUPS = ("invoice_no", "stock_code", "customer_id", "country")

@@ -2,7 +2,8 @@
 
 Every load goes to a folder of its own, `<table>/load_id=...`. A small file in `<table>/_versions` then names
 the folders that make up the table. Readers follow the newest such file, so they never see a half-written or
-rejected load, and nothing is ever overwritten or deleted. A table has one writer at a time.
+rejected load, and nothing is ever overwritten or deleted. A table has one writer at a time: a load that
+another has overtaken fails instead of undoing it.
 """
 
 import dataclasses
@@ -26,7 +27,7 @@ type Verifier = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table. A labelled load has no folders of its own once the table is rewritten."""
 
     columns: Mapping[str, str]
     number: int = 0
@@ -85,7 +86,7 @@ class Warehouse:
         version = self.version(table, number)
         rows = self._scan(table, version, version.folders)
         if version.upsert_key and len(version.folders) > 1:
-            rows = rows.withColumn("load_id", F.expr(version.age_of_row)).where("load_id = 1")
+            rows = rows.withColumn("_age", F.expr(version.age_of_row)).where("_age = 1").drop("_age")
         return rows.drop("load_id")
 
     def read_loads(self, table: str, *labels: str) -> DataFrame:
@@ -110,9 +111,11 @@ class Warehouse:
         verify: Verifier | None = None,
         built_against: Sequence[str] = (),
         partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        empty = Version(dict(rows.dtypes), partition_by=partition_by)
+        number = self._latest_number(table)
+        empty = Version(dict(rows.dtypes), number, partition_by=partition_by, write_options=options or {})
         self._publish(table, empty, self._write(table, empty, rows, verify), label, built_against)
         return self.read(table)
 
@@ -155,14 +158,15 @@ class Warehouse:
         verify: Verifier | None = None,
     ) -> None:
         """Store the table's own `rows` in another arrangement. Its loads stay known under their labels."""
+        current = self.version(table)
         emptied = dataclasses.replace(
-            self.version(table),
+            current,
             columns=dict(rows.dtypes),
             folders=(),
             partition_by=partition_by,
             write_options=options or {},
+            labelled_folders=dict.fromkeys(current.labelled_folders),
         )
-        emptied = dataclasses.replace(emptied, labelled_folders=dict.fromkeys(emptied.labelled_folders))
         self._publish(table, emptied, self._write(table, emptied, rows, verify))
 
     def unused_folders(self) -> list[str]:
@@ -183,7 +187,8 @@ class Warehouse:
         version = self.version(table)
         base = f"{self.location}/{table}"
         if version.folders:
-            source = f"parquet.`{base}/{{{','.join(version.folders)}}}` WITH ('basePath' = '{base}')"
+            folders = f"{{{','.join(version.folders)}}}" if len(version.folders) > 1 else version.folders[0]
+            source = f"parquet.`{base}/{folders}` WITH ('basePath' = '{base}')"
         else:
             source = f"(SELECT {', '.join(f'NULL AS {name}' for name in version.columns)} WHERE false)"
         if version.upsert_key:
@@ -205,7 +210,7 @@ class Warehouse:
     def _write(self, table: str, version: Version, rows: DataFrame, verify: Verifier | None = None) -> list[str]:
         if dict(rows.dtypes) != version.columns:
             raise ValueError(f"{table} has the columns {version.columns}, not {dict(rows.dtypes)}")
-        load = f"load_id={self._latest_number(table) + 1:09d}-{uuid.uuid4().hex[:8]}"
+        load = f"load_id={version.number + 1:09d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.options(**version.write_options)
         writer.parquet(f"{self.location}/{table}/{load}", partitionBy=version.partition_by)
         if version.partition_by:
@@ -226,7 +231,7 @@ class Warehouse:
     ) -> None:
         version = dataclasses.replace(
             base,
-            number=self._latest_number(table) + 1,
+            number=base.number + 1,
             folders=[*base.folders, *new_folders],
             labelled_folders={**base.labelled_folders, **({label: new_folders} if label else {})},
             built_against={**base.built_against, **{name: self._latest_number(name) for name in built_against}},

@@ -9,6 +9,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import is_known, match_key, or_unknown
 from tallyhouse.layers.cleaned import classify_status, flag_quality, standardize_text
 from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.ordered import next_id
 from tallyhouse.plans.ingest import as_staged_rows
 from tallyhouse.schemas import LINE_COLUMNS, QUARANTINE_TABLE, STAGING_TABLE
 from tallyhouse.scratch import materialize
@@ -44,10 +45,8 @@ def ingest_csv(warehouse: Warehouse, landing: str, file_id: Column | None = None
             return
         records = materialize(type_records(split_records(lines)))
         warehouse.append(QUARANTINE_TABLE, rejected_records(records), label=label)
-        last_id = 0
-        if warehouse.exists(STAGING_TABLE):
-            last_id = warehouse.read(STAGING_TABLE).agg(F.max("staging_id")).first()[0] or 0
-        warehouse.append(STAGING_TABLE, as_staged_rows(records, first_id=last_id + 1), label=label)
+        first_id = next_id(warehouse.read(STAGING_TABLE), "staging_id") if warehouse.exists(STAGING_TABLE) else 1
+        warehouse.append(STAGING_TABLE, as_staged_rows(records, first_id), label=label)
 
     files = warehouse.spark.readStream.options(**LANDING_OPTIONS).text(landing, lineSep="\n")
     writer = located_lines(files, file_id).writeStream.foreachBatch(load_files)
@@ -131,7 +130,7 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
     cancels = events(cancelled(lines)).withColumn("sale_day", F.expr(f"explode(array({day}, {day} - 1))"))
     conditions = [
         *(f"sale.{key} = cancel.{key}" for key in (*PURCHASE, "sale_day")),
-        "cancel.invoice_date BETWEEN sale.invoice_date AND sale.invoice_date + INTERVAL 24 HOURS",
+        "(cancel.invoice_date BETWEEN sale.invoice_date AND sale.invoice_date + INTERVAL 24 HOURS) IS TRUE",
         # The same bounds, loosely, on the watermarked times tell Spark when a waiting line can be forgotten.
         f"cancel.{EVENT_TIME} >= sale.{EVENT_TIME}",
         f"cancel.{EVENT_TIME} <= sale.{EVENT_TIME} + INTERVAL 2 DAYS",

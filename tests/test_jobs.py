@@ -176,6 +176,13 @@ def test_lookups_reach_the_files_of_a_laid_out_table(built, capsys):
         assert f"EqualTo({column}," in plan
 
 
+def test_a_rebuilt_layer_keeps_its_layout(built):
+    rows = tuples(layout.write_layout(Run(built), "cleaned_lines").drop("cleaned_at"))
+    rebuilt = refresh.load_cleaned(Run(built), built.read("staging_lines"))
+    assert_same_rows(rebuilt.drop("cleaned_at"), rows)
+    assert all("month_key=" in file for file in rebuilt.inputFiles())
+
+
 def test_only_months_that_gain_lines_are_rewritten(spark, warehouse, edge_lines):
     run = Run(warehouse)
     before = set(incremental.store_monthly_totals(run, build_cleaned(edge_lines)).inputFiles())

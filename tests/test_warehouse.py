@@ -60,6 +60,13 @@ def test_a_labelled_append_happens_once(warehouse, stock):
     assert_same_rows(warehouse.read_loads("stock", "tuesday"), [("tuesday", 1)])
 
 
+def test_an_overtaken_load_fails_instead_of_undoing_the_other(warehouse, stock):
+    warehouse.replace("stock", stock(("a", 1)))
+    with pytest.raises(FileExistsError):
+        warehouse.append("stock", stock(("slow", 1)), verify=lambda _: warehouse.append("stock", stock(("fast", 1))))
+    assert_same_rows(warehouse.read("stock"), [("a", 1), ("fast", 1)])
+
+
 def test_a_table_keeps_its_schema(warehouse, stock):
     warehouse.replace("stock", stock(("a", 1)))
     with pytest.raises(ValueError, match="has the columns"):
