@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import money
-from tallyhouse.layers.dimensions import COUNTRY, CUSTOMER, DATE_TABLE, PRODUCT
+from tallyhouse.layers.dimensions import COUNTRY, CUSTOMER, DATE_TABLE, PRODUCT, Dimensions
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.refresh import read_star
 from tallyhouse.reports import adjustments, business
@@ -32,10 +32,9 @@ def publish(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> dict[str,
     return dict(zip(reports, stored, strict=True))
 
 
-def publish_business_reports(warehouse: Warehouse) -> DataFrame:
-    """Publish the six business reports from the stored star; return each one's size and control total."""
-    fact, dimensions = read_star(warehouse)
-    reports = {
+def business_reports(fact: DataFrame, dimensions: Dimensions) -> dict[str, DataFrame]:
+    """The six business reports on a star schema, by name."""
+    return {
         "sales_kpis": business.sales_kpis(fact),
         "monthly_growth": business.monthly_growth(fact, dimensions[DATE_TABLE]),
         "country_performance": business.country_performance(fact, dimensions[COUNTRY.table]),
@@ -43,6 +42,11 @@ def publish_business_reports(warehouse: Warehouse) -> DataFrame:
         "cancellation_rate": business.cancellation_rate(fact),
         "top_customers": business.top_customers(fact, dimensions[CUSTOMER.table]),
     }
+
+
+def publish_business_reports(warehouse: Warehouse) -> DataFrame:
+    """Publish the six business reports from the stored star; return each one's size and control total."""
+    reports = business_reports(*read_star(warehouse))
     return stack(
         report.agg(
             *named(report=F.lit(name), row_count="count(*)", control_total=money(f"sum({CONTROL_COLUMNS[name]})"))

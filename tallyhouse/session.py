@@ -9,25 +9,41 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # An invoice line takes about ten bytes of Parquet, so even a few megabytes are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that give way to whatever the cluster or the caller has chosen.
+FALLBACK_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # An invoice line takes about ten bytes of Parquet, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Some streams remember every line, which no executor's heap could hold for long.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; `settings` override them."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, FALLBACK_SETTINGS)
+    return spark
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,13 +67,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 @contextmanager
 def settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those `settings` that the session's owner has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

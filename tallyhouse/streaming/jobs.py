@@ -23,6 +23,8 @@ from tallyhouse.streaming.lines import (
     distinct_rows,
     is_on_time,
     read_line_stream,
+    thin_copies,
+    with_event_time,
 )
 from tallyhouse.streaming.sinks import batch_label, progress_folder, table_writer
 
@@ -120,14 +122,15 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
     """Append an alert for each sale that its customer cancels within a day, whichever line arrives first."""
     deliveries = read_line_stream(warehouse.spark, landing)
     lines = classify_status(_comparable_lines(deliveries.where(is_on_time())).where(is_known(*PURCHASE)))
-
-    def events(rows: DataFrame) -> DataFrame:
-        return distinct_recent_rows(rows.select(*PURCHASE, "invoice_no", "invoice_date"), deliveries)
+    event = [*PURCHASE, "invoice_no", "invoice_date"]
+    # Sales far outnumber alerts, so their last copies are cheaper to drop after the join than before it.
+    sales = with_event_time(thin_copies(completed(lines).select(*event)))
+    cancels = distinct_recent_rows(cancelled(lines).select(*event), deliveries)
 
     # The sale's day is part of the join key, which spreads a customer's favourite product over many tasks.
     day = "to_date(invoice_date)"
-    sales = events(completed(lines)).withColumn("sale_day", F.expr(day))
-    cancels = events(cancelled(lines)).withColumn("sale_day", F.expr(f"explode(array({day}, {day} - 1))"))
+    sales = sales.withColumn("sale_day", F.expr(day))
+    cancels = cancels.withColumn("sale_day", F.expr(f"explode(array({day}, {day} - 1))"))
     conditions = [
         *(f"sale.{key} = cancel.{key}" for key in (*PURCHASE, "sale_day")),
         "(cancel.invoice_date BETWEEN sale.invoice_date AND sale.invoice_date + INTERVAL 24 HOURS) IS TRUE",
@@ -142,4 +145,5 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
         cancel_invoice_no="cancel.invoice_no",
         cancel_time="cancel.invoice_date",
     )
-    return [table_writer(pairs.select("sale.customer_id", "sale.stock_code", *alert), warehouse, ALERTS_TABLE)]
+    alerts = pairs.select("sale.customer_id", "sale.stock_code", *alert, f"sale.{EVENT_TIME}").dropDuplicates()
+    return [table_writer(alerts.drop(EVENT_TIME), warehouse, ALERTS_TABLE)]

@@ -28,11 +28,11 @@ def is_on_time() -> Column:
     return F.expr(f"(imported_at <= invoice_date + INTERVAL {MAX_DELAY_HOURS} HOURS) IS TRUE")
 
 
-def _thin_copies(rows: DataFrame) -> DataFrame:
+def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop copies within each Arrow batch.
 
-    Streaming `dropDuplicates` combines nothing before its shuffle, so without this a flood of one line
-    would all go to one task.
+    Streaming joins and `dropDuplicates` combine nothing before their shuffle, so without this a flood of
+    one line would all go to one task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,18 +45,21 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once, however far apart its copies arrive. State grows with the distinct rows."""
-    return _thin_copies(rows).dropDuplicates()
+    return thin_copies(rows).dropDuplicates()
+
+
+def with_event_time(rows: DataFrame, time: str = "invoice_date") -> DataFrame:
+    """Add a watermarked `event_time`, so that state can be released once no on-time line could need it."""
+    return rows.withColumn(EVENT_TIME, as_instant(time)).withWatermark(EVENT_TIME, f"{MAX_DELAY_HOURS + 1} hours")
 
 
 def distinct_recent_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each distinct on-time row once, with a watermarked `event_time` that lets old state be released.
+    """Each distinct on-time row once, with its `event_time`. Deliveries must arrive oldest first.
 
     A watermark on invoice times alone would leap ahead at one mistyped year, and Spark would then discard
-    good lines as late. Spark follows the slowest of several watermarks, so a second one, on the import times
-    of `deliveries`, holds it back. Deliveries must arrive oldest first.
+    good lines as late. A query follows the slowest of its watermarks, so a second one, on the import times
+    of `deliveries`, holds the whole query back.
     """
-    delay = f"{MAX_DELAY_HOURS + 1} hours"
-    events = _thin_copies(rows).withColumn(EVENT_TIME, as_instant("invoice_date")).withWatermark(EVENT_TIME, delay)
-    clock = deliveries.select(as_instant("imported_at").alias(EVENT_TIME)).withWatermark(EVENT_TIME, delay)
+    clock = with_event_time(deliveries, "imported_at").select(EVENT_TIME)
     no_rows = clock.where(f"{EVENT_TIME} < TIMESTAMP '0001-01-01 00:00:00Z'")
-    return events.unionByName(no_rows, allowMissingColumns=True).dropDuplicates()
+    return with_event_time(thin_copies(rows)).unionByName(no_rows, allowMissingColumns=True).dropDuplicates()

@@ -11,6 +11,9 @@ from tallyhouse.storage.warehouse import Warehouse
 from tests.support import inputs
 from tests.support.scale import as_if_large
 
+# It starts much faster than RocksDB. The streaming tests use the store that the library chooses.
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 settings.register_profile(
     "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
@@ -30,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.stateStore.providerClass": HEAP_STATE_STORE,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

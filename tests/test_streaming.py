@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schemas import STAGING_SCHEMA
+from tallyhouse.session import FALLBACK_SETTINGS
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import jobs, queries
 from tallyhouse.streaming.sinks import drain
@@ -25,7 +26,8 @@ def line(day: float, imported_day: float, **values) -> Line:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for name, value in {**FALLBACK_SETTINGS, "spark.sql.shuffle.partitions": "2"}.items():
+        session.conf.set(name, value)
     return Warehouse(session, str(tmp_path / "warehouse"))
 
 
