@@ -20,7 +20,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.storage.audit import audit_history
 from tallyhouse.storage.layout import LAYOUTS
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import NoSuchTable, Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.sinks import drain
 
@@ -102,9 +102,9 @@ def _describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show a table's first rows, in the order of its first column."""
+    """Show a table's first rows, ordered by its columns from left to right."""
     table = Warehouse(spark, args.warehouse).read(args.table)
-    return preview(table, table.columns[:1], args.rows)
+    return preview(table, table.columns, args.rows)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a blocking check refused a load."""
+    """Run one command and return its exit status, which is 1 if a load was refused or a table is missing."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in all_queries().items():
@@ -164,8 +164,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = args.handler(spark or build_session(args.master), args)
-    except CheckFailed as failure:
-        print(f"Load refused: {failure}", file=sys.stderr)
+    except (CheckFailed, NoSuchTable) as failure:
+        print(f"{args.command} stopped: {failure}", file=sys.stderr)
         return 1
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -2,6 +2,7 @@
 
 Every append carries its run's id. Repeating a run therefore completes whatever a crash left undone and
 changes nothing else, and lines that are already stored are recognised by content, whatever their ids.
+The staging table is left alone, so a later full refresh must be given these deliveries along with it.
 """
 
 from pyspark.sql import DataFrame

@@ -58,9 +58,11 @@ def adjustment_note_groups(cleaned: DataFrame, cause_words: Mapping[str, str] =
         .groupBy(*named(note="upper(product_description)"))
         .agg(*named(line_count="count(*)", lost_units="-sum(quantity)"))
     )
+    # A longer word is more than one letter away from every form.
+    longest = max(len(word + ending) for word, ending in product(" ".join(cause_words.values()).split(), _ENDINGS)) + 1
     shortened = (
         notes.withColumn("word", F.explode_outer(F.array_distinct(F.split("note", r"\P{L}+"))))
-        .withColumn("gap", F.expr("explode_outer(sequence(0, length(word)))"))
+        .withColumn("gap", F.expr(f"explode_outer(if(length(word) <= {longest}, sequence(0, length(word)), NULL))"))
         .withColumn("spelling", F.expr("concat(left(word, gap), substring(word, gap + 2))"))
     )
     # The spellings depend on the cause words alone, not on the data.

@@ -1,26 +1,38 @@
 """Divide stored history into consecutive deliveries, to feed it to the incremental and streaming jobs."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import as_instant
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 2_000_000_000
+
+
+class Deliveries(NamedTuple):
+    """How many deliveries some rows make, and each row's delivery `number`, from 1."""
+
+    total: int
+    number: Column
 
 
-def delivery_number(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> Column:
-    """The number, from 1, of the equal span of a numeric `position` that each of the rows falls into."""
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    span = F.width_bucket(position, F.lit(first or 0), F.lit(last or 0), deliveries)
-    return F.least(span, F.lit(deliveries))
+def divide(rows: DataFrame, position: Column) -> Deliveries:
+    """Divide rows into equal spans of a numeric `position`, more of them the more rows there are."""
+    size, first, last = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
+    count = max(MIN_DELIVERIES, math.ceil(size / ROWS_PER_DELIVERY))
+    span = F.width_bucket(position, F.lit(first or 0), F.lit(last or 0), count)
+    return Deliveries(count, F.least(span, F.lit(count)))
 
 
-def import_second() -> Column:
-    """A line's import time as a position for `delivery_number`."""
-    return F.unix_seconds(as_instant("imported_at"))
+def divide_by_import_time(lines: DataFrame) -> Deliveries:
+    """Divide staged lines so that each delivery was imported after all earlier ones."""
+    return divide(lines, F.unix_seconds(as_instant("imported_at")))
 
 
-def split_by_import_time(lines: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
+def split_by_import_time(lines: DataFrame) -> list[DataFrame]:
     """All staged lines as consecutive deliveries, the oldest first."""
-    number = delivery_number(lines, import_second(), deliveries)
-    return [lines.where(number == delivery) for delivery in range(1, deliveries + 1)]
+    count, number = divide_by_import_time(lines)
+    return [lines.where(number == delivery) for delivery in range(1, count + 1)]

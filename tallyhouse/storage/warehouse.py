@@ -25,6 +25,10 @@ UPSERTS_PER_COMPACTION = 32
 type Verifier = Callable[[DataFrame], None]
 
 
+class NoSuchTable(LookupError):
+    """A table was asked for that has not been published."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. A labelled load has no folders of its own once the table is rewritten."""
@@ -78,7 +82,7 @@ class Warehouse:
         """What the table is made of now, or was at an earlier version."""
         number = number or self._latest_number(table)
         if not number:
-            raise LookupError(f"There is no table {table} in {self.location}")
+            raise NoSuchTable(f"There is no table {table} in {self.location}")
         return Version(**json.loads(self._root.read_text(f"{table}/_versions/{number:09d}.json")))
 
     def read(self, table: str, number: int | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from tallyhouse.schemas import STAGING_SCHEMA
 # A line imported more than this long after its invoice time is late.
 MAX_DELAY_HOURS = 14 * 24
 
-# A backlog is worked off in batches of bounded size, whichever subfolders it has landed in.
-LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(32 << 30)}
+# A batch takes all that has landed. A size limit would cut deliveries by file age, not by import time, and a
+# watermark could then overtake the files that were left behind.
+LANDING_OPTIONS = {"recursiveFileLookup": "true"}
 
 EVENT_TIME = "event_time"
 

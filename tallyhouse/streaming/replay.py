@@ -9,28 +9,32 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.scratch import new_folder
 from tallyhouse.session import settings_where_unset
 from tallyhouse.sources.archives import numbered_name, unpack_files
-from tallyhouse.sources.deliveries import DELIVERIES, delivery_number, import_second
+from tallyhouse.sources.deliveries import Deliveries, divide, divide_by_import_time
 from tallyhouse.storage.files import Folder
 from tallyhouse.streaming.sinks import drain
 
 
+def _folder_name(deliveries: Deliveries) -> Column:
+    """A row's delivery number, padded so that the names sort in delivery order."""
+    return F.lpad(deliveries.number.cast("string"), len(str(deliveries.total)), "0")
+
+
 class Replay:
     """A landing folder in shared scratch space, and the deliveries that are waiting to enter it."""
 
-    def __init__(self, spark: SparkSession, deliveries: int = DELIVERIES):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._deliveries = deliveries
         self._folder = Folder(spark, new_folder(spark, "replay"))
         self.landing = self._folder.create("landing")
 
     def queue_lines(self, lines: DataFrame) -> None:
         """Divide staged lines into deliveries that cover equal spans of import time."""
-        divided = lines.withColumn("delivery", self._delivery_name(lines, import_second()))
+        divided = lines.withColumn("delivery", _folder_name(divide_by_import_time(lines)))
         divided.write.parquet(f"{self._folder.uri}/waiting", partitionBy="delivery")
 
     def queue_csv_files(self, files: DataFrame) -> None:
         """Divide archived CSV files into deliveries that cover equal spans of file ids."""
-        path = F.concat_ws("/", self._delivery_name(files, F.col("file_id")), numbered_name("file_id", "csv"))
+        path = F.concat_ws("/", _folder_name(divide(files, F.col("file_id"))), numbered_name("file_id", "csv"))
         unpack_files(files, f"{self._folder.uri}/waiting", path, "file_text")
 
     def run(self, writers: Sequence[DataStreamWriter]) -> None:
@@ -41,7 +45,3 @@ class Replay:
             for delivery in self._folder.names("waiting"):
                 self._folder.move(f"waiting/{delivery}", f"landing/{delivery}")
                 drain(self._spark, writers)
-
-    def _delivery_name(self, rows: DataFrame, position: Column) -> Column:
-        number = delivery_number(rows, position, self._deliveries)
-        return F.lpad(number.cast("string"), len(str(self._deliveries)), "0")

@@ -224,6 +224,11 @@ def test_commands_print_their_result(spark, built, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_a_missing_table_is_reported_without_a_traceback(spark, warehouse, capsys):
+    assert main(["publish", warehouse.location], spark) == 1
+    assert "no table fact_sales" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_saved_from_the_command_line(spark, odd_tables, tmp_path, capsys):
     main(["queries"])
     assert "monthly_growth" in capsys.readouterr().out
