@@ -15,8 +15,9 @@ from tallyhouse.plans import incremental, ingest, layout, publish, refresh
 from tallyhouse.plans.run import CheckFailed, Run
 from tallyhouse.quality.constraints import WAREHOUSE_RULES, constraint_violations
 from tallyhouse.quality.profiling import describe_schema
-from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE, STAGING_SCHEMA
+from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE
 from tallyhouse.session import build_session
+from tallyhouse.sources.tables import read_lines
 from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.storage.audit import audit_history
 from tallyhouse.storage.layout import LAYOUTS
@@ -30,6 +31,7 @@ STREAMS = {
     "daily-revenue": jobs.track_daily_revenue,
     "invoices": jobs.track_invoices,
     "quick-cancellations": jobs.alert_quick_cancellations,
+    "star": jobs.extend_star,
     "unlisted-products": lambda warehouse, landing: jobs.watch_unlisted_products(
         warehouse, landing, warehouse.read(PRODUCT.table)
     ),
@@ -61,7 +63,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Carry a Parquet delivery of staged lines through every layer without a rebuild."""
     run = _run(spark, args)
-    incremental.load_increment(run, spark.read.schema(STAGING_SCHEMA).parquet(args.delivery))
+    incremental.take_delivery(run, read_lines(spark, args.delivery))
     run.warehouse.register(args.namespace)
     return run.audit_rows(incremental.INCREMENT_STEP)
 

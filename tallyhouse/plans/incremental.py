@@ -2,7 +2,6 @@
 
 Every append carries its run's id. Repeating a run therefore completes whatever a crash left undone and
 changes nothing else, and lines that are already stored are recognised by content, whatever their ids.
-The staging table is left alone, so a later full refresh must be given these deliveries along with it.
 """
 
 from pyspark.sql import DataFrame
@@ -18,13 +17,14 @@ from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.frames import conform, row_count, side_by_side, stack
 from tallyhouse.operators.joins import equi_join, fits_broadcast
-from tallyhouse.operators.ordered import next_id, number_rows
+from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.layout import append_to_layer
 from tallyhouse.plans.run import Check, CheckFailed, Run
 from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, TableRules, constraint_violations
-from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, TEXT_COLUMNS
+from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, STAGING_TABLE, TEXT_COLUMNS
 from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
+from tallyhouse.storage.layout import LAYOUTS
 
 MERGE_STEP = "Merge incoming lines"
 INCREMENT_STEP = "Extend star schema and fact_sales"
@@ -38,7 +38,8 @@ _CONTENT = {f"_{name}": f"upper({name})" if name in TEXT_COLUMNS else name for n
 def new_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The standardized `incoming` lines that equal no `stored` line. Of equal ones the first to arrive stays.
 
-    `stored` holds standardized lines. It is scanned, but only its possible matches are shuffled.
+    `stored` holds standardized lines. Only its possible matches are shuffled and, if it is laid out, only
+    the delivery's months are read.
     """
     arrivals = standardize_text(incoming).select(*LINE_COLUMNS, *named(arrival="struct(imported_at, staging_id)"))
     distinct = deduplicate(arrivals, LINE_COLUMNS, "arrival", ignore_case=TEXT_COLUMNS)
@@ -50,7 +51,7 @@ def new_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         # However large a delivery is, it has no more distinct days than the calendar.
         clue = F.xxhash64(F.to_date("_invoice_date")).alias("clue")
         clues = candidates.select(clue).distinct()
-    contents = stored.select(*named(**_CONTENT))
+    contents = LAYOUTS[CLEANED_TABLE].in_months_of(stored, candidates).select(*named(**_CONTENT))
     suspects = contents.select("*", clue).join(F.broadcast(clues), "clue", "left_semi").drop("clue").distinct()
     return equi_join(candidates, suspects, list(_CONTENT), "left_anti", null_safe=True).drop(*_CONTENT)
 
@@ -58,9 +59,9 @@ def new_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _insert_new_lines(run: Run, incoming: DataFrame) -> DataFrame:
     if run.has_loaded(CLEANED_TABLE):
         return run.warehouse.read_loads(CLEANED_TABLE, run.id)
-    stored = run.warehouse.read(CLEANED_TABLE)
+    lines = new_lines(run.warehouse.read(CLEANED_TABLE), incoming)
     # A delivery may reuse a staging id for another line, so row ids continue from the highest stored.
-    numbered = number_rows(new_lines(stored, incoming), "row_id", ["staging_id"], start=next_id(stored, "cleaned_id"))
+    numbered = number_rows(lines, "row_id", ["staging_id"], run.warehouse.next_row_id(CLEANED_TABLE, "cleaned_id"))
     return append_to_layer(run, CLEANED_TABLE, as_cleaned_rows(numbered, "row_id"))
 
 
@@ -115,6 +116,26 @@ def load_increment(run: Run, incoming: DataFrame) -> None:
     run.log(INCREMENT_STEP, incoming, facts)
 
 
+def _stage(run: Run, incoming: DataFrame) -> DataFrame:
+    """Append a delivery to the staging table under new ids, in order of arrival, and return it as stored."""
+    warehouse = run.warehouse
+    if not run.has_loaded(STAGING_TABLE):
+        sent = incoming.distinct().withColumnRenamed("staging_id", "sent_id")
+        first_id = warehouse.next_row_id(STAGING_TABLE, "staging_id")
+        numbered = number_rows(sent, "staging_id", ["imported_at", "sent_id"], first_id).drop("sent_id")
+        # The union adds the columns that only lines loaded from files have.
+        warehouse.append(STAGING_TABLE, stack([warehouse.read(STAGING_TABLE).limit(0), numbered]), label=run.id)
+    return warehouse.read_loads(STAGING_TABLE, run.id)
+
+
+def take_delivery(run: Run, incoming: DataFrame) -> None:
+    """`load_increment`, by way of the warehouse's staging table if it has one, so that a rebuild keeps the lines."""
+    if run.has_logged(INCREMENT_STEP):
+        return
+    _refuse_unfinished_runs(run)
+    load_increment(run, _stage(run, incoming) if run.warehouse.exists(STAGING_TABLE) else incoming)
+
+
 def store_upserted(run: Run, dimension: TextDimension, before: DataFrame, after: DataFrame) -> DataFrame:
     """Store an upserted dimension, making sure that keys are unique and still mean the same member."""
 

@@ -24,10 +24,10 @@ from tallyhouse.schemas import (
     FACT_TABLE,
     LINE_COLUMNS,
     MEASURES,
-    STAGING_SCHEMA,
     STAGING_TABLE,
 )
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.tables import read_lines
 from tallyhouse.storage.warehouse import Warehouse
 
 # The names under which the three loads appear in the audit log.
@@ -156,10 +156,7 @@ def refresh_warehouse(
     last stage is done, so they always show a complete build.
     """
     run = Run.start(Warehouse(spark, warehouse_location), run_id)
-    if staging_location:
-        staging = spark.read.schema(STAGING_SCHEMA).parquet(staging_location)
-    else:
-        staging = run.warehouse.read(STAGING_TABLE)
+    staging = read_lines(spark, staging_location) if staging_location else run.warehouse.read(STAGING_TABLE)
     run_stages(run, staging, until)
     if namespace and until == STAGES[-1]:
         run.warehouse.register(namespace)

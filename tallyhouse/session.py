@@ -17,11 +17,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# An invoice line takes about ten bytes of Parquet, so even a few megabytes are worth splitting.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+
 # Settings that give way to whatever the cluster or the caller has chosen.
 FALLBACK_SETTINGS = {
+    **SCAN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    # An invoice line takes about ten bytes of Parquet, so even a few megabytes are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
     # Some streams remember every line, which no executor's heap could hold for long.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,11 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the library's defaults; `settings` override them."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_unset(spark, FALLBACK_SETTINGS)
+    set_where_unset(spark, FALLBACK_SETTINGS)
     return spark
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those `settings` that the session's owner has not chosen, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -67,7 +70,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 @contextmanager
 def settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those `settings` that the session's owner has not chosen."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:

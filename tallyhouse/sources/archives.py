@@ -1,4 +1,4 @@
-"""Restore files that are archived as table rows to a folder, where the file-based jobs can read them."""
+"""Source files that are archived as table rows: spreading them over tasks and restoring them to a folder."""
 
 import posixpath
 import uuid
@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.files import Folder
 
+# The least Parquet that is worth a task, and how much a row group usually holds at most.
+SMALLEST_TASK_BYTES = 96 << 10
+ROW_GROUP_BYTES = 128 << 20
+
+
+def spread_if_small(archive: DataFrame, file_id: str) -> DataFrame:
+    """Deal a scanned archive's files out to the cores, unless it is large enough to have a row group for each.
+
+    One task reads a whole row group, and decoding its files costs far more than moving them does.
+    """
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    size = int(archive._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return archive.repartition(tasks, file_id) if tasks > 1 and size < cores * ROW_GROUP_BYTES else archive
+
 
 def unpack_files(archive: DataFrame, folder: str, relative_path: Column, content: str) -> str:
     """Have the executors write each row's `content` to its own file in a new folder; return its address.

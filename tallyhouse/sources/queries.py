@@ -10,7 +10,7 @@ from tallyhouse.sources import staging_csv, workbooks
 from tallyhouse.sources.archives import id_from_name, numbered_name, unpack_files
 from tallyhouse.sources.csv_records import archived_lines, split_records
 from tallyhouse.sources.sheets import Screened, normalize_names, screen_sheet_rows
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_archive, read_table
 from tallyhouse.storage import exports
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -20,23 +20,23 @@ def _sheet_rows(spark: SparkSession, data_dir: str) -> Screened:
 
 
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_records(archived_lines(read_table(spark, data_dir, "csv_files")))
+    return split_records(archived_lines(read_archive(spark, data_dir, "csv_files")))
 
 
 def _csv_folder(spark: SparkSession, data_dir: str) -> str:
-    archive = read_table(spark, data_dir, "csv_files")
+    archive = read_archive(spark, data_dir, "csv_files")
     return unpack_files(archive, new_folder(spark, "csv"), numbered_name("file_id", "csv"), "file_text")
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed invoice lines from all workbooks. Unreadable workbooks and bad rows are set aside."""
-    rows = workbooks.read_workbooks(read_table(spark, data_dir, "workbook_files"))
+    rows = workbooks.read_workbooks(read_archive(spark, data_dir, "workbook_files"))
     return ingest.set_aside_rejected(rows, new_folder(spark, "export"))
 
 
 def workbooks_to_staging_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a folder of workbooks as staging CSV and return the quality report on their raw lines."""
-    archive = read_table(spark, data_dir, "workbook_files")
+    archive = read_archive(spark, data_dir, "workbook_files")
     folder = unpack_files(archive, new_folder(spark, "workbooks"), numbered_name("workbook_id", "xlsx"), "file_bytes")
     files = workbooks.scan_workbooks(spark, folder, id_from_name())
     return ingest.export_workbooks(files, new_folder(spark, "export"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import AUDIT_SCHEMA, STAGING_SCHEMA
+from tallyhouse.session import SCAN_SETTINGS, set_where_unset
+from tallyhouse.sources.archives import spread_if_small
 
 INPUT_SCHEMAS = {
     "staging_lines": STAGING_SCHEMA,
@@ -37,9 +39,26 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read under a declared schema. A session that has no split size of its own takes the `SCAN_SETTINGS`."""
+    set_where_unset(spark, SCAN_SETTINGS)
+    return spark.read.schema(schema).parquet(location)
+
+
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Staged lines from any Parquet file or folder."""
+    return read_parquet(spark, location, STAGING_SCHEMA)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_location(data_dir, name))
+    return read_parquet(spark, table_location(data_dir, name), INPUT_SCHEMAS[name])
+
+
+def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that holds a whole source file in each row, under the id in its first column."""
+    files = read_table(spark, data_dir, name)
+    return spread_if_small(files, files.columns[0])
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,10 @@ def audit_step(step: str, source: DataFrame, output: DataFrame) -> DataFrame:
 
 def log_load(warehouse: Warehouse, step: str, source: DataFrame, output: DataFrame, label: str) -> None:
     """Append a step's audit row under the next id. A `label` that is already logged adds nothing."""
-    entry = audit_step(step, source, output)
-    last_id = F.lit(0)
-    if warehouse.exists(AUDIT_TABLE):
-        last_id = warehouse.read(AUDIT_TABLE).selectExpr("coalesce(max(audit_id), 0)").scalar()
-    entry = entry.withColumns({"audit_id": last_id + 1, "executed_at": F.localtimestamp()})
+    if warehouse.has_load(AUDIT_TABLE, label):
+        return
+    stamp = {"audit_id": F.lit(warehouse.next_row_id(AUDIT_TABLE, "audit_id")), "executed_at": F.localtimestamp()}
+    entry = audit_step(step, source, output).withColumns(stamp)
     warehouse.append(AUDIT_TABLE, conform(entry, AUDIT_SCHEMA), label=label)
 
 

@@ -17,12 +17,15 @@ class Folder:
     def _path(self, relative: str):
         return self._path_type(f"{self.uri}/{relative}")
 
+    def holds(self, relative: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._file_system.exists(self._path(relative))
+
     def names(self, relative: str = "") -> list[str]:
         """The visible entries of a subfolder in name order; none if it does not exist."""
-        path = self._path(relative)
-        if not self._file_system.exists(path):
+        if not self.holds(relative):
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(path))
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path(relative)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def create(self, relative: str = "") -> str:
@@ -33,10 +36,9 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or subfolder, refusing to replace anything."""
-        destination = self._path(target)
-        if self._file_system.exists(destination):
+        if self.holds(target):
             raise FileExistsError(f"{self.uri}/{target} already exists")
-        if not self._file_system.rename(self._path(source), destination):
+        if not self._file_system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target} in {self.uri}")
 
     def read_text(self, relative: str) -> str:

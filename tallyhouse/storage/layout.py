@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE
@@ -29,15 +30,23 @@ class Layout:
     text_lookups: Sequence[str]
     key_lookups: Sequence[str] = ()
 
+    @property
+    def _month(self) -> str:
+        return f"year({self.time}) * 100 + month({self.time})"
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the lookup columns and order the rows. The order ends in a unique id, so a busy day splits."""
-        extra = {
-            MONTH_COLUMN: f"year({self.time}) * 100 + month({self.time})",
-            **{f"{name}_upper": f"upper({name})" for name in self.text_lookups},
-        }
+        extra = {MONTH_COLUMN: self._month, **{f"{name}_upper": f"upper({name})" for name in self.text_lookups}}
         order = [MONTH_COLUMN, *self.sort_by]
         return rows.drop(*extra).select("*", *named(**extra)).repartitionByRange(*order).sortWithinPartitions(*order)
 
+    def in_months_of(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Of an arranged table, only the month folders that `rows` would fall into. Any other table stays whole."""
+        if MONTH_COLUMN not in table.columns:
+            return table
+        months = [month for (month,) in rows.selectExpr(f"coalesce({self._month}, 0)").distinct().collect()]
+        return table.where(F.coalesce(MONTH_COLUMN, F.lit(0)).isin(months))
+
     @property
     def storage(self) -> dict:
         """The warehouse options for arranged rows: month folders, and Bloom filters sized to their contents."""

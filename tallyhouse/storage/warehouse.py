@@ -9,8 +9,10 @@ another has overtaken fails instead of undoing it.
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,18 @@ class Version:
         return f"row_number() OVER (PARTITION BY {', '.join(self.upsert_key)} ORDER BY load_id DESC)"
 
 
+def _marker(table: str, number: int) -> str:
+    return f"{table}/_versions/{number:09d}.json"
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 class Warehouse:
     """The tables under one location.
 
@@ -72,7 +86,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table has been published."""
-        return self._latest_number(table) > 0
+        return self._root.holds(_marker(table, 1))
 
     def has_load(self, table: str, label: str) -> bool:
         """Whether the current table holds the load with this label."""
@@ -83,7 +97,7 @@ class Warehouse:
         number = number or self._latest_number(table)
         if not number:
             raise NoSuchTable(f"There is no table {table} in {self.location}")
-        return Version(**json.loads(self._root.read_text(f"{table}/_versions/{number:09d}.json")))
+        return Version(**json.loads(self._root.read_text(_marker(table, number))))
 
     def read(self, table: str, number: int | None = None) -> DataFrame:
         """The table's rows now, or at an earlier version."""
@@ -101,6 +115,16 @@ class Warehouse:
         folders = [folder for label in labels for folder in version.labelled_folders[label]]
         return self._scan(table, version, folders).drop("load_id")
 
+    def next_row_id(self, table: str, column: str) -> int:
+        """Where a table's numbering continues. Ids rise from load to load, so only the newest rows are read."""
+        if self.exists(table):
+            version = self.version(table)
+            for _, folders in groupby(reversed(version.folders), _load_of):
+                highest = self._scan(table, version, list(folders)).agg(F.max(column)).first()[0]
+                if highest is not None:
+                    return highest + 1
+        return 1
+
     def create(self, table: str, like: DataFrame, upsert_key: Sequence[str] = ()) -> None:
         """Create an empty table if absent. With an `upsert_key`, an appended row supersedes its key's last."""
         if not self.exists(table):
@@ -148,8 +172,8 @@ class Warehouse:
         if label in current.labelled_folders:
             return
         folders = self._write(table, current, rows)
-        replaced = {folder.partition("/")[2] for folder in folders}
-        kept = [folder for folder in current.folders if folder.partition("/")[2] not in replaced]
+        replaced = {_partition_of(folder) for folder in folders}
+        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
         self._publish(table, dataclasses.replace(current, folders=kept), folders, label)
 
     def rewrite(
@@ -177,7 +201,7 @@ class Warehouse:
         """The load folders that no current table needs. They may be expired while no job is running."""
         current = {table: self.version(table) for table in self.tables()}
         pinned = [(name, self.version(name, n)) for it in current.values() for name, n in it.built_against.items()]
-        used = {(table, folder.partition("/")[0]) for table, it in [*current.items(), *pinned] for folder in it.folders}
+        used = {(table, _load_of(folder)) for table, it in [*current.items(), *pinned] for folder in it.folders}
         stored = [(table, load) for table in self._root.names() for load in self._root.names(table)]
         unused = [(table, load) for table, load in stored if load.startswith("load_id=") and (table, load) not in used]
         return [f"{self.location}/{table}/{load}" for table, load in unused]
@@ -201,8 +225,15 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table}` AS SELECT {columns} FROM {source}")
 
     def _latest_number(self, table: str) -> int:
-        published = self._root.names(f"{table}/_versions")
-        return int(published[-1].removesuffix(".json")) if published else 0
+        """Versions count from 1 without gaps, so a few probes find the last, however long the history is."""
+
+        def is_unused(number: int) -> bool:
+            return not self._root.holds(_marker(table, number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def _scan(self, table: str, version: Version, folders: Sequence[str]) -> DataFrame:
         base = f"{self.location}/{table}"
@@ -240,5 +271,4 @@ class Warehouse:
             labelled_folders={**base.labelled_folders, **({label: new_folders} if label else {})},
             built_against={**base.built_against, **{name: self._latest_number(name) for name in built_against}},
         )
-        marker = f"{table}/_versions/{version.number:09d}.json"
-        self._root.write_text(marker, json.dumps(dataclasses.asdict(version), indent=1))
+        self._root.write_text(_marker(table, version.number), json.dumps(dataclasses.asdict(version), indent=1))

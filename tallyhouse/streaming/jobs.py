@@ -9,9 +9,10 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import is_known, match_key, or_unknown
 from tallyhouse.layers.cleaned import classify_status, flag_quality, standardize_text
 from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.ordered import next_id
+from tallyhouse.plans.incremental import take_delivery
 from tallyhouse.plans.ingest import as_staged_rows
-from tallyhouse.schemas import LINE_COLUMNS, QUARANTINE_TABLE, STAGING_TABLE
+from tallyhouse.plans.run import Run
+from tallyhouse.schemas import FACT_TABLE, LINE_COLUMNS, QUARANTINE_TABLE, STAGING_TABLE
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_records import located_lines, split_records
 from tallyhouse.sources.staging_csv import rejected_records, type_records
@@ -47,7 +48,7 @@ def ingest_csv(warehouse: Warehouse, landing: str, file_id: Column | None = None
             return
         records = materialize(type_records(split_records(lines)))
         warehouse.append(QUARANTINE_TABLE, rejected_records(records), label=label)
-        first_id = next_id(warehouse.read(STAGING_TABLE), "staging_id") if warehouse.exists(STAGING_TABLE) else 1
+        first_id = warehouse.next_row_id(STAGING_TABLE, "staging_id")
         warehouse.append(STAGING_TABLE, as_staged_rows(records, first_id), label=label)
 
     files = warehouse.spark.readStream.options(**LANDING_OPTIONS).text(landing, lineSep="\n")
@@ -55,6 +56,19 @@ def ingest_csv(warehouse: Warehouse, landing: str, file_id: Column | None = None
     return [writer.option("checkpointLocation", progress_folder(warehouse, STAGING_TABLE))]
 
 
+def extend_star(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
+    """Carry the lines that land through every layer of a built warehouse, each batch as a run of its own.
+
+    Copies are recognised in the stored cleaned table, so the stream itself keeps no state.
+    """
+
+    def load_lines(lines: DataFrame, batch_id: int) -> None:
+        take_delivery(Run(warehouse, f"star {batch_label(batch_id)}"), lines)
+
+    writer = read_line_stream(warehouse.spark, landing).writeStream.foreachBatch(load_lines)
+    return [writer.option("checkpointLocation", progress_folder(warehouse, FACT_TABLE))]
+
+
 def _comparable_lines(deliveries: DataFrame) -> DataFrame:
     return standardize_text(deliveries, upper_case=True).select(*LINE_COLUMNS)
 

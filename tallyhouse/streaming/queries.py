@@ -10,7 +10,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.operators.frames import stack
 from tallyhouse.schemas import QUARANTINE_TABLE, STAGING_TABLE
 from tallyhouse.sources.archives import id_from_name
-from tallyhouse.sources.tables import read_staging, read_table
+from tallyhouse.sources.tables import read_archive, read_staging, read_table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.replay import Replay
@@ -30,7 +30,7 @@ def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land; return each file's loaded and rejected rows, units and latest invoice."""
     warehouse, replay = Warehouse.in_scratch(spark), Replay(spark)
-    replay.queue_csv_files(read_table(spark, data_dir, "csv_files"))
+    replay.queue_csv_files(read_archive(spark, data_dir, "csv_files"))
     replay.run(jobs.ingest_csv(warehouse, replay.landing, id_from_name()))
     if not warehouse.exists(STAGING_TABLE):
         schema = "file_id bigint, loaded_rows bigint, rejected_rows bigint, units bigint, latest_invoice timestamp_ntz"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators import cooccurrence, itemsets, joins, skew
-from tallyhouse.sources import csv_records
+from tallyhouse.sources import archives, csv_records
 
 TINY_LIMITS = [
     (skew, "SMALLEST_HOT_GROUP", 20),
@@ -17,6 +17,7 @@ TINY_LIMITS = [
     (itemsets, "MIN_CHUNK_BASKETS", 25),
     (itemsets, "BLOCK_CANDIDATES", 100),
     (csv_records, "LINES_PER_BLOCK", 3),
+    (archives, "SMALLEST_TASK_BYTES", 100),
 ]
 
 

@@ -1,6 +1,7 @@
 """Rebuilding, resuming, extending and laying out a warehouse, and the checks that guard each load."""
 
 import json
+import re
 import shutil
 from datetime import date, datetime
 
@@ -165,6 +166,39 @@ def test_an_interrupted_increment_is_finished_and_keeps_keys_constraints_and_lay
     assert {row.verdict for row in verdicts.collect()} == {"PASS"}
 
 
+def test_a_rebuild_keeps_the_lines_that_an_increment_brought(spark, built, delivery, tmp_path):
+    def cleaned_lines() -> list[tuple]:
+        return tuples(built.read("cleaned_lines").drop("cleaned_id", "cleaned_at"))
+
+    delivery.write.parquet(str(tmp_path / "delivery"))
+    for _ in range(2):
+        assert main(["increment", built.location, str(tmp_path / "delivery"), "--run-id", "monday"], spark) == 0
+    assert_same_rows(built.read("staging_lines").select("staging_id"), [(number,) for number in range(1, 27)])
+    incremented = cleaned_lines()
+    assert main(["refresh", built.location, "--until", "cleaned"], spark) == 0
+    assert len(incremented) == 20
+    assert_same_rows(cleaned_lines(), incremented)
+
+
+def test_landed_lines_reach_the_star_once(spark, built, delivery, tmp_path):
+    for name in ("first", "resent"):
+        delivery.write.parquet(str(tmp_path / "landing" / name))
+        assert main(["stream", built.location, str(tmp_path / "landing"), "star"], spark) == 0
+    fact, dimensions = refresh.read_star(built)
+    added = fact.where("date_key = 20210503").join(dimensions["dim_customer"], "customer_key")
+    assert_same_rows(added.select("customer_id", "quantity"), [("05", 1), ("9", 3)])
+    assert [entry[2:] for entry in audit_log(built)[3:]] == [(4, 2, 2), (4, 0, 4)]
+
+
+def test_a_delivery_is_compared_with_its_own_months_only(spark, built, capsys):
+    stored = layout.write_layout(Run(built), "cleaned_lines")
+    december, undated = edge_rows()[0], edge_rows()[20]
+    unseen = incremental.new_lines(stored, frame(spark, [december, undated, december._replace(quantity=7)]))
+    unseen.explain("formatted")
+    assert re.search(r"PartitionFilters: .*month_key.* IN \((0,201012|201012,0)\)", capsys.readouterr().out)
+    assert tuples(unseen.select("quantity")) == [(7,)]
+
+
 def test_lookups_reach_the_files_of_a_laid_out_table(built, capsys):
     rows = tuples(built.read("fact_sales"))
     fact = layout.write_layout(Run(built), "fact_sales")

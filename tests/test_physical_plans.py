@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.analysis.lines import completed, read_sales_lines
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.analytics import build_analytics
 from tallyhouse.layers.cleaned import build_cleaned, build_cleaned_upper
 from tallyhouse.operators.joins import narrow_to
-from tallyhouse.sources.tables import read_staging
+from tallyhouse.sources import archives
+from tallyhouse.sources.tables import read_archive, read_staging
 from tests.support.inputs import frame
 
 # Queries whose whole work is in the plan that they return.
@@ -61,3 +63,20 @@ def test_narrowing_happens_before_the_shuffle_that_deduplicates(spark, odd_table
 
 def test_leaders_of_a_market_are_picked_before_the_shuffle(spark, odd_tables, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(all_queries()["top_products_by_market"](spark, odd_tables)))
+
+
+def busy_tasks(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def test_a_few_megabytes_of_lines_are_split_unless_the_session_says_otherwise(spark, data_root):
+    untuned, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set("spark.sql.files.openCostInBytes", "64m")
+    assert busy_tasks(read_staging(untuned, str(data_root / "sf0.1"))) > 2
+    assert busy_tasks(read_staging(tuned, str(data_root / "sf0.1"))) == 1
+
+
+def test_only_a_small_archive_is_shuffled_to_spread_it(spark, data_root, plan_of, monkeypatch):
+    assert busy_tasks(read_archive(spark, str(data_root / "sf0.1"), "workbook_files")) > 1
+    monkeypatch.setattr(archives, "ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in plan_of(read_archive(spark, str(data_root / "sf0.1"), "workbook_files"))

@@ -60,6 +60,15 @@ def test_a_labelled_append_happens_once(warehouse, stock):
     assert_same_rows(warehouse.read_loads("stock", "tuesday"), [("tuesday", 1)])
 
 
+def test_numbering_continues_from_the_newest_load_that_has_rows(warehouse, stock):
+    found = [warehouse.next_row_id("stock", "units")]
+    for number, rows in enumerate([[], [("a", 4), ("b", 7)], [], [("c", 9)], []], start=1):
+        warehouse.append("stock", stock(*rows))
+        assert warehouse.version("stock").number == number
+        found.append(warehouse.next_row_id("stock", "units"))
+    assert found == [1, 1, 8, 8, 10, 10]
+
+
 def test_an_overtaken_load_fails_instead_of_undoing_the_other(warehouse, stock):
     warehouse.replace("stock", stock(("a", 1)))
     with pytest.raises(FileExistsError):
