@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.lines import PURCHASE, cancelled, completed
-from tallyhouse.functions.calendar import seconds_between
+from tallyhouse.functions.calendar import month_start, seconds_between
 from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import if_known, is_known
@@ -15,11 +15,16 @@ from tallyhouse.operators.skew import HotKeys
 from tallyhouse.scratch import materialize
 
 
+def _with_latest_sale(lines: DataFrame, measure: str) -> DataFrame:
+    """Each cancellation with its `measure` and, as `sale`, its customer's latest earlier purchase of the product."""
+    columns = [*PURCHASE, "invoice_date", "staging_id", measure]
+    cancellations, sales = cancelled(lines).select(*columns), completed(lines, *PURCHASE).select(*columns)
+    return asof_join(cancellations, sales, PURCHASE, "invoice_date", "staging_id", "sale", rows_are_few=True)
+
+
 def match_cancellations(lines: DataFrame) -> DataFrame:
     """Link each cancellation to the customer's latest earlier purchase of the product, and compare units."""
-    columns = [*PURCHASE, "invoice_date", "staging_id", "quantity"]
-    cancellations, sales = cancelled(lines).select(*columns), completed(lines, *PURCHASE).select(*columns)
-    matched = asof_join(cancellations, sales, PURCHASE, "invoice_date", "staging_id", "sale", rows_are_few=True)
+    matched = _with_latest_sale(lines, "quantity")
     outcomes = {
         "unidentified": ~is_known(*PURCHASE),
         "no_sale": "sale IS NULL",
@@ -37,6 +42,24 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     )
 
 
+def cancellations_by_sale_month(lines: DataFrame) -> DataFrame:
+    """How much of each month's sales was cancelled in that month and in each later one.
+
+    Net revenue books a cancellation when it happens, so the latest months look better than they will end up.
+    `share_so_far`, the value cancelled by then over the month's sales to known buyers, shows what to expect.
+    """
+    matched = _with_latest_sale(lines, "cancelled_value").where("sale IS NOT NULL")
+    sold_in, cancelled_in = month_start("sale.invoice_date"), month_start("invoice_date")
+    grain = named(sale_month=sold_in, months_later=F.months_between(cancelled_in, sold_in).cast("int"))
+    reversals = matched.groupBy(*grain).agg(
+        *named(cancelled_lines="count(*)", cancelled_value="CAST(coalesce(sum(cancelled_value), 0) AS decimal(28,4))")
+    )
+    months = completed(lines, *PURCHASE).groupBy(*named(sale_month=month_start("invoice_date")))
+    compared = reversals.join(months.agg(*named(sold="sum(transaction_value)")), "sale_month")
+    so_far = "sum(cancelled_value) OVER (PARTITION BY sale_month ORDER BY months_later)"
+    return compared.withColumn("share_so_far", ratio(so_far, "sold")).drop("sold")
+
+
 def allocate_cancelled_units(lines: DataFrame) -> DataFrame:
     """Charge cancelled units to earlier sales, oldest first, never more than a sale sold.
 

@@ -9,7 +9,7 @@ from tallyhouse.analysis.lines import completed
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.numbers import ratio, reaches_share
-from tallyhouse.functions.text import or_unknown
+from tallyhouse.functions.text import is_known, or_unknown
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
@@ -64,6 +64,52 @@ def product_abc_classes(lines: DataFrame) -> DataFrame:
     )
 
 
+def service_revenue(lines: DataFrame) -> DataFrame:
+    """What freight, rebates and other services add to net revenue, which product rankings mix in with the goods.
+
+    A service is known by a stock code without a digit. `revenue_share` is its part of all net revenue.
+    """
+    service = F.when(is_known("stock_code") & ~F.col("stock_code").rlike("[0-9]"), F.col("stock_code"))
+    figures = named(line_count="count(*)", net_revenue="CAST(sum(net_revenue) AS decimal(28,4))")
+    totals = materialize(lines.groupBy(*named(stock_code=service)).agg(*figures))
+    services = totals.where("stock_code IS NOT NULL").withColumn("whole", totals.agg(F.sum("net_revenue")).scalar())
+    return services.select(*totals.columns, *named(revenue_share=ratio("net_revenue", "whole")))
+
+
+def price_volume_bridge(lines: DataFrame) -> DataFrame:
+    """Each month's change in completed revenue, split into four effects that add up to it exactly.
+
+    For a product sold in both months, `volume_effect` is its change in units at the earlier month's mean price,
+    and `price_effect` is the rest. A product sold in only one of them goes to `gained_revenue` or `lost_revenue`.
+    """
+    grain = named(stock_code=or_unknown("stock_code"), month_start=month_start("invoice_date"))
+    totals = named(units="sum(quantity)", revenue="CAST(sum(transaction_value) AS decimal(28,4))")
+    months = completed(lines).groupBy(*grain).agg(*totals)
+    before = named(month_start="add_months(month_start, 1)", units_before="units", revenue_before="revenue")
+    # Whole-number division cuts the amount to four places without any rounding along the way.
+    volume = "(revenue_before * 10000 * (units - units_before) div units_before) * 0.0001"
+    bridge = (
+        months.join(months.select("stock_code", *before), ["stock_code", "month_start"], "full")
+        .groupBy("month_start")
+        .agg(
+            *named(
+                previous_revenue="sum(revenue_before)",
+                volume_effect=f"sum({volume})",
+                price_effect=f"sum(revenue - revenue_before - {volume})",
+                gained_revenue="sum(revenue) FILTER (WHERE units_before IS NULL)",
+                lost_revenue="-sum(revenue_before) FILTER (WHERE units IS NULL)",
+                revenue="sum(revenue)",
+            )
+        )
+        .withColumn("latest", F.expr("max(nvl2(revenue, month_start, NULL)) OVER ()"))
+    )
+    return conform(
+        bridge.where("month_start <= latest").fillna(0),
+        """month_start date, previous_revenue decimal(28,4), volume_effect decimal(28,4), price_effect decimal(28,4),
+        gained_revenue decimal(28,4), lost_revenue decimal(28,4), revenue decimal(28,4)""",
+    )
+
+
 def product_price_history(lines: DataFrame) -> DataFrame:
     """The periods in which each product kept its going price: the one on most of a month's sales."""
     sales = completed(lines, "stock_code").withColumn("month", month_start("invoice_date"))

@@ -41,6 +41,16 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_abc_classes(read_sales_lines(spark, data_dir))
 
 
+def service_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net revenue of freight and other services, apart from that of goods."""
+    return products.service_revenue(read_sales_lines(spark, data_dir))
+
+
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue change explained by prices, units, and products gained and lost."""
+    return products.price_volume_bridge(read_sales_lines(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's going price over time, as validity periods."""
     return products.product_price_history(read_sales_lines(spark, data_dir))
@@ -104,6 +114,11 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.match_cancellations(read_sales_lines(spark, data_dir))
 
 
+def cancellations_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales was cancelled, and how many months later."""
+    return cancellations.cancellations_by_sale_month(read_sales_lines(spark, data_dir))
+
+
 def allocate_cancelled_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled units charged back to earlier sales, oldest first."""
     return cancellations.allocate_cancelled_units(read_sales_lines(spark, data_dir))

@@ -10,8 +10,10 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import UNKNOWN, match_key, or_unknown
 from tallyhouse.operators.dedup import most_frequent_value
 from tallyhouse.operators.frames import conform, stack
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import next_id, number_rows
 from tallyhouse.schemas import DIM_DATE_SCHEMA
+from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
 
 DATE_TABLE = "dim_date"
@@ -78,6 +80,13 @@ class TextDimension:
         values = dimension.select(match_key(self.member_column).alias("member_value"), self.key)
         return values.dropna().groupBy("member_value").agg(F.min(self.key).alias(self.key))
 
+    def surplus_keys(self, dimension: DataFrame) -> DataFrame:
+        """Each key under which a stored dimension lists a member again, with the member's lowest as `kept_key`."""
+        values = dimension.select(match_key(self.member_column).alias("member_value"), self.key).dropna()
+        members = values.groupBy("member_value").agg(*named(kept_key=f"min({self.key})", listings="count(*)"))
+        repeats = lookup(values, members.where("listings > 1"), ["member_value"], "inner")
+        return materialize(repeats.where(f"{self.key} != kept_key").select(self.key, "kept_key"))
+
     def additions(self, dimension: DataFrame, members: DataFrame) -> DataFrame:
         """Those `members` that a stored dimension lacks, with keys that count on from its highest."""
         comparable = F.upper(self.member_column)

@@ -10,6 +10,7 @@ from tallyhouse.layers.dimensions import DATE_TABLE, PRODUCT, TEXT_DIMENSIONS, U
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import LookupTable, lookup_all
 from tallyhouse.schemas import FACT_SCHEMA
+from tallyhouse.session import in_parallel
 
 
 def loaded_value(dimension: TextDimension) -> Column:
@@ -70,3 +71,18 @@ def repair_fact_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     repairs = F.expr(" + ".join(f"int(_{it.name} IS NULL)" for it in TEXT_DIMENSIONS))
     checked = lookup_all(fact, tables).withColumns({**repaired, "keys_repaired": repairs})
     return checked.select(*fact.columns, "keys_repaired")
+
+
+def merge_duplicate_members(fact: DataFrame, dimensions: Dimensions) -> tuple[DataFrame, Dimensions]:
+    """The star with every member under one key, its lowest, so that reports no longer split its sales.
+
+    Facts count their changed keys in `keys_merged`. Null and orphan keys are left to `repair_fact_keys`.
+    """
+    found = in_parallel(fact.sparkSession, lambda it: it.surplus_keys(dimensions[it.table]), TEXT_DIMENSIONS)
+    surplus = dict(zip(TEXT_DIMENSIONS, found, strict=True))
+    tables = [LookupTable(keys.toDF(it.key, f"_{it.name}"), [it.key]) for it, keys in surplus.items()]
+    kept_keys = {it.key: F.coalesce(f"_{it.name}", it.key) for it in TEXT_DIMENSIONS}
+    changes = F.expr(" + ".join(f"int(_{it.name} IS NOT NULL)" for it in TEXT_DIMENSIONS))
+    merged = lookup_all(fact, tables).withColumns({**kept_keys, "keys_merged": changes})
+    members = {it.table: dimensions[it.table].join(keys, it.key, "left_anti") for it, keys in surplus.items()}
+    return merged.select(*fact.columns, "keys_merged"), {**dimensions, **members}

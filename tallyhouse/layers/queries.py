@@ -12,6 +12,7 @@ from tallyhouse.plans.incremental import store_upserted
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS
 from tallyhouse.scratch import materialize
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.tables import read_prior_dimensions, read_staging, read_table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -93,6 +94,15 @@ def repair_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("sales_key", PRODUCT.key, CUSTOMER.key, COUNTRY.key, "transaction_value", "keys_repaired")
 
 
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the earlier warehouse with each member under a single key, and return its facts' new keys."""
+    warehouse, facts = Warehouse.in_scratch(spark), read_table(spark, data_dir, "prior_facts")
+    merged, members = fact.merge_duplicate_members(facts, read_prior_dimensions(spark, data_dir))
+    in_parallel(spark, lambda table: warehouse.replace(table, members[table]), members)
+    stored = warehouse.replace(FACT_TABLE, merged, built_against=list(members))
+    return stored.select("sales_key", PRODUCT.key, CUSTOMER.key, COUNTRY.key, "transaction_value", "keys_merged")
+
+
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier product dimension with descriptions refreshed and new products added."""
     prior = read_table(spark, data_dir, "prior_products")

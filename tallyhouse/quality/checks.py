@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.calendar import date_key
+from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.numbers import money_totals, percentage
 from tallyhouse.layers.dimensions import DATE_TABLE, TEXT_DIMENSIONS, Dimensions
 from tallyhouse.layers.fact import checked_value
@@ -104,6 +105,21 @@ def value_mismatches(table: DataFrame, row_id: str) -> DataFrame:
     )
 
 
+def date_key_mismatches(fact: DataFrame) -> DataFrame:
+    """The facts whose date key is not that of their invoice time, and which reports therefore misplace.
+
+    A foreign key cannot catch these, because the wrong day is usually in the date dimension too.
+    """
+    problems = {
+        "missing_key": "date_key IS NULL",
+        "missing_time": "expected_key IS NULL",
+        "wrong_month": "date_key div 100 != expected_key div 100",
+    }
+    expected = named(expected_key=date_key("invoice_datetime"))
+    compared = fact.select("sales_key", "date_key", *expected, "transaction_value")
+    return compared.where("NOT date_key <=> expected_key").withColumn("problem", first_match(problems, "wrong_day"))
+
+
 def calendar_sample(analytics: DataFrame, size: int = 20) -> DataFrame:
     """The first lines' invoice times beside the features derived from them, for a look by eye."""
     features = [name for name in analytics.columns if name.startswith("sales_")]

@@ -7,11 +7,11 @@ from tallyhouse.layers.cleaned import build_cleaned, build_cleaned_upper
 from tallyhouse.layers.dimensions import Dimensions, build_dim_date, build_dimensions
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.plans.ingest import export_quality_report
-from tallyhouse.quality import checks, constraints, duplicates, gaps, profiling
+from tallyhouse.quality import checks, completeness, constraints, duplicates, gaps, profiling
 from tallyhouse.schemas import BUSINESS_COLUMNS, CLEANED_TABLE
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.sheets import normalize_names
-from tallyhouse.sources.tables import read_staging, read_table
+from tallyhouse.sources.tables import PRIOR_STEPS, read_staging, read_table
 from tallyhouse.storage import audit
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -112,6 +112,11 @@ def value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.value_mismatches(read_table(spark, data_dir, "prior_facts"), "sales_key")
 
 
+def date_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier facts that are filed under another day than that of their invoice."""
+    return checks.date_key_mismatches(read_table(spark, data_dir, "prior_facts"))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the earlier warehouse and the staged lines break each constraint."""
     tables = {name: read_table(spark, data_dir, name) for name in constraints.TAKEOVER_RULES}
@@ -123,6 +128,11 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_history(read_table(spark, data_dir, "etl_audit_log"))
 
 
+def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier warehouse's runs that began but did not log every step."""
+    return audit.unfinished_runs(read_table(spark, data_dir, "etl_audit_log"), PRIOR_STEPS)
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines per transaction status."""
     return checks.status_counts(_cleaned(spark, data_dir))
@@ -217,6 +227,16 @@ def sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.sales_gaps(_cleaned(spark, data_dir))
 
 
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of invoice numbers that no staged line carries."""
+    return completeness.invoice_number_gaps(_cleaned(spark, data_dir))
+
+
+def revenue_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's net revenue three days after its end, and what late lines have changed since."""
+    return completeness.revenue_after_close(read_staging(spark, data_dir))
+
+
 def recover_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines without a customer whose invoice shows who bought them."""
     return gaps.recover_customer_ids(_cleaned(spark, data_dir))

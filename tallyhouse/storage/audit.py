@@ -1,5 +1,7 @@
 """The audit log: one row per finished load, saying how many rows went in and came out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,20 @@ def audit_history(log: DataFrame) -> DataFrame:
             source_change="source_rows - previous.source_rows",
         ),
     ).orderBy("position")
+
+
+def unfinished_runs(log: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """The runs that logged the first of `steps` but not all the others, each under its first audit row.
+
+    The log names no runs, so a row belongs to the run that began last before it.
+    """
+    start = F.when(F.col("etl_step") == steps[0], F.struct("executed_at", "audit_id"))
+    entries = running(
+        log.where(F.col("etl_step").isin(*steps)),
+        group_by=[],
+        order_by=["executed_at", "audit_id"],
+        aggregates={"run": running_max(start)},
+    )
+    runs = entries.where("run IS NOT NULL").groupBy(*named(audit_id="run.audit_id", started_at="run.executed_at"))
+    missing = F.array_except(F.lit(list(steps)), F.collect_set("etl_step")).cast("array<string>")
+    return runs.agg(*named(last_logged_at="max(executed_at)", missing_steps=missing)).where("size(missing_steps) > 0")
