@@ -12,6 +12,7 @@ from tallyhouse.plans.run import Check, CheckFailed, Run
 from tallyhouse.quality import profiling
 from tallyhouse.schemas import BUSINESS_COLUMNS, QUARANTINE_TABLE, STAGING_TABLE
 from tallyhouse.scratch import materialize
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_records import scan_lines, split_records
 from tallyhouse.sources.sheets import Screened
 from tallyhouse.sources.staging_csv import accepted_records, read_export, rejected_records, type_records
@@ -53,8 +54,9 @@ def export_workbooks(files: DataFrame, folder: str) -> DataFrame:
     Nothing is cleaned here, so the export can be compared line by line with its source.
     """
     lines = set_aside_rejected(read_workbooks(files), folder)
-    export_staging(lines, folder)
-    return export_quality_report(lines, folder)
+    exports = [export_staging, export_quality_report]
+    _, report = in_parallel(files.sparkSession, lambda export: export(lines, folder), exports)
+    return report
 
 
 def as_staged_rows(records: DataFrame, first_id: int = 1) -> DataFrame:

@@ -141,32 +141,48 @@ def description_conflicts(cleaned: DataFrame, size: int = 20) -> DataFrame:
     return codes.where("description_count > 1").orderBy(F.desc("description_count"), "code").limit(size).drop("code")
 
 
-def _coverage(name: str, lines: DataFrame, value: Column, sought: Column, members: DataFrame) -> DataFrame:
-    """Meet the lines' values and a dimension's members in one aggregation, which no hot value can skew."""
-    sides = [
-        lines.select(*named(member=sought, lines="1", own_lines=F.isnotnull(value).cast("int"))),
-        members.toDF("member").withColumn("member_rows", F.lit(1)),
+def _day_text(time: str) -> Column:
+    return F.expr(f"string(unix_date(to_date({time})))")
+
+
+def _sought_members(lines: DataFrame) -> DataFrame:
+    """Per line and dimension, the member that the line looks for, and whether it names that member itself."""
+    sought = {"date": (_day_text("invoice_date"), "invoice_date")}
+    sought |= {it.name: (checked_value(it), it.line_column) for it in TEXT_DIMENSIONS}
+    entries = {
+        name: F.struct(*named(member=member, lines="1", own_lines=f"int({source} IS NOT NULL)"))
+        for name, (member, source) in sought.items()
+    }
+    per_dimension = lines.select(*named(**entries)).unpivot([], list(entries), "dimension", "entry")
+    return per_dimension.select("dimension", "entry.*")
+
+
+def _listed_members(dimensions: Dimensions) -> DataFrame:
+    """A row per member of every dimension, and one of weight zero so that an empty dimension still shows."""
+    members = {"date": (DATE_TABLE, _day_text("full_date"))}
+    members |= {it.name: (it.table, F.upper(it.member_column)) for it in TEXT_DIMENSIONS}
+    listed = [
+        dimensions[table].select(*named(dimension=F.lit(name), member=member, member_rows="1"))
+        for name, (table, member) in members.items()
     ]
-    per_member = stack(sides).groupBy("member").sum().toDF("member", "lines", "own_lines", "member_rows")
-    return per_member.agg(
-        *named(
-            dimension=F.lit(name),
-            source_values="count_if(own_lines > 0)",
-            dimension_rows="coalesce(sum(member_rows), 0)",
-            distinct_members="count_if(member_rows > 0 AND member IS NOT NULL)",
-            missing_keys="coalesce(sum(lines) FILTER (WHERE member_rows IS NULL OR member IS NULL), 0)",
-        )
-    )
+    names = named(dimension=F.explode(F.lit(list(members))), member_rows="0")
+    return stack([*listed, listed[0].sparkSession.range(1, numPartitions=1).select(*names)])
 
 
 def dimension_key_checks(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per dimension, whether it is unique and complete and how many lines would find no key in it."""
-    day = F.to_date("invoice_date")
-    checks = [_coverage("date", lines, day, day, dimensions[DATE_TABLE].select("full_date"))]
-    for it in TEXT_DIMENSIONS:
-        members = dimensions[it.table].select(F.upper(it.member_column))
-        checks.append(_coverage(it.name, lines, F.upper(it.line_column), checked_value(it), members))
-    return stack(checks)
+    """Per dimension, whether it is unique and complete and how many lines would find no key in it.
+
+    Lines and members meet in one aggregation, which reads the lines once and which no hot value can skew.
+    """
+    counts = {name: f"sum({name})" for name in ("lines", "own_lines", "member_rows")}
+    members = stack([_sought_members(lines), _listed_members(dimensions)]).groupBy("dimension", "member")
+    findings = named(
+        source_values="count_if(own_lines > 0)",
+        dimension_rows="sum(member_rows)",
+        distinct_members="count_if(member_rows > 0 AND member IS NOT NULL)",
+        missing_keys="coalesce(sum(lines) FILTER (WHERE member_rows IS NULL OR member IS NULL), 0)",
+    )
+    return members.agg(*named(**counts)).groupBy("dimension").agg(*findings)
 
 
 def dimension_counts(lines: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import money, money_totals, percentage
 from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.operators.frames import side_by_side
 
 _MONTH = ("calendar_year", "calendar_month", "month_name")
 
 
-def _invoice_totals(fact: DataFrame, *keys: str, **sums: str) -> DataFrame:
-    """Shrink lines to invoices, because each distinct count of a report makes Spark repeat its input."""
-    grain = named(invoice="upper(invoice_no)", customer="if(has_customer_id = 1, customer_key, NULL)")
-    return fact.groupBy(*keys, *grain).agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
+def _invoices_and_buyers(fact: DataFrame, key: str) -> DataFrame:
+    """The distinct combinations of a `key`, an `invoice` and an identified `customer`.
+
+    Each distinct count of a report makes Spark repeat its input, so the input is shrunk first. Money is
+    summed apart from it, because sums need no shuffle of invoices and would only widen this one.
+    """
+    parties = named(invoice="upper(invoice_no)", customer="if(has_customer_id = 1, customer_key, NULL)")
+    return fact.select(key, *parties).distinct()
 
 
 def _monthly_totals(fact: DataFrame, dim_date: DataFrame, *measures: str) -> DataFrame:
@@ -37,17 +42,17 @@ def _leading_products(fact: DataFrame, dim_product: DataFrame, size: int) -> Dat
 
 def sales_kpis(fact: DataFrame) -> DataFrame:
     """Overall performance. Invoices and units are those of completed sales; customers count in any status."""
-    invoices = _invoice_totals(
-        fact, completed="completed_revenue", net="net_revenue", units="if(is_completed = 1, quantity, NULL)"
+    sums = named(
+        total_completed_revenue=money("sum(completed_revenue)"),
+        total_net_revenue=money("sum(net_revenue)"),
+        units_sold="sum(if(is_completed = 1, quantity, NULL))",
     )
-    return invoices.agg(
-        *named(
-            total_completed_revenue=money("sum(completed)"),
-            total_net_revenue=money("sum(net)"),
-            completed_invoices="count(DISTINCT if(units > 0, invoice, NULL))",
-            units_sold="sum(units)",
-            identified_customers="count(DISTINCT customer)",
-        )
+    counts = named(
+        completed_invoices="count(DISTINCT if(is_completed = 1, invoice, NULL))",
+        identified_customers="count(DISTINCT customer)",
+    )
+    return side_by_side(fact.agg(*sums), _invoices_and_buyers(fact, "is_completed").agg(*counts)).select(
+        "total_completed_revenue", "total_net_revenue", "completed_invoices", "units_sold", "identified_customers"
     )
 
 
@@ -77,13 +82,11 @@ def monthly_growth(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def country_performance(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Net revenue, invoices and identified customers per country over all statuses, the strongest first."""
-    figures = {
-        "total_net_revenue": money("sum(net)"),
-        "total_invoices": "count(DISTINCT invoice)",
-        "identified_customers": "count(DISTINCT customer)",
-    }
-    totals = _invoice_totals(fact, "country_key", net="net_revenue").groupBy("country_key").agg(*named(**figures))
-    countries = totals.join(dim_country, "country_key").select("country_name", *figures)
+    revenue = fact.groupBy("country_key").agg(*named(total_net_revenue=money("sum(net_revenue)")))
+    counts = {"total_invoices": "count(DISTINCT invoice)", "identified_customers": "count(DISTINCT customer)"}
+    reach = _invoices_and_buyers(fact, "country_key").groupBy("country_key").agg(*named(**counts))
+    totals = revenue.join(reach, "country_key").join(dim_country, "country_key")
+    countries = totals.select("country_name", "total_net_revenue", *counts)
     return countries.orderBy(F.desc("total_net_revenue"), F.upper("country_name"))
 
 

@@ -15,21 +15,29 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# An invoice line takes about ten bytes of Parquet, so even a few megabytes are worth splitting.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+# Tuning for invoice lines. No result depends on it.
+LINE_SETTINGS = {
+    # A line compresses to a few bytes, so even a few megabytes of files or shuffle are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # In deduplication nearly every line is a group of its own, and so misses Spark's small first hash map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
 
-# Settings that give way to whatever the cluster or the caller has chosen.
-FALLBACK_SETTINGS = {
-    **SCAN_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
-    # Some streams remember every line, which no executor's heap could hold for long.
+# Some streams remember every line, which no executor's heap could hold for long.
+LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+# Settings that give way to whatever the cluster or the caller has chosen.
+FALLBACK_SETTINGS = {"spark.sql.session.timeZone": "UTC", **LINE_SETTINGS, **LARGE_STATE_SETTINGS}
+
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import AUDIT_SCHEMA, STAGING_SCHEMA
-from tallyhouse.session import SCAN_SETTINGS, set_where_unset
+from tallyhouse.session import LINE_SETTINGS, set_where_unset
 from tallyhouse.sources.archives import spread_if_small
 
 INPUT_SCHEMAS = {
@@ -43,8 +43,8 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read under a declared schema. A session that has no split size of its own takes the `SCAN_SETTINGS`."""
-    set_where_unset(spark, SCAN_SETTINGS)
+    """Read under a declared schema. The session takes those `LINE_SETTINGS` that its owner has not chosen."""
+    set_where_unset(spark, LINE_SETTINGS)
     return spark.read.schema(schema).parquet(location)
 
 
