@@ -18,6 +18,9 @@ LANDING_OPTIONS = {"recursiveFileLookup": "true"}
 
 EVENT_TIME = "event_time"
 
+# A watermark starts at the beginning of 1970 and discards whatever is not later, so older times count as this.
+_EARLIEST_EVENT = "TIMESTAMP_NTZ '1970-01-02 00:00:00'"
+
 
 def read_line_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The staged lines in the Parquet files that appear under `landing`."""
@@ -51,7 +54,8 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 def with_event_time(rows: DataFrame, time: str = "invoice_date") -> DataFrame:
     """Add a watermarked `event_time`, so that state can be released once no on-time line could need it."""
-    return rows.withColumn(EVENT_TIME, as_instant(time)).withWatermark(EVENT_TIME, f"{MAX_DELAY_HOURS + 1} hours")
+    instant = as_instant(f"greatest({time}, {_EARLIEST_EVENT})")
+    return rows.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, f"{MAX_DELAY_HOURS + 1} hours")
 
 
 def distinct_recent_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -54,6 +54,12 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return inputs.write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return inputs.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def large(spark: SparkSession) -> Iterator[SparkSession]:
     """A session in which small inputs take the paths that are meant for huge and skewed ones."""

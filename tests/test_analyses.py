@@ -1,11 +1,14 @@
-"""The analyses that plain SQL does not state: against brute force, or within their error bounds."""
+"""Analyses against brute force, against cases worked out by hand, or within their error bounds."""
 
 import math
 from collections import Counter, defaultdict, deque
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
-from tallyhouse.analysis import invoices, queries
+from tallyhouse.analysis import invoices, products, queries
+from tallyhouse.analysis.lines import sales_lines
 from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.quality.gaps import lookalike_members
 from tallyhouse.reports import queries as reports
@@ -45,6 +48,17 @@ def test_allocate_cancelled_units(tables):
     assert_same_rows(queries.allocate_cancelled_units(*tables), expected)
 
 
+def test_a_change_in_revenue_is_split_into_volume_price_gains_and_losses(spark):
+    may, june = datetime(2021, 5, 3), datetime(2021, 6, 3)
+    sales = [("kept", 10, may, 2), ("lost", 1, may, 7), ("kept", 15, june, 3), ("gained", 2, june, 4)]
+    lines = [
+        Line(number, stock_code=code, quantity=units, invoice_date=time, unit_price=Decimal(price))
+        for number, (code, units, time, price) in enumerate(sales)
+    ]
+    bridge = products.price_volume_bridge(sales_lines(build_cleaned(frame(spark, lines))))
+    assert_same_rows(bridge, [(date(2021, 5, 1), 0, 0, 0, 27, 0, 27), (date(2021, 6, 1), 27, 10, 15, 8, -7, 53)])
+
+
 def test_approx_distinct_rollup(tables):
     exact = """
         SELECT

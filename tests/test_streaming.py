@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schemas import STAGING_SCHEMA
-from tallyhouse.session import FALLBACK_SETTINGS
+from tallyhouse.session import FALLBACK_SETTINGS, LARGE_STATE_SETTINGS
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming import jobs, queries
+from tallyhouse.streaming import jobs, queries, replay
 from tallyhouse.streaming.sinks import drain
 from tests.support import csv_files
 from tests.support.compare import assert_same_rows
-from tests.support.inputs import Line, arrow_table
+from tests.support.inputs import Line, arrow_table, frame
 
 NOON = datetime(2021, 5, 1, 12)
 
@@ -71,6 +71,16 @@ def test_a_mistyped_year_does_not_make_good_lines_late(warehouse, landing, deliv
     assert_same_rows(warehouse.read(jobs.LATE_LINES_TABLE), [too_late, undated])
 
 
+def test_lines_from_before_1970_are_counted(warehouse, landing, deliver):
+    times = [datetime(1899, 12, 30), datetime(1970, 1, 1)]
+    writers = jobs.track_daily_revenue(warehouse, landing)[:1]
+    for time in times:
+        deliver(Line(0, invoice_date=time, imported_at=time))
+        drain(warehouse.spark, writers)
+    days = warehouse.read(jobs.DAILY_REVENUE_TABLE).select("sales_date", "line_count")
+    assert_same_rows(days, [(time.date(), 1) for time in times])
+
+
 def test_a_sale_may_follow_its_cancellation_and_old_state_is_released(warehouse, landing, deliver):
     [writer] = jobs.alert_quick_cancellations(warehouse, landing)
     bystanders = [line(1, 2, stock_code=code) for code in "xyz"]
@@ -97,6 +107,19 @@ def test_a_delivery_out_of_order_is_not_dropped_in_silence(warehouse, landing, d
         drain(warehouse.spark, writers)
 
 
+@pytest.mark.parametrize(("lines", "off_heap"), [(2, False), (3, True)])
+def test_only_a_large_replay_asks_for_state_off_the_heap(spark, monkeypatch, lines, off_heap):
+    [(setting, provider)] = LARGE_STATE_SETTINGS.items()
+    session, chosen = spark.newSession(), []
+    session.conf.unset(setting)
+    monkeypatch.setattr(replay, "MOST_LINES_ON_HEAP", 2)
+    monkeypatch.setattr(replay, "drain", lambda *_: chosen.append(session.conf.get(setting, None)))
+    backfill = replay.Replay(session)
+    backfill.queue_lines(frame(session, [Line(number) for number in range(lines)]))
+    backfill.run([])
+    assert chosen == [provider if off_heap else None] and session.conf.get(setting, None) is None
+
+
 def test_stream_csv_ingest(spark, odd_tables):
     texts = csv_files.archived_texts(odd_tables)
     expected = []
