@@ -1,8 +1,9 @@
 """Exact Jaccard similarity self-join on sets of tokens.
 
-Equal sets are merged first, so copies cost nothing until the result itself lists them. A short set can only
-be similar to itself less one token, which is a plain lookup. Longer sets meet through prefix filtering
-(Bayardo et al., 2007): two sets that are similar enough share one of their few rarest tokens.
+Equal sets are merged first, so copies cost nothing until the result itself lists them. Two short sets are
+similar only if they become equal when each drops a few tokens. They are joined on what is left, so only similar
+ones ever meet, however common their tokens are. A long set has too many such subsets and finds its partners by
+prefix filtering (Bayardo et al., 2007): two sets that are similar enough share one of their few rarest tokens.
 """
 
 import math
@@ -17,6 +18,10 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import LookupTable, lookup, lookup_all, tiled_join
 from tallyhouse.scratch import materialize
 
+# A set is short if it has at most so many tokens, and a similar set can lack at most so many of them.
+MOST_SHORT_TOKENS = 20
+MOST_DROPPED_TOKENS = 3
+
 
 def similar_sets(records: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of records (`id`, `tokens`) as `id_a` < `id_b` whose `similarity` reaches `threshold`."""
@@ -25,14 +30,8 @@ def similar_sets(records: DataFrame, threshold: Fraction) -> DataFrame:
     canonical = records.select("id", *named(tokens="sort_array(array_distinct(tokens))"))
     records = materialize(canonical.where("size(tokens) > 0"))
     sets = materialize(records.groupBy("tokens").agg(*named(set_id="min(id)", copies="count(*)")))
-    long_size = math.ceil((1 + threshold) / (1 - threshold))
-    candidates = stack(
-        [
-            sets.where("copies > 1").select(*named(tokens_a="tokens", tokens_b="tokens")),
-            _short_candidates(sets, long_size),
-            _long_candidates(sets, long_size, threshold),
-        ]
-    )
+    equal = sets.where("copies > 1").select(*named(tokens_a="tokens", tokens_b="tokens"))
+    candidates = stack([equal, candidate_pairs(sets.select("set_id", "tokens"), threshold)])
     shared, either = "size(array_intersect(tokens_a, tokens_b))", "size(array_union(tokens_a, tokens_b))"
     pairs = candidates.where(reaches_share(shared, either, threshold)).withColumn("similarity", ratio(shared, either))
     for end in "ab":
@@ -42,15 +41,46 @@ def similar_sets(records: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _short_candidates(sets: DataFrame, long_size: int) -> DataFrame:
-    shortened = sets.where(f"size(tokens) < {long_size}").select(
-        *named(tokens_a="tokens", tokens_b="explode(transform(tokens, token -> array_remove(tokens, token)))")
+def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """`tokens_a` and `tokens_b` of each pair of distinct sets (`set_id`, sorted `tokens`) that may be similar."""
+    long_size = min(MOST_SHORT_TOKENS + 1, math.ceil((MOST_DROPPED_TOKENS + 1) / (1 - threshold)))
+    found = [_pairs_by_subset(sets.where(f"size(tokens) < {long_size}"), threshold)]
+    if not sets.where(f"size(tokens) >= {long_size}").isEmpty():
+        found.append(_pairs_by_prefix(sets, long_size, threshold))
+    ends = [LookupTable(sets.toDF(f"set_{end}", f"tokens_{end}"), [f"set_{end}"]) for end in "ab"]
+    return lookup_all(materialize(stack(found).distinct()), ends).select("tokens_a", "tokens_b")
+
+
+def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every subset that a set could have in common with a similar one, and how many tokens were `dropped` for it."""
+    levels = [sets.select("set_id", *named(core="tokens", dropped="0", gap="0"))]
+    for dropped in range(1, MOST_DROPPED_TOKENS + 1):
+        # Tokens are dropped from left to right, so that no subset comes up twice.
+        levels.append(
+            levels[-1]
+            .where(reaches_share("size(core) - 1", "size(core) + dropped", threshold))
+            .select("*", F.posexplode("core").alias("position", "token"))
+            .where("position >= gap")
+            .select("set_id", *named(core="array_remove(core, token)", dropped=F.lit(dropped), gap="position"))
+        )
+    return stack(levels).drop("gap")
+
+
+def _pairs_by_subset(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    # Two sets may drop this share of their core's size between them. `spare` is what one leaves to the other.
+    allowance = (1 - threshold) / threshold
+    spare = f"int(size(core) * {allowance.numerator} div {allowance.denominator}) - dropped"
+    cores = materialize(_cores(sets, threshold).select("set_id", "dropped", *named(spare=spare, core="xxhash64(core)")))
+    larger = cores.where("dropped > 0").select(
+        "core", *named(set_a="set_id", dropped_b="explode(sequence(0, least(dropped, spare)))")
     )
-    return lookup(shortened, sets.select(*named(tokens_b="tokens")), ["tokens_b"], "left_semi")
+    smaller = cores.where("dropped <= spare").select("core", *named(set_b="set_id", dropped_b="dropped"))
+    met = tiled_join(larger, smaller, ["core", "dropped_b"]).where("set_a != set_b")
+    return met.select(*named(set_a="least(set_a, set_b)", set_b="greatest(set_a, set_b)"))
 
 
-def _long_candidates(sets: DataFrame, long_size: int, threshold: Fraction) -> DataFrame:
-    sets = sets.where(f"size(tokens) >= {math.ceil(long_size * threshold)}").select("set_id", "tokens")
+def _pairs_by_prefix(sets: DataFrame, long_size: int, threshold: Fraction) -> DataFrame:
+    sets = sets.where(f"size(tokens) >= {math.ceil(long_size * threshold)}")
     postings = sets.select("set_id", *named(size="size(tokens)", token="explode(tokens)"))
     uses = materialize(postings.groupBy("token").agg(*named(uses="count(*)")))
     rarest_first = Window.partitionBy("set_id").orderBy("uses", "token")
@@ -61,12 +91,9 @@ def _long_candidates(sets: DataFrame, long_size: int, threshold: Fraction) -> Da
         .select("token", "set_id", "size")
     )
     longer = prefixes.where(f"size >= {long_size}").toDF("token", "set_a", "size_a")
-    met = materialize(
+    return (
         tiled_join(longer, prefixes.toDF("token", "set_b", "size_b"), ["token"])
         .where("size_b < size_a OR size_b = size_a AND set_b < set_a")
         .where(reaches_share("size_b", "size_a", threshold))
         .select("set_a", "set_b")
-        .distinct()
     )
-    ends = [LookupTable(sets.toDF(f"set_{end}", f"tokens_{end}"), [f"set_{end}"]) for end in "ab"]
-    return lookup_all(met, ends).select("tokens_a", "tokens_b")

@@ -11,8 +11,8 @@ from tallyhouse.analysis import queries
 from tallyhouse.operators.cooccurrence import Baskets, pair_counts
 from tallyhouse.operators.graph import both_ways, connected_components, page_rank
 from tallyhouse.operators.itemsets import association_rules
-from tallyhouse.operators.similarity import similar_sets
-from tests.support.compare import assert_same_rows, select
+from tallyhouse.operators.similarity import candidate_pairs, similar_sets
+from tests.support.compare import assert_same_rows, select, tuples
 from tests.support.inputs import frame
 
 
@@ -127,3 +127,29 @@ def test_similar_sets(any_size, threshold):
     ]
     records = frame(any_size, enumerate(texts), "id bigint, tokens array<string>")
     assert_same_rows(similar_sets(records, threshold), expected)
+
+
+def edited_sets(sizes: range) -> list[frozenset]:
+    """Families of sets of each size that differ in a few tokens, all drawn from one small vocabulary."""
+    chance, vocabulary, sets = random.Random(5), [f"w{number}" for number in range(40)], []
+    for size in sizes:
+        first = chance.sample(vocabulary, size)
+        for _ in range(25):
+            kept = chance.sample(first, max(1, size - chance.randrange(5)))
+            sets.append(frozenset(kept + chance.sample(vocabulary, chance.randrange(3))))
+    return list(dict.fromkeys(sets))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(9, 10)])
+def test_similar_sets_on_both_sides_of_the_size_where_the_method_changes(spark, threshold):
+    sets = edited_sets(range(1, 28))
+    records = frame(spark, enumerate(map(sorted, sets)), "id bigint, tokens array<string>")
+    pairs = [(i, j, Fraction(len(a & b), len(a | b))) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
+    expected = [(i, j, float(similarity)) for i, j, similarity in pairs if similarity >= threshold]
+    assert_same_rows(similar_sets(records, threshold), expected)
+
+
+def test_short_sets_meet_only_if_they_are_similar(spark):
+    sets = frame(spark, enumerate(map(sorted, edited_sets(range(8, 17)))), "set_id bigint, tokens array<string>")
+    met = tuples(candidate_pairs(sets, Fraction(4, 5)))
+    assert met and all(5 * len({*a} & {*b}) >= 4 * len({*a, *b}) for a, b in met)
