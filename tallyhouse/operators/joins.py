@@ -16,6 +16,10 @@ from tallyhouse.session import broadcast_limit, in_parallel, shuffle_partitions
 # Rows from each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 1_000
 
+# A Bloom filter is broadcast as rows of 16 bytes, so at most 16 MB stand for five million keys.
+BLOOM_KEYS_PER_WORD = 5
+MOST_BLOOM_WORDS = 1_000_000
+
 
 def _size_in_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
@@ -90,14 +94,29 @@ def lookup(
     return lookup_all(rows, [LookupTable(table, on, how, null_safe)])
 
 
+def _bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """The rows that pass a Bloom filter of `keys`, kept as a table of 64-bit words. A key sets four bits of one."""
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys.columns)})"
+    word = f"pmod(shiftright({hashed}, 24), {words})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    bits = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({mask})"))
+    return rows.join(F.broadcast(bits), F.expr(f"_word = {word} AND ({mask}) & ~_bits = 0"), "left_semi")
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Shed rows whose key is not among `keys`, if that can be done without a shuffle.
+    """Shed rows whose key is not among the distinct `keys`, for a later step that ignores such rows anyway.
 
-    This only saves work for a later step that ignores such rows anyway. With too many keys to
-    broadcast, all rows stay. It is written as a filter, which Spark moves down to the scan more reliably
-    than a join.
+    Few keys are broadcast, in a filter, which Spark moves down to the scan more reliably than a join. More
+    go into a Bloom filter, which lets about one unrelated row in a hundred through. Only keys too many for
+    that cost a shuffle, a semi-join with hot keys salted. Pass stored or materialized `keys`.
     """
-    return rows.where(F.struct(*keys.columns).isin(F.broadcast(keys))) if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.where(F.struct(*keys.columns).isin(F.broadcast(keys)))
+    words = keys.count() // BLOOM_KEYS_PER_WORD + 1
+    if words <= MOST_BLOOM_WORDS:
+        return _bloom_filtered(rows, keys, words)
+    return lookup(rows, keys, keys.columns, "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
