@@ -102,7 +102,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(r"^\s*[-*•]"),
-        "n_ellipsis_lines": lines_like(r"(\.\.\.|…)\s*$"),
+        "n_ellipsis_lines": lines_like(r"(\.\.\.|…)\s*\z"),
     }
 
 
