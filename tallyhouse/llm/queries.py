@@ -10,12 +10,14 @@ from tallyhouse.llm.language_models import count_words, score_documents, unigram
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.ppm import count_contexts, ppm_model
+from tallyhouse.llm.quality_classifier import fit_quality_classifier, score_quality
 from tallyhouse.llm.quality_rules import BASE_RULES, apply_quality_rules
 from tallyhouse.llm.repeated_passages import find_repeated_passages
 from tallyhouse.llm.sketches import Similarity
 from tallyhouse.llm.texts import id_and_text
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.scratch import new_folder
 
 
@@ -84,3 +86,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     items = named(n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has seen nothing of a held-out fifth."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    model = fit_toxicity(docs.where(~held_out), read_corpus_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by a network that has seen nothing of a held-out third."""
+    docs, held_out = _documents(spark, data_dir), in_fold(1, 3)
+    network = fit_quality_classifier(docs.where(~held_out), read_corpus_table(spark, data_dir, "labels"))
+    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
