@@ -97,7 +97,7 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = True)
 def read_token_range(spark: SparkSession, location: str, start: int, stop: int) -> DataFrame:
     """The stream from `start` up to `stop`, as the `start` and `ids` of each segment's share in it."""
 
-    @F.udf("array<int>")
+    @F.udf("array<int>", useArrow=True)
     def share(blocks: bytes, first: int) -> list[int]:
         return pfor.decode(blocks, max(start - first, 0), stop - first).tolist()
 
