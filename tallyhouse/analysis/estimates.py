@@ -8,6 +8,7 @@ from tallyhouse.analysis.trends import EVERYTHING
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import match_key, or_unknown
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
 # A HyperLogLog sketch of 2^15 buckets has a standard error of about 0.6%.
@@ -38,16 +39,16 @@ def approx_distinct_rollup(sketches: DataFrame) -> DataFrame:
 def approx_invoice_quantiles(lines: DataFrame) -> DataFrame:
     """Typical and large values of completed orders per country.
 
-    Each estimate is the value of a real order, exact to the fifteen digits that the sketch keeps.
+    The sketch keeps only fifteen digits, so each estimate is then replaced by the nearest value of a real order.
     """
     sales = completed(lines).where("invoice_no IS NOT NULL")
-    orders = sales.groupBy("invoice_no", *named(country=or_unknown("country"))).agg(
-        *named(value="CAST(sum(transaction_value) AS decimal(28,4))")
-    )
+    values = named(value="CAST(sum(transaction_value) AS decimal(28,4))")
+    orders = sales.groupBy("invoice_no", *named(country=or_unknown("country"))).agg(*values)
+    orders = materialize(orders.drop("invoice_no"))
     estimates = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    countries = orders.groupBy("country").agg(*named(orders="count(*)", estimates=estimates))
-    quantiles = {name: f"estimates[{index}]" for index, name in enumerate(_QUANTILES)}
-    return countries.select("country", "orders", *named(**quantiles))
+    countries = materialize(orders.groupBy("country").agg(*named(estimates=estimates)))
+    nearest = {name: f"min_by(value, abs(value - estimates[{index}]))" for index, name in enumerate(_QUANTILES)}
+    return lookup(orders, countries, ["country"]).groupBy("country").agg(*named(orders="count(*)", **nearest))
 
 
 def approx_frequent_products(staging: DataFrame, share: float = 0.002) -> DataFrame:

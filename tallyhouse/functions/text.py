@@ -29,3 +29,8 @@ def if_known(key: Column | str) -> Column:
 def is_known(*keys: str) -> Column:
     """Whether each of the upper-case key columns is neither null nor `UNKNOWN`."""
     return F.expr(" AND ".join(f"{key} IS NOT NULL AND {key} != '{UNKNOWN}'" for key in keys))
+
+
+def without_invisible(text: Column | str) -> Column:
+    """Drop spaces of every kind, control characters and invisible formatting marks."""
+    return F.regexp_replace(text, r"[\p{Z}\p{Cc}\p{Cf}]", "")

@@ -35,6 +35,9 @@ CLEANED_STEP = "Create cleaned_lines"
 ANALYTICS_STEP = 'Removed "Adjustment" from net_revenue'
 STAR_STEP = "Create star schema and fact_sales"
 
+# The steps of a complete run, each under the name that an earlier warehouse logged and under the present one.
+RUN_STEPS = ((CLEANED_STEP,), ("Create analytics_lines", ANALYTICS_STEP), ("Create fact_sales", STAR_STEP))
+
 STAGES = ("cleaned", "analytics", "dimensions", "fact")
 
 

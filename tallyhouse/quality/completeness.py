@@ -5,26 +5,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.expressions import named
+from tallyhouse.functions.text import without_invisible
 from tallyhouse.layers.analytics import revenue_measures
 from tallyhouse.layers.cleaned import classify_status, standardize_text
-from tallyhouse.operators.frames import conform
+from tallyhouse.operators.frames import conform, stack
 from tallyhouse.operators.ordered import running, running_max
 from tallyhouse.schemas import LINE_COLUMNS
+from tallyhouse.scratch import materialize
 
-# An invoice number is an optional letter for its kind, then a serial number that all kinds draw from.
-_SERIAL_NUMBER = r"^[A-Z]?([0-9]{1,18})\z"
+# An invoice number is optional letters for its kind, then a serial number that all kinds draw from.
+_SERIAL_NUMBER = r"^[A-Z]*([0-9]+)\z"
 
 
 def invoice_number_gaps(cleaned: DataFrame) -> DataFrame:
     """Runs of serial numbers that no line carries, which may be invoices that never arrived.
 
     `issued_after` and `issued_before` are the times of the two neighbouring invoices, and say where to look.
+    Invisible characters in a number are ignored. A number that still cannot be read may be what fills a gap, so it
+    gets a row of its own, as `unreadable_number` with its first and last time.
     """
-    serial = F.regexp_extract(F.upper("invoice_no"), _SERIAL_NUMBER, 1).try_cast("bigint")
-    issued = cleaned.groupBy(*named(serial=serial)).agg(*named(time="min(invoice_date)")).where("serial IS NOT NULL")
+    numbers = cleaned.where("invoice_no IS NOT NULL").groupBy(*named(number=without_invisible(F.upper("invoice_no"))))
+    serial = F.regexp_extract("number", _SERIAL_NUMBER, 1).try_cast("bigint")
+    times = named(issued_after="min(invoice_date)", issued_before="max(invoice_date)")
+    invoices = materialize(numbers.agg(*times).withColumn("serial", serial))
+    issued = invoices.where("serial IS NOT NULL").groupBy("serial").agg(*named(time="min(issued_after)"))
     previous = {"previous": running_max("struct(serial, time)")}
     neighbours = running(issued, group_by=[], order_by=["serial"], aggregates=previous, include_current=False)
-    return neighbours.where("serial > previous.serial + 1").select(
+    gaps = neighbours.where("serial > previous.serial + 1").select(
         *named(
             first_missing="previous.serial + 1",
             last_missing="serial - 1",
@@ -33,6 +40,8 @@ def invoice_number_gaps(cleaned: DataFrame) -> DataFrame:
             issued_before="time",
         )
     )
+    unreadable = invoices.where("serial IS NULL").drop("serial").withColumnRenamed("number", "unreadable_number")
+    return stack([gaps, unreadable])
 
 
 def revenue_after_close(staging: DataFrame, grace_days: int = 3) -> DataFrame:

@@ -4,34 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.functions.text import if_known, without_invisible
 from tallyhouse.layers.dimensions import TEXT_DIMENSIONS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-# Spaces of every kind, control characters and invisible formatting marks.
-_INVISIBLE = r"[\p{Z}\p{Cc}\p{Cf}]"
 
+def sales_gaps(cleaned: DataFrame) -> DataFrame:
+    """Every run of days without a completed sale, which may be a closure or a lost load.
 
-def sales_gaps(cleaned: DataFrame, min_days: int = 2) -> DataFrame:
-    """Runs of at least `min_days` days without a completed sale, which may be closures or lost loads."""
+    A gap is `usually_closed` if all its days are weekdays that have sales less than half as often as the best one.
+    """
     sales = cleaned.where("transaction_status = 'Completed' AND invoice_date IS NOT NULL")
     days = sales.select(*named(day="to_date(invoice_date)")).distinct()
-    gaps = days.select(*named(first_day="day + 1", last_day="lead(day) OVER (ORDER BY day) - 1"))
-    return gaps.select("*", *named(days="datediff(last_day, first_day) + 1")).where(f"days >= {min_days}")
+    per_weekday = ", ".join(f"count_if(weekday(day) = {weekday}) OVER ()" for weekday in range(7))
+    gaps = days.select(
+        *named(first_day="day + 1", last_day="lead(day) OVER (ORDER BY day) - 1", open_days=f"array({per_weekday})")
+    )
+    closed = "forall(sequence(first_day, last_day), day -> 2 * open_days[weekday(day)] < array_max(open_days))"
+    figures = named(days="datediff(last_day, first_day) + 1", usually_closed=closed)
+    return gaps.where("first_day <= last_day").select("first_day", "last_day", *figures)
 
 
 def recover_customer_ids(cleaned: DataFrame) -> DataFrame:
-    """Lines without a customer on an invoice whose other lines all name the same one, with that upper-case id."""
+    """Lines without a known customer on an invoice that has exactly one, with that upper-case id.
+
+    A customer spelt "unknown" is the same as none: such a line names no buyer, and may be given one.
+    """
     lines = cleaned.where("invoice_no IS NOT NULL").select(
-        "source_staging_id", *named(invoice_no="upper(invoice_no)", customer_id="upper(customer_id)")
+        "source_staging_id", *named(invoice_no="upper(invoice_no)", customer_id=if_known(F.upper("customer_id")))
     )
     owners = materialize(
         lines.select("invoice_no", "customer_id")
         .distinct()
         .groupBy("invoice_no")
         .agg(*named(owner="min(customer_id)", named_buyers="count(customer_id)", buyers="count(*)"))
-        .where(f"named_buyers = 1 AND buyers = 2 AND owner != '{UNKNOWN}'")
+        .where("named_buyers = 1 AND buyers = 2")
         .select("invoice_no", *named(customer_id="owner"))
     )
     anonymous = materialize(lines.where("customer_id IS NULL").drop("customer_id"))
@@ -50,6 +58,6 @@ def lookalike_members(cleaned: DataFrame) -> DataFrame:
         .groupBy("dimension", "member")
         .agg(*named(line_count="count(*)"))
     )
-    by_look = members.withColumn("look", F.collate(F.regexp_replace("member", _INVISIBLE, ""), "UNICODE_CI_AI"))
+    by_look = members.withColumn("look", F.collate(without_invisible("member"), "UNICODE_CI_AI"))
     busiest = by_look.groupBy("dimension", "look").agg(*named(likely_member="min(struct(-line_count, member)).member"))
     return by_look.join(busiest, ["dimension", "look"]).where("member != likely_member").drop("look")

@@ -7,11 +7,12 @@ from tallyhouse.layers.cleaned import build_cleaned, build_cleaned_upper
 from tallyhouse.layers.dimensions import Dimensions, build_dim_date, build_dimensions
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.plans.ingest import export_quality_report
+from tallyhouse.plans.refresh import RUN_STEPS
 from tallyhouse.quality import checks, completeness, constraints, duplicates, gaps, profiling
-from tallyhouse.schemas import BUSINESS_COLUMNS, CLEANED_TABLE
+from tallyhouse.schemas import ANALYTICS_TABLE, BUSINESS_COLUMNS, CLEANED_TABLE
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.sheets import normalize_names
-from tallyhouse.sources.tables import PRIOR_STEPS, read_staging, read_table
+from tallyhouse.sources.tables import read_staging, read_table
 from tallyhouse.storage import audit
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -27,6 +28,12 @@ def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_analytics(_cleaned(spark, data_dir))
 
 
+def _stored_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    warehouse = Warehouse.in_scratch(spark)
+    cleaned = warehouse.replace(CLEANED_TABLE, _cleaned(spark, data_dir))
+    return cleaned, warehouse.replace(ANALYTICS_TABLE, build_analytics(cleaned))
+
+
 def _analytics_and_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
     cleaned = Warehouse.in_scratch(spark).replace(CLEANED_TABLE, _cleaned(spark, data_dir))
     return build_analytics(cleaned), build_dimensions(cleaned)
@@ -129,8 +136,8 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier warehouse's runs that began but did not log every step."""
-    return audit.unfinished_runs(read_table(spark, data_dir, "etl_audit_log"), PRIOR_STEPS)
+    """The runs in the audit log that began but did not log every step."""
+    return audit.unfinished_runs(read_table(spark, data_dir, "etl_audit_log"), RUN_STEPS)
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,14 +167,12 @@ def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the cleaned and analytics layers."""
-    cleaned = _cleaned(spark, data_dir)
-    return checks.layer_row_counts(cleaned, build_analytics(cleaned))
+    return checks.layer_row_counts(*_stored_layers(spark, data_dir))
 
 
 def analytics_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics layer's row counts, indicators, customer coverage and revenue totals."""
-    cleaned = _cleaned(spark, data_dir)
-    return checks.analytics_layer_checks(cleaned, build_analytics(cleaned))
+    return checks.analytics_layer_checks(*_stored_layers(spark, data_dir))
 
 
 def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,12 +228,12 @@ def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of two or more days without a completed sale."""
+    """Every run of days without a completed sale, marking those on usual closing days."""
     return gaps.sales_gaps(_cleaned(spark, data_dir))
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of invoice numbers that no staged line carries."""
+    """Runs of invoice numbers that no staged line carries, and the numbers that cannot be read."""
     return completeness.invoice_number_gaps(_cleaned(spark, data_dir))
 
 

@@ -1,12 +1,20 @@
-WITH numbered AS (
-    SELECT *, count(*) FILTER (etl_step = 'Create cleaned_lines') OVER (ORDER BY executed_at, audit_id) AS run_no
+WITH named AS (
+    SELECT *, CASE
+        WHEN etl_step = 'Create cleaned_lines' THEN 'Create cleaned_lines'
+        WHEN etl_step IN ('Create analytics_lines', 'Removed "Adjustment" from net_revenue') THEN 'Create analytics_lines'
+        WHEN etl_step IN ('Create fact_sales', 'Create star schema and fact_sales') THEN 'Create fact_sales'
+    END AS step_name
     FROM etl_audit_log
-    WHERE etl_step IN ('Create cleaned_lines', 'Create analytics_lines', 'Create fact_sales')
+),
+numbered AS (
+    SELECT *, count(*) FILTER (step_name = 'Create cleaned_lines') OVER (ORDER BY executed_at, audit_id) AS run_no
+    FROM named
+    WHERE step_name IS NOT NULL
 ),
 runs AS (
     SELECT
         first(audit_id ORDER BY executed_at, audit_id) AS audit_id, min(executed_at) AS started_at,
-        max(executed_at) AS last_logged_at, list(etl_step) AS logged
+        max(executed_at) AS last_logged_at, list(step_name) AS logged
     FROM numbered
     WHERE run_no > 0
     GROUP BY run_no

@@ -33,9 +33,6 @@ PRIOR_DIMENSIONS = {
     "dim_country": "prior_countries",
 }
 
-# The steps that a complete run of that warehouse left in its audit log, in order.
-PRIOR_STEPS = ("Create cleaned_lines", "Create analytics_lines", "Create fact_sales")
-
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of the input tables."""

@@ -47,18 +47,20 @@ def audit_history(log: DataFrame) -> DataFrame:
     ).orderBy("position")
 
 
-def unfinished_runs(log: DataFrame, steps: Sequence[str]) -> DataFrame:
+def unfinished_runs(log: DataFrame, steps: Sequence[Sequence[str]]) -> DataFrame:
     """The runs that logged the first of `steps` but not all the others, each under its first audit row.
 
+    A step is given by all the names that it has been logged under, and is reported by the first of them.
     The log names no runs, so a row belongs to the run that began last before it.
     """
-    start = F.when(F.col("etl_step") == steps[0], F.struct("executed_at", "audit_id"))
+    step = first_match({names[0]: F.col("etl_step").isin(*names) for names in steps})
+    start = F.when(F.col("step") == steps[0][0], F.struct("executed_at", "audit_id"))
     entries = running(
-        log.where(F.col("etl_step").isin(*steps)),
+        log.withColumn("step", step).where("step IS NOT NULL"),
         group_by=[],
         order_by=["executed_at", "audit_id"],
         aggregates={"run": running_max(start)},
     )
     runs = entries.where("run IS NOT NULL").groupBy(*named(audit_id="run.audit_id", started_at="run.executed_at"))
-    missing = F.array_except(F.lit(list(steps)), F.collect_set("etl_step")).cast("array<string>")
+    missing = F.array_except(F.lit([names[0] for names in steps]), F.collect_set("step")).cast("array<string>")
     return runs.agg(*named(last_logged_at="max(executed_at)", missing_steps=missing)).where("size(missing_steps) > 0")

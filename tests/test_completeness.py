@@ -1,25 +1,61 @@
 """Missing invoices, late revenue, stopped runs and members listed twice, on cases worked out by hand."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
-from tallyhouse.layers.cleaned import build_cleaned
+from tallyhouse.analysis.estimates import approx_invoice_quantiles
+from tallyhouse.analysis.lines import sales_lines
+from tallyhouse.layers.cleaned import build_cleaned, build_cleaned_upper
 from tallyhouse.layers.dimensions import TEXT_DIMENSIONS
 from tallyhouse.layers.fact import merge_duplicate_members
+from tallyhouse.plans.refresh import RUN_STEPS, refresh_warehouse
 from tallyhouse.quality.completeness import invoice_number_gaps, revenue_after_close
+from tallyhouse.quality.gaps import recover_customer_ids, sales_gaps
 from tallyhouse.sources.tables import INPUT_SCHEMAS, read_prior_dimensions, read_table
 from tallyhouse.storage.audit import unfinished_runs
 from tests.support.compare import assert_same_rows
 from tests.support.inputs import Line, frame
 
 
+def may(day: int) -> datetime:
+    return datetime(2021, 5, day)
+
+
+def gaps_among(spark, *numbers: str | None):
+    lines = [Line(day, number, invoice_date=may(day)) for day, number in enumerate(numbers, start=1)]
+    return invoice_number_gaps(build_cleaned(frame(spark, lines)))
+
+
 def test_invoices_of_every_kind_fill_one_series_of_numbers(spark):
-    numbers = ["8", " c9", "10", "14", "J16", "12/copy", None]
-    lines = [Line(day, number, invoice_date=datetime(2021, 5, day)) for day, number in enumerate(numbers, start=1)]
-    expected = [
-        (11, 13, 3, datetime(2021, 5, 3), datetime(2021, 5, 4)),
-        (15, 15, 1, datetime(2021, 5, 4), datetime(2021, 5, 5)),
-    ]
-    assert_same_rows(invoice_number_gaps(build_cleaned(frame(spark, lines))), expected)
+    expected = [(11, 13, 3, may(3), may(4), None), (15, 15, 1, may(4), may(5), None)]
+    assert_same_rows(gaps_among(spark, "8", " c9", "10", "14", "J16", None), expected)
+
+
+def test_stray_characters_make_no_gap_and_unreadable_numbers_are_reported(spark):
+    found = gaps_among(spark, "100", "101\t", "CR102", "103\r", "0" * 20 + "104", "105", "12/copy", "9" * 19)
+    unreadable = [(None, None, None, may(7), may(7), "12/COPY"), (None, None, None, may(8), may(8), "9" * 19)]
+    assert_same_rows(found, unreadable)
+
+
+def test_a_single_silent_day_is_a_gap_and_closing_days_are_marked(spark):
+    weekends_and_a_lost_wednesday = {8, 9, 15, 16, 5}
+    lines = [Line(day, invoice_date=may(day)) for day in set(range(3, 22)) - weekends_and_a_lost_wednesday]
+    gaps = sales_gaps(build_cleaned(frame(spark, [*lines, Line(99, "C1", invoice_date=may(5))])))
+    expected = [(5, 5, 1, False), (8, 9, 2, True), (15, 16, 2, True)]
+    assert_same_rows(gaps.selectExpr("day(first_day)", "day(last_day)", "days", "usually_closed"), expected)
+
+
+def test_a_customer_spelt_unknown_is_no_second_buyer(spark):
+    invoices = {"1": ["7", None, "unknown"], "2": ["7", "8", None], "3": ["Unknown", None], None: ["7", None]}
+    buyers = [(invoice, buyer) for invoice, named in invoices.items() for buyer in named]
+    lines = [Line(number, invoice, customer_id=buyer) for number, (invoice, buyer) in enumerate(buyers)]
+    assert_same_rows(recover_customer_ids(build_cleaned(frame(spark, lines))), [(1, "1", "7"), (2, "1", "7")])
+
+
+def test_an_estimated_quantile_keeps_every_digit_of_a_huge_order(spark):
+    huge = Line(1, quantity=123_456_789, unit_price=Decimal("98765.4321"))
+    quantiles = approx_invoice_quantiles(sales_lines(build_cleaned_upper(frame(spark, [huge]))))
+    assert_same_rows(quantiles, [("NORLAND", 1, *[Decimal("12193263111263.5269")] * 3)])
 
 
 def test_a_line_sent_again_after_the_close_is_not_late(spark):
@@ -35,10 +71,18 @@ def test_a_line_sent_again_after_the_close_is_not_late(spark):
 def test_a_run_lasts_until_the_next_begins(spark):
     steps = ["report", "clean", "load", "report", "clean", "load", "load", None, "clean"]
     log = [(hour, step, 0, 0, 0, datetime(2021, 5, 1, hour)) for hour, step in enumerate(steps)]
-    runs = unfinished_runs(frame(spark, log, INPUT_SCHEMAS["etl_audit_log"]), ["clean", "load", "report"])
+    runs = unfinished_runs(frame(spark, log, INPUT_SCHEMAS["etl_audit_log"]), [["clean"], ["load"], ["report"]])
     assert_same_rows(runs.select("audit_id", "missing_steps"), [(4, ["report"]), (8, ["load", "report"])])
 
 
+def test_of_two_refreshes_only_the_stopped_one_is_unfinished(spark, edge_lines, warehouse, tmp_path):
+    edge_lines.write.parquet(staging := str(tmp_path / "staging"))
+    for last_stage in ("fact", "analytics"):
+        refresh_warehouse(spark, staging, warehouse.location, until=last_stage)
+    runs = unfinished_runs(warehouse.read("etl_audit_log"), RUN_STEPS)
+    assert_same_rows(runs.select("audit_id", "missing_steps"), [(4, ["Create fact_sales"])])
+
+
 def test_merging_members_drops_their_surplus_keys_and_orphans_no_fact(spark, odd_tables):
     def orphans(fact, dimensions) -> list[int]:
         return [fact.join(dimensions[it.table], it.key, "left_anti").count() for it in TEXT_DIMENSIONS]
