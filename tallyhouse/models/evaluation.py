@@ -15,7 +15,6 @@ from tallyhouse.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 SCORES_TABLE = "model_scores"
-FEATURE_STEP = 0.25
 
 logger = logging.getLogger(__name__)
 
@@ -30,17 +29,13 @@ class Evaluated(NamedTuple):
 def fit_probability(training: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
     """Fit a logistic regression and return it as a plain expression over the `features` columns.
 
-    The features are logarithms, and are rounded to `FEATURE_STEP`. Examples that are then alike are
-    merged and weighted, so the solver's many passes are over a grid of points instead of all rows.
     Without examples of both outcomes there is nothing to learn, and everyone gets the same smoothed rate.
     """
-    rounded = (F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP for name in features)
-    grid = named(features=F.array(*rounded), label=f"double({label})")
-    points = materialize(training.groupBy(*grid).agg(*named(weight="count(*)")).sortWithinPartitions("features"))
-    examples, positives = (total or 0 for total in points.selectExpr("sum(weight)", "sum(weight * label)").first())
+    points = materialize(training.select(*named(features=F.array(*features), label=f"double({label})")))
+    examples, positives = points.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, examples):
         return F.lit((positives + 1) / (examples + 2))
-    solver = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, maxIter=50)
+    solver = LogisticRegression(regParam=penalty, tol=1e-4, maxIter=50)
     model = solver.fit(points.withColumn("features", array_to_vector("features")))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
