@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterable
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -41,10 +42,11 @@ def unpack_files(archive: DataFrame, folder: str, relative_path: Column, content
         # Arrow knows Hadoop's s3a scheme as s3.
         uri = quote(address.replace("s3a://", "s3://", 1), safe=":/@")
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        create_once = cache(file_system.create_dir)
         for name, data in rows:
             parent = posixpath.dirname(f"{root}/{name}")
             draft = f"{parent}/.{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
+            create_once(parent)
             with file_system.open_output_stream(draft) as stream:
                 stream.write(data)
             file_system.move(draft, f"{root}/{name}")

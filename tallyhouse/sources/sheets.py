@@ -41,8 +41,8 @@ def _whole_number(cell: str) -> str:
 
 
 def normalize_id(cell: str) -> Column:
-    """A whole number's digits, without `.0` or exponent. A fraction or anything else gives null."""
-    return F.expr(f"string({_whole_number(cell)})")
+    """A whole number's digits, without `.0` or exponent. Anything but a 64-bit integer gives null."""
+    return F.expr(f"string(try_cast({_whole_number(cell)} AS bigint))")
 
 
 def _time_from_serial(cell: str) -> Column:

@@ -73,6 +73,7 @@ def test_bad_rows_are_set_aside_with_their_column(spark):
         ("UnitPrice", 1e8, "unit_price"),
         ("UnitPrice", Raw(' t="e"><v>#DIV/0!</v>'), "unit_price"),
         ("CustomerID", 7.5, "customer_id"),
+        ("CustomerID", 2**63, "customer_id"),
         ("CustomerID", "guest", "customer_id"),
     ]
     rows = {number: with_cell(title, cell) for number, (title, cell, _) in enumerate(cases, start=3)}
