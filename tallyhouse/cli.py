@@ -111,7 +111,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a streaming job's table up to date with its landing folder."""
-    drain(spark, STREAMS[args.job](Warehouse(spark, args.warehouse), args.landing))
+    drain(STREAMS[args.job](Warehouse(spark, args.warehouse), args.landing))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

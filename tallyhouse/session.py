@@ -2,9 +2,8 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,16 +44,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the library's defaults; `settings` override them."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, FALLBACK_SETTINGS)
+    for name, value in _where_unset(spark, FALLBACK_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those `settings` that the session's owner has not chosen, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def derived_session(spark: SparkSession, fallbacks: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of `spark`, and `fallbacks` where it has none. `spark` itself stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | _where_unset(spark, fallbacks)).items() - inherited.items():
+        session.conf.set(name, value)
+    return session
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -75,17 +80,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
-@contextmanager
-def settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those `settings` that the session's owner has not chosen."""
-    applied = set_where_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
 def in_parallel[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -13,9 +13,8 @@ ROWS_PER_DELIVERY = 2_000_000_000
 
 
 class Deliveries(NamedTuple):
-    """How many deliveries some `rows` make, and each row's delivery `number`, from 1."""
+    """The `total` of deliveries that some rows make, and each row's delivery `number`, from 1."""
 
-    rows: int
     total: int
     number: Column
 
@@ -25,7 +24,7 @@ def divide(rows: DataFrame, position: Column) -> Deliveries:
     size, first, last = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
     count = max(MIN_DELIVERIES, math.ceil(size / ROWS_PER_DELIVERY))
     span = F.width_bucket(position, F.lit(first or 0), F.lit(last or 0), count)
-    return Deliveries(size, count, F.least(span, F.lit(count)))
+    return Deliveries(count, F.least(span, F.lit(count)))
 
 
 def divide_by_import_time(lines: DataFrame) -> Deliveries:
@@ -35,5 +34,5 @@ def divide_by_import_time(lines: DataFrame) -> Deliveries:
 
 def split_by_import_time(lines: DataFrame) -> list[DataFrame]:
     """All staged lines as consecutive deliveries, the oldest first."""
-    _, count, number = divide_by_import_time(lines)
+    count, number = divide_by_import_time(lines)
     return [lines.where(number == delivery) for delivery in range(1, count + 1)]

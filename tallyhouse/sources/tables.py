@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import AUDIT_SCHEMA, STAGING_SCHEMA
-from tallyhouse.session import LINE_SETTINGS, set_where_unset
 from tallyhouse.sources.archives import spread_if_small
 
 INPUT_SCHEMAS = {
@@ -39,20 +38,14 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read under a declared schema. The session takes those `LINE_SETTINGS` that its owner has not chosen."""
-    set_where_unset(spark, LINE_SETTINGS)
-    return spark.read.schema(schema).parquet(location)
-
-
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Staged lines from any Parquet file or folder."""
-    return read_parquet(spark, location, STAGING_SCHEMA)
+    return spark.read.schema(STAGING_SCHEMA).parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return read_parquet(spark, table_location(data_dir, name), INPUT_SCHEMAS[name])
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

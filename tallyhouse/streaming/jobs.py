@@ -8,7 +8,7 @@ from tallyhouse.analysis.lines import PURCHASE, cancelled, completed, with_net_r
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import is_known, match_key, or_unknown
 from tallyhouse.layers.cleaned import classify_status, flag_quality, standardize_text
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.incremental import take_delivery
 from tallyhouse.plans.ingest import as_staged_rows
 from tallyhouse.plans.run import Run
@@ -19,20 +19,21 @@ from tallyhouse.sources.staging_csv import rejected_records, type_records
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.lines import (
     EVENT_TIME,
-    LANDING_OPTIONS,
     distinct_recent_rows,
     distinct_rows,
     is_on_time,
+    landing_reader,
     read_line_stream,
     thin_copies,
     with_event_time,
 )
-from tallyhouse.streaming.sinks import batch_label, progress_folder, table_writer
+from tallyhouse.streaming.sinks import batch_label, batch_writer, table_writer, watermarked_writer
 
 STREAMED_LINES_TABLE = "streamed_lines"
 DAILY_REVENUE_TABLE = "daily_country_revenue"
 LATE_LINES_TABLE = "late_lines"
 INVOICE_HEADERS_TABLE = "invoice_headers"
+UNLISTED_LINES_TABLE = "unlisted_lines"
 UNLISTED_PRODUCTS_TABLE = "unlisted_products"
 ALERTS_TABLE = "quick_cancellations"
 
@@ -51,9 +52,8 @@ def ingest_csv(warehouse: Warehouse, landing: str, file_id: Column | None = None
         first_id = warehouse.next_row_id(STAGING_TABLE, "staging_id")
         warehouse.append(STAGING_TABLE, as_staged_rows(records, first_id), label=label)
 
-    files = warehouse.spark.readStream.options(**LANDING_OPTIONS).text(landing, lineSep="\n")
-    writer = located_lines(files, file_id).writeStream.foreachBatch(load_files)
-    return [writer.option("checkpointLocation", progress_folder(warehouse, STAGING_TABLE))]
+    files = landing_reader(warehouse.spark).text(landing, lineSep="\n")
+    return [batch_writer(located_lines(files, file_id), warehouse, STAGING_TABLE, load_files)]
 
 
 def extend_star(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
@@ -65,8 +65,7 @@ def extend_star(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
     def load_lines(lines: DataFrame, batch_id: int) -> None:
         take_delivery(Run(warehouse, f"star {batch_label(batch_id)}"), lines)
 
-    writer = read_line_stream(warehouse.spark, landing).writeStream.foreachBatch(load_lines)
-    return [writer.option("checkpointLocation", progress_folder(warehouse, FACT_TABLE))]
+    return [batch_writer(read_line_stream(warehouse.spark, landing), warehouse, FACT_TABLE, load_lines)]
 
 
 def _comparable_lines(deliveries: DataFrame) -> DataFrame:
@@ -82,15 +81,17 @@ def clean_lines(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
 def track_daily_revenue(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
     """Keep net revenue per day and country current. Late and undated rows go to a table of their own."""
     deliveries = read_line_stream(warehouse.spark, landing)
-    lines = distinct_recent_rows(_comparable_lines(deliveries.where(is_on_time())), deliveries)
+    on_time = deliveries.where(is_on_time())
+    lines = distinct_recent_rows(_comparable_lines(on_time), deliveries)
     days = with_net_revenue(classify_status(lines)).groupBy(
         F.window(EVENT_TIME, "1 day"), *named(sales_date="to_date(invoice_date)", country=or_unknown("country"))
     )
     totals = named(
         line_count="count(*)", cancelled_lines="count_if(transaction_status = 'Cancelled')", net_revenue=_NET_REVENUE
     )
+    revenue = days.agg(*totals).drop("window")
     return [
-        table_writer(days.agg(*totals).drop("window"), warehouse, DAILY_REVENUE_TABLE, ["sales_date", "country"]),
+        watermarked_writer(revenue, on_time, warehouse, DAILY_REVENUE_TABLE, ["sales_date", "country"]),
         table_writer(deliveries.where(~is_on_time()), warehouse, LATE_LINES_TABLE),
     ]
 
@@ -110,32 +111,36 @@ def track_invoices(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]
 
 
 def watch_unlisted_products(warehouse: Warehouse, landing: str, dim_product: DataFrame) -> list[DataStreamWriter]:
-    """Keep a list of the streamed stock codes that `dim_product` lacks, with when each was first seen."""
+    """Keep a list of the streamed stock codes that `dim_product` lacks, with when each was first seen.
+
+    The list sums up a table of the distinct lines that arrived while their code was unlisted, so the stream keeps
+    no state. Once a job is built with a dimension that has the code, those lines and their entry go.
+    """
     listed = materialize(dim_product.select(*named(stock_code=match_key("stock_code"))).dropna().distinct())
     lines = read_line_stream(warehouse.spark, landing).select(
         *named(stock_code=match_key("stock_code")), "imported_at", "staging_id", "description"
     )
+    totals = named(
+        line_count="count(*)",
+        first_imported_at="min(imported_at)",
+        first_description="min(struct(imported_at, staging_id, description)).description",
+    )
 
-    def sightings(rows: DataFrame) -> DataFrame:
-        totals = named(
-            line_count="count(*)",
-            first_imported_at="min(imported_at)",
-            first_description="min(struct(imported_at, staging_id, description)).description",
-        )
-        return distinct_rows(rows.where("stock_code IS NOT NULL")).groupBy("stock_code").agg(*totals)
+    def update(*arrivals: DataFrame) -> None:
+        seen = stack([warehouse.read(UNLISTED_LINES_TABLE), *arrivals]).where("stock_code IS NOT NULL")
+        unlisted = warehouse.replace(UNLISTED_LINES_TABLE, lookup(seen, listed, ["stock_code"], "left_anti").distinct())
+        warehouse.replace(UNLISTED_PRODUCTS_TABLE, unlisted.groupBy("stock_code").agg(*totals))
 
-    if fits_broadcast(listed):
-        unlisted = sightings(lines.join(F.broadcast(listed), "stock_code", "left_anti"))
-    else:
-        # Joining after the aggregation costs more state, but no best seller can overload the join.
-        unlisted = sightings(lines).join(listed, "stock_code", "left_anti")
-    return [table_writer(unlisted, warehouse, UNLISTED_PRODUCTS_TABLE, ["stock_code"])]
+    warehouse.create(UNLISTED_LINES_TABLE, lines)
+    update()
+    return [batch_writer(lines, warehouse, UNLISTED_PRODUCTS_TABLE, lambda batch, _: update(batch))]
 
 
 def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
     """Append an alert for each sale that its customer cancels within a day, whichever line arrives first."""
     deliveries = read_line_stream(warehouse.spark, landing)
-    lines = classify_status(_comparable_lines(deliveries.where(is_on_time())).where(is_known(*PURCHASE)))
+    on_time = deliveries.where(is_on_time())
+    lines = classify_status(_comparable_lines(on_time).where(is_known(*PURCHASE)))
     event = [*PURCHASE, "invoice_no", "invoice_date"]
     # Sales far outnumber alerts, so their last copies are cheaper to drop after the join than before it.
     sales = with_event_time(thin_copies(completed(lines).select(*event)))
@@ -160,4 +165,4 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
         cancel_time="cancel.invoice_date",
     )
     alerts = pairs.select("sale.customer_id", "sale.stock_code", *alert, f"sale.{EVENT_TIME}").dropDuplicates()
-    return [table_writer(alerts.drop(EVENT_TIME), warehouse, ALERTS_TABLE)]
+    return [watermarked_writer(alerts.drop(EVENT_TIME), on_time, warehouse, ALERTS_TABLE)]

@@ -5,16 +5,21 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.calendar import as_instant
 from tallyhouse.schemas import STAGING_SCHEMA
+from tallyhouse.session import LARGE_STATE_SETTINGS, derived_session
 
 # A line imported more than this long after its invoice time is late.
 MAX_DELAY_HOURS = 14 * 24
 
-# A batch takes all that has landed. A size limit would cut deliveries by file age, not by import time, and a
-# watermark could then overtake the files that were left behind.
-LANDING_OPTIONS = {"recursiveFileLookup": "true"}
+# What a stream runs with, unless the caller's session says otherwise.
+STREAM_SETTINGS = {
+    **LARGE_STATE_SETTINGS,
+    # No output here waits for a watermark, so old state can be released with the next delivery instead.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 EVENT_TIME = "event_time"
 
@@ -22,9 +27,20 @@ EVENT_TIME = "event_time"
 _EARLIEST_EVENT = "TIMESTAMP_NTZ '1970-01-02 00:00:00'"
 
 
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for a landing folder, in a session of its own so that the caller's settings stay as they are.
+
+    A batch takes all that has landed. A size limit would cut deliveries by file age, not by import time, and a
+    watermark could then overtake the files that were left behind.
+    """
+    # By default Spark starts a task per file just to look up the files of a batch.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return derived_session(spark, STREAM_SETTINGS | listing).readStream.option("recursiveFileLookup", "true")
+
+
 def read_line_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The staged lines in the Parquet files that appear under `landing`."""
-    return spark.readStream.schema(STAGING_SCHEMA).options(**LANDING_OPTIONS).parquet(landing)
+    return landing_reader(spark).schema(STAGING_SCHEMA).parquet(landing)
 
 
 def is_on_time() -> Column:
@@ -52,10 +68,14 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return thin_copies(rows).dropDuplicates()
 
 
+def event_time(time: str = "invoice_date") -> Column:
+    """The instant that a watermark is compared with."""
+    return as_instant(f"greatest({time}, {_EARLIEST_EVENT})")
+
+
 def with_event_time(rows: DataFrame, time: str = "invoice_date") -> DataFrame:
     """Add a watermarked `event_time`, so that state can be released once no on-time line could need it."""
-    instant = as_instant(f"greatest({time}, {_EARLIEST_EVENT})")
-    return rows.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, f"{MAX_DELAY_HOURS + 1} hours")
+    return rows.withColumn(EVENT_TIME, event_time(time)).withWatermark(EVENT_TIME, f"{MAX_DELAY_HOURS + 1} hours")
 
 
 def distinct_recent_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.streaming.replay import Replay
 def _replayed(lines: DataFrame, job: Callable[[Warehouse, str], Sequence[DataStreamWriter]], table: str) -> DataFrame:
     warehouse, replay = Warehouse.in_scratch(lines.sparkSession), Replay(lines.sparkSession)
     replay.queue_lines(lines)
-    replay.run(job(warehouse, replay.landing))
+    replay.run(job(Warehouse(replay.spark, warehouse.location), replay.landing))
     return warehouse.read(table)
 
 
@@ -31,7 +31,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land; return each file's loaded and rejected rows, units and latest invoice."""
     warehouse, replay = Warehouse.in_scratch(spark), Replay(spark)
     replay.queue_csv_files(read_archive(spark, data_dir, "csv_files"))
-    replay.run(jobs.ingest_csv(warehouse, replay.landing, id_from_name()))
+    replay.run(jobs.ingest_csv(Warehouse(replay.spark, warehouse.location), replay.landing, id_from_name()))
     if not warehouse.exists(STAGING_TABLE):
         schema = "file_id bigint, loaded_rows bigint, rejected_rows bigint, units bigint, latest_invoice timestamp_ntz"
         return spark.createDataFrame([], schema)

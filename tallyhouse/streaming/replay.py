@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.scratch import new_folder
-from tallyhouse.session import LARGE_STATE_SETTINGS, settings_where_unset
+from tallyhouse.session import derived_session
 from tallyhouse.sources.archives import numbered_name, unpack_files
 from tallyhouse.sources.deliveries import Deliveries, divide, divide_by_import_time
 from tallyhouse.storage.files import Folder
 from tallyhouse.streaming.sinks import drain
 
-# The state of a replay of up to this many lines may stay on the heap, which starts much faster than RocksDB.
-MOST_LINES_ON_HEAP = 1_000_000
-
 
 def _folder_name(deliveries: Deliveries) -> Column:
     """A row's delivery number, padded so that the names sort in delivery order."""
@@ -23,21 +20,21 @@ def _folder_name(deliveries: Deliveries) -> Column:
 
 
 class Replay:
-    """A landing folder in shared scratch space, and the deliveries that are waiting to enter it."""
+    """A landing folder in shared scratch space, and the deliveries that are waiting to enter it.
+
+    Build the job to replay in the session `spark`.
+    """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        # Every partition saves state in every batch. This state is not kept, so it need only fit today's cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        self.spark = derived_session(spark, partitions)
         self._folder = Folder(spark, new_folder(spark, "replay"))
         self.landing = self._folder.create("landing")
-        # Every partition saves state in every batch. This state is not kept, so it need only fit today's cluster.
-        self._settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
     def queue_lines(self, lines: DataFrame) -> None:
         """Divide staged lines into deliveries that cover equal spans of import time."""
-        deliveries = divide_by_import_time(lines)
-        if deliveries.rows > MOST_LINES_ON_HEAP:
-            self._settings |= LARGE_STATE_SETTINGS
-        divided = lines.withColumn("delivery", _folder_name(deliveries))
+        divided = lines.withColumn("delivery", _folder_name(divide_by_import_time(lines)))
         divided.write.parquet(f"{self._folder.uri}/waiting", partitionBy="delivery")
 
     def queue_csv_files(self, files: DataFrame) -> None:
@@ -47,7 +44,6 @@ class Replay:
 
     def run(self, writers: Sequence[DataStreamWriter]) -> None:
         """Land the deliveries oldest first. The streams stop after each and resume from their checkpoints."""
-        with settings_where_unset(self._spark, self._settings):
-            for delivery in self._folder.names("waiting"):
-                self._folder.move(f"waiting/{delivery}", f"landing/{delivery}")
-                drain(self._spark, writers)
+        for delivery in self._folder.names("waiting"):
+            self._folder.move(f"waiting/{delivery}", f"landing/{delivery}")
+            drain(writers)

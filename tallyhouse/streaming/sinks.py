@@ -1,12 +1,18 @@
 """Write streams into warehouse tables exactly once, and run them."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.session import settings_where_unset
+from tallyhouse.functions.expressions import named
+from tallyhouse.operators.frames import stack
+from tallyhouse.scratch import materialize
+from tallyhouse.storage.files import Folder
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.lines import event_time
 
 
 def batch_label(batch_id: int) -> str:
@@ -19,6 +25,19 @@ def progress_folder(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.location}/{table}/_stream"
 
 
+def overtaken_table(table: str) -> str:
+    """The table for the lines that came too far out of order to be counted in `table`."""
+    return f"{table}_overtaken"
+
+
+def batch_writer(
+    rows: DataFrame, warehouse: Warehouse, table: str, write: Callable[[DataFrame, int], None], updates: bool = False
+) -> DataStreamWriter:
+    """Hand each batch of a stream, or with `updates` the rows that it changed, to the job that keeps `table`."""
+    writer = rows.writeStream.outputMode("update" if updates else "append").foreachBatch(write)
+    return writer.option("checkpointLocation", progress_folder(warehouse, table))
+
+
 def table_writer(rows: DataFrame, warehouse: Warehouse, table: str, upsert_key: Sequence[str] = ()) -> DataStreamWriter:
     """Append a stream to a table or, with an `upsert_key`, upsert the rows that each batch changed."""
     warehouse.create(table, rows, upsert_key)
@@ -30,31 +49,47 @@ def table_writer(rows: DataFrame, warehouse: Warehouse, table: str, upsert_key:
         else:
             warehouse.append(table, batch, label=batch_label(batch_id))
 
-    writer = rows.writeStream.outputMode("update" if upsert_key else "append").foreachBatch(write_batch)
-    return writer.option("checkpointLocation", progress_folder(warehouse, table))
+    return batch_writer(rows, warehouse, table, write_batch, bool(upsert_key))
+
 
+def _discarding_watermark(warehouse: Warehouse, table: str, batch_id: int) -> int:
+    """The microsecond up to which a batch discards events: the watermark that Spark logged for the batch before."""
+    if not batch_id:
+        return 0
+    entry = Folder(warehouse.spark, progress_folder(warehouse, table)).read_text(f"offsets/{batch_id - 1}")
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
 
-def drain(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
-    """Start the streams where they last stopped, process all that has landed, and stop them again.
 
-    Raises if a watermark discarded rows, which can only mean that deliveries arrived out of order.
+def watermarked_writer(
+    rows: DataFrame, lines: DataFrame, warehouse: Warehouse, table: str, upsert_key: Sequence[str] = ()
+) -> DataStreamWriter:
+    """`table_writer` for `rows` that a watermarked query makes of `lines`, losing none of those.
+
+    If a delivery arrives after much newer ones, Spark discards its lines without a trace. So all lines also
+    pass beside the query, and exactly those that it discarded are kept in the `overtaken_table`.
     """
-    settings = {
-        # No output here waits for a watermark, so old state can be released with the next delivery instead.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # By default Spark starts a task per file just to look up the files of a batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
+    warehouse.create(table, rows, upsert_key)
+    warehouse.create(overtaken_table(table), lines)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        is_overtaken, label = F.col("_time") <= _discarding_watermark(warehouse, table, batch_id), batch_label(batch_id)
+        kept = materialize(batch.where(F.isnull("_time") | is_overtaken))
+        if not (overtaken := kept.where(is_overtaken).select("_line.*")).isEmpty():
+            warehouse.append(overtaken_table(table), overtaken, label=label)
+        warehouse.append(table, kept.where("_time IS NULL").select(*rows.columns), label=label)
+
+    beside = lines.select(*named(_line="struct(*)", _time=F.unix_micros(event_time())))
+    return batch_writer(stack([rows, beside]), warehouse, table, write_batch, bool(upsert_key))
+
+
+def drain(writers: Sequence[DataStreamWriter]) -> None:
+    """Start the streams where they last stopped, process all that has landed, and stop them again."""
     streams = []
     try:
-        with settings_where_unset(spark, settings):
-            for writer in writers:
-                streams.append(writer.trigger(availableNow=True).start())
+        for writer in writers:
+            streams.append(writer.trigger(availableNow=True).start())
         for stream in streams:
             stream.awaitTermination()
     finally:
         for stream in streams:
             stream.stop()
-    batches = [progress for stream in streams for progress in stream.recentProgress]
-    if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-        raise RuntimeError(f"{dropped} on-time rows arrived after newer deliveries and were not counted")

@@ -69,11 +69,9 @@ def busy_tasks(rows) -> int:
     return rows.select(F.spark_partition_id()).distinct().count()
 
 
-def test_a_few_megabytes_of_lines_are_split_unless_the_session_says_otherwise(spark, data_root):
-    untuned, tuned = spark.newSession(), spark.newSession()
-    tuned.conf.set("spark.sql.files.openCostInBytes", "64m")
-    assert busy_tasks(read_staging(untuned, str(data_root / "sf0.1"))) > 2
-    assert busy_tasks(read_staging(tuned, str(data_root / "sf0.1"))) == 1
+def test_a_few_megabytes_of_lines_are_split_in_the_librarys_own_session(spark, data_root):
+    assert busy_tasks(read_staging(spark, str(data_root / "sf0.1"))) > 2
+    assert busy_tasks(read_staging(spark.newSession(), str(data_root / "sf0.1"))) <= 2
 
 
 def test_only_a_small_archive_is_shuffled_to_spread_it(spark, data_root, plan_of, monkeypatch):

@@ -2,16 +2,19 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.quality.queries import date_range
 from tallyhouse.schemas import STAGING_SCHEMA
 from tallyhouse.session import FALLBACK_SETTINGS, LARGE_STATE_SETTINGS
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming import jobs, queries, replay
-from tallyhouse.streaming.sinks import drain
+from tallyhouse.streaming import jobs, queries
+from tallyhouse.streaming.lines import read_line_stream
+from tallyhouse.streaming.sinks import drain, overtaken_table
 from tests.support import csv_files
 from tests.support.compare import assert_same_rows
 from tests.support.inputs import Line, arrow_table, frame
@@ -40,7 +43,12 @@ def landing(tmp_path) -> str:
 @pytest.fixture
 def deliver(landing):
     numbers = count()
-    return lambda *lines: pq.write_table(arrow_table(lines, STAGING_SCHEMA), f"{landing}/{next(numbers)}.parquet")
+
+    def land(*lines: Line) -> None:
+        pq.write_table(arrow_table(lines, STAGING_SCHEMA), draft := Path(landing, ".draft"))
+        draft.rename(f"{landing}/{next(numbers)}.parquet")
+
+    return land
 
 
 def test_a_batch_that_fails_after_its_write_is_not_counted_twice(warehouse, landing, deliver, monkeypatch):
@@ -53,9 +61,9 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(warehouse, land
     deliver(line(0, 1), line(0, 1, quantity=2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(warehouse, "append", append_and_crash)
-        drain(warehouse.spark, writers)
+        drain(writers)
     deliver(line(0, 2), line(3, 4, quantity=4))
-    drain(warehouse.spark, writers)
+    drain(writers)
     assert_same_rows(warehouse.read(jobs.INVOICE_HEADERS_TABLE), [("100", 3, 7, 14, NOON, NOON + timedelta(3))])
 
 
@@ -65,7 +73,7 @@ def test_a_mistyped_year_does_not_make_good_lines_late(warehouse, landing, deliv
     just_in_time = [line(0, 14), line(0, 14, quantity=2)]
     for lines in ([line(0, 1), line(3652, 1)], [line(13, 14)], [*just_in_time, too_late, undated]):
         deliver(*lines)
-        drain(warehouse.spark, writers)
+        drain(writers)
     days = warehouse.read(jobs.DAILY_REVENUE_TABLE).select("sales_date", "line_count", "net_revenue")
     assert_same_rows(days, [(date(2021, 5, 1), 2, 6), (date(2021, 5, 14), 1, 2), (date(2031, 5, 1), 1, 2)])
     assert_same_rows(warehouse.read(jobs.LATE_LINES_TABLE), [too_late, undated])
@@ -76,7 +84,7 @@ def test_lines_from_before_1970_are_counted(warehouse, landing, deliver):
     writers = jobs.track_daily_revenue(warehouse, landing)[:1]
     for time in times:
         deliver(Line(0, invoice_date=time, imported_at=time))
-        drain(warehouse.spark, writers)
+        drain(writers)
     days = warehouse.read(jobs.DAILY_REVENUE_TABLE).select("sales_date", "line_count")
     assert_same_rows(days, [(time.date(), 1) for time in times])
 
@@ -97,27 +105,58 @@ def test_a_sale_may_follow_its_cancellation_and_old_state_is_released(warehouse,
     assert max(state.numRowsTotal for state in stream.lastProgress.stateOperators) <= 4
 
 
-def test_a_delivery_out_of_order_is_not_dropped_in_silence(warehouse, landing, deliver):
-    writers = jobs.track_daily_revenue(warehouse, landing)[:1]
-    for day in (100, 101):
-        deliver(line(day, day))
-        drain(warehouse.spark, writers)
-    deliver(line(0, 1))
-    with pytest.raises(RuntimeError, match="were not counted"):
-        drain(warehouse.spark, writers)
+@pytest.mark.parametrize("restarts", [True, False])
+def test_each_line_of_a_delivery_out_of_order_is_counted_or_set_aside(warehouse, landing, deliver, restarts):
+    writer, table = jobs.track_daily_revenue(warehouse, landing)[0], jobs.DAILY_REVENUE_TABLE
+    watermark = NOON + timedelta(100, hours=-337)
+    on_it, after_it = (Line(0, invoice_date=it, imported_at=it) for it in (watermark, watermark + timedelta(0, 0, 1)))
+    stream = None if restarts else writer.start()
+    for lines in ([line(100, 100)], [line(130, 130)], [line(0, 1), on_it, after_it]):
+        deliver(*lines)
+        drain([writer]) if restarts else stream.processAllAvailable()
+    if stream:
+        stream.stop()
+    assert_same_rows(warehouse.read(overtaken_table(table)), [line(0, 1), on_it])
+    assert_same_rows(warehouse.read(table).selectExpr("sum(line_count)"), [(3,)])
+
+
+def test_a_sale_that_the_alerts_have_overtaken_is_set_aside(warehouse, landing, deliver):
+    writers = jobs.alert_quick_cancellations(warehouse, landing)
+    for day in (100, 101, 0):
+        deliver(line(day, day), line(day, day, invoice_no="C1", stock_code="B2"))
+        drain(writers)
+    overtaken = warehouse.read(overtaken_table(jobs.ALERTS_TABLE))
+    assert_same_rows(overtaken.select("invoice_no", "invoice_date"), [("100", NOON), ("C1", NOON)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_code_leaves_the_list_once_the_dimension_has_it(warehouse, landing, deliver, broadcast_limit):
+    def restart_with(*codes: str):
+        dimension = frame(warehouse.spark, [(code,) for code in codes], "stock_code string")
+        drain(jobs.watch_unlisted_products(warehouse, landing, dimension))
+        return warehouse.read(jobs.UNLISTED_PRODUCTS_TABLE).select("stock_code", "line_count")
+
+    warehouse.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    deliver(Line(1, stock_code="a"), Line(2, stock_code="B"), Line(3, stock_code="C"))
+    assert_same_rows(restart_with("A"), [("B", 1), ("C", 1)])
+    deliver(Line(4, stock_code="A"), Line(5, stock_code="B"), Line(3, stock_code="C"), Line(6, stock_code="C"))
+    assert_same_rows(restart_with(" b"), [("A", 1), ("C", 2)])
+    assert_same_rows(restart_with("B", "C"), [("A", 1)])
+
+
+def test_streams_keep_their_state_off_the_heap_unless_the_session_says_otherwise(spark, landing):
+    [(setting, provider)] = LARGE_STATE_SETTINGS.items()
+    plain = spark.newSession()
+    plain.conf.unset(setting)
+    assert read_line_stream(plain, landing).sparkSession.conf.get(setting) == provider
+    assert read_line_stream(spark, landing).sparkSession.conf.get(setting) == spark.conf.get(setting) != provider
 
 
-@pytest.mark.parametrize(("lines", "off_heap"), [(2, False), (3, True)])
-def test_only_a_large_replay_asks_for_state_off_the_heap(spark, monkeypatch, lines, off_heap):
-    [(setting, provider)] = LARGE_STATE_SETTINGS.items()
-    session, chosen = spark.newSession(), []
-    session.conf.unset(setting)
-    monkeypatch.setattr(replay, "MOST_LINES_ON_HEAP", 2)
-    monkeypatch.setattr(replay, "drain", lambda *_: chosen.append(session.conf.get(setting, None)))
-    backfill = replay.Replay(session)
-    backfill.queue_lines(frame(session, [Line(number) for number in range(lines)]))
-    backfill.run([])
-    assert chosen == [provider if off_heap else None] and session.conf.get(setting, None) is None
+def test_queries_leave_the_settings_of_their_session_alone(spark, odd_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    for query in (date_range, queries.stream_invoice_upsert):
+        assert query(session, odd_tables).collect() and session.conf.getAll == before
 
 
 def test_stream_csv_ingest(spark, odd_tables):
