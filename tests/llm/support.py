@@ -51,7 +51,8 @@ def odd_documents() -> list[Document]:
         *originals[:5],
         *(reworded(chance, text, chance.randint(1, 6)) for text in originals[3:18]),
         *(f"{prose(chance, chance.randint(1, 40))}\n{footer}" for _ in range(20)),
-        *(None, None, "", "", " \t\r\n\x0b\x0c", "one", "One", "one two", "ONE  two", "one two three", "\x00", "a\x00 b"),
+        *(None, None, "", "", " \t\r\n\x0b\x0c", "one", "One", "one two", "ONE  two", "one two three"),
+        *("\x00", "a\x00 b"),
         *("a" * 49, "a" * 50, "a" * 3000, "ab" * 400, "é" * 70, "xé" * 40 + "è", "xé" * 40 + "é", "ha " * 500),
         "It's <|endoftext|>, isn't it?! 12.5 km… İstanbul ΟΔΟΣ. J̌ é ́ 😀. end\x85",
         "- one...\n- two…  \n* three\n- one...\n\n \n- one...\r\n",

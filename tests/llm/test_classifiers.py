@@ -17,7 +17,7 @@ from tests.llm.support import frame, prose, split
 from tests.support.compare import assert_same_rows
 
 # Made up for the tests: English abuse, an invented family of slurs, and a phrase of words that are harmless alone.
-ABUSE = (["idiot", "stupid", "scum", "moron"], ["grorxa", "grorxen", "grorxish", "grorxo", "grorxul"], ["kamo nepa rave"])
+ABUSE = (["idiot", "stupid", "scum", "moron"], ["grorxa", "grorxen", "grorxish", "grorxo"], ["kamo nepa rave"])
 
 
 def texts_of(*texts: str | bytes) -> Texts:
@@ -135,7 +135,7 @@ def test_the_label_model_finds_accuracies_and_correlations_without_labels():
 def test_mined_voters_find_held_out_abuse_that_no_list_names(spark, odd_docs, odd_rows):
     chance = random.Random(9)
     harmless = ABUSE[2][0].split()
-    examples = [(with_abuse(chance, ABUSE[it % 3] if it % 4 == 0 else harmless), int(it % 4 == 0)) for it in range(1500)]
+    examples = [(with_abuse(chance, harmless if it % 4 else ABUSE[it % 3]), int(it % 4 == 0)) for it in range(1500)]
     docs, labels = labelled(spark, examples, "toxic")
     model = fit_toxicity(docs.where("doc_id < 1100"), labels.where("doc_id < 500"))
     assert accuracy(score_toxicity(docs.where("doc_id >= 1100"), model), examples) > 0.98

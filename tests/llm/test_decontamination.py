@@ -39,11 +39,12 @@ def test_odd_rows_match_brute_force(spark, odd_docs, odd_rows, automaton_bytes):
     items += [(100, long_texts[11][200:500]), (7, "ha " * 20), (None, "one two"), (8, None), (9, "?!"), (10, "THE")]
     benchmark = spark.createDataFrame([*items, items[3]], "item_id bigint, text string")
     found = find_contamination(odd_docs, benchmark, automaton_bytes=automaton_bytes)
-    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), brute_force(odd_rows, items))
+    results = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert_same_rows(results, brute_force(odd_rows, items))
 
 
 def test_passages_point_into_the_original_text(spark):
-    benchmark = spark.createDataFrame([("q1", "What is 2+2?", "It is four.")], "item_id string, question string, answer string")
+    benchmark = spark.createDataFrame([("q1", "What is 2+2?", "It is four.")], ["item_id", "question", "answer"])
     text = "Café quiz:  WHAT is\n2 + 2 ... naïvely, it is FOUR! But it is fourteen."
     row = find_contamination(frame(spark, [(1, text)]), benchmark, ["question", "answer"]).first()
     assert [text.encode()[it.start : it.end] for it in row.passages] == [b"WHAT is\n2 + 2", b"it is FOUR"]

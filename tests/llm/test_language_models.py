@@ -76,7 +76,8 @@ def test_the_next_bytes_of_any_context_add_up_to_one(large):
 
 def test_a_stored_model_prefers_unseen_prose_to_noise(spark, tmp_path):
     chance = random.Random(4)
-    count_contexts(frame(spark, enumerate(prose(chance, 200) for _ in range(50)))).write.parquet(str(tmp_path / "model"))
+    training = frame(spark, enumerate(prose(chance, 200) for _ in range(50)))
+    count_contexts(training).write.parquet(str(tmp_path / "model"))
     unseen = prose(chance, 200)
     docs = frame(spark, [(0, unseen), (1, "".join(chance.sample(unseen, len(unseen))))])
     scores = score_documents(docs, ppm_model(spark.read.parquet(str(tmp_path / "model"))))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import batched
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_each_kind_of_junk_names_its_rule(spark):
         good.replace(" the ", " ### the "): ["symbols_per_word"],
         good.upper(): ["capital_share"],
         " ".join(f"item{number}" for number in range(60)): ["stop_word_share"],
-        "\n".join(f"- {one} {other}" for one, other in zip(words[::2], words[1::2], strict=True)): ["bullet_line_share"],
+        "\n".join(f"- {one} {other}" for one, other in batched(words, 2)): ["bullet_line_share"],
     }
     judged = apply_quality_rules(frame(spark, enumerate(cases))).select("doc_id", "failed_rules", "kept")
     assert_same_rows(judged, [(place, failed, not failed) for place, failed in enumerate(cases.values())])

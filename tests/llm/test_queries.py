@@ -31,7 +31,8 @@ def rows(sample) -> list[tuple]:
 @pytest.fixture(scope="module")
 def odd_corpus(odd_rows, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
-    items = [*((place, (text or "")[40:200]) for place, (_, text) in enumerate(odd_rows[:25])), (None, "one"), (3, None)]
+    items = [(place, (text or "")[40:200]) for place, (_, text) in enumerate(odd_rows[:25])]
+    items += [(None, "one"), (3, None)]
     for name, key, table in (("documents", "doc_id", odd_rows), ("benchmark", "item_id", items)):
         pq.write_table(pa.table(list(zip(*table, strict=True)), [key, "text"]), folder / f"{name}.parquet")
     return str(folder)
@@ -79,7 +80,8 @@ def test_token_queries(spark, sample, rows, library_ids):
     assert_same_rows(queries.token_counts(spark, sample).drop("was_cached"), counts)
 
     packed = queries.packed_sequences(spark, sample)
-    pieces = [(doc_id, it, checksum(own[it : it + 4096])) for doc_id, own in ids.items() for it in range(0, len(own), 4096)]
+    cuts = [(doc_id, start) for doc_id, own in ids.items() for start in range(0, len(own), 4096)]
+    pieces = [(doc_id, start, checksum(ids[doc_id][start : start + 4096])) for doc_id, start in cuts]
     assert_same_rows(packed.select("doc_id", "start", "ids_crc32"), pieces)
     sequences = count_valid_bins(packed.select("sequence_id", "offset", "length").collect(), 4096)
     assert sequences < sum(map(len, ids.values())) / 4096 + 2

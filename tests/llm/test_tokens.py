@@ -71,7 +71,7 @@ def test_each_tokenizer_has_its_own_counts(spark, odd_docs, odd_rows, tokenizer_
         by_pieces: sentencepiece.SentencePieceProcessor(model_file=by_pieces).encode,
     }
     for path, encode in encoders.items():
-        counts = count_tokens(odd_docs, Tokenizer(spark, path), str(tmp_path)).select("doc_id", "n_tokens", "was_cached")
+        counts = count_tokens(odd_docs, Tokenizer(spark, path), str(tmp_path)).drop("n_bytes", "over_limit")
         assert_same_rows(counts, [(doc_id, len(encode(text or "")), False) for doc_id, text in odd_rows])
 
 
