@@ -1,85 +1,91 @@
 """Frequent sets of items up to a given size, and the association rules among them.
 
-Sets grow level by level with count distribution (Agrawal and Shafer, 1996): each task counts candidates in
-its own share of the baskets, held as one bitmap per item. Nothing enumerates the subsets of a basket, so its
-size does not matter. Spark's FPGrowth has no size limit and would mine every subset that large baskets share.
+Sets grow level by level with count distribution (Agrawal and Shafer, 1996): the candidates are broadcast, in
+measured blocks, and each task counts them in its own baskets, held as one bitmap per item. Nothing enumerates the
+subsets of a basket. Spark's FPGrowth has no size limit and would mine every subset that large baskets share.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.numbers import ratio, reaches_share
 from tallyhouse.operators.cooccurrence import Baskets, pair_counts
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import LookupTable, lookup, lookup_all, tiled_join
+from tallyhouse.operators.joins import LookupTable, lookup, lookup_all, sizes_in_bytes, tiled_join
 from tallyhouse.scratch import materialize
-from tallyhouse.session import task_count
 
-# The baskets and the candidates that meet in one task.
-MIN_CHUNK_BASKETS = 8_192
-MAX_CHUNK_BASKETS = 65_536
-BLOCK_CANDIDATES = 1_000_000
+# The candidates that are broadcast at once. Every further block of them costs another pass over the baskets.
+BLOCK_BYTES = 64 << 20
 
 
 def frequent_itemsets(baskets: Baskets, min_support: int, max_size: int) -> DataFrame:
     """Every sorted array of up to `max_size` (two or more) `items` in enough baskets, with its `support`."""
     singles = baskets.postings.groupBy("item").agg(*named(support="count(*)")).where(f"support >= {min_support}")
-    pairs = pair_counts(baskets, min_support).select(*named(items="array(item_a, item_b)", support="shared"))
-    levels = [singles.select(*named(items="array(item)"), "support"), materialize(pairs)]
-    while len(levels) < max_size:
-        candidates = materialize(_next_candidates(levels[-1]).withColumn("id", F.monotonically_increasing_id()))
-        candidate_count = candidates.count()
-        if not candidate_count:
+    ends = ", ".join(f"struct(support_{end} AS support, item_{end} AS item)" for end in "ab")
+    pair = named(items=f"array(least({ends}).item, greatest({ends}).item)", last=f"greatest({ends})", support="shared")
+    levels = [singles.select(*named(items="array(item)"), "support")]
+    levels.append(materialize(pair_counts(baskets, min_support).select(*pair)))
+    for size in range(3, max_size + 1):
+        candidates = materialize(_next_candidates(levels[-1], size).withColumn("id", F.monotonically_increasing_id()))
+        if candidates.isEmpty():
             break
-        supports = _count_candidates(baskets, candidates, candidate_count).where(f"support >= {min_support}")
-        levels.append(materialize(candidates.join(supports, "id").drop("id")))
-    return stack(levels).withColumn("items", F.sort_array("items"))
-
-
-def _next_candidates(sets: DataFrame) -> DataFrame:
-    """Extend sets, kept rarest item first, by a sibling's last item where the result's tail is frequent too."""
-    branches = sets.select(*named(stem="slice(items, 1, size(items) - 1)", leaf="element_at(items, -1)"))
-    siblings = tiled_join(branches, branches.withColumnRenamed("leaf", "next_leaf"), ["stem"])
-    extended = siblings.select(*named(items="concat(stem, array(leaf, next_leaf))"))
-    with_tail = extended.withColumn("tail", F.expr("slice(items, 2, size(items))"))
-    return lookup(with_tail, sets.select(*named(tail="items")), ["tail"], "left_semi").drop("tail")
-
-
-def _count_candidates(baskets: Baskets, candidates: DataFrame, candidate_count: int) -> DataFrame:
-    chunks = task_count(candidates.sparkSession, baskets.count, MIN_CHUNK_BASKETS, MAX_CHUNK_BASKETS)
-    blocks = math.ceil(candidate_count / BLOCK_CANDIDATES)
-
-    def count_in_chunk(postings: pa.Table, sets: pa.Table) -> pa.Table:
-        if not len(postings) or not len(sets):
-            return pa.table({"id": np.zeros(0, np.int64), "support": np.zeros(0, np.int64)})
-        members = sets["items"].combine_chunks().flatten().dictionary_encode()
-        rows_of_set = members.indices.to_numpy().reshape(len(sets), -1)
-        postings = postings.filter(pc.is_in(postings["item"], members.dictionary))
-        row = pc.index_in(postings["item"], members.dictionary).to_numpy()
-        bit = postings["basket"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.uint64)
-        bitmaps = np.zeros((len(members.dictionary), int(bit.max(initial=0)) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bitmaps, (row, bit // 64), np.uint64(1) << bit % 64)
-        # A few sets at a time keep the gathered bitmaps in the processor's cache.
-        portions = np.array_split(rows_of_set, math.ceil(len(sets) / 128))
-        counts = [np.bitwise_count(np.bitwise_and.reduce(bitmaps[rows.T])).sum(axis=1) for rows in portions]
-        support = np.concatenate(counts).astype(np.int64)
-        return pa.table({"id": sets["id"], "support": support}).filter(support > 0)
-
-    def in_tasks(rows: DataFrame, chunk: str, block: str) -> GroupedData:
-        placed = rows.select("*", *named(chunk=chunk, block=block))
-        numbered = placed.select(*rows.columns, *named(task=f"int(chunk * {blocks} + block)"))
-        return numbered.repartitionById(chunks * blocks, "task").groupBy("task")
-
-    postings = in_tasks(baskets.postings, f"pmod(xxhash64(basket), {chunks})", f"explode(sequence(0, {blocks - 1}))")
-    sets = in_tasks(candidates, f"explode(sequence(0, {chunks - 1}))", f"pmod(xxhash64(id), {blocks})")
-    partial = postings.cogroup(sets).applyInArrow(count_in_chunk, "id bigint, support bigint")
+        supports = _count_candidates(baskets, candidates.select("id", "items"), size)
+        levels.append(materialize(candidates.join(supports.where(f"support >= {min_support}"), "id").drop("id")))
+    return stack(levels).select(*named(items="sort_array(items)"), "support")
+
+
+def _next_candidates(sets: DataFrame, size: int) -> DataFrame:
+    """The sets of `size` items whose every subset is frequent, rarest item first and with the `last` one ranked."""
+    branches = sets.select(*named(stem=f"slice(items, 1, {size - 2})"), "last")
+    siblings = tiled_join(branches.withColumnRenamed("last", "rarer"), branches, ["stem"]).where("rarer < last")
+    subsets = {f"without_{place}": f"array_remove(items, items[{place}])" for place in range(size - 2)}
+    extended = siblings.select(*named(items="concat(stem, array(rarer.item, last.item))"), "last")
+    frequent = [LookupTable(sets.select(F.col("items").alias(name)), [name], "left_semi") for name in subsets]
+    return lookup_all(extended.select("*", *named(**subsets)), frequent).drop(*subsets)
+
+
+def _count_candidates(baskets: Baskets, candidates: DataFrame, size: int) -> DataFrame:
+    """Each candidate's `id` and `support`. Only the items of candidates move, in baskets that hold enough of them."""
+    items = materialize(candidates.select(*named(item="explode(items)")).distinct())
+    contents = lookup(baskets.postings, items, ["item"], "left_semi").groupBy("basket")
+    listed = contents.agg(*named(items="collect_list(item)")).drop("basket")
+    useful = materialize(listed.where(f"size(items) >= {size}"))
+    blocks = math.ceil(sizes_in_bytes(candidates)[0] / BLOCK_BYTES)
+    return stack(
+        materialize(_count_block(useful, candidates.where(f"pmod(xxhash64(id), {blocks}) = {block}").toArrow(), size))
+        for block in range(blocks)
+    )
+
+
+def _count_block(baskets: DataFrame, sets: pa.Table, size: int) -> DataFrame:
+    members = sets["items"].combine_chunks().flatten().dictionary_encode()
+    block = sets["id"].to_numpy(), members.indices.to_numpy().reshape(-1, size), members.dictionary
+    shared = baskets.sparkSession.sparkContext.broadcast(block)
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, rows_of_set, items = shared.value
+        support = np.zeros(len(ids), np.int64)
+        for batch in batches:
+            # Items of other blocks go to one more row, which no set looks at.
+            row = pc.index_in(batch["items"].flatten(), items).fill_null(len(items)).to_numpy()
+            bit = pc.list_parent_indices(batch["items"]).to_numpy().astype(np.uint64)
+            bitmaps = np.zeros((len(items) + 1, len(batch) // 64 + 1), np.uint64)
+            np.bitwise_or.at(bitmaps, (row, bit // 64), np.uint64(1) << bit % 64)
+            # A few sets at a time keep the gathered bitmaps in the processor's cache.
+            for first in range(0, len(ids), 128):
+                together = np.bitwise_and.reduce(bitmaps[rows_of_set[first : first + 128].T])
+                support[first : first + 128] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"id": ids[support > 0], "support": support[support > 0]})
+
+    partial = baskets.mapInArrow(count_in_task, "id bigint, support bigint")
     return partial.groupBy("id").agg(*named(support="sum(support)"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +33,25 @@ def _size_in_bytes(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def sizes_in_bytes(*tables: DataFrame) -> list[int]:
+    """Measure the contents of some tables, in one job that reads each once."""
+
+    def row_sizes(place: int, table: DataFrame) -> DataFrame:
+        size = " + ".join(_size_in_bytes(f"`{column.name}`", column.dataType) for column in table.schema)
+        return table.select(*named(place=str(place), size=size))
+
+    totals = (f"coalesce(sum(if(place = {place}, size, 0)), 0)" for place in range(len(tables)))
+    return list(stack(starmap(row_sizes, enumerate(tables))).selectExpr(*totals).first())
+
+
+def _fit_broadcasts(*tables: DataFrame) -> list[bool]:
+    limit = broadcast_limit(tables[0].sparkSession)
+    return [False] * len(tables) if limit < 0 else [size <= limit for size in sizes_in_bytes(*tables)]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` against `spark.sql.autoBroadcastJoinThreshold`. This reads it once."""
-    limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    row_size = " + ".join(_size_in_bytes(f"`{column.name}`", column.dataType) for column in table.schema)
-    return table.agg(F.expr(f"coalesce(sum({row_size}), 0)")).first()[0] <= limit
+    return _fit_broadcasts(table)[0]
 
 
 def equi_join(
@@ -67,15 +80,17 @@ def lookup_all(rows: DataFrame, tables: Sequence[LookupTable]) -> DataFrame:
     A table that fits is broadcast. A larger one is shuffled, with the hot keys of `rows`, null included,
     salted over several tasks. Either side may be read twice, so pass stored or materialized frames.
     """
-
-    def hot_keys_unless_small(it: LookupTable) -> HotKeys | None:
+    for it in tables:
         # Salts are derived from a hash of the key, and equal numbers of different types hash differently.
         if any(dict(rows.dtypes)[key] != dict(it.table.dtypes)[key] for key in it.on):
             raise TypeError(f"The keys {', '.join(it.on)} must have the same types on both sides")
-        return None if fits_broadcast(it.table) else HotKeys.find(rows, it.on)
+    fitting = _fit_broadcasts(*(it.table for it in tables))
+
+    def hot_keys_unless_small(place: int) -> HotKeys | None:
+        return None if fitting[place] else HotKeys.find(rows, tables[place].on)
 
     joined = rows
-    for it, hot in zip(tables, in_parallel(rows.sparkSession, hot_keys_unless_small, tables), strict=True):
+    for it, hot in zip(tables, in_parallel(rows.sparkSession, hot_keys_unless_small, range(len(tables))), strict=True):
         if hot is None:
             joined = equi_join(joined, F.broadcast(it.table), it.on, it.how, it.null_safe)
             continue
@@ -105,7 +120,7 @@ def _bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Shed rows whose key is not among the distinct `keys`, for a later step that ignores such rows anyway.
+    """Shed rows whose key is not among `keys`, for a later step that ignores such rows anyway.
 
     Few keys are broadcast, in a filter, which Spark moves down to the scan more reliably than a join. More
     go into a Bloom filter, which lets about one unrelated row in a hundred through. Only keys too many for
@@ -116,7 +131,7 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = keys.count() // BLOOM_KEYS_PER_WORD + 1
     if words <= MOST_BLOOM_WORDS:
         return _bloom_filtered(rows, keys, words)
-    return lookup(rows, keys, keys.columns, "left_semi")
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -14,8 +14,7 @@ TINY_LIMITS = [
     (joins, "TILE_ROWS", 10),
     (cooccurrence, "WIDE_BASKET", 8),
     (cooccurrence, "MIN_SHARD_WORK", 50),
-    (itemsets, "MIN_CHUNK_BASKETS", 25),
-    (itemsets, "BLOCK_CANDIDATES", 100),
+    (itemsets, "BLOCK_BYTES", 20_000),
     (csv_records, "LINES_PER_BLOCK", 3),
     (archives, "SMALLEST_TASK_BYTES", 100),
 ]

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.frames import conform
-from tallyhouse.operators.joins import fits_broadcast, lookup, tiled_join
+from tallyhouse.operators.joins import fits_broadcast, lookup, narrow_to, tiled_join
 from tallyhouse.operators.ordered import number_rows, running, running_max, running_min, running_sum
 from tallyhouse.operators.skew import HotKeys
 from tests.support.compare import assert_same_rows, tuples
@@ -110,3 +111,13 @@ def test_asof_join(any_size, forward, few):
 def test_conform_refuses_to_invent_a_column(spark):
     with pytest.raises(ValueError, match="missing: price"):
         conform(spark.range(1), "id bigint, price double")
+
+
+@pytest.mark.parametrize(("bloom_words", "most_strays"), [(1_000, 400), (1, 0)])
+def test_unrelated_rows_are_shed_when_the_keys_cannot_be_broadcast(large, monkeypatch, bloom_words, most_strays):
+    monkeypatch.setattr(joins, "MOST_BLOOM_WORDS", bloom_words)
+    rows = large.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS buyer", "if(id % 2 = 0, 'A', NULL) AS code")
+    keys = large.range(0, 30_000, 10).selectExpr("int(id) AS buyer", "'A' AS code")
+    kept = {row.id for row in narrow_to(rows, keys.union(keys.limit(5))).collect()}
+    related = {*range(0, 10_000, 2), *range(10_000, 30_000, 10)}
+    assert related <= kept and len(kept - related) <= most_strays
