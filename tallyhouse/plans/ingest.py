@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import named
 from tallyhouse.layers.cleaned import classify_status, flag_quality, standardize_text
 from tallyhouse.operators.frames import row_count, side_by_side, stack
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import running, running_sum
 from tallyhouse.plans.refresh import load_cleaned
 from tallyhouse.plans.run import Check, CheckFailed, Run
 from tallyhouse.quality import profiling
@@ -60,9 +61,19 @@ def export_workbooks(files: DataFrame, folder: str) -> DataFrame:
 
 
 def as_staged_rows(records: DataFrame, first_id: int = 1) -> DataFrame:
-    """The good typed records, numbered by file and position in it, with the time of their import."""
-    numbered = number_rows(accepted_records(records), "staging_id", ["file_id", "record_no"], start=first_id)
-    return numbered.select("staging_id", "file_id", *BUSINESS_COLUMNS, *named(imported_at="localtimestamp()"))
+    """The good typed records, numbered by file and position in it, with the time of their import.
+
+    Records are not sorted for this. Every 64 of a file are summed up in a mask of the good ones, only those masks
+    are put in order, and a record finds its place from the bits. Pass stored or materialized records.
+    """
+    places = named(stretch="record_no div 64", bit="shiftleft(1L, int(record_no % 64))")
+    accepted, stretch = accepted_records(records).select("*", *places), ["file_id", "stretch"]
+    masks = accepted.groupBy(*stretch).agg(*named(mask="bit_or(bit)"))
+    totals = materialize(running(masks, [], stretch, {"through": running_sum("bit_count(mask)")}))
+    number = f"{first_id} + through - bit_count(shiftrightunsigned(mask, int(record_no % 64)))"
+    return lookup(accepted, totals, stretch, "inner").select(
+        *named(staging_id=number), "file_id", *BUSINESS_COLUMNS, *named(imported_at="localtimestamp()")
+    )
 
 
 def load_staging(run: Run, folder: str, file_id: Column | None = None) -> DataFrame:
@@ -78,9 +89,9 @@ def load_staging(run: Run, folder: str, file_id: Column | None = None) -> DataFr
 
     def staging_checks(stored: DataFrame) -> list[Check]:
         counts = side_by_side(
-            row_count(records, "records_read"),
+            row_count(records.where("NOT continues"), "records_read"),
             row_count(stored, "imported_rows"),
-            row_count(quarantine, "rejected_rows"),
+            row_count(quarantine.where("NOT continues"), "rejected_rows"),
         )
         return [
             Check("every record is loaded or rejected", counts, "imported_rows + rejected_rows = records_read"),

@@ -1,7 +1,7 @@
 """Numbered CSV records from files of any size.
 
 Spark's CSV reader cannot say where in its file a record stood, and it reads a file that may have quoted line
-breaks in a single task. Here files are scanned as plain lines, in blocks, and windows work out which lines
+breaks in a single task. Here files are scanned once as plain lines, in blocks, and windows work out which lines
 continue a record. Only one summary row per block is needed to connect a file's blocks.
 """
 
@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.archives import id_from_path
 
 LINES_PER_BLOCK = 20_000
+LONGEST_RECORD_BYTES = 8 << 20
 
 # Patterns of the dialect: commas, optional quotes around a field, inner quotes doubled. They are possessive
 # so that a very long field needs neither backtracking nor stack.
@@ -38,18 +42,25 @@ def archived_lines(files: DataFrame) -> DataFrame:
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """`file_id`, `record_no`, `record` and `fields` from located lines that are still in scan order.
+    """`file_id`, `record_no`, first `line_no`, `record` and `fields` from located lines still in scan order.
 
-    A file's header is its record 0. Empty lines are skipped, and records may end in LF or CRLF.
+    A file's header is its record 0. Empty lines are skipped, and records may end in LF or CRLF. A record whose
+    lines exceed `LONGEST_RECORD_BYTES` is not put together, as only a quote that is not closed makes one. It
+    comes as a row for each of its lines, uncut and marked `unclosed`, and all but the first as `continues`.
     """
     numbered = _number_records(lines).where("is_start OR continues")
-    is_whole = F.expr("is_start AND NOT opens")
-    whole = numbered.where(is_whole).select("file_id", "record_no", "text")
-    pieces = F.expr("array_sort(collect_list(struct(block, line, text))).text")
-    pieced = numbered.where(~is_whole).groupBy("file_id", "record_no").agg(F.array_join(pieces, "\n"))
-    record = F.when(F.endswith("text", F.lit("\r")), F.expr("left(text, length(text) - 1)"))
-    records = whole.union(pieced).select("file_id", "record_no", F.coalesce(record, "text").alias("record"))
-    return records.withColumn("fields", _fields("record"))
+    is_whole, identity = F.expr("is_start AND NOT opens"), ["file_id", "record_no"]
+    sizes = numbered.where(~is_whole).groupBy(*identity).agg(*named(size="sum(octet_length(text) + 1)"))
+    broken = lookup(numbered.where(~is_whole), materialize(sizes.where(f"size > {LONGEST_RECORD_BYTES}")), identity)
+
+    pieces = F.expr("array_sort(collect_list(struct(line_no, text))).text")
+    joined = named(line_no="min(line_no)", text=F.array_join(pieces, "\n"))
+    pieced = broken.where("size IS NULL").groupBy(*identity).agg(*joined)
+    record = F.coalesce(F.when(F.endswith("text", F.lit("\r")), F.expr("left(text, length(text) - 1)")), "text")
+    records = numbered.where(is_whole).select(*pieced.columns).union(pieced).withColumn("text", record)
+    parsed = records.select("*", *named(fields=_fields("text"), unclosed="false", continues="false"))
+    oversized = broken.where("size IS NOT NULL").select(*records.columns, *named(unclosed="true"), "continues")
+    return stack([parsed, oversized]).withColumnRenamed("text", "record")
 
 
 def _fields(record: str) -> Column:
@@ -82,27 +93,37 @@ def _number_records(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("file_id", "block").orderBy("line")
     described = _with_quote_state(lines.select("*", *quoting), in_block).withColumn("has_text", ~text.isin("", "\r"))
 
-    def continues(block_entered_inside: str) -> str:
-        return f"(opened != ({block_entered_inside} AND NOT settled))"
+    # How a block is entered is not known yet, so its lines are described for both cases.
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cases = {
+        case: F.struct(*named(continues=inside, records=F.expr(f"count_if(has_text AND NOT {inside})").over(so_far)))
+        for case, inside in {"from_outside": "opened", "from_inside": "(opened = settled)"}.items()
+    }
+    kept = ["file_id", "block", "text", "has_text", "opens", "settles"]
+    described = materialize(described.select(*kept, *named(line=F.count("*").over(so_far), **cases)))
 
-    # How a block is entered is not known yet, so its records are counted for both cases.
     blocks = described.groupBy("file_id", "block").agg(
         *named(
-            records_from_outside=f"count_if(has_text AND NOT {continues('false')})",
-            records_from_inside=f"count_if(has_text AND NOT {continues('true')})",
-            opens="max_by(opens != (opened AND NOT settles), line)",
+            lines="count(*)",
+            records_from_outside="max(from_outside.records)",
+            records_from_inside="max(from_inside.records)",
+            opens="max_by(opens != (from_outside.continues AND NOT settles), line)",
             settles="bool_or(settles)",
         )
     )
     in_file = Window.partitionBy("file_id").orderBy("block")
-    records = F.expr("if(opened, records_from_inside, records_from_outside)")
-    entries = _with_quote_state(blocks, in_file).select(
-        "file_id", "block", *named(entered_inside="opened", first_record=F.sum(records).over(in_file) - records)
-    )
-    started = F.count_if("is_start").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        described.join(entries.hint("merge"), ["file_id", "block"])
-        .withColumn("continues", F.expr(continues("entered_inside")))
-        .withColumn("is_start", F.expr("has_text AND NOT continues"))
-        .withColumn("record_no", F.expr("first_record - 1") + started)
+    sizes = {"earlier_records": "if(opened, records_from_inside, records_from_outside)", "earlier_lines": "lines"}
+    earlier = {name: F.sum(F.expr(size)).over(in_file) - F.expr(size) for name, size in sizes.items()}
+    entries = _with_quote_state(blocks, in_file).select("file_id", "block", *named(entered_inside="opened", **earlier))
+    placed = lookup(described, materialize(entries), ["file_id", "block"], "inner")
+    return placed.withColumn("actual", F.expr("if(entered_inside, from_inside, from_outside)")).select(
+        "file_id",
+        "text",
+        "opens",
+        *named(
+            continues="actual.continues",
+            is_start="has_text AND NOT actual.continues",
+            record_no="earlier_records + actual.records - 1",
+            line_no="earlier_lines + line",
+        ),
     )

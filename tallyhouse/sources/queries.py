@@ -69,7 +69,7 @@ def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV records that a load would refuse, and list their place and reason."""
     records = materialize(staging_csv.type_records(_csv_records(spark, data_dir)))
     quarantine = Warehouse.in_scratch(spark).replace(QUARANTINE_TABLE, staging_csv.rejected_records(records))
-    return quarantine.drop("record")
+    return quarantine.where("NOT continues").select("file_id", "record_no", "reason", "field_count")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

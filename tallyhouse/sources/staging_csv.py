@@ -29,6 +29,8 @@ _TYPED_FIELDS = {
     "unit_price": (_DECIMAL, "decimal(12,4)"),
 }
 
+_PLACE = ("file_id", "record_no", "line_no", "continues")
+
 
 def _parsed(field: str, pattern: str, data_type: str) -> Column:
     return F.when(F.regexp_like(field, F.lit(pattern)), F.expr(f"try_cast({field} AS {data_type})"))
@@ -37,21 +39,22 @@ def _parsed(field: str, pattern: str, data_type: str) -> Column:
 def type_records(records: DataFrame) -> DataFrame:
     """Every record after a header with its typed business columns, its `field_count` and a `reason`.
 
-    `reason` is null for a good record. Otherwise it is `field_count` or the first column that does not
-    parse, and `record` holds the text as it was delivered.
+    `reason` is null for a good record. Otherwise it is `unclosed_quote`, `field_count` or the first column that
+    does not parse, and `record` holds the text as it was delivered.
     """
     fields = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(BUSINESS_COLUMNS)}
-    texts = records.where("record_no > 0").select(
-        "file_id", "record_no", "record", *named(field_count="size(fields)", **fields)
+    texts = records.where("record_no > 0 OR unclosed").select(
+        *_PLACE, "record", "unclosed", *named(field_count="array_size(fields)", **fields)
     )
     parsed = texts.withColumns({f"_{name}": _parsed(name, *form) for name, form in _TYPED_FIELDS.items()})
     problems = {
+        "unclosed_quote": "unclosed",
         "field_count": f"field_count != {len(BUSINESS_COLUMNS)}",
         **{name: f"{name} IS NOT NULL AND _{name} IS NULL" for name in _TYPED_FIELDS},
     }
     typed = {name: f"_{name}" if name in _TYPED_FIELDS else name for name in BUSINESS_COLUMNS}
     return parsed.withColumn("reason", first_match(problems)).select(
-        "file_id", "record_no", "reason", "field_count", *named(record="nvl2(reason, record, NULL)", **typed)
+        *_PLACE, "reason", "field_count", *named(record="nvl2(reason, record, NULL)", **typed)
     )
 
 
@@ -62,7 +65,7 @@ def accepted_records(typed: DataFrame) -> DataFrame:
 
 def rejected_records(typed: DataFrame) -> DataFrame:
     """The refused records of `type_records`, with what their sender needs to fix them."""
-    return typed.where("reason IS NOT NULL").select("file_id", "record_no", "reason", "field_count", "record")
+    return typed.where("reason IS NOT NULL").select(*_PLACE, "reason", "field_count", "record")
 
 
 def infer_csv_schema(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading and exporting staging CSV, against Python's own CSV reader. All broken text is made up."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -8,16 +9,18 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import ingest
 from tallyhouse.plans.run import CheckFailed, Run
-from tallyhouse.sources import queries
+from tallyhouse.sources import csv_records, queries
 from tallyhouse.sources.archives import id_from_name
 from tallyhouse.sources.csv_records import archived_lines, scan_lines, split_records
 from tallyhouse.sources.sheets import normalize_names, screen_sheet_rows
-from tallyhouse.sources.staging_csv import read_csv_inferred
+from tallyhouse.sources.staging_csv import read_csv_inferred, type_records
 from tallyhouse.sources.tables import INPUT_SCHEMAS
 from tallyhouse.storage.exports import write_staging_csv
+from tallyhouse.storage.warehouse import Warehouse
 from tests.support import csv_files
 from tests.support.compare import assert_same_rows, select, tuples
 from tests.support.inputs import CSV_HEADER, EDGE_CSV, Line, edge_rows, frame, write_tables
@@ -43,7 +46,7 @@ def numbered_records(texts: dict[int, str]) -> list[tuple]:
 def test_any_mix_of_quotes_and_line_breaks_splits_as_in_python(large):
     texts = scrambled_texts(count=300, length=60)
     lines = archived_lines(frame(large, texts.items(), "file_id bigint, file_text string"))
-    assert_same_rows(split_records(lines).drop("record"), numbered_records(texts))
+    assert_same_rows(split_records(lines).select("file_id", "record_no", "fields"), numbered_records(texts))
 
 
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
@@ -54,7 +57,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     lines = scan_lines(session, str(tmp_path), id_from_name())
     assert lines.select("file_id", "block").distinct().count() > 30
-    assert_same_rows(split_records(lines).drop("record"), numbered_records(texts))
+    assert_same_rows(split_records(lines).select("file_id", "record_no", "fields"), numbered_records(texts))
 
 
 def test_a_very_long_field_is_kept_whole(spark):
@@ -63,6 +66,36 @@ def test_a_very_long_field_is_kept_whole(spark):
     assert tuples(split_records(lines).select("fields")) == [(["a", text.replace('""', '"'), "b"],)]
 
 
+def test_a_quote_that_is_never_closed_is_quarantined_line_by_line(large, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 2000)
+    large.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    good = [f"{number},A,jug,1,,,," for number in range(600)]
+    swallowed = ['7,A,"jug,1,,,,\r', "", *good]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("\n".join([CSV_HEADER, *good[:70], "bad", *swallowed]))
+    (tmp_path / "in" / "2.csv").write_text("\n".join([CSV_HEADER, '70,A,"two\nlines",1,,,,', *good[71:200]]))
+    warehouse = Warehouse(large, str(tmp_path / "warehouse"))
+    staging = ingest.load_staging(Run(warehouse), str(tmp_path / "in"), id_from_name())
+
+    assert_same_rows(staging.select("staging_id", "invoice_no"), [(it + 1, str(it)) for it in range(200)])
+    quarantine = warehouse.read("rejected_records").select("record_no", "line_no", "reason", "record")
+    kept = [(72, line_no, "unclosed_quote", text) for line_no, text in enumerate(swallowed, start=73)]
+    assert_same_rows(quarantine, [(71, 72, "field_count", "bad"), *kept])
+    counts = warehouse.read("load_checks").where("check_name = 'every record is loaded or rejected'").first()
+    assert json.loads(counts.findings) == {"records_read": 202, "imported_rows": 200, "rejected_rows": 2}
+
+
+def test_the_text_is_scanned_once_and_records_are_not_sorted_for_their_ids(spark, tmp_path, capsys):
+    (tmp_path / "1.csv").write_text(EDGE_CSV)
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: scanned.add(1) or text, useArrow=False).asNondeterministic()
+    lines = scan_lines(spark, str(tmp_path)).withColumn("text", counted("text"))
+    staged = ingest.as_staged_rows(type_records(split_records(lines)))
+    staged.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    assert (staged.count(), scanned.value) == (22, 23)
+
+
 def test_load_staging(archive):
     session, data_dir, texts = archive
     assert_same_rows(queries.load_staging(session, data_dir), csv_files.staged(texts))
@@ -104,7 +137,7 @@ def test_a_plain_folder_loads_in_name_order_and_quarantines_whole_records(wareho
     expected = [*(line[:-1] for line in edge_rows()), (23, *[None] * 7, "last")]
     assert_same_rows(staging.drop("file_id", "imported_at"), expected)
     [(path, *rejected)] = tuples(warehouse.read("rejected_records"))
-    assert path.endswith("/b.csv") and rejected == [1, "field_count", 3, '1,"x\ny",z']
+    assert path.endswith("/b.csv") and rejected == [1, 2, False, "field_count", 3, '1,"x\ny",z']
 
 
 def test_every_text_survives_an_export(spark, tmp_path):
