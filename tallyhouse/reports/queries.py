@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.calendar import date_key
+from tallyhouse.functions.expressions import named
 from tallyhouse.layers.analytics import build_analytics
 from tallyhouse.layers.cleaned import build_cleaned, build_cleaned_upper
 from tallyhouse.layers.dimensions import COUNTRY, CUSTOMER, PRODUCT, build_dim_date
 from tallyhouse.layers.summary import LINE_COUNT, line_facts, line_totals, total_facts, total_members
 from tallyhouse.reports import adjustment_notes, adjustments, business
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import read_staging
 
 
@@ -18,6 +21,15 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_facts(build_analytics(build_cleaned_upper(read_staging(spark, data_dir))))
 
 
+def _daily_facts(spark: SparkSession, data_dir: str, *measures: str) -> tuple[DataFrame, DataFrame]:
+    """The `measures` summed by day and the date dimension, both from one pass over the lines."""
+    days = _facts(spark, data_dir).groupBy(*named(invoice_date="invoice_date_only"))
+    totals = materialize(days.agg(*named(**{name: f"sum({name})" for name in measures})))
+    # The calendar bounds the days, so what follows needs no more shuffles.
+    totals = totals.coalesce(1).withColumn("date_key", date_key("invoice_date"))
+    return totals, build_dim_date(totals)
+
+
 def _totals(spark: SparkSession, data_dir: str, grain: list[str], measures: list[str]) -> DataFrame:
     return line_totals(build_analytics(_cleaned(spark, data_dir)), grain, measures)
 
@@ -34,12 +46,13 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per month and its growth over the previous month."""
-    return business.monthly_growth(_facts(spark, data_dir), build_dim_date(read_staging(spark, data_dir)))
+    return business.monthly_growth(*_daily_facts(spark, data_dir, "net_revenue"))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed, cancelled and net revenue per month."""
-    return business.monthly_revenue(_facts(spark, data_dir), build_dim_date(read_staging(spark, data_dir)))
+    measures = "completed_revenue", "cancelled_value", "net_revenue"
+    return business.monthly_revenue(*_daily_facts(spark, data_dir, *measures))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
