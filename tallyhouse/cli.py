@@ -5,19 +5,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.dimensions import PRODUCT
 from tallyhouse.operators.frames import preview
-from tallyhouse.plans import incremental, ingest, layout, publish, refresh
+from tallyhouse.plans import backfill, chain, comparison, incremental, ingest, layout, publish, refresh, retraction
 from tallyhouse.plans.run import CheckFailed, Run
 from tallyhouse.quality.constraints import WAREHOUSE_RULES, constraint_violations
 from tallyhouse.quality.profiling import describe_schema
-from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE
+from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE, STAGING_TABLE
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import read_lines
+from tallyhouse.sources.tables import read_lines, read_prior_dimensions, read_table
 from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.storage.audit import audit_history
 from tallyhouse.storage.layout import LAYOUTS
@@ -68,8 +69,44 @@ def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run.audit_rows(incremental.INCREMENT_STEP)
 
 
+def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Go from a folder of workbooks to published reports, and show the control totals of every stage."""
+    run = _run(spark, args)
+    totals = chain.workbooks_to_reports(run, args.workbooks, args.export)
+    run.warehouse.register(args.namespace)
+    return totals
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the loads that were imported from one day to another back out of every layer."""
+    run = _run(spark, args)
+    staging = read_lines(spark, args.staging) if args.staging else run.warehouse.read(STAGING_TABLE)
+    retraction.retract_loads(run, staging, args.first_day, args.last_day)
+    run.warehouse.register(args.namespace)
+    return run.audit_rows(retraction.RETRACTION_STEP)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the facts of an earlier warehouse, from a folder of its tables, to the star schema."""
+    run, facts = _run(spark, args), read_table(spark, args.data_dir, "prior_facts")
+    backfill.backfill_history(run, facts, read_prior_dimensions(spark, args.data_dir))
+    run.warehouse.register(args.namespace)
+    return run.audit_rows(backfill.BACKFILL_STEP)
+
+
+def _loads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the stored loads with their sizes, those that are no longer in use first."""
+    return comparison.stored_loads(Warehouse(spark, args.warehouse)).orderBy("in_use", "table_name", "folder")
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows that the latest load of each table added, removed or changed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return comparison.compare_loads(warehouse, comparison.previous_versions(warehouse))
+
+
 def _layout(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a layer so that lookups read little of it."""
+    """Rewrite a layer in its lookup layout, merging the small files that increments added."""
     run = _run(spark, args)
     layout.write_layout(run, args.table)
     run.warehouse.register(args.namespace)
@@ -143,6 +180,14 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--staging", help="Parquet staged lines to use instead of the warehouse's own")
     rebuild.add_argument("--until", choices=refresh.STAGES, default=refresh.STAGES[-1], help="the last stage to run")
     command("increment", _increment, "warehouse", "delivery", loads=True)
+    command("run-all", _run_all, "warehouse", "workbooks", "export", loads=True)
+    retract = command("retract", _retract, "warehouse", loads=True)
+    retract.add_argument("first_day", type=date.fromisoformat)
+    retract.add_argument("last_day", type=date.fromisoformat)
+    retract.add_argument("--staging", help="the Parquet staged lines that the warehouse was built from, if not its own")
+    command("backfill", _backfill, "warehouse", "data_dir", loads=True)
+    command("loads", _loads, "warehouse")
+    command("changes", _changes, "warehouse")
     command("layout", _layout, "warehouse", loads=True).add_argument("table", choices=LAYOUTS)
     command("publish", _publish, "warehouse")
     command("adjustments", _adjustments, "warehouse")

@@ -1,8 +1,9 @@
 """The date, product, customer and country dimensions: building them, extending them and upserting them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_key, day_name, month_name, weekend_flag
@@ -14,7 +15,6 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import next_id, number_rows
 from tallyhouse.schemas import DIM_DATE_SCHEMA
 from tallyhouse.scratch import materialize
-from tallyhouse.session import in_parallel
 
 DATE_TABLE = "dim_date"
 UNKNOWN_KEY = 1
@@ -118,14 +118,54 @@ def build_dim_date(lines: DataFrame) -> DataFrame:
     return conform(days.select("full_date", *attributes), DIM_DATE_SCHEMA)
 
 
-DIMENSION_BUILDERS = {DATE_TABLE: build_dim_date, **{it.table: it.build for it in TEXT_DIMENSIONS}}
-DIMENSION_TABLES = tuple(DIMENSION_BUILDERS)
+DIMENSION_TABLES = (DATE_TABLE, *(it.table for it in TEXT_DIMENSIONS))
+
+
+def day_number(time: str) -> str:
+    """SQL for the text under which `member_counts` lists a day."""
+    return f"string(unix_date(to_date({time})))"
+
+
+def _members(entries: Mapping[str, tuple[str, str]]) -> Column:
+    """A row for each dimension, from the SQL of its value and its description."""
+    rows = ", ".join(f"'{name}', {value}, string({description})" for name, (value, description) in entries.items())
+    return F.expr(f"stack({len(entries)}, {rows})").alias("dimension", "value", "product_description")
+
+
+def member_counts(lines: DataFrame) -> DataFrame:
+    """Per `dimension`, the `lines` that carry each `value` as spelt, and for a product each description.
+
+    This one pass over cleaned lines is all that building and checking the dimensions needs.
+    """
+    entries = {"date": (day_number("invoice_date"), "NULL")}
+    for it in TEXT_DIMENSIONS:
+        entries[it.name] = it.line_column, "product_description" if it.has_description else "NULL"
+    members = lines.select(_members(entries))
+    return members.groupBy(*members.columns).agg(*named(lines="count(*)"))
+
+
+def dimensions_from(counts: DataFrame) -> Dimensions:
+    """All four dimensions by table name, from materialized `member_counts`. One sort numbers all members."""
+    known = counts.where(f"dimension != 'date' AND upper(value) != '{UNKNOWN}'")
+    found = most_frequent_value(known, "value", "product_description", "lines", within=["dimension"])
+    unknown = _members({it.name: (repr(it.unknown_member), repr(UNKNOWN_PRODUCT)) for it in TEXT_DIMENSIONS})
+    members = stack([counts.sparkSession.range(1, numPartitions=1).select(unknown), found.fillna(NO_DESCRIPTION)])
+    is_known = F.upper("value") != UNKNOWN
+    numbered = number_rows(members, "number", ["dimension", is_known, F.upper("value")])
+    firsts = dict(numbered.where(~is_known).select("dimension", "number").collect())
+
+    days = counts.where("dimension = 'date'").select(*named(invoice_date="date_from_unix_date(try_cast(value AS int))"))
+    dimensions = {DATE_TABLE: build_dim_date(days)}
+    for it in TEXT_DIMENSIONS:
+        columns = named(**{it.key: f"number - {firsts[it.name] - UNKNOWN_KEY}", it.member_column: "value"})
+        description = ["product_description"] if it.has_description else []
+        dimensions[it.table] = numbered.where(F.col("dimension") == it.name).select(*columns, *description)
+    return dimensions
 
 
 def build_dimensions(lines: DataFrame) -> Dimensions:
-    """All four dimensions by table name, from stored or materialized cleaned lines."""
-    built = in_parallel(lines.sparkSession, lambda build: build(lines), DIMENSION_BUILDERS.values())
-    return dict(zip(DIMENSION_TABLES, built, strict=True))
+    """All four dimensions by table name, from one pass over cleaned lines."""
+    return dimensions_from(materialize(member_counts(lines)))
 
 
 def upsert_products(stored: DataFrame, current: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_key
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.text import or_unknown
+from tallyhouse.functions.text import match_key, or_unknown
 from tallyhouse.layers.dimensions import DATE_TABLE, PRODUCT, TEXT_DIMENSIONS, UNKNOWN_KEY, Dimensions, TextDimension
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import LookupTable, lookup_all
@@ -61,6 +61,12 @@ def build_fact_sales(analytics: DataFrame, dimensions: Dimensions) -> DataFrame:
     return conform(resolve_keys(analytics.drop("created_at"), dimensions).select("*", *lineage), FACT_SCHEMA)
 
 
+def with_members(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Facts with the members that their keys stand for, trimmed and in upper case. A missing one is `UNKNOWN`."""
+    joined = lookup_all(fact, [LookupTable(dimensions[it.table], [it.key]) for it in TEXT_DIMENSIONS])
+    return joined.withColumns({it.member_column: or_unknown(match_key(it.member_column)) for it in TEXT_DIMENSIONS})
+
+
 def repair_fact_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Point null and orphan keys at the unknown member, counting them per row in `keys_repaired`."""
     tables = [

@@ -9,11 +9,13 @@ from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import refresh
 from tallyhouse.plans.incremental import store_upserted
+from tallyhouse.plans.layout import replace_layer
 from tallyhouse.plans.run import Run
-from tallyhouse.schemas import CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS
+from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS
 from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.tables import read_prior_dimensions, read_staging, read_table
+from tallyhouse.storage.layout import LAYOUTS
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -33,14 +35,14 @@ def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer: one row per distinct line, with its status and first quality problem."""
     stored = refresh.load_cleaned(Run.in_scratch(spark), read_staging(spark, data_dir))
-    return stored.drop("cleaned_id", "cleaned_at")
+    return stored.drop("cleaned_id", "cleaned_at", *LAYOUTS[CLEANED_TABLE].lookup_columns)
 
 
 def build_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics layer: each cleaned line with its money measures, calendar features and indicators."""
     run = Run.in_scratch(spark)
-    stored = refresh.load_analytics(run, run.warehouse.replace(CLEANED_TABLE, _cleaned(spark, data_dir)))
-    return stored.drop("analytics_id", "source_cleaned_id", "created_at")
+    stored = refresh.load_analytics(run, replace_layer(run, CLEANED_TABLE, _cleaned(spark, data_dir)))
+    return stored.drop("analytics_id", "source_cleaned_id", "created_at", *LAYOUTS[ANALYTICS_TABLE].lookup_columns)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.in_scratch(spark)
     lines = analytics.build_analytics(run.warehouse.replace(CLEANED_TABLE, _cleaned(spark, data_dir)))
     star = refresh.load_dimensions(run, lines)
-    stored = refresh.load_fact(run, lines, star).drop("sales_key", "source_analytics_id", "created_at")
+    internal = ["sales_key", "source_analytics_id", "created_at", *LAYOUTS[FACT_TABLE].lookup_columns]
+    stored = refresh.load_fact(run, lines, star).drop(*internal)
     after_keys = stored.columns.index("country_key") + 1
     with_code = lookup(stored, star[PRODUCT.table].select("product_key", "stock_code"), ["product_key"])
     return with_code.select(*stored.columns[:after_keys], "stock_code", *stored.columns[after_keys:])

@@ -67,14 +67,16 @@ def duplicated_rows(rows: DataFrame, keys: Sequence[str], row_id: str, ignore_ca
     return lookup(suspects, groups, list(comparable), "inner", null_safe=True).drop("_fingerprint", *comparable)
 
 
-def most_frequent_value(rows: DataFrame, key: str, value: str, weight: str = "1") -> DataFrame:
+def most_frequent_value(
+    rows: DataFrame, key: str, value: str, weight: str = "1", within: Sequence[str] = ()
+) -> DataFrame:
     """Each text `key` with the text `value` that most of its rows vote for, case ignored in both.
 
     Null is a candidate too and wins ties; other ties go to the lowest upper-case text. Key and winner are
-    shown in their lowest spelling. A row counts `weight` times.
+    shown in their lowest spelling. A row counts `weight` times. Keys that differ in the columns `within` stay apart.
     """
-    votes = rows.groupBy(*named(_key=F.upper(key), _candidate=F.upper(value))).agg(
+    votes = rows.groupBy(*within, *named(_key=F.upper(key), _candidate=F.upper(value))).agg(
         *named(_votes=f"sum({weight})", _key_spelling=f"min({key})", _spelling=f"min({value})")
     )
     winner = "min(struct(-_votes, _candidate, _spelling))._spelling"
-    return votes.groupBy("_key").agg(*named(**{key: "min(_key_spelling)", value: winner})).drop("_key")
+    return votes.groupBy(*within, "_key").agg(*named(**{key: "min(_key_spelling)", value: winner})).drop("_key")

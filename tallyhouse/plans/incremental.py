@@ -12,7 +12,14 @@ from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.layers.analytics import build_analytics
 from tallyhouse.layers.cleaned import as_cleaned_rows, standardize_text
-from tallyhouse.layers.dimensions import DATE_TABLE, DIMENSION_TABLES, TEXT_DIMENSIONS, TextDimension, build_dim_date
+from tallyhouse.layers.dimensions import (
+    DATE_TABLE,
+    DIMENSION_TABLES,
+    TEXT_DIMENSIONS,
+    Dimensions,
+    TextDimension,
+    build_dim_date,
+)
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.frames import conform, row_count, side_by_side, stack
@@ -24,7 +31,7 @@ from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, TableRules, constr
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS, STAGING_TABLE, TEXT_COLUMNS
 from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
-from tallyhouse.storage.layout import LAYOUTS
+from tallyhouse.storage.layout import LAYOUTS, in_months
 
 MERGE_STEP = "Merge incoming lines"
 INCREMENT_STEP = "Extend star schema and fact_sales"
@@ -32,7 +39,8 @@ INCREMENT_STEP = "Extend star schema and fact_sales"
 MONTHLY_TABLE = "monthly_totals"
 MONTHLY_SCHEMA = "month_start date, line_count bigint, net_revenue decimal(28,4)"
 
-_CONTENT = {f"_{name}": f"upper({name})" if name in TEXT_COLUMNS else name for name in LINE_COLUMNS}
+# What two lines agree on if they are duplicates.
+CONTENT = {f"_{name}": f"upper({name})" if name in TEXT_COLUMNS else name for name in LINE_COLUMNS}
 
 
 def new_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -43,17 +51,17 @@ def new_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     arrivals = standardize_text(incoming).select(*LINE_COLUMNS, *named(arrival="struct(imported_at, staging_id)"))
     distinct = deduplicate(arrivals, LINE_COLUMNS, "arrival", ignore_case=TEXT_COLUMNS)
-    candidates = materialize(distinct.select("arrival.staging_id", *LINE_COLUMNS)).select("*", *named(**_CONTENT))
+    candidates = materialize(distinct.select("arrival.staging_id", *LINE_COLUMNS)).select("*", *named(**CONTENT))
 
-    clue = F.xxhash64(*_CONTENT).alias("clue")
+    clue = F.xxhash64(*CONTENT).alias("clue")
     clues = candidates.select(clue)
     if not fits_broadcast(clues):
         # However large a delivery is, it has no more distinct days than the calendar.
         clue = F.xxhash64(F.to_date("_invoice_date")).alias("clue")
         clues = candidates.select(clue).distinct()
-    contents = LAYOUTS[CLEANED_TABLE].in_months_of(stored, candidates).select(*named(**_CONTENT))
+    contents = in_months(stored, LAYOUTS[CLEANED_TABLE].months_of(candidates)).select(*named(**CONTENT))
     suspects = contents.select("*", clue).join(F.broadcast(clues), "clue", "left_semi").drop("clue").distinct()
-    return equi_join(candidates, suspects, list(_CONTENT), "left_anti", null_safe=True).drop(*_CONTENT)
+    return equi_join(candidates, suspects, list(CONTENT), "left_anti", null_safe=True).drop(*CONTENT)
 
 
 def _insert_new_lines(run: Run, incoming: DataFrame) -> DataFrame:
@@ -83,7 +91,20 @@ def _extend_dimension(run: Run, table: str, lines: DataFrame) -> DataFrame:
     return run.warehouse.read(table)
 
 
-def _refuse_unfinished_runs(run: Run) -> None:
+def extend_dimensions(run: Run, lines: DataFrame) -> Dimensions:
+    """Add the members that stored or materialized cleaned lines lack. Existing members keep their keys."""
+    extended = in_parallel(run.warehouse.spark, lambda table: _extend_dimension(run, table, lines), DIMENSION_TABLES)
+    return dict(zip(DIMENSION_TABLES, extended, strict=True))
+
+
+def keys_exist(facts: DataFrame, dimensions: Dimensions) -> Check:
+    """The check that no fact points at a member that is not there."""
+    rules = {FACT_TABLE: TableRules(foreign_keys=FACT_FOREIGN_KEYS, max_lengths={})}
+    orphans = constraint_violations({FACT_TABLE: facts, **dimensions}, rules)
+    return Check("every key exists in its dimension", orphans, "violations = 0")
+
+
+def refuse_unfinished_runs(run: Run) -> None:
     """Building on a run that stopped before its facts would lose its lines, or mix two numberings of keys."""
     tables = (CLEANED_TABLE, *DIMENSION_TABLES)
     begun = {label for table in tables for label in run.warehouse.version(table).labelled_folders}
@@ -95,22 +116,16 @@ def load_increment(run: Run, incoming: DataFrame) -> None:
     """Carry a delivery's new lines through every stored layer. Existing members and facts keep their keys."""
     if run.has_logged(INCREMENT_STEP):
         return
-    _refuse_unfinished_runs(run)
+    refuse_unfinished_runs(run)
     warehouse = run.warehouse
     analytics = build_analytics(_insert_new_lines(run, incoming))
     if warehouse.exists(ANALYTICS_TABLE):
         append_to_layer(run, ANALYTICS_TABLE, analytics)
-    extended = in_parallel(warehouse.spark, lambda table: _extend_dimension(run, table, analytics), DIMENSION_TABLES)
-    dimensions = dict(zip(DIMENSION_TABLES, extended, strict=True))
+    dimensions = extend_dimensions(run, analytics)
 
     def increment_checks(facts: DataFrame) -> list[Check]:
-        rules = {FACT_TABLE: TableRules(foreign_keys=FACT_FOREIGN_KEYS, max_lengths={})}
-        orphans = constraint_violations({FACT_TABLE: facts, **dimensions}, rules)
         counts = side_by_side(analytics.agg(*named(dated_lines="count(invoice_date)")), row_count(facts, "facts"))
-        return [
-            Check("every key exists in its dimension", orphans, "violations = 0"),
-            Check("every dated line became a fact", counts, "dated_lines = facts"),
-        ]
+        return [keys_exist(facts, dimensions), Check("every dated line became a fact", counts, "dated_lines = facts")]
 
     facts = append_to_layer(run, FACT_TABLE, build_fact_sales(analytics, dimensions), increment_checks)
     run.log(INCREMENT_STEP, incoming, facts)
@@ -132,7 +147,7 @@ def take_delivery(run: Run, incoming: DataFrame) -> None:
     """`load_increment`, by way of the warehouse's staging table if it has one, so that a rebuild keeps the lines."""
     if run.has_logged(INCREMENT_STEP):
         return
-    _refuse_unfinished_runs(run)
+    refuse_unfinished_runs(run)
     load_increment(run, _stage(run, incoming) if run.warehouse.exists(STAGING_TABLE) else incoming)
 
 

@@ -1,4 +1,4 @@
-"""Store the line-level layers. Once a layer has been given its lookup layout, rebuilds and appends keep it."""
+"""Store the line-level layers, each in the layout that serves its lookups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,31 +25,30 @@ def _is_laid_out(warehouse: Warehouse, table: str) -> bool:
     return warehouse.exists(table) and warehouse.version(table).partition_by == MONTH_COLUMN
 
 
-def _keeps_every_row(before: DataFrame, after: DataFrame) -> Check:
+def keeps_every_row(before: DataFrame, after: DataFrame) -> Check:
+    """The check that a layout has as many rows as it was given."""
     counts = side_by_side(row_count(before, "rows_before"), row_count(after, "rows_after"))
     return Check("the layout keeps every row", counts, "rows_before = rows_after")
 
 
 def write_layout(run: Run, table: str) -> DataFrame:
-    """Rewrite the stored cleaned, analytics or fact table in its layout, making sure that no row is lost."""
+    """Rewrite a stored layer in its layout, which merges the small files of appends. No row may be lost."""
     rows, layout = run.warehouse.read(table), LAYOUTS[table]
-    verify = run.verifier(table, lambda stored: [_keeps_every_row(rows, stored)])
+    verify = run.verifier(table, lambda stored: [keeps_every_row(rows, stored)])
     run.warehouse.rewrite(table, layout.arrange(rows), verify=verify, **layout.storage)
     return run.warehouse.read(table)
 
 
 def replace_layer(
-    run: Run, table: str, rows: DataFrame, checks: Checks | None = None, *, laid_out: bool = False
+    run: Run, table: str, rows: DataFrame, checks: Checks | None = None, *, clustered: bool = False
 ) -> DataFrame:
-    """Replace a layer behind its `checks`. It is written in its layout if `laid_out`, or if it was before."""
-    storage = {}
-    if laid_out or _is_laid_out(run.warehouse, table):
-        source = rows
-        checks = checks or (lambda stored: [_keeps_every_row(source, stored)])
-        rows, storage = LAYOUTS[table].arrange(source), LAYOUTS[table].storage
+    """Replace a layer, in its layout and behind its `checks`. See `Layout.arrange` for `clustered`."""
+    layout = LAYOUTS[table]
     verify = run.verifier(table, checks) if checks else None
     dimensions = DIMENSION_TABLES if table == FACT_TABLE else ()
-    return run.warehouse.replace(table, rows, label=run.id, verify=verify, built_against=dimensions, **storage)
+    return run.warehouse.replace(
+        table, layout.arrange(rows, clustered), label=run.id, verify=verify, built_against=dimensions, **layout.storage
+    )
 
 
 def append_to_layer(run: Run, table: str, rows: DataFrame, checks: Checks | None = None) -> DataFrame:

@@ -1,19 +1,24 @@
 """Run the warehouse jobs end to end on the input tables in a data folder, each in a scratch warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.expressions import named
-from tallyhouse.layers.cleaned import as_cleaned_rows, build_cleaned, build_cleaned_upper, standardize_text
+from tallyhouse.layers.cleaned import as_cleaned_rows, build_cleaned, build_cleaned_upper
 from tallyhouse.layers.dimensions import PRODUCT
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans import incremental, layout, publish, refresh
+from tallyhouse.plans import backfill, chain, comparison, incremental, layout, publish, refresh, retraction
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import AUDIT_TABLE, CLEANED_TABLE, FACT_TABLE
 from tallyhouse.scratch import new_folder, new_namespace
+from tallyhouse.sources.archives import id_from_name, numbered_name, unpack_files
 from tallyhouse.sources.deliveries import split_by_import_time
-from tallyhouse.sources.tables import read_staging, read_table, table_location
+from tallyhouse.sources.tables import read_archive, read_prior_dimensions, read_staging, read_table, table_location
+from tallyhouse.storage.layout import LAYOUTS
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -23,6 +28,10 @@ def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _refreshed(spark: SparkSession, data_dir: str) -> Run:
+    return refresh.refresh_warehouse(spark, table_location(data_dir, "staging_lines"), new_folder(spark, "warehouse"))
+
+
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incoming_lines")
 
@@ -55,20 +64,21 @@ def adjustment_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the fact table out for lookups, and answer one of each kind from it."""
-    fact = refresh.store_star(Warehouse.in_scratch(spark), read_staging(spark, data_dir), laid_out=True)
+    fact = refresh.store_star(Warehouse.in_scratch(spark), read_staging(spark, data_dir))
     return layout.probe_fact_layout(fact)
 
 
 def merge_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned layer after merging the new lines in batches, the last of which is applied twice."""
+    """The cleaned layer after merging the new lines in batches, the last of which a second run applies again."""
     warehouse = Warehouse.in_scratch(spark)
-    stored = warehouse.replace(CLEANED_TABLE, build_cleaned(read_staging(spark, data_dir)))
-    batches = [(Run(warehouse), lines) for lines in split_by_import_time(_incoming(spark, data_dir))]
-    for run, lines in [*batches, batches[-1]]:
+    stored = layout.replace_layer(Run(warehouse), CLEANED_TABLE, build_cleaned(read_staging(spark, data_dir)))
+    batches = split_by_import_time(_incoming(spark, data_dir))
+    runs = [(Run(warehouse), lines) for lines in (*batches, batches[-1])]
+    for run, lines in runs:
         incremental.merge_lines(run, lines)
-    origins = {"stored": stored, "incoming": warehouse.read_loads(CLEANED_TABLE, *(run.id for run, _ in batches))}
+    origins = {"stored": stored, "incoming": warehouse.read_loads(CLEANED_TABLE, *(run.id for run, _ in runs))}
     table = stack(rows.select(*named(origin=F.lit(origin)), "*") for origin, rows in origins.items())
-    return table.drop("cleaned_id", "cleaned_at")
+    return table.drop("cleaned_id", "cleaned_at", *LAYOUTS[CLEANED_TABLE].lookup_columns)
 
 
 def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +93,50 @@ def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly totals, then rewrite only the months that new and late lines change."""
-    run, staging = Run.in_scratch(spark), read_staging(spark, data_dir)
-    incremental.store_monthly_totals(run, build_cleaned_upper(staging))
-    added = incremental.new_lines(standardize_text(staging), _incoming(spark, data_dir))
+    run = Run.in_scratch(spark)
+    cleaned = layout.replace_layer(run, CLEANED_TABLE, build_cleaned_upper(read_staging(spark, data_dir)))
+    incremental.store_monthly_totals(run, cleaned)
+    added = incremental.new_lines(cleaned, _incoming(spark, data_dir))
     return incremental.restate_months(run, as_cleaned_rows(added))
+
+
+def workbooks_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from a folder of the workbooks to published reports; return the control totals of every stage and report."""
+    archive = read_archive(spark, data_dir, "workbook_files")
+    folder = unpack_files(archive, new_folder(spark, "workbooks"), numbered_name("workbook_id", "xlsx"), "file_bytes")
+    return chain.workbooks_to_reports(Run.in_scratch(spark), folder, new_folder(spark, "export"), id_from_name())
+
+
+def warehouse_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a warehouse; return the broken constraints, revenue by status and description conflicts it kept."""
+    return refresh.load_findings(_refreshed(spark, data_dir))
+
+
+def compare_warehouse_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a warehouse again with the new lines, list its stored loads, and count what changed in each table."""
+    warehouse, staging = _refreshed(spark, data_dir).warehouse, read_staging(spark, data_dir)
+    unstaged = _incoming(spark, data_dir).distinct().join(staging, "staging_id", "left_anti")
+    refresh.run_stages(Run(warehouse), staging.unionByName(unstaged))
+    warehouse.replace("stored_loads", comparison.stored_loads(warehouse))
+    return comparison.compare_loads(warehouse, comparison.previous_versions(warehouse))
+
+
+def backfill_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend a stored star with the earlier warehouse's facts; return those appended, with their members."""
+    prior = read_table(spark, data_dir, "prior_facts"), read_prior_dimensions(spark, data_dir)
+    return backfill.backfill_history(Run(_stored_star(spark, data_dir)), *prior).select(
+        *("prior_sales_key", "invoice_no", "invoice_datetime", "date_key", "stock_code", "customer_id", "country_name"),
+        *("quantity", "unit_price", "transaction_status", "transaction_value", "net_revenue"),
+    )
+
+
+def retract_nightly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the loads of the busiest month from a built warehouse; return the facts, marking those restored."""
+    run, staging = Run(_refreshed(spark, data_dir).warehouse), read_staging(spark, data_dir)
+    months = staging.groupBy(*named(first=month_start("imported_at"), last="last_day(imported_at)")).count()
+    busiest = months.orderBy(F.desc("count"), "first").drop("count").first()
+    retraction.retract_loads(run, staging, *(busiest or (date.max, date.min)))
+    restored = run.warehouse.read(retraction.RESTORED_TABLE).select(*named(sales_key="cleaned_id", restored="true"))
+    facts = lookup(run.warehouse.read(FACT_TABLE), restored, ["sales_key"]).fillna({"restored": False})
+    keys = ["date_key", "customer_key", "country_key"]
+    return facts.select("source_staging_id", "restored", "invoice_no", *keys, "transaction_status", "net_revenue")

@@ -1,21 +1,30 @@
 """Rebuild the warehouse from staged lines, layer by layer.
 
-Each step stores its table, checks it, publishes it and logs it. A step that the same run has already
-published is skipped, so starting a stopped run again under its id finishes it.
+Each step stores its table ready for lookups, checks it, publishes it and logs it. A step that the same run
+has already published is skipped, so starting a stopped run again under its id finishes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import first_match, named
+from tallyhouse.functions.numbers import money_totals
 from tallyhouse.layers.analytics import build_analytics
 from tallyhouse.layers.cleaned import build_cleaned
-from tallyhouse.layers.dimensions import DIMENSION_BUILDERS, DIMENSION_TABLES, Dimensions, TextDimension
+from tallyhouse.layers.dimensions import (
+    DIMENSION_TABLES,
+    PRODUCT,
+    Dimensions,
+    TextDimension,
+    dimensions_from,
+    member_counts,
+)
 from tallyhouse.layers.fact import build_fact_sales
-from tallyhouse.operators.frames import row_count, stack
-from tallyhouse.plans.layout import replace_layer
+from tallyhouse.operators.frames import row_count, side_by_side, stack
+from tallyhouse.plans.layout import keeps_every_row, replace_layer
 from tallyhouse.plans.run import Check, Run
 from tallyhouse.quality import checks
+from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, WAREHOUSE_RULES, constraint_violations
 from tallyhouse.quality.duplicates import residual_duplicates
 from tallyhouse.schemas import (
     ANALYTICS_TABLE,
@@ -26,8 +35,10 @@ from tallyhouse.schemas import (
     MEASURES,
     STAGING_TABLE,
 )
+from tallyhouse.scratch import materialize
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.tables import read_lines
+from tallyhouse.storage.layout import MONTH_COLUMN
 from tallyhouse.storage.warehouse import Warehouse
 
 # The names under which the three loads appear in the audit log.
@@ -38,6 +49,11 @@ STAR_STEP = "Create star schema and fact_sales"
 # The steps of a complete run, each under the name that an earlier warehouse logged and under the present one.
 RUN_STEPS = ((CLEANED_STEP,), ("Create analytics_lines", ANALYTICS_STEP), ("Create fact_sales", STAR_STEP))
 
+# The checks of a refresh that `load_findings` reports.
+CONSTRAINT_CHECK = "constraints hold"
+REVENUE_CHECK = "revenue by status"
+DESCRIPTION_CHECK = "description conflicts"
+
 STAGES = ("cleaned", "analytics", "dimensions", "fact")
 
 
@@ -58,25 +74,37 @@ def load_cleaned(run: Run, staging: DataFrame) -> DataFrame:
     return cleaned
 
 
+def _totals(analytics: DataFrame) -> DataFrame:
+    """The layer's few rows of totals, in one partition so that summing them up further needs no shuffle."""
+    return materialize(checks.layer_totals(analytics)).coalesce(1)
+
+
+def _size(totals: DataFrame) -> int:
+    return totals.agg(F.sum("total_rows")).first()[0] or 0
+
+
 def load_analytics(run: Run, cleaned: DataFrame) -> DataFrame:
-    """Replace the analytics table, making sure that it has every line and the right values."""
+    """Replace the analytics table from the stored cleaned one, making sure of every line and value."""
+    totals = None
 
     def analytics_checks(analytics: DataFrame) -> list[Check]:
-        complete = """
-            analytics_rows = cleaned_rows
-            AND analytics_rows = completed_rows + cancelled_rows + adjustment_rows + review_rows
-            AND analytics_rows = rows_with_customer + missing_customer_ids
-        """
-        wrong_values = row_count(checks.value_mismatches(analytics, "analytics_id"), "incorrect_rows")
+        nonlocal totals
+        totals = _totals(analytics)
+        counts = totals.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in totals.columns if "_rows" in name}))
+        coverage = side_by_side(row_count(cleaned, "cleaned_rows"), counts.drop("incorrect_rows"))
+        complete = "total_rows = cleaned_rows AND total_rows = indicated_rows AND total_rows = flagged_rows"
+        sums = *named(total_rows="sum(total_rows)"), *money_totals(*MEASURES)
         return [
-            Check("rows and indicators are complete", checks.analytics_layer_checks(cleaned, analytics), complete),
-            Check("values are quantity times price", wrong_values, "incorrect_rows = 0"),
+            Check("rows and indicators are complete", coverage, complete),
+            Check("values are quantity times price", counts.select("incorrect_rows"), "incorrect_rows = 0"),
+            Check(REVENUE_CHECK, totals.groupBy("transaction_status").agg(*sums), blocking=False),
         ]
 
     if not run.has_loaded(ANALYTICS_TABLE):
-        replace_layer(run, ANALYTICS_TABLE, build_analytics(cleaned), analytics_checks)
+        clustered = MONTH_COLUMN in cleaned.columns
+        replace_layer(run, ANALYTICS_TABLE, build_analytics(cleaned), analytics_checks, clustered=clustered)
     analytics = run.warehouse.read(ANALYTICS_TABLE)
-    run.log(ANALYTICS_STEP, cleaned, analytics)
+    run.log(ANALYTICS_STEP, cleaned, analytics if totals is None else _size(totals))
     return analytics
 
 
@@ -92,56 +120,72 @@ def load_dimension(run: Run, dimension: TextDimension, lines: DataFrame) -> Data
 
 
 def load_dimensions(run: Run, analytics: DataFrame) -> Dimensions:
-    """Replace the four dimensions side by side. `load_fact` checks them before any fact points at them."""
-
-    def load(table: str) -> DataFrame:
-        if run.has_loaded(table):
-            return run.warehouse.read(table)
-        return run.warehouse.replace(table, DIMENSION_BUILDERS[table](analytics), label=run.id)
+    """Replace the four dimensions from one pass over the lines, making sure that their members are unique.
 
-    return dict(zip(DIMENSION_TABLES, in_parallel(run.warehouse.spark, load, DIMENSION_TABLES), strict=True))
+    Keys that will not resolve and stock codes with competing descriptions are only reported.
+    """
+    if missing := [table for table in DIMENSION_TABLES if not run.has_loaded(table)]:
+        counts = materialize(member_counts(analytics))
+        built = dimensions_from(counts)
+        coverage = checks.key_coverage(counts, built)
+        products = counts.where(F.col("dimension") == PRODUCT.name).withColumnRenamed("value", "stock_code")
+        dimension_checks = [
+            Check("members are unique", coverage, "dimension_rows = distinct_members"),
+            Check("every key resolves", coverage, "missing_keys = 0", blocking=False),
+            Check(DESCRIPTION_CHECK, checks.description_conflicts(products), blocking=False),
+        ]
+        run.check("dimensions", dimension_checks)
+        in_parallel(analytics.sparkSession, lambda it: run.warehouse.replace(it, built[it], label=run.id), missing)
+    return {table: run.warehouse.read(table) for table in DIMENSION_TABLES}
+
+
+def reconciliation(totals: DataFrame, fact: DataFrame) -> list[Check]:
+    """Compare facts with the `layer_totals` of their lines, of which only the undated may be missing."""
+    sums = {"total_rows": "count(*)", **{name: f"sum({name})" for name in MEASURES}}
+    compared = side_by_side(
+        totals.agg(*named(analytics_rows="coalesce(sum(total_rows), 0)")),
+        totals.where("is_dated").agg(*named(**{f"dated_{name}": f"coalesce(sum({name}), 0)" for name in sums})),
+        fact.agg(*named(**{f"fact_{name}": f"coalesce({total}, 0)" for name, total in sums.items()})),
+    )
+    counts = compared.select("analytics_rows", "fact_total_rows")
+    return [
+        Check("dated rows and money are conserved", compared, " AND ".join(f"dated_{it} = fact_{it}" for it in sums)),
+        Check("every line became a fact", counts, "analytics_rows = fact_total_rows", blocking=False),
+    ]
 
 
 def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Replace the fact table and reconcile it with the analytics layer.
+    """Replace the fact table, reconcile it with the analytics layer and validate all tables' constraints.
 
-    Undated lines have no place in it, so unresolved keys and a difference from the whole layer are only
-    reported. A difference from its dated lines, or a dimension with repeated members, stops the load.
+    A difference from the dated lines stops the load. Broken constraints are only reported, so an over-long
+    value is neither cut nor dropped.
     """
+    warehouse, totals = run.warehouse, None
 
     def fact_checks(fact: DataFrame) -> list[Check]:
-        dated = checks.reconcile_revenue(analytics.where("invoice_date IS NOT NULL"), fact)
-        variants = row_count(dated.select("total_rows", *MEASURES).distinct(), "different_totals")
-        whole = checks.reconcile_revenue(analytics, fact)
-        return [
-            Check("dated rows and money are conserved", variants, "different_totals = 1"),
-            Check("every line became a fact", whole, "fact_row_count_check = 'PASS'", blocking=False),
-        ]
+        nonlocal totals
+        totals = _totals(analytics)
+        layers = {table: warehouse.read(table) for table in (CLEANED_TABLE, ANALYTICS_TABLE) if run.has_loaded(table)}
+        violations = constraint_violations({**layers, **dimensions, FACT_TABLE: fact}, WAREHOUSE_RULES)
+        return [*reconciliation(totals, fact), Check(CONSTRAINT_CHECK, violations, "violations = 0", blocking=False)]
 
     if not run.has_loaded(FACT_TABLE):
-        coverage = checks.dimension_key_checks(analytics, dimensions)
-        key_checks = [
-            Check("members are unique", coverage, "dimension_rows = distinct_members"),
-            Check("every key resolves", coverage, "missing_keys = 0", blocking=False),
-        ]
-        run.check("dimensions", key_checks)
         replace_layer(run, FACT_TABLE, build_fact_sales(analytics, dimensions), fact_checks)
-    fact = run.warehouse.read(FACT_TABLE)
-    run.log(STAR_STEP, analytics, fact)
+    fact = warehouse.read(FACT_TABLE)
+    run.log(STAR_STEP, analytics if totals is None else _size(totals), fact)
     return fact
 
 
 def run_stages(run: Run, staging: DataFrame, until: str = STAGES[-1]) -> None:
     """Run the `STAGES` in order, up to and including `until`."""
     wanted = STAGES[: STAGES.index(until) + 1]
-    load_cleaned(run, staging)
+    cleaned = load_cleaned(run, staging)
     if "analytics" in wanted:
-        load_analytics(run, run.warehouse.read(CLEANED_TABLE))
+        analytics = load_analytics(run, cleaned)
     if "dimensions" in wanted:
-        load_dimensions(run, run.warehouse.read(ANALYTICS_TABLE))
+        dimensions = load_dimensions(run, analytics)
     if "fact" in wanted:
-        dimensions = {table: run.warehouse.read(table) for table in DIMENSION_TABLES}
-        load_fact(run, run.warehouse.read(ANALYTICS_TABLE), dimensions)
+        load_fact(run, analytics, dimensions)
 
 
 def refresh_warehouse(
@@ -166,12 +210,12 @@ def refresh_warehouse(
     return run
 
 
-def store_star(warehouse: Warehouse, staging: DataFrame, laid_out: bool = False) -> DataFrame:
+def store_star(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Store the cleaned layer and the star without audit rows, as a quick working copy; return the facts."""
     run = Run(warehouse)
     analytics = build_analytics(replace_layer(run, CLEANED_TABLE, build_cleaned(staging)))
-    fact = build_fact_sales(analytics, load_dimensions(run, analytics))
-    return replace_layer(run, FACT_TABLE, fact, laid_out=laid_out)
+    fact, dated = build_fact_sales(analytics, load_dimensions(run, analytics)), analytics.dropna(subset="invoice_date")
+    return replace_layer(run, FACT_TABLE, fact, lambda stored: [keeps_every_row(dated, stored)])
 
 
 def read_star(warehouse: Warehouse) -> tuple[DataFrame, Dimensions]:
@@ -192,3 +236,30 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
         parts.append(rows.agg(*named(table_name=F.lit(table), stored="count(*)"), *revenue))
     totals = named(row_count="sum(stored)", net_revenue="CAST(sum(net) AS decimal(28,4))", audit_rows="count(logged)")
     return stack(parts).groupBy("table_name").agg(*totals)
+
+
+def load_findings(run: Run) -> DataFrame:
+    """What a refresh kept for people to read: broken constraints, revenue by status and competing descriptions.
+
+    Lengths are those of the cleaned layer, unique keys the star's own, and a null foreign key counts as broken.
+    """
+    rules = run.findings(CONSTRAINT_CHECK, "table_name string, column_name string, rule string, violations bigint")
+    is_dimension_key = F.col("column_name").isin(*FACT_FOREIGN_KEYS)
+    kinds = {
+        "length": f"rule = 'length' AND table_name = '{CLEANED_TABLE}'",
+        "unique": (F.col("rule") == "unique") & (is_dimension_key | (F.col("column_name") == "sales_key")),
+        "foreign_key": (F.col("table_name") == FACT_TABLE) & is_dimension_key,
+    }
+    subjects = named(check_name=first_match(kinds), subject="if(rule = 'unique', table_name, column_name)")
+    broken = rules.groupBy(*subjects).agg(*named(found="sum(violations)")).where("check_name IS NOT NULL")
+    by_status = "transaction_status string, total_rows bigint, transaction_value decimal(18,2)"
+    notes = {
+        "revenue_by_status": run.findings(REVENUE_CHECK, by_status),
+        "description_conflicts": run.findings(DESCRIPTION_CHECK, "stock_code string, description_count bigint"),
+    }
+    noted = stack(
+        rows.toDF("subject", "found", *rows.columns[2:]).select(F.lit(name).alias("check_name"), "*")
+        for name, rows in notes.items()
+    )
+    judged = [noted.withColumn("verdict", F.lit("INFO")), broken.withColumn("verdict", checks.verdict("found = 0"))]
+    return stack(judged).orderBy("verdict", "check_name", "subject")

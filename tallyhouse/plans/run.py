@@ -93,10 +93,16 @@ class Run:
         """A `verify` option for a warehouse write that applies `checks` to the stored rows."""
         return lambda stored: self.check(table, checks(stored))
 
-    def log(self, step: str, source: DataFrame, output: DataFrame) -> None:
-        """Append the step's audit row, unless an earlier attempt did."""
+    def log(self, step: str, source: DataFrame | int, output: DataFrame | int) -> None:
+        """Append the step's audit row, from its tables or their known sizes, unless an earlier attempt did."""
         log_load(self.warehouse, step, source, output, label=self._audit_label(step))
 
+    def findings(self, check_name: str, schema: str) -> DataFrame:
+        """What this run kept of one check, as columns again."""
+        own = self.warehouse.read(CHECKS_TABLE).where(F.col("run_id") == self.id)
+        kept = own.where(F.col("check_name") == check_name)
+        return kept.select(F.from_json("findings", schema).alias("found")).select("found.*").distinct()
+
     def audit_rows(self, *steps: str) -> DataFrame:
         """The rows that this run logged for the steps."""
         return self.warehouse.read_loads(AUDIT_TABLE, *(self._audit_label(step) for step in steps))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import date_key
 from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.numbers import money_totals, percentage
-from tallyhouse.layers.dimensions import DATE_TABLE, TEXT_DIMENSIONS, Dimensions
-from tallyhouse.layers.fact import checked_value
+from tallyhouse.functions.text import or_unknown
+from tallyhouse.layers.dimensions import DATE_TABLE, PRODUCT, TEXT_DIMENSIONS, Dimensions, day_number, member_counts
 from tallyhouse.operators.frames import preview, row_count, side_by_side, stack
 from tallyhouse.schemas import MEASURES
 
@@ -90,6 +90,18 @@ def analytics_layer_checks(cleaned: DataFrame, analytics: DataFrame) -> DataFram
     return side_by_side(row_count(cleaned, "cleaned_rows"), totals)
 
 
+def layer_totals(analytics: DataFrame) -> DataFrame:
+    """Everything that a load adds up, per status and whether a line `is_dated`: at most eight rows, from one pass."""
+    counts = named(
+        total_rows="count(*)",
+        indicated_rows=" + ".join(_STATUS_ROWS.values()),
+        flagged_rows="count_if(has_customer_id = 1) + count_if(customer_id IS NULL)",
+        incorrect_rows="count_if(transaction_value != quantity * unit_price)",
+    )
+    groups = analytics.groupBy("transaction_status", *named(is_dated="invoice_date IS NOT NULL"))
+    return groups.agg(*counts, *named(**{name: f"sum({name})" for name in MEASURES}))
+
+
 def value_mismatches(table: DataFrame, row_id: str) -> DataFrame:
     """The rows whose stored value is not exactly quantity times price. Rows with a null there pass."""
     expected = "quantity * unit_price"
@@ -141,25 +153,16 @@ def description_conflicts(cleaned: DataFrame, size: int = 20) -> DataFrame:
     return codes.where("description_count > 1").orderBy(F.desc("description_count"), "code").limit(size).drop("code")
 
 
-def _day_text(time: str) -> Column:
-    return F.expr(f"string(unix_date(to_date({time})))")
-
-
-def _sought_members(lines: DataFrame) -> DataFrame:
-    """Per line and dimension, the member that the line looks for, and whether it names that member itself."""
-    sought = {"date": (_day_text("invoice_date"), "invoice_date")}
-    sought |= {it.name: (checked_value(it), it.line_column) for it in TEXT_DIMENSIONS}
-    entries = {
-        name: F.struct(*named(member=member, lines="1", own_lines=f"int({source} IS NOT NULL)"))
-        for name, (member, source) in sought.items()
-    }
-    per_dimension = lines.select(*named(**entries)).unpivot([], list(entries), "dimension", "entry")
-    return per_dimension.select("dimension", "entry.*")
+def _sought_members(counts: DataFrame) -> DataFrame:
+    """The member that lines look for, as `lookup_keys` has it, and how many of them name it themselves."""
+    exact = F.col("dimension").isin("date", PRODUCT.name)
+    member = F.when(exact, F.upper("value")).otherwise(or_unknown(F.upper("value")))
+    return counts.select("dimension", "lines", *named(member=member, own_lines="nvl2(value, lines, 0)"))
 
 
 def _listed_members(dimensions: Dimensions) -> DataFrame:
     """A row per member of every dimension, and one of weight zero so that an empty dimension still shows."""
-    members = {"date": (DATE_TABLE, _day_text("full_date"))}
+    members = {"date": (DATE_TABLE, day_number("full_date"))}
     members |= {it.name: (it.table, F.upper(it.member_column)) for it in TEXT_DIMENSIONS}
     listed = [
         dimensions[table].select(*named(dimension=F.lit(name), member=member, member_rows="1"))
@@ -169,20 +172,25 @@ def _listed_members(dimensions: Dimensions) -> DataFrame:
     return stack([*listed, listed[0].sparkSession.range(1, numPartitions=1).select(*names)])
 
 
-def dimension_key_checks(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+def key_coverage(counts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per dimension, whether it is unique and complete and how many lines would find no key in it.
 
-    Lines and members meet in one aggregation, which reads the lines once and which no hot value can skew.
+    The lines' `member_counts` and the members meet in one aggregation, which no hot value can skew.
     """
-    counts = {name: f"sum({name})" for name in ("lines", "own_lines", "member_rows")}
-    members = stack([_sought_members(lines), _listed_members(dimensions)]).groupBy("dimension", "member")
+    sums = {name: f"sum({name})" for name in ("lines", "own_lines", "member_rows")}
+    members = stack([_sought_members(counts), _listed_members(dimensions)]).groupBy("dimension", "member")
     findings = named(
         source_values="count_if(own_lines > 0)",
         dimension_rows="sum(member_rows)",
         distinct_members="count_if(member_rows > 0 AND member IS NOT NULL)",
         missing_keys="coalesce(sum(lines) FILTER (WHERE member_rows IS NULL OR member IS NULL), 0)",
     )
-    return members.agg(*named(**counts)).groupBy("dimension").agg(*findings)
+    return members.agg(*named(**sums)).groupBy("dimension").agg(*findings)
+
+
+def dimension_key_checks(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The `key_coverage` of some cleaned lines."""
+    return key_coverage(member_counts(lines), dimensions)
 
 
 def dimension_counts(lines: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -2,28 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.operators.frames import conform, row_count, side_by_side
+from tallyhouse.functions.expressions import first_match, named
+from tallyhouse.operators.frames import conform, stack
 from tallyhouse.operators.ordered import number_rows, running, running_max
 from tallyhouse.schemas import AUDIT_SCHEMA, AUDIT_TABLE
 from tallyhouse.storage.warehouse import Warehouse
 
 
-def audit_step(step: str, source: DataFrame, output: DataFrame) -> DataFrame:
-    """One row that counts a step's source and output, and the rows lost between them."""
-    counts = side_by_side(row_count(source, "source_rows"), row_count(output, "output_rows"))
+def audit_step(spark: SparkSession, step: str, source: DataFrame | int, output: DataFrame | int) -> DataFrame:
+    """One row with the rows of a step's source and output, given as tables or as counts, and the rows lost."""
+    weights = (
+        spark.range(1, numPartitions=1).select(F.lit(rows).alias(name))
+        if isinstance(rows, int)
+        else rows.select(F.lit(1).alias(name))
+        for name, rows in {"source": source, "output": output}.items()
+    )
+    counts = stack(weights).agg(*named(source_rows="coalesce(sum(source), 0)", output_rows="coalesce(sum(output), 0)"))
     return counts.select(*named(etl_step=F.lit(step)), "*", *named(rows_removed="source_rows - output_rows"))
 
 
-def log_load(warehouse: Warehouse, step: str, source: DataFrame, output: DataFrame, label: str) -> None:
+def log_load(warehouse: Warehouse, step: str, source: DataFrame | int, output: DataFrame | int, label: str) -> None:
     """Append a step's audit row under the next id. A `label` that is already logged adds nothing."""
     if warehouse.has_load(AUDIT_TABLE, label):
         return
     stamp = {"audit_id": F.lit(warehouse.next_row_id(AUDIT_TABLE, "audit_id")), "executed_at": F.localtimestamp()}
-    entry = audit_step(step, source, output).withColumns(stamp)
+    entry = audit_step(warehouse.spark, step, source, output).withColumns(stamp)
     warehouse.append(AUDIT_TABLE, conform(entry, AUDIT_SCHEMA), label=label)
 
 

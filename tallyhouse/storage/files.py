@@ -28,6 +28,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path(relative)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._file_system.getContentSummary(self._path(relative)).getLength()
+
     def create(self, relative: str = "") -> str:
         """Make a subfolder if it is absent and return its full address."""
         path = self._path(relative)

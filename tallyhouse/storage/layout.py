@@ -34,18 +34,23 @@ class Layout:
     def _month(self) -> str:
         return f"year({self.time}) * 100 + month({self.time})"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the lookup columns and order the rows. The order ends in a unique id, so a busy day splits."""
-        extra = {MONTH_COLUMN: self._month, **{f"{name}_upper": f"upper({name})" for name in self.text_lookups}}
+    @property
+    def lookup_columns(self) -> dict[str, str]:
+        """The columns that the layout adds, with their SQL."""
+        return {MONTH_COLUMN: self._month, **{f"{name}_upper": f"upper({name})" for name in self.text_lookups}}
+
+    def arrange(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Add the lookup columns and order the rows. The order ends in a unique id, so a busy day splits.
+
+        Rows that are `clustered` by time already, as when read from another arranged table, are not shuffled.
+        """
         order = [MONTH_COLUMN, *self.sort_by]
-        return rows.drop(*extra).select("*", *named(**extra)).repartitionByRange(*order).sortWithinPartitions(*order)
+        extended = rows.drop(*self.lookup_columns).select("*", *named(**self.lookup_columns))
+        return (extended if clustered else extended.repartitionByRange(*order)).sortWithinPartitions(*order)
 
-    def in_months_of(self, table: DataFrame, rows: DataFrame) -> DataFrame:
-        """Of an arranged table, only the month folders that `rows` would fall into. Any other table stays whole."""
-        if MONTH_COLUMN not in table.columns:
-            return table
-        months = [month for (month,) in rows.selectExpr(f"coalesce({self._month}, 0)").distinct().collect()]
-        return table.where(F.coalesce(MONTH_COLUMN, F.lit(0)).isin(months))
+    def months_of(self, rows: DataFrame) -> list[int | None]:
+        """The month folders that `rows` fall into. Undated rows have one too."""
+        return [month for (month,) in rows.selectExpr(self._month).distinct().collect()]
 
     @property
     def storage(self) -> dict:
@@ -55,6 +60,13 @@ class Layout:
         return {"partition_by": MONTH_COLUMN, "options": {f"parquet.bloom.filter.{it}": "true" for it in switches}}
 
 
+def in_months(table: DataFrame, months: Sequence[int | None]) -> DataFrame:
+    """Of an arranged table, only the folders of these months. Any other table stays whole."""
+    if MONTH_COLUMN not in table.columns:
+        return table
+    return table.where(F.coalesce(MONTH_COLUMN, F.lit(0)).isin([month or 0 for month in months]))
+
+
 _LINE_LOOKUPS = ("invoice_no", "stock_code", "customer_id", "country")
 
 LAYOUTS = {

@@ -12,7 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from tallyhouse.storage.files import Folder
 # Reading an upserted table picks each key's newest row, so its loads are folded into one this often.
 UPSERTS_PER_COMPACTION = 32
 
+# What Spark calls the folder of the rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 type Verifier = Callable[[DataFrame], None]
 
 
@@ -31,6 +34,15 @@ class NoSuchTable(LookupError):
     """A table was asked for that has not been published."""
 
 
+class StoredLoad(NamedTuple):
+    """One load's folder within that of its table, its size, and whether any current table needs it."""
+
+    table_name: str
+    folder: str
+    size_bytes: int
+    in_use: bool
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. A labelled load has no folders of its own once the table is rewritten."""
@@ -43,6 +55,7 @@ class Version:
     write_options: Mapping[str, str] = field(default_factory=dict)
     labelled_folders: Mapping[str, Sequence[str] | None] = field(default_factory=dict)
     built_against: Mapping[str, int] = field(default_factory=dict)
+    only_appended: bool = True
 
     @property
     def age_of_row(self) -> str:
@@ -116,13 +129,14 @@ class Warehouse:
         return self._scan(table, version, folders).drop("load_id")
 
     def next_row_id(self, table: str, column: str) -> int:
-        """Where a table's numbering continues. Ids rise from load to load, so only the newest rows are read."""
+        """Where a table's numbering continues. Ids rise from append to append, so few rows need be read."""
         if self.exists(table):
             version = self.version(table)
-            for _, folders in groupby(reversed(version.folders), _load_of):
-                highest = self._scan(table, version, list(folders)).agg(F.max(column)).first()[0]
-                if highest is not None:
-                    return highest + 1
+            newest_first = [[load] for load in reversed(version.folders)]
+            for folders in newest_first if version.only_appended else [version.folders]:
+                ids = self._scan(table, version, folders).select(column).dropna()
+                if highest := ids.orderBy(F.desc(column)).first():
+                    return highest[0] + 1
         return 1
 
     def create(self, table: str, like: DataFrame, upsert_key: Sequence[str] = ()) -> None:
@@ -164,17 +178,26 @@ class Warehouse:
         if current.upsert_key and len(current.folders) >= UPSERTS_PER_COMPACTION:
             self.rewrite(table, self.read(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, *, label: str | None = None) -> None:
-        """Replace the partitions that occur in `rows` and keep the files of all others."""
+    def replace_partitions(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        cleared: Sequence[int | None] = (),
+        label: str | None = None,
+        verify: Verifier | None = None,
+    ) -> None:
+        """Replace the partitions that occur in `rows` or whose values are `cleared`; keep the files of all others."""
         current = self.version(table)
         if not current.partition_by:
             raise ValueError(f"{table} is not partitioned")
         if label in current.labelled_folders:
             return
-        folders = self._write(table, current, rows)
+        folders = self._partition_folders(table, self._write(table, current, rows, verify))
         replaced = {_partition_of(folder) for folder in folders}
-        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
-        self._publish(table, dataclasses.replace(current, folders=kept), folders, label)
+        replaced |= {f"{current.partition_by}={_NULL_PARTITION if it is None else it}" for it in cleared}
+        kept = [it for it in self._partition_folders(table, current.folders) if _partition_of(it) not in replaced]
+        self._publish(table, dataclasses.replace(current, folders=kept, only_appended=False), folders, label)
 
     def rewrite(
         self,
@@ -197,14 +220,17 @@ class Warehouse:
         )
         self._publish(table, emptied, self._write(table, emptied, rows, verify))
 
-    def unused_folders(self) -> list[str]:
-        """The load folders that no current table needs. They may be expired while no job is running."""
+    def stored_loads(self) -> list[StoredLoad]:
+        """Every load that is still stored. Those not in use may be expired while no job is running."""
         current = {table: self.version(table) for table in self.tables()}
         pinned = [(name, self.version(name, n)) for it in current.values() for name, n in it.built_against.items()]
         used = {(table, _load_of(folder)) for table, it in [*current.items(), *pinned] for folder in it.folders}
-        stored = [(table, load) for table in self._root.names() for load in self._root.names(table)]
-        unused = [(table, load) for table, load in stored if load.startswith("load_id=") and (table, load) not in used]
-        return [f"{self.location}/{table}/{load}" for table, load in unused]
+        return [
+            StoredLoad(table, load, self._root.size(f"{table}/{load}"), (table, load) in used)
+            for table in self._root.names()
+            for load in self._root.names(table)
+            if load.startswith("load_id=")
+        ]
 
     def register(self, namespace: str) -> None:
         """Create the SQL namespace if absent and point a view at each table's current version."""
@@ -235,6 +261,12 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
+    def _partition_folders(self, table: str, folders: Sequence[str]) -> list[str]:
+        """The same folders, with each whole load listed as its partitions."""
+        whole = [folder for folder in folders if not _partition_of(folder)]
+        parts = [f"{load}/{partition}" for load in whole for partition in self._root.names(f"{table}/{load}")]
+        return sorted({*folders, *parts} - {*whole})
+
     def _scan(self, table: str, version: Version, folders: Sequence[str]) -> DataFrame:
         base = f"{self.location}/{table}"
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
@@ -248,10 +280,7 @@ class Warehouse:
         load = f"load_id={version.number + 1:09d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.options(**version.write_options)
         writer.parquet(f"{self.location}/{table}/{load}", partitionBy=version.partition_by)
-        if version.partition_by:
-            folders = [f"{load}/{partition}" for partition in self._root.names(f"{table}/{load}")]
-        else:
-            folders = [load]
+        folders = [load] if not version.partition_by or self._root.names(f"{table}/{load}") else []
         if verify:
             verify(self._scan(table, version, folders).drop("load_id"))
         return folders

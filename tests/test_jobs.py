@@ -4,6 +4,7 @@ import json
 import re
 import shutil
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import main
 from tallyhouse.layers.cleaned import as_cleaned_rows, build_cleaned, standardize_text
 from tallyhouse.layers.dimensions import CUSTOMER, DIMENSION_TABLES, PRODUCT, upsert_customers, upsert_products
-from tallyhouse.plans import incremental, layout, publish, refresh
+from tallyhouse.plans import backfill, comparison, incremental, layout, publish, queries, refresh, retraction
 from tallyhouse.plans.run import CheckFailed, Run
 from tallyhouse.quality.constraints import WAREHOUSE_RULES, constraint_violations
+from tallyhouse.sources.tables import INPUT_SCHEMAS, PRIOR_DIMENSIONS
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.inputs import EDGE_CSV, Line, edge_rows, frame
+from tests.support.inputs import EDGE_CSV, Line, edge_rows, frame, write_tables
+from tests.support.workbooks import HEADER, make_workbook
 
 LAYERS = ("cleaned_lines", "analytics_lines", *DIMENSION_TABLES, "fact_sales")
 
@@ -124,11 +127,32 @@ def test_a_lost_row_and_a_wrong_value_stop_the_analytics_load(built, monkeypatch
     ("spoil", "message"),
     [(lambda it: it.where("customer_id != '9'"), "are conserved"), (lambda it: it.union(it), "members are unique")],
 )
-def test_a_spoilt_dimension_stops_the_fact_load(built, spoil, message):
+def test_a_spoilt_dimension_stops_the_fact_load(built, monkeypatch, spoil, message):
     _, dimensions = refresh.read_star(built)
     dimensions["dim_customer"] = spoil(dimensions["dim_customer"])
+    monkeypatch.setattr(refresh, "dimensions_from", lambda counts: dimensions)
+    run, analytics = Run(built), built.read("analytics_lines")
     with pytest.raises(CheckFailed, match=message):
-        refresh.load_fact(Run(built), built.read("analytics_lines"), dimensions)
+        refresh.load_fact(run, analytics, refresh.load_dimensions(run, analytics))
+    assert versions(built)["fact_sales"] == 1
+
+
+def test_a_refresh_reports_an_over_long_value_and_keeps_it_whole(spark, warehouse):
+    run, long_code = Run(warehouse), "x" * 31
+    lines = [Line(1, stock_code=long_code), Line(2, stock_code="y" * 30), Line(3, "C1", long_code.upper(), "Jug", -2)]
+    refresh.run_stages(run, frame(spark, lines))
+    findings = refresh.load_findings(run)
+    assert findings.where("verdict = 'PASS'").count() == 13
+    assert_same_rows(
+        findings.where("verdict != 'PASS'"),
+        [
+            ("length", "stock_code", 2, None, "FAIL"),
+            ("revenue_by_status", "Completed", 2, 4, "INFO"),
+            ("revenue_by_status", "Cancelled", 1, -4, "INFO"),
+            ("description_conflicts", long_code.upper(), 2, None, "INFO"),
+        ],
+    )
+    assert warehouse.read("cleaned_lines").where(F.col("stock_code") == long_code).count() == 1
 
 
 def test_reports_are_replaced_when_published_again(built):
@@ -148,8 +172,7 @@ def test_merging_a_delivery_again_adds_nothing_even_as_a_new_run(built, delivery
 
 
 def test_an_interrupted_increment_is_finished_and_keeps_keys_constraints_and_layout(built, delivery, monkeypatch):
-    for table in ("cleaned_lines", "analytics_lines", "fact_sales"):
-        layout.write_layout(Run(built), table)
+    layout.write_layout(Run(built), "fact_sales")
     facts_before, run = tuples(built.read("fact_sales")), Run(built)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(incremental, "build_fact_sales", lambda *args: 1 / 0)
@@ -191,7 +214,7 @@ def test_landed_lines_reach_the_star_once(spark, built, delivery, tmp_path):
 
 
 def test_a_delivery_is_compared_with_its_own_months_only(spark, built, capsys):
-    stored = layout.write_layout(Run(built), "cleaned_lines")
+    stored = built.read("cleaned_lines")
     december, undated = edge_rows()[0], edge_rows()[20]
     unseen = incremental.new_lines(stored, frame(spark, [december, undated, december._replace(quantity=7)]))
     unseen.explain("formatted")
@@ -202,7 +225,7 @@ def test_a_delivery_is_compared_with_its_own_months_only(spark, built, capsys):
 def test_lookups_reach_the_files_of_a_laid_out_table(built, capsys):
     rows = tuples(built.read("fact_sales"))
     fact = layout.write_layout(Run(built), "fact_sales")
-    assert_same_rows(fact.drop("month_key", "invoice_no_upper"), rows)
+    assert_same_rows(fact, rows)
     layout.probe_fact_layout(fact).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("PartitionFilters") == 3
@@ -210,11 +233,115 @@ def test_lookups_reach_the_files_of_a_laid_out_table(built, capsys):
         assert f"EqualTo({column}," in plan
 
 
-def test_a_rebuilt_layer_keeps_its_layout(built):
-    rows = tuples(layout.write_layout(Run(built), "cleaned_lines").drop("cleaned_at"))
-    rebuilt = refresh.load_cleaned(Run(built), built.read("staging_lines"))
-    assert_same_rows(rebuilt.drop("cleaned_at"), rows)
-    assert all("month_key=" in file for file in rebuilt.inputFiles())
+@pytest.mark.parametrize("table", ["cleaned_lines", "analytics_lines", "fact_sales"])
+def test_a_refresh_stores_every_layer_by_month(built, table):
+    assert all("month_key=" in file for file in built.read(table).inputFiles())
+
+
+@pytest.mark.parametrize(
+    "query", [queries.merge_incoming_lines, queries.load_star_increment, queries.restate_changed_months]
+)
+def test_the_increment_queries_read_only_the_months_of_their_delivery(spark, tmp_path, capsys, monkeypatch, query):
+    def explained(stored, incoming):
+        unseen = new_lines(stored, incoming)
+        unseen.explain("formatted")
+        return unseen
+
+    new_lines = incremental.new_lines
+    monkeypatch.setattr(incremental, "new_lines", explained)
+    query(spark, write_tables(tmp_path, {"staging_lines": edge_rows(), "incoming_lines": edge_rows()[:2]}))
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"PartitionFilters: .*month_key.*201012", plans)) == plans.count("Location: ") > 0
+
+
+def test_workbooks_reach_the_reports_with_totals_that_agree(spark, tmp_path):
+    rows = [[1, "A", 'Jug, "tall"', 2, 44319.5, 1.5, 7, "N"], ["C2", "A", " ", -1, 44350, 1.5, None, "N"]]
+    undated, fractional = [3, "B", "Mug", 4, None, 0.25, 8, "S"], [4, "B", "Mug", 0.5, 44350, 1, 8, "S"]
+    book = make_workbook(dict(enumerate([HEADER, *rows, undated, fractional], start=1)))
+    files = [(1, "a.xlsx", book), (2, "a.xlsx", book), (3, "cut.xlsx", book[:100])]
+    stages = {
+        **dict.fromkeys(["workbook_rows", "staging_csv", "staging_lines"], (6, 2, 2, 5)),
+        **dict.fromkeys(["cleaned_lines", "analytics_lines"], (3, 1, 1, Decimal("2.5"))),
+        "fact_sales": (2, None, None, Decimal("1.5")),
+    }
+    reports = {"sales_kpis": (1, 1.5), "monthly_growth": (2, 1.5), "country_performance": (1, 1.5)}
+    reports |= {"top_products": (1, 3), "cancellation_rate": (1, 50), "top_customers": (2, 1.5)}
+    stages |= {name: (size, None, None, Decimal(total)) for name, (size, total) in reports.items()}
+    totals = queries.workbooks_to_reports(spark, write_tables(tmp_path, {"workbook_files": files}))
+    assert_same_rows(totals, [(name, *figures) for name, figures in stages.items()])
+
+
+def test_a_rebuild_shows_what_it_added_removed_and_changed(spark, warehouse, tmp_path, monkeypatch):
+    staged = [Line(5), Line(6, customer_id=None, description=None), Line(7, invoice_date=None)]
+    earlier_copy, newcomer = Line(1, customer_id=" ", description=None, stock_code="a1"), Line(9, customer_id="10")
+    tables = {"staging_lines": staged, "incoming_lines": [earlier_copy, newcomer, newcomer, Line(5, quantity=99)]}
+    monkeypatch.setattr(queries, "new_folder", lambda *_: warehouse.location)
+    assert_same_rows(
+        queries.compare_warehouse_loads(spark, write_tables(tmp_path / "data", tables)),
+        [
+            ("cleaned_lines", 3, 4, 2, 1, 0),
+            ("analytics_lines", 3, 4, 2, 1, 0),
+            ("fact_sales", 2, 3, 2, 1, 1),
+            ("dim_date", 1, 1, 0, 0, 0),
+            ("dim_product", 2, 2, 0, 0, 0),
+            ("dim_customer", 2, 3, 1, 0, 1),
+            ("dim_country", 2, 2, 0, 0, 0),
+        ],
+    )
+    superseded = warehouse.read("stored_loads").where("NOT in_use AND size_bytes > 0").select("table_name")
+    assert_same_rows(superseded, [(table,) for table in comparison.IDENTITIES])
+
+
+def test_a_backfill_appends_each_unseen_line_once_and_changes_nothing_stored(spark, built, delivery):
+    then, stored = datetime(2009, 2, 3, 4), edge_rows()[0]
+    members = {"dim_product": [(2, " 10a", "x"), (3, "old", "Oil lamp"), (4, "OLD ", None)], "dim_customer": [(8, "9")]}
+    members["dim_country"] = [(5, "united kingdom")]
+    dimensions = {name: frame(spark, rows, INPUT_SCHEMAS[PRIOR_DIMENSIONS[name]]) for name, rows in members.items()}
+    rows = [
+        (1, 0, 2, 8, 5, "1001", stored.invoice_date, 6, stored.unit_price, None),
+        (3, 0, 3, 99, None, "c7", then, -2, Decimal(4), Decimal(1)),
+        (2, 0, 4, None, 99, " C7", then, -2, Decimal(4), None),
+        (4, 0, 3, 8, 5, "8", None, 1, Decimal(1), None),
+    ]
+    facts, before = frame(spark, rows, INPUT_SCHEMAS["prior_facts"]), {it: tuples(built.read(it)) for it in LAYERS}
+    appended = backfill.backfill_history(Run(built), facts, dimensions)
+    shown = "prior_sales_key sales_key date_key stock_code product_description customer_id country_name net_revenue"
+    assert_same_rows(appended.select(shown.split()), [(2, -1, 20090203, "OLD", "Oil lamp", "UNKNOWN", "UNKNOWN", -8)])
+    assert backfill.backfill_history(Run(built), facts, dimensions).isEmpty()
+    assert all(set(before[table]) <= set(tuples(built.read(table))) for table in LAYERS)
+    assert_same_rows(built.read(backfill.UNDATED_TABLE), rows[3:])
+    assert [entry[2:] for entry in audit_log(built)[3:]] == [(4, 1, 3), (4, 0, 4)]
+
+    incremental.load_increment(Run(built), delivery)
+    verdicts = constraint_violations({table: built.read(table) for table in LAYERS}, WAREHOUSE_RULES)
+    assert {row.verdict for row in verdicts.collect()} == {"PASS"}
+
+
+def test_a_retraction_restores_copies_and_rewrites_only_its_months(spark, warehouse, monkeypatch):
+    def line(number: int, month: int | None, imported: datetime, **values) -> Line:
+        return Line(number, invoice_date=month and datetime(2021, month, 1), imported_at=imported, **values)
+
+    good, bad, resent = datetime(2021, 5, 31, 23, 59), datetime(2021, 6, 2, 23, 59), datetime(2021, 6, 3)
+    lines = [line(1, 3, good), line(20, 1, good), line(3, 3, bad), line(4, 4, bad), line(5, 5, bad), line(6, None, bad)]
+    lines += [line(9, 5, resent), line(8, 5, resent, description=" BLUE JUG"), line(7, 5, bad, customer_id="1")]
+    refresh.run_stages(Run(warehouse), warehouse.replace("staging_lines", frame(spark, lines)))
+    before, files = versions(warehouse), set(warehouse.read("fact_sales").inputFiles())
+    command = ["retract", warehouse.location, "2021-06-01", "2021-06-02", "--namespace", "retracted", "--run-id"]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(retraction, "build_fact_sales", lambda *args: 1 / 0)
+        main([*command, "first"], spark)
+    for run_id in ("first", "again"):
+        assert main([*command, run_id], spark) == 0
+
+    for table in ("cleaned_lines", "analytics_lines"):
+        left = warehouse.read(table).select("source_staging_id", "product_description")
+        assert_same_rows(left, [(1, "Blue jug"), (20, "Blue jug"), (8, "BLUE JUG")])
+    facts = spark.table("retracted.fact_sales")
+    assert_same_rows(facts.select("sales_key", "customer_key"), [(1, 3), (20, 3), (21, 3)])
+    assert len(files & set(warehouse.read("fact_sales").inputFiles())) == 2
+    assert all(versions(warehouse)[table] == before[table] for table in DIMENSION_TABLES)
+    assert [entry[2:] for entry in audit_log(warehouse)[3:]] == [(4, 1, 3), (0, 0, 0)]
+    assert (warehouse.read("staging_lines").count(), warehouse.next_row_id("cleaned_lines", "cleaned_id")) == (4, 22)
 
 
 def test_only_months_that_gain_lines_are_rewritten(spark, warehouse, edge_lines):
@@ -248,6 +375,8 @@ def test_an_upsert_that_moves_a_key_is_refused(built):
     ("command", "shown"),
     [
         (["history"], "Create cleaned_lines"),
+        (["loads"], "load_id=000000001"),
+        (["changes"], "dim_country"),
         (["adjustments"], "Missing Customer"),
         (["describe", "fact_sales"], "decimal(18,4)"),
         (["preview", "dim_country"], "United Kingdom"),

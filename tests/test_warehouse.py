@@ -49,8 +49,8 @@ def test_only_loads_that_nothing_needs_are_offered_for_expiry(warehouse, stock):
     warehouse.replace("stock", stock(("a", 2)))
     warehouse.replace("orders", stock(("a", 2)), built_against=["stock"])
     warehouse.replace("stock", stock(("a", 3)))
-    [unused] = warehouse.unused_folders()
-    assert all(unused.removeprefix("file:") in file for file in oldest.inputFiles())
+    [unused] = [load for load in warehouse.stored_loads() if not load.in_use]
+    assert unused.size_bytes > 0 and all(f"/stock/{unused.folder}/" in file for file in oldest.inputFiles())
 
 
 def test_a_labelled_append_happens_once(warehouse, stock):
