@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.llm.arrays import changes, list_array, offsets_of
+from tallyhouse.llm.arrays import changes, list_array, mix, offsets_of
 from tallyhouse.llm.texts import Texts, slices
 from tallyhouse.scratch import new_folder
 from tallyhouse.session import shuffle_partitions
@@ -54,18 +54,23 @@ class Block:
 
 @dataclass(frozen=True)
 class Topic:
-    """One kind of question and answer, each a NumPy record. A key belongs to the shard `key mod shards`."""
+    """One kind of question and answer, each a NumPy record. A key belongs to the shard `key mod shards`.
+
+    With several `cohorts`, the blocks are divided among them and each cohort has its own set of shards.
+    """
 
     name: str
     shards: int
     question: np.dtype
     answer: np.dtype
     compressed: bool = False
+    cohorts: int = 1
 
     def ask(self, block: Block, keys: np.ndarray, questions: np.ndarray) -> pa.Table:
         """One message to each shard that owns some of the `keys`, holding the `questions` about them."""
         order = self._mailing_order(keys)
-        shards = keys[order] % self.shards
+        cohort = int(mix(np.array([block.number], np.uint64))[0]) % self.cohorts
+        shards = keys[order] % self.shards + cohort * self.shards
         firsts = np.flatnonzero(changes(shards))
         bodies = self._bodies(questions[order].astype(self.question, copy=False), np.append(firsts, len(keys)))
         if self.compressed:

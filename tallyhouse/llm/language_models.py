@@ -1,7 +1,8 @@
 """Score documents under language models that are counted over a whole corpus and stay distributed.
 
 A model is a DataFrame of counts, which can be stored and used on other documents. It is never collected or
-broadcast: each block of documents asks the shards for the values of the distinct keys that it holds.
+broadcast: each block of documents asks the shards for the values of the distinct keys that it holds. A
+shard serves a bounded cohort of blocks, so even a key that every document has gathers in no task.
 """
 
 import math
@@ -11,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import distinct, sums
@@ -23,6 +23,8 @@ from tallyhouse.scratch import materialize
 # Turns texts into a 64-bit key for each thing that a model predicts, and the offsets of the texts among them.
 KeyReader = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
+COHORT_BLOCKS = 256
+
 _END_TOKEN = 0
 
 
@@ -94,22 +96,31 @@ def _look_up(blocks: BlockStore, topic: Topic, keys: KeyReader, values: Callable
         by_key = table.sort_by("key")["value"].to_numpy()
         return topic.reply(messages, lambda asked: by_key[distinct(asked)[1]])
 
+    def list_keys(messages: pa.Table) -> pa.Table:
+        asked = distinct(topic.questions(messages)[0])[0]
+        return pa.table({"key": asked, "shard": pa.repeat(messages["shard"][0], len(asked))})
+
     questions = blocks.send(ask).groupBy("shard")
-    wanted = questions.applyInArrow(lambda it: pa.table({"key": distinct(topic.questions(it)[0])[0]}), "key bigint")
-    found = values(wanted).withColumn("shard", F.pmod("key", F.lit(topic.shards)))
+    wanted = questions.applyInArrow(list_keys, "key bigint, shard bigint")
+    found = wanted.join(values(wanted.select("key").distinct()), "key")
     return questions.cogroup(found.groupBy("shard")).applyInArrow(answer, MESSAGE_SCHEMA)
 
 
-def score_documents(docs: DataFrame, *models: Model, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, *models: Model, block_bytes: int = BLOCK_BYTES, cohort_blocks: int = COHORT_BLOCKS
+) -> DataFrame:
     """Each row's `doc_id` with the columns that the `models` give for its whole text.
 
+    `block_bytes` and `cohort_blocks` bound a task's memory and change no result.
+
     A null text is empty, and is scored for its end alone. Equal texts get equal scores. Every row gives one row,
     also if its id is null or repeated; other columns are ignored, and an empty table stays empty. A model
     counted on no documents gives everything the same probability.
     """
     blocks = BlockStore(id_and_text(docs), block_bytes)
-    shards = blocks.shards(4 * block_bytes)
-    topics = [Topic(f"model {place}", shards, np.dtype("<i8"), np.dtype("<f8")) for place in range(len(models))]
+    cohorts = blocks.size // (cohort_blocks * block_bytes) + 1
+    shape = blocks.shards(4 * block_bytes * cohorts), np.dtype("<i8"), np.dtype("<f8")
+    topics = [Topic(f"model {place}", *shape, cohorts=cohorts) for place in range(len(models))]
     replies = stack(_look_up(blocks, topic, it.keys, it.values) for topic, it in zip(topics, models, strict=True))
     readers = [(topic, it.keys, it.summarise) for topic, it in zip(topics, models, strict=True)]
 

@@ -50,8 +50,8 @@ def textbook_unigram(training: list[str | None]):
 
 def test_a_worked_example(spark):
     model = ppm_model(count_contexts(frame(spark, [(1, "aab")]), order=1), order=1)
-    # "b" escapes after the boundary and is found with "a" excluded, then "c" escapes twice, and so does nothing
-    # before the end, because "c" was never a context.
+    # "b" escapes after the boundary and is found with "a" excluded. "c" escapes twice. The end needs no escape,
+    # because "c" was never a context.
     chance = (1 / 2 * 1 / 5) * (1 / 2 * 3 / 6 * 1 / 253) * (1 / 7)
     assert_same_rows(score_documents(frame(spark, [(2, "bc")]), model).select("score"), [(math.log10(chance),)])
 
@@ -61,9 +61,10 @@ def test_odd_rows_match_the_textbook(odd_docs, odd_rows, order, block_bytes):
     training = odd_docs.where("doc_id % 2 = 0")
     texts = [text for doc_id, text in odd_rows if doc_id is not None and doc_id % 2 == 0]
     models = unigram_model(count_words(training)), ppm_model(count_contexts(training, order), order)
-    scores = score_documents(odd_docs, *models, block_bytes=block_bytes).drop("code_bits", "bits_per_byte")
+    scores = score_documents(odd_docs, *models, block_bytes=block_bytes, cohort_blocks=10)
     base, ppm = textbook_unigram(texts), textbook_ppm(texts, order)
-    assert_same_rows(scores, [(doc_id, *base(text), ppm(text)) for doc_id, text in odd_rows])
+    expected = [(doc_id, *base(text), ppm(text)) for doc_id, text in odd_rows]
+    assert_same_rows(scores.drop("code_bits", "bits_per_byte"), expected)
 
 
 def test_the_next_bytes_of_any_context_add_up_to_one(large):
