@@ -14,6 +14,9 @@ from tallyhouse.session import shuffle_partitions, task_count
 # Iterations between checkpoints. This bounds both the plan's depth and the work that a lost executor undoes.
 CHECKPOINT_INTERVAL = 5
 
+# Under one hash a star of any size is contracted in two steps, whereas every new hash only halves it.
+STEPS_PER_HASH = 5
+
 # The links that one task goes through in every iteration.
 MIN_TASK_LINKS = 100_000
 MAX_TASK_LINKS = 5_000_000
@@ -31,13 +34,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct `node` with its `component`, named by its lowest node, and the `component_size`.
 
     `links` come from `both_ways`. The graph is contracted in steps: every node merges into whichever of itself
-    and its partners hashes lowest. As the hash changes each time, a constant share of nodes disappears per
-    step even on a long chain, so the steps grow with the logarithm of the size (Bögeholz et al., 2020).
+    and its partners hashes lowest. With each new hash a constant share of nodes disappears even on a long chain,
+    so the steps grow with the logarithm of the size (Bögeholz et al., 2020).
     """
     links = materialize(links.select("node", "partner"))
     merges = [materialize(nodes.select("node", *named(target="node")))]
     while not links.isEmpty():
-        own, other = (f"struct(xxhash64({len(merges)}, {end}) AS lot, {end} AS target)" for end in ("node", "partner"))
+        seed = (len(merges) - 1) // STEPS_PER_HASH
+        own, other = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS target)" for end in ("node", "partner"))
         merge = materialize(links.groupBy("node").agg(*named(target=f"least({own}, min({other})).target")))
         ends = [LookupTable(merge, ["node"]), LookupTable(merge.toDF("partner", "partner_target"), ["partner"])]
         contracted = lookup_all(links, ends).select(*named(node="target", partner="partner_target"))

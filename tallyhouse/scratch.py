@@ -32,6 +32,16 @@ def new_namespace() -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder and cut their lineage.
+
+    A checkpoint inherits its plan's estimated size, and every join multiplies estimates. In a loop they would
+    soon have millions of digits and stall the planning, so one that means nothing any more is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if int(execution.analyzed().stats().sizeInBytes()) < 1 << 63:
+        return stored
+    without_estimate = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(without_estimate, spark)
