@@ -38,6 +38,9 @@ UNLISTED_LINES_TABLE = "unlisted_lines"
 UNLISTED_PRODUCTS_TABLE = "unlisted_products"
 ALERTS_TABLE = "quick_cancellations"
 
+# The tasks that share one day's sales of a product to a customer. Each holds a copy of the few cancellations.
+ALERT_SALTS = 8
+
 _NET_REVENUE = "CAST(sum(net_revenue) AS decimal(28,4))"
 
 
@@ -147,12 +150,13 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
     sales = with_event_time(thin_copies(completed(lines).select(*event)))
     cancels = distinct_recent_rows(cancelled(lines).select(*event), deliveries)
 
-    # The sale's day is part of the join key, which spreads a customer's favourite product over many tasks.
+    # The sale's day and a salt are part of the join key, which spreads a customer's favourite product over many tasks.
     day = "to_date(invoice_date)"
-    sales = sales.withColumn("sale_day", F.expr(day))
+    sales = sales.select("*", *named(sale_day=day, salt=f"pmod(hash(invoice_no, invoice_date), {ALERT_SALTS})"))
     cancels = cancels.withColumn("sale_day", F.expr(f"explode(array({day}, {day} - 1))"))
+    cancels = cancels.withColumn("salt", F.explode(F.lit(list(range(ALERT_SALTS)))))
     conditions = [
-        *(f"sale.{key} = cancel.{key}" for key in (*PURCHASE, "sale_day")),
+        *(f"sale.{key} = cancel.{key}" for key in (*PURCHASE, "sale_day", "salt")),
         "(cancel.invoice_date BETWEEN sale.invoice_date AND sale.invoice_date + INTERVAL 24 HOURS) IS TRUE",
         # The same bounds, loosely, on the watermarked times tell Spark when a waiting line can be forgotten.
         f"cancel.{EVENT_TIME} >= sale.{EVENT_TIME}",

@@ -102,7 +102,8 @@ def test_a_sale_may_follow_its_cancellation_and_old_state_is_released(warehouse,
         stream = writer.trigger(availableNow=True).start()
         stream.awaitTermination()
     assert_same_rows(warehouse.read(jobs.ALERTS_TABLE), [("7", "A1", "100", NOON, "C1", NOON + timedelta(1))])
-    assert max(state.numRowsTotal for state in stream.lastProgress.stateOperators) <= 4
+    two_sales_and_one_cancellation = 2 + 2 * jobs.ALERT_SALTS
+    assert max(state.numRowsTotal for state in stream.lastProgress.stateOperators) == two_sales_and_one_cancellation
 
 
 @pytest.mark.parametrize("restarts", [True, False])

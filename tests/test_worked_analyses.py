@@ -219,7 +219,7 @@ def test_all_lines_of_the_sampled_invoices_are_stored(answer, scratch):
 def test_the_adjustment_reports_are_stored(answer, scratch):
     answer("adjustment_investigation", sale(quantity=-2), sale(None, invoice="2", quantity=-3), cancellation(), sale())
     assert_same_rows(scratch.read("report_adjustment_lines").select("invoice_no", "quantity"), [("1", -2), ("2", -3)])
-    assert_same_rows(scratch.read("report_adjustment_reasons"), [("1", 1), ("2", 1)])
+    assert_same_rows(scratch.read("report_adjustment_reasons"), [(1, "1", 1), (2, "2", 1)])
 
 
 def test_a_models_scores_are_stored(answer, scratch):
