@@ -2,13 +2,14 @@
 
 Documents are stored once, in blocks of a few megabytes, in a table bucketed by block. A block sends its distinct
 questions to shards, by key, as arrays. A shard sees all questions about its keys, so it can answer them, and the
-answers are shuffled back to the buckets. However often a key occurs, a block asks about it once.
+answers are shuffled back to the buckets. However often a key occurs, a block asks about it once, and a shard
+hears from a bounded cohort of blocks only.
 """
 
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -52,6 +53,19 @@ class Block:
         return cls(number.as_py(), rows.values, Texts.from_arrow(rows.values.field("text")), inbox)
 
 
+@dataclass(frozen=True)
+class Solver:
+    """How questions are answered.
+
+    `solve` answers all questions about some keys. `merge` makes one of those that ask the same and gives each
+    one's place among the merged. `pass_on` turns the answers to merged questions into those to the originals.
+    """
+
+    solve: Callable[[np.ndarray], np.ndarray]
+    merge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    pass_on: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
 @dataclass(frozen=True)
 class Topic:
     """One kind of question and answer, each a NumPy record. A key belongs to the shard `key mod shards`.
@@ -66,16 +80,16 @@ class Topic:
     compressed: bool = False
     cohorts: int = 1
 
-    def ask(self, block: Block, keys: np.ndarray, questions: np.ndarray) -> pa.Table:
+    def ask(self, block: int, keys: np.ndarray, questions: np.ndarray) -> pa.Table:
         """One message to each shard that owns some of the `keys`, holding the `questions` about them."""
         order = self._mailing_order(keys)
-        cohort = int(mix(np.array([block.number], np.uint64))[0]) % self.cohorts
+        cohort = int(mix(np.array([block], np.uint64))[0]) % self.cohorts
         shards = keys[order] % self.shards + cohort * self.shards
         firsts = np.flatnonzero(changes(shards))
         bodies = self._bodies(questions[order].astype(self.question, copy=False), np.append(firsts, len(keys)))
         if self.compressed:
             bodies = self._recoded(bodies, zstandard.ZstdCompressor(level=1).compress)
-        return self._messages(np.full(len(firsts), block.number), shards[firsts], bodies)
+        return self._messages(np.full(len(firsts), block), shards[firsts], bodies)
 
     def questions(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """All questions that a shard received, and at which of them each message begins."""
@@ -90,13 +104,34 @@ class Topic:
         bodies = self._bodies(solve(questions).astype(self.answer, copy=False), offsets)
         return self._messages(messages["block"], messages["shard"], bodies)
 
-    def solve_by_shard(self, messages: DataFrame, solve: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Bring the messages to their shards and `reply` to them, one shard at a time."""
-        return messages.groupBy("shard").applyInArrow(lambda shard: self.reply(shard, solve), MESSAGE_SCHEMA)
+    def solve(self, messages: DataFrame, solver: Solver) -> DataFrame:
+        """The replies to all messages.
+
+        The shards of a cohort do not see all questions about their keys. So with several cohorts they merge what
+        they have and ask shards of the whole corpus in turn, for which a question must hold its `key`.
+        """
+        shards = messages.groupBy("shard")
+        if self.cohorts == 1:
+            return shards.applyInArrow(lambda received: self.reply(received, solver.solve), MESSAGE_SCHEMA)
+        whole = replace(self, shards=self.shards * self.cohorts, cohorts=1)
+
+        def forward(received: pa.Table) -> pa.Table:
+            merged = solver.merge(self.questions(received)[0])[0]
+            return whole.ask(received["shard"][0].as_py(), merged["key"], merged)
+
+        def hand_back(received: pa.Table, inbox: pa.Table) -> pa.Table:
+            def from_merged(questions: np.ndarray) -> np.ndarray:
+                merged, places = solver.merge(questions)
+                return solver.pass_on(whole.answers(inbox, merged["key"])[places], merged[places], questions)
+
+            return self.reply(received, from_merged)
+
+        solved = whole.solve(shards.applyInArrow(forward, MESSAGE_SCHEMA), solver)
+        return shards.cogroup(solved.groupBy("block")).applyInArrow(hand_back, MESSAGE_SCHEMA)
 
-    def answers(self, block: Block, keys: np.ndarray) -> np.ndarray:
-        """The answer for each of the `keys` that the block asked about, given in the same order."""
-        replies = block.inbox.filter(pc.equal(block.inbox["topic"], self.name)).sort_by("shard")
+    def answers(self, inbox: pa.Table, keys: np.ndarray) -> np.ndarray:
+        """The answer for each of the `keys` that a block asked about, given in the same order."""
+        replies = inbox.filter(pc.equal(inbox["topic"], self.name)).sort_by("shard")
         answers = np.empty(len(keys), self.answer)
         answers[self._mailing_order(keys)] = np.frombuffer(Texts.from_arrow(replies["body"]).data, self.answer)
         return answers

@@ -90,7 +90,7 @@ def _look_up(blocks: BlockStore, topic: Topic, keys: KeyReader, values: Callable
 
     def ask(block: Block) -> pa.Table:
         own = np.unique(keys(block.texts)[0], return_counts=True)[0]
-        return topic.ask(block, own, own)
+        return topic.ask(block.number, own, own)
 
     def answer(messages: pa.Table, table: pa.Table) -> pa.Table:
         by_key = table.sort_by("key")["value"].to_numpy()
@@ -129,7 +129,7 @@ def score_documents(
         for topic, read_keys, summarise in readers:
             keys, offsets = read_keys(block.texts)
             own, places = distinct(keys)
-            columns |= summarise(topic.answers(block, own)[places], offsets)
+            columns |= summarise(topic.answers(block.inbox, own)[places], offsets)
         return columns
 
     return blocks.receive(replies, score, ", ".join(["doc_id bigint", *(model.schema for model in models)]))

@@ -33,7 +33,7 @@ from tallyhouse.llm.arrays import (
     span_lists,
     sums,
 )
-from tallyhouse.llm.blocks import BLOCK_BYTES, MESSAGE_SCHEMA, Block, BlockStore, Topic
+from tallyhouse.llm.blocks import BLOCK_BYTES, MESSAGE_SCHEMA, Block, BlockStore, Solver, Topic
 from tallyhouse.llm.suffix_array import SuffixSorter
 from tallyhouse.llm.texts import Texts, unused_name
 from tallyhouse.scratch import materialize
@@ -41,11 +41,13 @@ from tallyhouse.scratch import materialize
 # The most windows in a piece, so that a 32-bit mask can say which of them are repeats.
 PIECE_WINDOWS = 32
 
+# The blocks that one shard hears from. A larger corpus pays a second exchange, between cohorts of this size.
+COHORT_BLOCKS = 16_384
+
 # How many windows are hashed at once; their hashes stay in the processor's cache.
 _HASHED_WINDOWS = 1 << 14
 
 _SINGLE, _REPEATED, _CROWDED = range(3)
-_ANCHOR_COUNT = np.dtype([("fingerprint", "<u4"), ("count", "u1")])
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ class _Shipment:
     def __init__(self, block: Block, length: int, anchor_topic: Topic):
         pieces = _anchored_pieces(block, length)
         anchors, places = distinct(pieces.keys)
-        verdicts = anchor_topic.answers(block, anchors)[places]
+        verdicts = anchor_topic.answers(block.inbox, anchors)[places]
         self._pieces, crowded = pieces[verdicts != _SINGLE], verdicts[verdicts != _SINGLE] == _CROWDED
         chosen, self._piece_places = _first_copies(_contents(block.texts, self._pieces, length), self._pieces.doc_ids)
         self._distinct, crowded = self._pieces[chosen], crowded[chosen]
@@ -170,6 +172,18 @@ class _Shipment:
         return marked(masks & ~(masks << 1)), marked(masks & ~(masks >> 1))
 
 
+def _anchor_counter(crowd: int) -> Solver:
+    def merge(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, places = distinct(questions["key"])
+        return np.rec.fromarrays([keys, np.bincount(places, questions["count"])], names="key, count"), places
+
+    def judge(questions: np.ndarray) -> np.ndarray:
+        merged, places = merge(questions)
+        return np.select([merged["count"] == 1, merged["count"] < crowd], [_SINGLE, _REPEATED], _CROWDED)[places]
+
+    return Solver(judge, merge, lambda verdicts, *_: verdicts)
+
+
 def _mark_repeats(questions: np.ndarray, length: int) -> np.ndarray:
     """For each piece in a shard, the mask of its windows that a document with a smaller id also has."""
     chosen, places = _first_copies(questions["contents"], questions["doc_id"])
@@ -192,6 +206,18 @@ def _mark_repeats(questions: np.ndarray, length: int) -> np.ndarray:
     return masks
 
 
+def _repeat_marker(length: int) -> Solver:
+    def merge(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen, places = _first_copies(questions["contents"], questions["doc_id"])
+        return questions[chosen], places
+
+    def pass_on(masks: np.ndarray, firsts: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        every_window = (1 << copies["contents"][:, -1].astype(np.int64)) - 1
+        return np.where(copies["doc_id"] > firsts["doc_id"], every_window, masks)
+
+    return Solver(lambda questions: _mark_repeats(questions, length), merge, pass_on)
+
+
 def _cut_out(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> dict:
     """Merge ordered spans of a block and remove them from its texts."""
     starts, ends, text = merge_spans(starts, ends, np.searchsorted(texts.offsets, starts, "right") - 1)
@@ -218,6 +244,7 @@ def find_repeated_passages(
     length: int = 50,
     whole_characters: bool = False,
     block_bytes: int = BLOCK_BYTES,
+    cohort_blocks: int = COHORT_BLOCKS,
     crowd: int = 4096,
 ) -> DataFrame:
     """Split each text at the strings of `length` UTF-8 bytes that a document with a smaller id also holds.
@@ -225,7 +252,7 @@ def find_repeated_passages(
     In place of `text` come the `spans`, the longest runs of bytes that such strings cover, with their ends
     excluded, and the remaining `kept_bytes`. With `whole_characters`, spans take in the characters that they
     touch. Strings never cross documents, and are judged on the input, not on what is left. An anchor counts
-    as crowded from `crowd` pieces; that and `block_bytes` bound a task's memory and change no result.
+    as crowded from `crowd` pieces. The last three arguments bound a task's memory and change no result.
 
     A null text has no spans and keeps null; a text shorter than `length` stays whole, and a very long one is a
     block of its own. Repeats within a document, or among rows that share an id, are not removed. A row without
@@ -243,38 +270,37 @@ def find_repeated_passages(
         F.struct(*(name for name in by_position.columns if name != place_of["text"])).alias("others"),
     )
     blocks = BlockStore(rows, block_bytes)
-    piece = np.dtype([("doc_id", "<i8"), ("contents", "u1", length + PIECE_WINDOWS)])
-    anchor_topic = Topic("anchors", blocks.shards(4 * block_bytes), _ANCHOR_COUNT, np.dtype("u1"))
-    piece_topic = Topic("pieces", blocks.shards(block_bytes), piece, np.dtype("<u4"), compressed=True)
+    cohorts = blocks.size // (cohort_blocks * block_bytes) + 1
+    # Half an anchor tells it from the others in its shard, but not once it must travel on.
+    anchor = np.dtype({"names": ["key", "count"], "formats": ["<u4", "u1"] if cohorts == 1 else ["<i8", "<u4"]})
+    piece = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("contents", "u1", length + PIECE_WINDOWS)])
+    anchor_topic = Topic("anchors", blocks.shards(4 * block_bytes * cohorts), anchor, np.dtype("u1"), False, cohorts)
+    piece_topic = Topic("pieces", blocks.shards(block_bytes * cohorts), piece, np.dtype("<u4"), True, cohorts)
 
     def send_anchors(block: Block) -> pa.Table:
         anchors, counts = np.unique(_anchored_pieces(block, length).keys, return_counts=True)
-        questions = np.rec.fromarrays([anchors.astype(np.uint32), np.minimum(counts, 255)], _ANCHOR_COUNT)
-        return anchor_topic.ask(block, anchors, questions)
+        return anchor_topic.ask(block.number, anchors, np.rec.fromarrays([anchors, np.minimum(counts, 255)], anchor))
 
-    def judge_anchors(questions: np.ndarray) -> np.ndarray:
-        places = distinct(questions["fingerprint"])[1]
-        totals = np.bincount(places, questions["count"])[places]
-        return np.select([totals == 1, totals < crowd], [_SINGLE, _REPEATED], _CROWDED)
+    def shipped(block: Block) -> tuple[_Shipment, np.ndarray]:
+        shipment = _Shipment(block, length, anchor_topic)
+        return shipment, shipment.sent.keys % (piece_topic.shards * cohorts)
 
     def send_pieces(block: Block) -> pa.Table:
-        shipment = _Shipment(block, length, anchor_topic)
-        questions = np.empty(len(shipment.contents), piece)
-        questions["doc_id"], questions["contents"] = shipment.sent.doc_ids, shipment.contents
-        return piece_topic.ask(block, shipment.sent.keys, questions)
+        shipment, keys = shipped(block)
+        questions = np.rec.fromarrays([keys, shipment.sent.doc_ids, shipment.contents], piece)
+        return piece_topic.ask(block.number, keys, questions)
 
     def cut(block: Block) -> dict:
-        shipment = _Shipment(block, length, anchor_topic)
-        starts, last_starts = shipment.repeated_windows(piece_topic.answers(block, shipment.sent.keys))
+        shipment, keys = shipped(block)
+        starts, last_starts = shipment.repeated_windows(piece_topic.answers(block.inbox, keys))
         spans = starts, last_starts + length
         if whole_characters:
             spans = _to_whole_characters(block.texts, *spans)
         missing = block.rows.field("text").is_null()
         return {"others": block.rows.field("others"), "missing": missing, **_cut_out(block.texts, *spans)}
 
-    verdicts = materialize(anchor_topic.solve_by_shard(blocks.send(send_anchors), judge_anchors))
-    pieces = blocks.receive(verdicts, send_pieces, MESSAGE_SCHEMA)
-    masks = piece_topic.solve_by_shard(pieces, lambda questions: _mark_repeats(questions, length))
+    verdicts = materialize(anchor_topic.solve(blocks.send(send_anchors), _anchor_counter(crowd)))
+    masks = piece_topic.solve(blocks.receive(verdicts, send_pieces, MESSAGE_SCHEMA), _repeat_marker(length))
     schema = StructType.fromDDL("missing boolean, spans array<struct<start: bigint, end: bigint>>, kept_bytes binary")
     schema = StructType([rows.schema["others"], *schema]).toNullable()
     found = blocks.receive(verdicts.unionByName(masks), cut, schema)

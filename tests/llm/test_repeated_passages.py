@@ -12,6 +12,7 @@ from tallyhouse.llm.repeated_passages import find_repeated_passages
 from tallyhouse.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.support import CLASHING_COLUMNS, frame, prose
 from tests.support.compare import assert_same_rows
+from tests.test_recovery import collect_across_a_loss
 
 
 def brute_force(rows, length=50) -> list[tuple]:
@@ -70,10 +71,11 @@ def test_odd_rows_match_brute_force_and_keep_their_columns(odd_docs, odd_rows):
     assert carried == {name: name for name in CLASHING_COLUMNS if name not in ("spans", "kept_bytes")}
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(50, 3), (9, 5), (120, 10_000)])
-def test_small_blocks_and_crowded_anchors_change_nothing(large, odd_rows, length, crowd):
-    found = find_repeated_passages(frame(large, odd_rows), length, block_bytes=8000, crowd=crowd)
-    assert_same_rows(outcome(found), brute_force(odd_rows, length))
+@pytest.mark.parametrize(("length", "cohort_blocks", "crowd"), [(50, 5, 3), (9, 1000, 5), (120, 8, 10_000)])
+def test_small_limits_and_lost_shuffle_files_change_nothing(large, odd_rows, length, cohort_blocks, crowd):
+    limits = {"block_bytes": 4000, "cohort_blocks": cohort_blocks, "crowd": crowd}
+    found = find_repeated_passages(frame(large, odd_rows), length, **limits)
+    assert_same_rows(collect_across_a_loss(outcome(found)), brute_force(odd_rows, length))
 
 
 def test_cuts_can_take_whole_characters(spark):
