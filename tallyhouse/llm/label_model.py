@@ -1,7 +1,7 @@
 """A generative model of noisy voters, which turns their votes into the probability of a hidden label.
 
-Each voter fires or stays silent. Given the label, it depends on at most one other voter, along the tree that
-carries the most information between them (Chow and Liu, 1968), so voters that repeat each other do not count
+Each voter fires or stays silent. Given the label, it depends on at most one other voter, along the tree of
+their strongest correlations (after Chow and Liu, 1968), so voters that repeat each other do not count
 twice. Expectation maximisation estimates the tree, the firing rates and the share of label 1 from how often each
 pattern of votes occurs, as in data programming (Ratner et al., 2016). Known labels help but are not needed.
 """
@@ -12,6 +12,10 @@ import numpy as np
 
 from tallyhouse.llm.training import sigmoid
 
+# The correlation from which voters are linked, in the first iteration and in the last. Linking them all, or too
+# early, would explain their agreement without any label.
+LEAST_CORRELATIONS = (0.9, 0.3)
+
 # What is believed before any votes, as pseudo-counts by label, parent's vote and own vote: voters fire on 1.
 _PRIOR_COUNTS = np.array([[[1, 0.001], [0.1, 0.1]], [[0.5, 0.5], [0.1, 0.1]]])
 
@@ -38,17 +42,17 @@ class LabelModel:
         return sigmoid(np.log(self.share / (1 - self.share)) + likelihood[:, 1] - likelihood[:, 0])
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """The parent of each node in a maximum spanning tree, by Prim's method."""
+def _strongest_forest(strengths: np.ndarray, least: float) -> np.ndarray:
+    """The parent of each node in a maximum spanning tree, by Prim's method, without the links below `least`."""
     parents, reached = np.full(len(strengths), -1), np.arange(len(strengths)) == 0
     while not reached.all():
         crossing = np.where(reached[:, None] & ~reached, strengths, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], reached[child] = parent, True
+        parents[child], reached[child] = parent if crossing.max() >= least else -1, True
     return parents
 
 
-def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _most_likely(votes: np.ndarray, weights: np.ndarray, least_correlation: float) -> LabelModel:
     """The model that best explains patterns of votes, given the weight of each under label 0 and label 1."""
     voters = np.arange(votes.shape[1])
     outcomes = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * len(voters)).astype(float)
@@ -56,19 +60,20 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     # Counts by one voter, another voter, the label, the one's vote and the other's vote.
     joint = pairs.reshape(2, len(voters), 2, len(voters), 2).transpose(1, 3, 0, 2, 4) + 1e-9
     independent = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True) / joint.sum((3, 4), keepdims=True)
-    parents = _strongest_tree((joint * np.log(joint / independent)).sum(axis=(2, 3, 4)))
+    covariance = (joint - independent)[..., 1, 1].sum(axis=2)
+    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-6))
+    correlations = covariance / np.outer(spread, spread)
+    parents = _strongest_forest(correlations, least_correlation)
 
     alone = joint[voters, voters].sum(axis=2)
     given_parent = np.where((parents < 0)[:, None, None, None], alone[:, :, None], joint[parents, voters])
     counts = given_parent + _PRIOR_COUNTS
-    covariance = (joint - independent)[..., 1, 1].sum(axis=2)
-    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-6))
     return LabelModel(
         share=(weights[1].sum() + 1) / (weights.sum() + 10),
         parents=parents,
         rates=counts[..., 1] / counts.sum(axis=3),
         accuracies=alone[:, 1, 1] / alone[:, :, 1].sum(axis=1),
-        correlations=covariance / np.outer(spread, spread),
+        correlations=correlations,
     )
 
 
@@ -82,8 +87,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, i
     damping = min(1, counts[known].sum() / max(counts[~known].sum(), 1)) or 1
     weights = np.where(known, 1, damping) * counts
     belief = 1 - 0.5 ** votes.sum(axis=1)
-    for _ in range(iterations):
+    for least_correlation in np.linspace(*LEAST_CORRELATIONS, iterations):
         belief = np.where(known, labels, belief)
-        model = _most_likely(votes, np.array([1 - belief, belief]) * weights)
+        model = _most_likely(votes, np.array([1 - belief, belief]) * weights, least_correlation)
         belief = model.posterior(votes)
     return model
