@@ -9,9 +9,10 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingle_sets AS (
-    SELECT row_id, doc_id, list_distinct(
-        [array_to_string(words[first:first + 2], ' ') FOR first IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0]
-    ) AS shingles
+    SELECT row_id, doc_id, list_distinct([
+        array_to_string(words[first:first + 2], ' ')
+        FOR first IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0
+    ]) AS shingles
     FROM texts
 ),
 members AS (
@@ -31,6 +32,7 @@ reachable AS (
 SELECT
     doc_id,
     len(shingles) AS n_shingles,
-    coalesce((SELECT min(partner) FROM reachable WHERE doc_id = shingle_sets.doc_id), doc_id) AS component_id,
+    coalesce(smallest, doc_id) AS component_id,
     doc_id IS NOT DISTINCT FROM component_id AS kept
 FROM shingle_sets
+LEFT JOIN (SELECT doc_id, min(partner) AS smallest FROM reachable GROUP BY doc_id) USING (doc_id)
