@@ -111,8 +111,7 @@ def lookup(
 
 def _bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """The rows that pass a Bloom filter of `keys`, kept as a table of 64-bit words. A key sets four bits of one."""
-    types = dict(rows.dtypes)
-    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys.columns)})"
+    hashed = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod(shiftright({hashed}, 24), {words})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
     bits = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({mask})"))
@@ -128,6 +127,7 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(keys):
         return rows.where(F.struct(*keys.columns).isin(F.broadcast(keys)))
+    keys = keys.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns})
     words = keys.count() // BLOOM_KEYS_PER_WORD + 1
     if words <= MOST_BLOOM_WORDS:
         return _bloom_filtered(rows, keys, words)

@@ -48,7 +48,8 @@ def retract_loads(run: Run, staging: DataFrame, first_day: date, last_day: date)
     if run.has_logged(RETRACTION_STEP):
         return
     refuse_unfinished_runs(run)
-    warehouse, is_withdrawn = run.warehouse, F.to_date("imported_at").between(first_day, last_day)
+    warehouse = run.warehouse
+    is_withdrawn = F.expr(f"to_date(imported_at) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     if not run.has_loaded(RETRACTED_TABLE):
         sources = staging.where(is_withdrawn).select(*named(source_staging_id="staging_id"))
         lines = lookup(warehouse.read(CLEANED_TABLE), sources, ["source_staging_id"], "left_semi")
