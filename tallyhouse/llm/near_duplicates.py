@@ -7,11 +7,12 @@
 3. A group is compared in bands of bounded size, each with the group's most typical member. `connect_similar`
    filters by the union-sketch estimate, verifies by exact Jaccard similarity and returns a link per member.
 4. In a group of several bands, the members that this did not connect to the typical one meet all the others,
-   band by band. So a mass of near copies takes linear work, and still no link is lost.
+   band by band, so no link is lost. Only for those members does the work grow with the square of the group.
 """
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ def _hashed(docs: DataFrame, shingle_words: int, retained: int | None) -> DataFr
     return map_texts(docs, describe, "doc_id bigint, n_shingles bigint, digest binary, hashes array<bigint>")
 
 
-def _group_members(classes: DataFrame, similarity: Similarity) -> DataFrame:
+def _group_members(classes: DataFrame, similarity: Similarity, band_shingles: int) -> DataFrame:
     """Each class with the `leader` of every group that it must join, its `weight` and how `typical` it is."""
     postings = classes.select("class_id", F.explode("hashes").alias("value"))
     lists = postings.groupBy("value").agg(*named(length="count(*)", leader="min(class_id)")).where("length > 1")
@@ -61,11 +62,9 @@ def _group_members(classes: DataFrame, similarity: Similarity) -> DataFrame:
     # A partner is in at least `needed` of a sketch's lists, so in one that is not among the last `needed` - 1.
     needed = f"least({similarity.least_overlap()}, ({similarity.percent} * n_shingles + 99) div 100)"
     shortest = f"slice(lists.leader, 1, int(greatest(size(lists) - {needed} + 1, 0)))"
+    weight = f"least(greatest(n_shingles, {_LIGHTEST_SET}), {band_shingles})"
     return overlaps.join(classes.drop("hashes"), "class_id").select(
-        "doc_id",
-        "digest",
-        "typical",
-        *named(weight=f"greatest(n_shingles, {_LIGHTEST_SET})", leader=f"explode(array_distinct({shortest}))"),
+        "doc_id", "digest", "typical", *named(weight=weight, leader=f"explode(array_distinct({shortest}))")
     )
 
 
@@ -84,7 +83,7 @@ def _compare(members: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
             was_settled, tile = rows.field("settled").to_numpy(zero_copy_only=False), owners(tiles)
             # Settled members come first in their tile, and start with its first label.
             labels = np.where(was_settled, tiles[tile], np.arange(len(rows)))
-            for first, end in zip(tiles[:-1], tiles[1:], strict=True):
+            for first, end in pairwise(tiles):
                 own = offsets[first : end + 1]
                 held = values[own[0] : own[-1]], own - own[0]
                 labels[first:end] = connect_similar(*held, labels[first:end], similarity, least_overlap)
@@ -127,7 +126,7 @@ def _remaining_tiles(outcomes: DataFrame, band_shingles: int) -> DataFrame:
 
 def _links(docs: DataFrame, classes: DataFrame, similarity: Similarity, band_shingles: int) -> DataFrame:
     """Pairs of `doc_id` and `partner` that connect the same classes as all near-duplicate pairs would."""
-    joined = materialize(_group_members(classes, similarity))
+    joined = materialize(_group_members(classes, similarity, band_shingles))
     groups = joined.groupBy("leader").agg(
         *named(
             size="count(*)", bands=f"ceil(sum(weight) / {band_shingles})", pivot="max(struct(typical, digest)).digest"
