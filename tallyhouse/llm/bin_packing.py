@@ -24,7 +24,7 @@ _PACKED_SCHEMA = """
 
 @dataclass(frozen=True)
 class Packing:
-    """Where everything went, and for each `round` and `partition` its `bins`, their lower `bound` and the `gap`."""
+    """Where everything went, and per `exchange` and `partition` the `bins`, their lower `bound` and the `gap`."""
 
     placements: DataFrame
     certificates: DataFrame
@@ -108,7 +108,7 @@ def pack_items(items: DataFrame, capacity: int, partition_items: int = 25_000, e
         partitions = max(1, math.ceil(moving.count() / partition_items))
         dealt = moving.withColumn("partition", F.pmod(F.xxhash64("bin", F.lit(exchange)), F.lit(partitions)))
         packed = materialize(dealt.groupBy("partition").applyInArrow(lambda it: _repack(it, capacity), _PACKED_SCHEMA))
-        certificates.append(packed.select(F.lit(exchange).alias("round"), "partition", "bins", "bound").distinct())
+        certificates.append(packed.select(*named(exchange=F.lit(exchange)), "partition", "bins", "bound").distinct())
         if partitions == 1 or exchange == exchanges:
             settled.append(packed)
             break

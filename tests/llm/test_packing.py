@@ -58,7 +58,7 @@ def test_exchanges_between_uncertified_partitions_save_bins(spark):
         assert len(placed) == 1500
         totals.append(count_valid_bins(placed, 100))
     certificates = packing.certificates.collect()
-    assert totals[1] < totals[0] == sum(row.bins for row in certificates if row.round == 0)
+    assert totals[1] < totals[0] == sum(row.bins for row in certificates if row.exchange == 0)
     assert min(row.gap for row in certificates) == 0 < max(row.gap for row in certificates)
 
 
