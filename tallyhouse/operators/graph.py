@@ -39,14 +39,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("node", "partner"))
     merges = [materialize(nodes.select("node", *named(target="node")))]
+    # The many small jobs that follow get as many tasks as the graph needs, not as many as the job that made it had.
+    tasks = task_count(links.sparkSession, links.count() + merges[0].count(), MIN_TASK_LINKS, MAX_TASK_LINKS)
+    links, merges[0] = links.coalesce(tasks), merges[0].coalesce(tasks)
     while not links.isEmpty():
         seed = (len(merges) - 1) // STEPS_PER_HASH
         own, other = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS target)" for end in ("node", "partner"))
         merge = materialize(links.groupBy("node").agg(*named(target=f"least({own}, min({other})).target")))
         ends = [LookupTable(merge, ["node"]), LookupTable(merge.toDF("partner", "partner_target"), ["partner"])]
         contracted = lookup_all(links, ends).select(*named(node="target", partner="partner_target"))
-        links = materialize(contracted.where("node != partner").distinct())
-        merges.append(merge)
+        links = materialize(contracted.where("node != partner").distinct()).coalesce(tasks)
+        merges.append(merge.coalesce(tasks))
 
     # Following the merges from the last and smallest back to the first keeps most of these joins small.
     roots = merges.pop()
