@@ -29,5 +29,5 @@ def with_shared_relations(statement: str) -> str:
 
 def plain_sql(query: Callable) -> str | None:
     """The self-contained statement of a query, or None if SQL cannot state its result."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return with_shared_relations(statement.read_text(encoding="utf-8")) if statement.is_file() else None
