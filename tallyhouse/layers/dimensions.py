@@ -75,14 +75,17 @@ class TextDimension:
         numbered = number_rows(members, self.key, [comparable != UNKNOWN, comparable], start=UNKNOWN_KEY)
         return numbered.select(self.key, *members.columns)
 
+    def listings(self, dimension: DataFrame) -> DataFrame:
+        """The comparable `member_value` and the key of every row of a stored dimension that has both."""
+        return dimension.select(match_key(self.member_column).alias("member_value"), self.key).dropna()
+
     def keys_by_value(self, dimension: DataFrame) -> DataFrame:
         """One `member_value` per comparable text in a stored dimension, with its lowest key."""
-        values = dimension.select(match_key(self.member_column).alias("member_value"), self.key)
-        return values.dropna().groupBy("member_value").agg(F.min(self.key).alias(self.key))
+        return self.listings(dimension).groupBy("member_value").agg(F.min(self.key).alias(self.key))
 
     def surplus_keys(self, dimension: DataFrame) -> DataFrame:
         """Each key under which a stored dimension lists a member again, with the member's lowest as `kept_key`."""
-        values = dimension.select(match_key(self.member_column).alias("member_value"), self.key).dropna()
+        values = self.listings(dimension)
         members = values.groupBy("member_value").agg(*named(kept_key=f"min({self.key})", listings="count(*)"))
         repeats = lookup(values, members.where("listings > 1"), ["member_value"], "inner")
         return materialize(repeats.where(f"{self.key} != kept_key").select(self.key, "kept_key"))

@@ -8,7 +8,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import match_key, or_unknown
 from tallyhouse.layers.dimensions import DATE_TABLE, PRODUCT, TEXT_DIMENSIONS, UNKNOWN_KEY, Dimensions, TextDimension
 from tallyhouse.operators.frames import conform
-from tallyhouse.operators.joins import LookupTable, lookup_all
+from tallyhouse.operators.joins import LookupTable, fits_broadcast, lookup_all
 from tallyhouse.schemas import FACT_SCHEMA
 from tallyhouse.session import in_parallel
 
@@ -27,12 +27,17 @@ def checked_value(dimension: TextDimension) -> Column:
     return F.upper(dimension.line_column) if dimension is PRODUCT else loaded_value(dimension)
 
 
-def _with_keys(lines: DataFrame, dimensions: Dimensions, values: dict[TextDimension, Column]) -> DataFrame:
+def keys_fit_broadcast(dimensions: Dimensions) -> bool:
+    """Whether the dimensions are small enough for lines to find their keys without being shuffled."""
+    return fits_broadcast(*(it.listings(dimensions[it.table]) for it in TEXT_DIMENSIONS))
+
+
+def _with_keys(
+    lines: DataFrame, dimensions: Dimensions, values: dict[TextDimension, Column], unique_members: bool = False
+) -> DataFrame:
     keyed = lines.withColumns({f"_{it.name}": value for it, value in values.items()})
-    tables = [
-        LookupTable(it.keys_by_value(dimensions[it.table]).toDF(f"_{it.name}", it.key), [f"_{it.name}"])
-        for it in values
-    ]
+    keys = TextDimension.listings if unique_members else TextDimension.keys_by_value
+    tables = [LookupTable(keys(it, dimensions[it.table]).toDF(f"_{it.name}", it.key), [f"_{it.name}"]) for it in values]
     found = lookup_all(keyed, tables).drop(*(f"_{it.name}" for it in values))
     return found.withColumn("date_key", date_key("invoice_date"))
 
@@ -42,23 +47,27 @@ def lookup_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     return _with_keys(lines, dimensions, {it: checked_value(it) for it in TEXT_DIMENSIONS})
 
 
-def resolve_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The lines that find all four keys, with those keys. There is no unknown date, so undated lines go."""
-    keyed = _with_keys(lines, dimensions, {it: loaded_value(it) for it in TEXT_DIMENSIONS})
+def resolve_keys(lines: DataFrame, dimensions: Dimensions, *, unique_members: bool = False) -> DataFrame:
+    """The lines that find all four keys, with those keys. There is no unknown date, so undated lines go.
+
+    A member that is listed twice gives its lowest key. Dimensions known to have `unique_members` skip that search.
+    """
+    keyed = _with_keys(lines, dimensions, {it: loaded_value(it) for it in TEXT_DIMENSIONS}, unique_members)
     # The date dimension has at most one row per calendar day.
     days = F.broadcast(dimensions[DATE_TABLE].select("date_key"))
     return keyed.dropna(subset=[it.key for it in TEXT_DIMENSIONS]).join(days, "date_key", "left_semi")
 
 
-def build_fact_sales(analytics: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact rows of stored or materialized analytics lines, whatever their status."""
+def build_fact_sales(analytics: DataFrame, dimensions: Dimensions, *, unique_members: bool = False) -> DataFrame:
+    """The fact rows of stored or materialized analytics lines, whatever their status. See `resolve_keys`."""
     lineage = named(
         sales_key="analytics_id",
         source_analytics_id="analytics_id",
         invoice_datetime="invoice_date",
         created_at="current_timestamp()",
     )
-    return conform(resolve_keys(analytics.drop("created_at"), dimensions).select("*", *lineage), FACT_SCHEMA)
+    keyed = resolve_keys(analytics.drop("created_at"), dimensions, unique_members=unique_members)
+    return conform(keyed.select("*", *lineage), FACT_SCHEMA)
 
 
 def with_members(fact: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -49,9 +49,9 @@ def _fit_broadcasts(*tables: DataFrame) -> list[bool]:
     return [False] * len(tables) if limit < 0 else [size <= limit for size in sizes_in_bytes(*tables)]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure `table` against `spark.sql.autoBroadcastJoinThreshold`. This reads it once."""
-    return _fit_broadcasts(table)[0]
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether every table measures no more than `spark.sql.autoBroadcastJoinThreshold`. This reads each once."""
+    return all(_fit_broadcasts(*tables))
 
 
 def equi_join(

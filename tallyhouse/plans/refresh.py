@@ -19,7 +19,7 @@ from tallyhouse.layers.dimensions import (
     dimensions_from,
     member_counts,
 )
-from tallyhouse.layers.fact import build_fact_sales
+from tallyhouse.layers.fact import build_fact_sales, keys_fit_broadcast
 from tallyhouse.operators.frames import row_count, side_by_side, stack
 from tallyhouse.plans.layout import keeps_every_row, replace_layer
 from tallyhouse.plans.run import Check, Run
@@ -54,6 +54,10 @@ CONSTRAINT_CHECK = "constraints hold"
 REVENUE_CHECK = "revenue by status"
 DESCRIPTION_CHECK = "description conflicts"
 
+# The checks whose row counts go into the audit log.
+_COVERAGE_CHECK = "rows and indicators are complete"
+_FACT_COUNT_CHECK = "every line became a fact"
+
 STAGES = ("cleaned", "analytics", "dimensions", "fact")
 
 
@@ -79,23 +83,17 @@ def _totals(analytics: DataFrame) -> DataFrame:
     return materialize(checks.layer_totals(analytics)).coalesce(1)
 
 
-def _size(totals: DataFrame) -> int:
-    return totals.agg(F.sum("total_rows")).first()[0] or 0
-
-
 def load_analytics(run: Run, cleaned: DataFrame) -> DataFrame:
     """Replace the analytics table from the stored cleaned one, making sure of every line and value."""
-    totals = None
 
     def analytics_checks(analytics: DataFrame) -> list[Check]:
-        nonlocal totals
         totals = _totals(analytics)
         counts = totals.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in totals.columns if "_rows" in name}))
         coverage = side_by_side(row_count(cleaned, "cleaned_rows"), counts.drop("incorrect_rows"))
         complete = "total_rows = cleaned_rows AND total_rows = indicated_rows AND total_rows = flagged_rows"
         sums = *named(total_rows="sum(total_rows)"), *money_totals(*MEASURES)
         return [
-            Check("rows and indicators are complete", coverage, complete),
+            Check(_COVERAGE_CHECK, coverage, complete),
             Check("values are quantity times price", counts.select("incorrect_rows"), "incorrect_rows = 0"),
             Check(REVENUE_CHECK, totals.groupBy("transaction_status").agg(*sums), blocking=False),
         ]
@@ -103,8 +101,8 @@ def load_analytics(run: Run, cleaned: DataFrame) -> DataFrame:
     if not run.has_loaded(ANALYTICS_TABLE):
         clustered = MONTH_COLUMN in cleaned.columns
         replace_layer(run, ANALYTICS_TABLE, build_analytics(cleaned), analytics_checks, clustered=clustered)
-    analytics = run.warehouse.read(ANALYTICS_TABLE)
-    run.log(ANALYTICS_STEP, cleaned, analytics if totals is None else _size(totals))
+    analytics, counted = run.warehouse.read(ANALYTICS_TABLE), run.figures(_COVERAGE_CHECK)
+    run.log(ANALYTICS_STEP, counted.get("cleaned_rows", cleaned), counted.get("total_rows", analytics))
     return analytics
 
 
@@ -150,29 +148,31 @@ def reconciliation(totals: DataFrame, fact: DataFrame) -> list[Check]:
     counts = compared.select("analytics_rows", "fact_total_rows")
     return [
         Check("dated rows and money are conserved", compared, " AND ".join(f"dated_{it} = fact_{it}" for it in sums)),
-        Check("every line became a fact", counts, "analytics_rows = fact_total_rows", blocking=False),
+        Check(_FACT_COUNT_CHECK, counts, "analytics_rows = fact_total_rows", blocking=False),
     ]
 
 
 def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Replace the fact table, reconcile it with the analytics layer and validate all tables' constraints.
 
-    A difference from the dated lines stops the load. Broken constraints are only reported, so an over-long
-    value is neither cut nor dropped.
+    A difference from the dated lines stops the load, as when a dimension lists a member twice. Broken
+    constraints are only reported, so an over-long value is neither cut nor dropped.
     """
-    warehouse, totals = run.warehouse, None
+    warehouse = run.warehouse
 
     def fact_checks(fact: DataFrame) -> list[Check]:
-        nonlocal totals
         totals = _totals(analytics)
         layers = {table: warehouse.read(table) for table in (CLEANED_TABLE, ANALYTICS_TABLE) if run.has_loaded(table)}
         violations = constraint_violations({**layers, **dimensions, FACT_TABLE: fact}, WAREHOUSE_RULES)
         return [*reconciliation(totals, fact), Check(CONSTRAINT_CHECK, violations, "violations = 0", blocking=False)]
 
     if not run.has_loaded(FACT_TABLE):
-        replace_layer(run, FACT_TABLE, build_fact_sales(analytics, dimensions), fact_checks)
-    fact = warehouse.read(FACT_TABLE)
-    run.log(STAR_STEP, analytics if totals is None else _size(totals), fact)
+        rows = build_fact_sales(analytics, dimensions, unique_members=True)
+        # Where every dimension is broadcast the lines stay in their months, and need no shuffle at all.
+        clustered = MONTH_COLUMN in analytics.columns and keys_fit_broadcast(dimensions)
+        replace_layer(run, FACT_TABLE, rows, fact_checks, clustered=clustered)
+    fact, counted = warehouse.read(FACT_TABLE), run.figures(_FACT_COUNT_CHECK)
+    run.log(STAR_STEP, counted.get("analytics_rows", analytics), counted.get("fact_total_rows", fact))
     return fact
 
 
@@ -214,7 +214,8 @@ def store_star(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Store the cleaned layer and the star without audit rows, as a quick working copy; return the facts."""
     run = Run(warehouse)
     analytics = build_analytics(replace_layer(run, CLEANED_TABLE, build_cleaned(staging)))
-    fact, dated = build_fact_sales(analytics, load_dimensions(run, analytics)), analytics.dropna(subset="invoice_date")
+    fact = build_fact_sales(analytics, load_dimensions(run, analytics), unique_members=True)
+    dated = analytics.dropna(subset="invoice_date")
     return replace_layer(run, FACT_TABLE, fact, lambda stored: [keeps_every_row(dated, stored)])
 
 

@@ -1,5 +1,6 @@
 """One run of a job against a warehouse: its checks, its audit rows and what it has already finished."""
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -43,6 +44,7 @@ class Run:
 
     warehouse: Warehouse
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    _figures: dict[str, dict] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def start(cls, warehouse: Warehouse, run_id: str | None = None) -> "Run":
@@ -88,6 +90,11 @@ class Run:
             logger.log(level, "%s %s: %s %s", verdict, table, row.check_name, row.findings)
         if failures := [row for row in results if row.blocking and not row.passed]:
             raise CheckFailed("; ".join(f"{table}: {row.check_name} {row.findings}" for row in failures))
+        self._figures.update({row.check_name: json.loads(row.findings) for row in results})
+
+    def figures(self, check_name: str) -> dict:
+        """What a check of one row found, by column. Empty if an earlier attempt ran it, or none."""
+        return self._figures.get(check_name, {})
 
     def verifier(self, table: str, checks: Checks) -> Verifier:
         """A `verify` option for a warehouse write that applies `checks` to the stored rows."""
