@@ -9,8 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analysis.lines import sales_lines
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.dimensions import PRODUCT
+from tallyhouse.models.tuning import SEARCHES, tune
 from tallyhouse.operators.frames import preview
 from tallyhouse.plans import backfill, chain, comparison, incremental, ingest, layout, publish, refresh, retraction
 from tallyhouse.plans.run import CheckFailed, Run
@@ -151,6 +153,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     drain(STREAMS[args.job](Warehouse(spark, args.warehouse), args.landing))
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Try a model's settings on the period before its holdout, and list them with the best first."""
+    search = SEARCHES[args.model]
+    trials = tune(sales_lines(Warehouse(spark, args.warehouse).read(CLEANED_TABLE)), search)
+    columns = ", ".join([*(f"{name} string" for name in search.candidates), f"{search.score} double"])
+    return spark.createDataFrame([(*map(str, it.settings.values()), float(it.score)) for it in trials], columns)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -196,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     command("describe", _describe, "warehouse", "table")
     command("preview", _preview, "warehouse", "table")
     command("stream", _stream, "warehouse", "landing").add_argument("job", choices=STREAMS)
+    command("tune", _tune, "warehouse").add_argument("model", choices=SEARCHES)
     command("query", _query, "data_dir").add_argument("name", choices=all_queries(), metavar="name")
     return parser
 

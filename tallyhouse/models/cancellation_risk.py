@@ -15,11 +15,8 @@ _FOLDS = 5
 _HOLDOUT_FOLD = -1
 _IS_TRAINING = f"fold != {_HOLDOUT_FOLD}"
 
-# Cancellations added to both the observed and the expected, so that a short record says little.
-_PRIOR_CANCELLATIONS = 2
 
-
-def _track_record(sales: DataFrame, key: str, base_rate: float) -> LookupTable:
+def _track_record(sales: DataFrame, key: str, base_rate: float, prior: int) -> LookupTable:
     """Per `key` and fold, the log of observed over expected cancellations in the other training folds.
 
     Leaving out a line's own fold keeps its outcome from leaking into its features.
@@ -28,15 +25,18 @@ def _track_record(sales: DataFrame, key: str, base_rate: float) -> LookupTable:
         *named(sold=f"count_if({_IS_TRAINING})", lost=f"count_if({_IS_TRAINING} AND was_cancelled)")
     )
     observed, sold = (f"(sum({name}) OVER (PARTITION BY {key}) - {name})" for name in ("lost", "sold"))
-    risk = f"ln(({observed} + {_PRIOR_CANCELLATIONS}) / ({sold} * double({base_rate}) + {_PRIOR_CANCELLATIONS}))"
+    risk = f"ln(({observed} + {prior}) / ({sold} * double({base_rate}) + {prior}))"
     return LookupTable(materialize(folds.select(key, "fold", *named(**{f"{key}_risk": risk}))), [key, "fold"])
 
 
-def cancellation_risk_model(lines: DataFrame, horizon_days: int = 30, holdout_days: int = 90) -> Evaluated:
+def cancellation_risk_model(
+    lines: DataFrame, horizon_days: int = 30, holdout_days: int = 90, prior: int = 2, penalty: float = 1e-4
+) -> Evaluated:
     """Each holdout sale's `probability` of being cancelled within `horizon_days`, beside whether it was.
 
     The holdout is the latest `holdout_days` of sales whose horizon has passed. Training sales are a further
-    horizon older, so their outcomes were settled before the holdout began.
+    horizon older, so their outcomes were settled before the holdout began. `prior` cancellations are added to both
+    the observed and the expected, so that a short record says little, and `penalty` shrinks the learned weights.
     """
     known = with_age(lines.where(is_known(*PURCHASE)))
     history_age = horizon_days + holdout_days
@@ -54,10 +54,10 @@ def cancellation_risk_model(lines: DataFrame, horizon_days: int = 30, holdout_da
     sales = materialize(followed.select("*", *named(was_cancelled=outcome)).drop("cancel", "invoice_date"))
 
     base_rate = sales.where(_IS_TRAINING).selectExpr("avg(int(was_cancelled))").first()[0] or 0.0
-    records = in_parallel(lines.sparkSession, lambda key: _track_record(sales, key, base_rate), PURCHASE)
+    records = in_parallel(lines.sparkSession, lambda key: _track_record(sales, key, base_rate, prior), PURCHASE)
     examples = lookup_all(sales, records)
     features = [*own_features, *(f"{key}_risk" for key in PURCHASE)]
-    probability = fit_probability(examples.where(_IS_TRAINING), features, "was_cancelled", penalty=1e-4)
+    probability = fit_probability(examples.where(_IS_TRAINING), features, "was_cancelled", penalty)
     holdout = examples.where(f"NOT {_IS_TRAINING}")
     predictions = materialize(holdout.select("staging_id", "was_cancelled", *named(probability=probability)))
     return Evaluated(predictions, {"area_under_roc": area_under_roc(predictions, "was_cancelled")})

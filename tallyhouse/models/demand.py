@@ -13,18 +13,15 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.models.evaluation import Evaluated
 from tallyhouse.scratch import materialize
 
-# A line counts half as much towards its product's share after this many days.
-HALF_LIFE_DAYS = 112
-
 # The factors tried for turning the raw forecast into the one with the least absolute error.
 _SCALES = [step / 20 for step in range(10, 31)]
 
 
-def _backtest(daily: DataFrame, cutoff_age: int, horizon_days: int) -> DataFrame:
+def _backtest(daily: DataFrame, cutoff_age: int, horizon_days: int, half_life_days: int) -> DataFrame:
     """Each product's `raw_forecast` as of `cutoff_age` days ago, and its units just before and after then."""
     is_history = f"age >= {cutoff_age}"
     is_latest = f"{is_history} AND age < {cutoff_age + horizon_days}"
-    weight = f"sum(if({is_history}, lines * pow(0.5, (age - {cutoff_age}) / {HALF_LIFE_DAYS}), 0))"
+    weight = f"sum(if({is_history}, lines * pow(0.5, (age - {cutoff_age}) / {half_life_days}), 0))"
     lines_per_weight = daily.selectExpr(f"coalesce(try_divide(sum(if({is_latest}, lines, 0)), {weight}), 0)")
     figures = named(
         actual_units=f"sum(if({is_history}, 0, units))",
@@ -42,15 +39,16 @@ def _best_scale(backtest: DataFrame) -> float:
     return min((error or 0, abs(scale - 1), scale) for scale, error in zip(_SCALES, errors, strict=True))[-1]
 
 
-def product_demand_forecast(lines: DataFrame, horizon_days: int = 28) -> Evaluated:
+def product_demand_forecast(lines: DataFrame, horizon_days: int = 28, half_life_days: int = 112) -> Evaluated:
     """Forecast the last `horizon_days` from the days before, with a scale tuned on the horizon before that.
 
-    The scores are its mean absolute error and that of simply repeating the previous horizon's units.
+    A line counts half as much towards its product's share after `half_life_days`. The scores are the forecast's
+    mean absolute error and that of simply repeating the previous horizon's units.
     """
     days = with_age(completed(lines, "stock_code")).groupBy("stock_code", "age")
     daily = materialize(days.agg(*named(lines="count(*)", units="sum(quantity)", log_units="sum(ln(quantity))")))
-    scale = _best_scale(_backtest(daily, 2 * horizon_days, horizon_days))
-    holdout = _backtest(daily, horizon_days, horizon_days)
+    scale = _best_scale(_backtest(daily, 2 * horizon_days, horizon_days, half_life_days))
+    holdout = _backtest(daily, horizon_days, horizon_days, half_life_days)
     forecast = named(forecast_units=f"{scale} * raw_forecast")
     predictions = materialize(holdout.select("stock_code", "actual_units", "previous_units", *forecast))
     scores = named(

@@ -22,15 +22,10 @@ from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.ordered import number_rows, running, running_sum
 from tallyhouse.scratch import materialize
 
-# When two products count as bought together, and how much that weighs against popularity.
-MIN_SHARED_BASKETS = 5
-MIN_JACCARD = Fraction(1, 16)
-AFFINITY_WEIGHT = 0.1
 
-
-def _linked_offers(history: DataFrame, bought: DataFrame) -> DataFrame:
+def _linked_offers(history: DataFrame, bought: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     """For each purchase, its product's partners with the share of that product's baskets that they join."""
-    pairs = pair_counts(invoice_baskets(history), MIN_SHARED_BASKETS, MIN_JACCARD)
+    pairs = pair_counts(invoice_baskets(history), min_shared, min_jaccard)
     # Decimals add up to the same total in any order, which keeps the ranking repeatable.
     affinity = named(affinity="CAST(shared / if(node = item_a, support_a, support_b) AS decimal(8,7))")
     links = both_ways(pairs, "item_a", "item_b", *pairs.columns).select(*named(stock_code="node"), "partner", *affinity)
@@ -54,10 +49,19 @@ def _best(candidates: DataFrame, merit: str, size: int) -> DataFrame:
     return ranked.where(f"position <= {size}")
 
 
-def product_recommendations(lines: DataFrame, size: int = 10, holdout_days: int = 90) -> Evaluated:
+def product_recommendations(
+    lines: DataFrame,
+    size: int = 10,
+    holdout_days: int = 90,
+    min_shared: int = 5,
+    min_jaccard: Fraction = Fraction(1, 16),
+    affinity_weight: float = 0.1,
+) -> Evaluated:
     """The `size` best products that each customer had not bought before the last `holdout_days`.
 
-    The scores count how many of them were bought in those days, beside the same for popularity alone.
+    Two products count as bought together if they share `min_shared` baskets and `min_jaccard` of all that hold
+    either. `affinity_weight` weighs that against popularity. The scores count how many recommended products were
+    bought in the holdout, beside the same for popularity alone.
     """
     sales = with_age(completed(lines, *PURCHASE))
     history = sales.where(f"age >= {holdout_days}")
@@ -66,14 +70,14 @@ def product_recommendations(lines: DataFrame, size: int = 10, holdout_days: int
     buyers = bought.groupBy("stock_code").agg(*named(popularity=f"count(*) / {customer_count}"))
     products = number_rows(buyers, "rank", [F.desc("popularity"), "stock_code"])
 
-    offers = [_linked_offers(history, bought), _popular_offers(bought, products, size)]
+    offers = [_linked_offers(history, bought, min_shared, min_jaccard), _popular_offers(bought, products, size)]
     unbought = materialize(
         stack([*offers, bought.withColumn("is_bought", F.lit(True))])
         .groupBy(*PURCHASE)
         .agg(*named(affinity="sum(affinity)", is_popular="bool_or(is_popular)", is_bought="bool_or(is_bought)"))
         .where("is_bought IS NULL")
     )
-    score = named(score=f"popularity + {AFFINITY_WEIGHT} * coalesce(double(affinity), 0)")
+    score = named(score=f"popularity + {affinity_weight} * coalesce(double(affinity), 0)")
     candidates = lookup(unbought, products, ["stock_code"]).select("*", *score)
     recommended = materialize(_best(candidates, "score", size))
 

@@ -7,34 +7,38 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.models.evaluation import Evaluated, area_under_roc, fit_probability
 from tallyhouse.scratch import materialize
 
-# What is known about a customer, from `elapsed`: the days since each of their purchase days.
+# What is known about a customer, from the days `elapsed` since each purchase day and that day's fading `weight`.
 _FEATURES = {
     "recency": "log1p(min(elapsed))",
     "tenure": "log1p(max(elapsed))",
     "purchase_days": "log1p(count(elapsed))",
-    "recent_activity": "log1p(sum(pow(0.5, elapsed / 90)))",
+    "recent_activity": "log1p(sum(weight))",
     "spending": "log1p(sum(nvl2(elapsed, revenue, 0)))",
 }
 
 
-def _snapshot(purchase_days: DataFrame, cutoff_age: int, horizon_days: int) -> DataFrame:
+def _snapshot(purchase_days: DataFrame, cutoff_age: int, horizon_days: int, half_life_days: int) -> DataFrame:
     """Customers as they looked `cutoff_age` days ago, and whether they bought in the horizon after that."""
     days = purchase_days.where(f"age >= {cutoff_age - horizon_days}").select(
         "*", *named(elapsed=f"if(age >= {cutoff_age}, age - {cutoff_age}, NULL)")
     )
+    days = days.select("*", *named(weight=f"pow(0.5, elapsed / {half_life_days})"))
     customers = days.groupBy("customer_id").agg(*named(**_FEATURES, bought_again="bool_or(elapsed IS NULL)"))
     return customers.where("recency IS NOT NULL")
 
 
-def repeat_purchase_model(lines: DataFrame, horizon_days: int = 90) -> Evaluated:
+def repeat_purchase_model(
+    lines: DataFrame, horizon_days: int = 90, half_life_days: int = 90, penalty: float = 0.001
+) -> Evaluated:
     """Each earlier customer's `probability` of buying in the last `horizon_days`, beside whether they did.
 
     The model learns from the same question asked one horizon earlier, so it never sees the days it predicts.
+    A purchase counts half as recent activity after `half_life_days`, and `penalty` shrinks the learned weights.
     """
     sales = with_age(completed(lines, "customer_id"))
     purchase_days = materialize(sales.groupBy("customer_id", "age").agg(*named(revenue="sum(transaction_value)")))
-    training = _snapshot(purchase_days, 2 * horizon_days, horizon_days)
-    probability = fit_probability(training, list(_FEATURES), "bought_again", penalty=0.01)
-    holdout = _snapshot(purchase_days, horizon_days, horizon_days)
+    training = _snapshot(purchase_days, 2 * horizon_days, horizon_days, half_life_days)
+    probability = fit_probability(training, list(_FEATURES), "bought_again", penalty)
+    holdout = _snapshot(purchase_days, horizon_days, horizon_days, half_life_days)
     predictions = materialize(holdout.select("customer_id", "bought_again", *named(probability=probability)))
     return Evaluated(predictions, {"area_under_roc": area_under_roc(predictions, "bought_again")})

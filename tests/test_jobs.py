@@ -84,11 +84,13 @@ def test_a_second_build_gives_the_same_data_and_three_more_audit_rows(built):
 
 
 def test_a_build_that_dies_writing_facts_shows_the_old_star_and_resumes(spark, built, monkeypatch):
+    def dying_facts(*args, **options):
+        return build_facts(*args, **options).withColumn("quantity", F.raise_error(F.lit("power cut")).cast("int"))
+
     run, staging = Run(built), frame(spark, [Line(1, customer_id="0")])
     build_facts = refresh.build_fact_sales
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="power cut"):
-        failure = F.raise_error(F.lit("power cut")).cast("int")
-        patch.setattr(refresh, "build_fact_sales", lambda *args: build_facts(*args).withColumn("quantity", failure))
+        patch.setattr(refresh, "build_fact_sales", dying_facts)
         refresh.run_stages(run, staging)
     fact, dimensions = refresh.read_star(built)
     assert (fact.count(), dimensions["dim_customer"].count(), built.read("dim_customer").count()) == (17, 4, 2)
@@ -137,6 +139,14 @@ def test_a_spoilt_dimension_stops_the_fact_load(built, monkeypatch, spoil, messa
     assert versions(built)["fact_sales"] == 1
 
 
+def test_a_member_that_is_listed_twice_cannot_double_its_facts(built):
+    _, dimensions = refresh.read_star(built)
+    dimensions["dim_customer"] = dimensions["dim_customer"].union(dimensions["dim_customer"])
+    with pytest.raises(CheckFailed, match="are conserved"):
+        refresh.load_fact(Run(built), built.read("analytics_lines"), dimensions)
+    assert versions(built)["fact_sales"] == 1
+
+
 def test_a_refresh_reports_an_over_long_value_and_keeps_it_whole(spark, warehouse):
     run, long_code = Run(warehouse), "x" * 31
     lines = [Line(1, stock_code=long_code), Line(2, stock_code="y" * 30), Line(3, "C1", long_code.upper(), "Jug", -2)]
@@ -378,6 +388,7 @@ def test_an_upsert_that_moves_a_key_is_refused(built):
         (["loads"], "load_id=000000001"),
         (["changes"], "dim_country"),
         (["adjustments"], "Missing Customer"),
+        (["tune", "demand"], "half_life_days"),
         (["describe", "fact_sales"], "decimal(18,4)"),
         (["preview", "dim_country"], "United Kingdom"),
     ],

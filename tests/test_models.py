@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import islice
 
@@ -16,6 +17,7 @@ from tallyhouse.models.cancellation_risk import cancellation_risk_model
 from tallyhouse.models.demand import product_demand_forecast
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.repeat_purchase import repeat_purchase_model
+from tallyhouse.models.tuning import SEARCHES, tune
 from tallyhouse.session import in_parallel
 from tests.support.compare import assert_same_rows, select, tuples
 from tests.support.inputs import Line, frame, write_tables
@@ -146,6 +148,21 @@ def test_predictions_ignore_the_holdout(spark, model, holdout_days, outcome):
     assert_same_rows(with_extra, without)
 
 
+@pytest.mark.parametrize("name", SEARCHES)
+def test_settings_are_chosen_without_the_holdout(spark, name):
+    first, *others = SEARCHES[name].candidates.items()
+    search = replace(SEARCHES[name], candidates={first[0]: first[1][:2], **{key: it[:1] for key, it in others}})
+    usual = made_up_trade(1, range(600))
+    extra = [line._replace(staging_id=-1 - line.staging_id) for line in made_up_trade(2, range(search.hidden_days))]
+
+    def scores(lines: list[Line]) -> list[float]:
+        return [trial.score for trial in tune(sales_lines(build_cleaned_upper(frame(spark, lines))), search)]
+
+    without, with_extra, with_no_lines = in_parallel(spark, scores, [usual, usual + extra, []])
+    assert len(without) == 2 and without == sorted(without, reverse=not search.lower_is_better)
+    assert with_extra == pytest.approx(without) and with_no_lines == []
+
+
 def test_models_cope_with_no_history_and_with_odd_lines(spark, odd_tables, tmp_path):
     one_line = write_tables(tmp_path, {"staging_lines": [Line(1)]})
     runs = [(model, folder) for folder in (one_line, odd_tables) for model in ALL_MODELS]
