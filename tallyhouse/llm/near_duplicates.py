@@ -4,10 +4,11 @@
 2. Every value that a sketch retains has an inverted list of the sketches that hold it. Near duplicates overlap in
    so many values that they must meet in one of their shortest lists, so each joins only those. Boilerplate,
    whose lists are long, drops out here. Lists that begin with the same sketch are merged into one group.
-3. A group is compared in bands of bounded size, each with the group's most typical member. `connect_similar`
+3. A group is compared in bands of bounded size, each with its pivot, the most typical member. `connect_similar`
    filters by the union-sketch estimate, verifies by exact Jaccard similarity and returns a link per member.
-4. In a group of several bands, the members that this did not connect to the typical one meet all the others,
-   band by band, so no link is lost. Only for those members does the work grow with the square of the group.
+4. In a group of several bands, a member that this did not connect to the pivot may have a partner in another band.
+   How each differs from the pivot proves of most that they have none, and gives the others a shortlist. The
+   members of a shortlist meet band by band, so no link is lost.
 """
 
 import hashlib
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.arrays import offsets_of, owners
+from tallyhouse.llm.arrays import list_array, offsets_of, owners, sums
 from tallyhouse.llm.sketches import Similarity, connect_similar, shingle_sets
 from tallyhouse.llm.texts import Texts, id_and_text, map_texts
 from tallyhouse.operators.graph import both_ways, connected_components
@@ -32,7 +33,11 @@ BAND_SHINGLES = 400_000
 # A set counts for this many shingles at least, which bounds the number of sets in a band.
 _LIGHTEST_SET = 250
 
-_OUTCOME_SCHEMA = "leader bigint, digest binary, weight bigint, doc_id bigint, partner bigint, settled boolean"
+_MEMBER = ("leader", "bands", "digest", "weight", "doc_id", "settled")
+_OUTCOME_SCHEMA = """
+    leader bigint, bands bigint, digest binary, weight bigint, doc_id bigint, settled boolean,
+    partner bigint, size bigint, extras array<bigint>
+"""
 
 
 def _hashed(docs: DataFrame, shingle_words: int, retained: int | None) -> DataFrame:
@@ -68,10 +73,11 @@ def _group_members(classes: DataFrame, similarity: Similarity, band_shingles: in
     )
 
 
-def _compare(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(members: DataFrame, docs: DataFrame, similarity: Similarity, with_pivot: bool) -> DataFrame:
     """Compare the members of a `leader` within each of their `tiles`; the `settled` are known to be connected.
 
-    Each member comes back with a `partner` that it is connected to, perhaps itself, and whether it is settled now.
+    Each member comes back with a `partner` that it is connected to, perhaps itself, whether it is settled now, and
+    its set's `size`. `with_pivot` as the only settled one, members of several bands list the `extras` that it lacks.
     """
     least_overlap = similarity.least_overlap()
 
@@ -83,16 +89,22 @@ def _compare(members: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
             was_settled, tile = rows.field("settled").to_numpy(zero_copy_only=False), owners(tiles)
             # Settled members come first in their tile, and start with its first label.
             labels = np.where(was_settled, tiles[tile], np.arange(len(rows)))
-            for first, end in pairwise(tiles):
+            is_extra = np.zeros(len(values), bool)
+            for (first, end), bands in zip(pairwise(tiles), batch["bands"].to_pylist(), strict=True):
                 own = offsets[first : end + 1]
                 held = values[own[0] : own[-1]], own - own[0]
                 labels[first:end] = connect_similar(*held, labels[first:end], similarity, least_overlap)
+                if with_pivot and bands > 1:
+                    pivot = values[own[0] : own[1]]
+                    is_extra[own[0] : own[-1]] = pivot.take(pivot.searchsorted(held[0]), mode="clip") != held[0]
             yield pa.record_batch(
                 {
-                    "leader": batch["leader"].take(tile),
+                    **{name: batch[name].take(tile) for name in ("leader", "bands")},
                     **{name: rows.field(name) for name in ("digest", "weight", "doc_id")},
-                    "partner": rows.field("doc_id").take(labels),
                     "settled": was_settled[labels],
+                    "partner": rows.field("doc_id").take(labels),
+                    "size": np.diff(offsets),
+                    "extras": list_array(values[is_extra], offsets_of(sums(is_extra, offsets))),
                 }
             )
 
@@ -101,12 +113,60 @@ def _compare(members: DataFrame, docs: DataFrame, similarity: Similarity) -> Dat
     listed = "sort_array(collect_list(struct(settled, digest, weight, doc_id, hashes)), false)"
     # A set is in a tile only once, so nothing would merge before the shuffle.
     placed = members.join(sets, "digest").withColumn("tile", F.explode("tiles")).repartition("leader", "tile")
-    return placed.groupBy("leader", "tile").agg(*named(members=listed)).mapInArrow(compared, _OUTCOME_SCHEMA)
+    return placed.groupBy("leader", "tile", "bands").agg(*named(members=listed)).mapInArrow(compared, _OUTCOME_SCHEMA)
+
+
+def _list_entries(outcomes: DataFrame, percent: int) -> DataFrame:
+    """Each member with the `head` of every list in which it could meet a partner, and the `largest` that would do.
+
+    A group's shingles are ordered from rare to common, with all of the pivot's as one last list. Two members meet
+    in the list of the first shingle that they share, and can share only what each holds from there on, which
+    bounds the other's size (positional filtering; Xiao et al., 2008). Lists with the same first member are merged.
+    """
+    postings = outcomes.select("leader", "digest", F.explode("extras").alias("value"))
+    lists = postings.groupBy("leader", "value").agg(*named(length="count(*)", head="min(xxhash64(digest))"))
+    shared = (
+        lookup(postings, materialize(lists.where("length > 1")), ["leader", "value"], "inner")
+        .groupBy("leader", "digest")
+        .agg(*named(heads="sort_array(collect_list(struct(length, value, head))).head"))
+    )
+    members = outcomes.select(*_MEMBER, "size", *named(in_pivot="size - size(extras)")).distinct()
+    heads = F.coalesce("heads", F.array().cast("array<bigint>"))
+    return (
+        members.join(shared, ["leader", "digest"], "left")
+        .withColumn("shareable", F.col("in_pivot") + F.size(heads))
+        .select(*_MEMBER, "size", "shareable", F.posexplode(F.array_append(heads, 0)).alias("place", "head"))
+        .where(f"100 * (shareable - place) >= {percent} * size")
+        .groupBy(*_MEMBER, "size", "head")
+        .agg(*named(largest=f"max(shareable - place) * {100 + percent} div {percent} - size"))
+    )
+
+
+def _shortlists(outcomes: DataFrame, percent: int) -> DataFrame:
+    """Smaller groups, each under a new `leader`, that between them hold every link of an unsettled member."""
+    entries = materialize(_list_entries(outcomes, percent))
+    lists = entries.groupBy("leader", "head").agg(
+        *named(
+            length="count(*)",
+            least="min(size)",
+            most="max(largest)",
+            least_unsettled="min(size) FILTER (WHERE NOT settled)",
+            most_unsettled="max(largest) FILTER (WHERE NOT settled)",
+        )
+    )
+    lists = lists.where("length > 1 AND most_unsettled >= least").withColumn("list", F.monotonically_increasing_id())
+    suits = "largest >= if(settled, least_unsettled, least) AND size <= if(settled, most_unsettled, most)"
+    hopeful = materialize(lookup(entries, materialize(lists), ["leader", "head"], "inner").where(suits))
+    # A set is sent to each of its lists. Where those outnumber the group's bands, a single list sends less.
+    groups = hopeful.groupBy("leader").agg(
+        *named(single="min(list)", is_scattered="count(*) > max(bands) * count(DISTINCT digest)")
+    )
+    placed = lookup(hopeful, materialize(groups.where("is_scattered")), ["leader"])
+    return placed.withColumn("leader", F.coalesce("single", "list")).select(*_MEMBER).distinct()
 
 
-def _remaining_tiles(outcomes: DataFrame, band_shingles: int) -> DataFrame:
-    """Tiles in which every unsettled member of a group meets every other member."""
-    members = outcomes.drop("partner").distinct()
+def _remaining_tiles(members: DataFrame, band_shingles: int) -> DataFrame:
+    """Tiles in which every unsettled member of a shortlist meets every other member."""
     bands = members.groupBy("leader").agg(
         *named(
             open_bands=f"ceil(sum(if(settled, 0, weight)) / {band_shingles})",
@@ -136,11 +196,12 @@ def _links(docs: DataFrame, classes: DataFrame, similarity: Similarity, band_shi
     members = materialize(lookup(joined, groups, ["leader"], "inner"))
     placing = named(settled="digest = pivot", tiles="if(digest = pivot, sequence(0, bands - 1), array(band))")
     banded = members.withColumn("band", F.expr("pmod(xxhash64(digest), bands)"))
-    outcomes = materialize(_compare(banded.select("leader", "digest", "weight", "doc_id", *placing), docs, similarity))
-    divided = groups.where("bands > 1").select("leader")
-    if not divided.isEmpty():
-        remaining = materialize(_remaining_tiles(lookup(outcomes, divided, ["leader"], "left_semi"), band_shingles))
-        outcomes = outcomes.unionByName(_compare(remaining, docs, similarity))
+    placed = banded.select("*", *placing).select(*_MEMBER, "tiles")
+    outcomes = materialize(_compare(placed, docs, similarity, with_pivot=True))
+    divided = outcomes.where("bands > 1")
+    if not divided.where("NOT settled").isEmpty():
+        remaining = materialize(_remaining_tiles(materialize(_shortlists(divided, similarity.percent)), band_shingles))
+        outcomes = outcomes.unionByName(_compare(remaining, docs, similarity, with_pivot=False))
     return outcomes.select("doc_id", "partner")
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyhouse.llm.sketches import Similarity
 from tests.llm.support import frame, lower, prose, reworded, split
@@ -52,6 +53,36 @@ def test_no_link_is_lost_in_groups_of_many_bands(large):
     assert_same_rows(near_duplicate_groups(frame(large, rows), band_shingles=8000), expected)
 
 
+@pytest.mark.parametrize(("replacements", "band_shingles"), [(3, 2000), (40, 2000), (3, 30_000)])
+def test_no_link_is_lost_among_copies_that_share_edits_and_differ_in_length(spark, replacements, band_shingles):
+    chance = random.Random(replacements)
+    texts = [split(prose(chance, 150))]
+    for _ in range(250):
+        words = list(chance.choice([texts[0], chance.choice(texts)]))
+        for place in chance.sample(range(len(words)), chance.randint(1, 6)):
+            words[place : place + chance.randint(0, 2)] = [f"x{chance.randrange(replacements)}"] * chance.randint(0, 1)
+        texts.append(words[chance.choice([0, 0, 0, 12]) :])
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = brute_force(rows, 3, 85)
+    assert 30 < sum(kept for *_, kept in expected) < 200
+    assert_same_rows(near_duplicate_groups(frame(spark, rows), Similarity(3, 85), band_shingles), expected)
+
+
+def test_copies_that_stay_just_short_of_a_link_are_not_compared_again(spark, monkeypatch):
+    def recorded(members, band_shingles):
+        shortlisted.update(row.doc_id for row in members.collect())
+        return remaining_tiles(members, band_shingles)
+
+    remaining_tiles, shortlisted, chance = near_duplicates._remaining_tiles, set(), random.Random(4)
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", recorded)
+    original = " ".join(f"w{number}" for number in range(200))
+    rows = list(enumerate(reworded(chance, original, chance.randint(0, 8)) for _ in range(400)))
+    expected = brute_force(rows, 5, 80)
+    assert_same_rows(near_duplicate_groups(frame(spark, rows), band_shingles=5000), expected)
+    linked = {it for doc_id, _, component, kept in expected if not kept for it in (doc_id, component)}
+    assert len(rows) - len(linked) > 100 and len(shortlisted - linked) < 10
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs, odd_rows):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
