@@ -44,6 +44,10 @@ PIECE_WINDOWS = 32
 # The blocks that one shard hears from. A larger corpus pays a second exchange, between cohorts of this size.
 COHORT_BLOCKS = 16_384
 
+# Cutting pieces into single windows multiplies their bytes about fourteen times, and every common phrase reaches a
+# small count in a large corpus. So an anchor is crowded only with as many pieces as a whole shard is meant for.
+SHARD_PIECES = BLOCK_BYTES // (PIECE_WINDOWS // 2)
+
 # How many windows are hashed at once; their hashes stay in the processor's cache.
 _HASHED_WINDOWS = 1 << 14
 
@@ -245,7 +249,7 @@ def find_repeated_passages(
     whole_characters: bool = False,
     block_bytes: int = BLOCK_BYTES,
     cohort_blocks: int = COHORT_BLOCKS,
-    crowd: int = 4096,
+    crowd: int = SHARD_PIECES,
 ) -> DataFrame:
     """Split each text at the strings of `length` UTF-8 bytes that a document with a smaller id also holds.
 
@@ -272,14 +276,15 @@ def find_repeated_passages(
     blocks = BlockStore(rows, block_bytes)
     cohorts = blocks.size // (cohort_blocks * block_bytes) + 1
     # Half an anchor tells it from the others in its shard, but not once it must travel on.
-    anchor = np.dtype({"names": ["key", "count"], "formats": ["<u4", "u1"] if cohorts == 1 else ["<i8", "<u4"]})
+    anchor = np.dtype({"names": ["key", "count"], "formats": ["<u4", "<u2"] if cohorts == 1 else ["<i8", "<u4"]})
     piece = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("contents", "u1", length + PIECE_WINDOWS)])
     anchor_topic = Topic("anchors", blocks.shards(4 * block_bytes * cohorts), anchor, np.dtype("u1"), False, cohorts)
     piece_topic = Topic("pieces", blocks.shards(block_bytes * cohorts), piece, np.dtype("<u4"), True, cohorts)
 
     def send_anchors(block: Block) -> pa.Table:
         anchors, counts = np.unique(_anchored_pieces(block, length).keys, return_counts=True)
-        return anchor_topic.ask(block.number, anchors, np.rec.fromarrays([anchors, np.minimum(counts, 255)], anchor))
+        counts = np.minimum(counts, np.iinfo(anchor["count"]).max)
+        return anchor_topic.ask(block.number, anchors, np.rec.fromarrays([anchors, counts], anchor))
 
     def shipped(block: Block) -> tuple[_Shipment, np.ndarray]:
         shipment = _Shipment(block, length, anchor_topic)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import repeated_passages
 from tallyhouse.llm.repeated_passages import find_repeated_passages
 from tallyhouse.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.support import CLASHING_COLUMNS, frame, prose
@@ -92,3 +93,16 @@ def test_the_texts_are_not_shuffled(odd_docs):
 
 def test_an_empty_table_stays_empty(no_docs):
     assert find_repeated_passages(no_docs).count() == 0
+
+
+@pytest.mark.parametrize(("limits", "crowded"), [({"block_bytes": 10_000}, False), ({"crowd": 5000}, True)])
+def test_a_common_phrase_is_cut_up_only_if_it_overloads_a_shard(spark, monkeypatch, limits, crowded):
+    def recorded(replies):
+        verdicts.update(b"".join(row.body for row in replies.collect()))
+        return replies
+
+    verdicts, phrase = set(), prose(random.Random(2), 100)[:80]
+    monkeypatch.setattr(repeated_passages, "materialize", recorded)
+    rows = [(number, phrase) for number in range(5000)]
+    assert_same_rows(outcome(find_repeated_passages(frame(spark, rows), **limits)), brute_force(rows))
+    assert (repeated_passages._CROWDED in verdicts) == crowded
