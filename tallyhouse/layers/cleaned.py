@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import Expression, first_match
 from tallyhouse.functions.text import match_key, tidy
-from tallyhouse.operators.dedup import deduplicate
+from tallyhouse.operators.dedup import deduplicate, deduplicate_in_place
 from tallyhouse.operators.frames import conform
 from tallyhouse.schemas import CLEANED_SCHEMA, LINE_COLUMNS, TEXT_COLUMNS
 
@@ -61,14 +61,16 @@ def as_cleaned_rows(distinct_lines: DataFrame, row_id: str = "staging_id") -> Da
     return conform(stamped.withColumnRenamed("staging_id", "source_staging_id"), CLEANED_SCHEMA)
 
 
-def build_cleaned(staging: DataFrame, *, case_sensitive: bool = False) -> DataFrame:
+def build_cleaned(staging: DataFrame, *, case_sensitive: bool = False, in_place: bool = False) -> DataFrame:
     """The cleaned layer. Of equal lines the lowest `staging_id` stays, in its own letter case.
 
     That id is unique already, so it also serves as `cleaned_id` and no global numbering is needed.
+    Clean stored lines `in_place` if all of them are wanted: that takes a pass of its own, but moves only likely copies.
     """
     lines = standardize_text(staging).select("staging_id", *LINE_COLUMNS)
     ignore_case = () if case_sensitive else TEXT_COLUMNS
-    return as_cleaned_rows(deduplicate(lines, LINE_COLUMNS, "staging_id", ignore_case))
+    distinct = deduplicate_in_place if in_place else deduplicate
+    return as_cleaned_rows(distinct(lines, LINE_COLUMNS, "staging_id", ignore_case))
 
 
 def build_cleaned_upper(staging: DataFrame) -> DataFrame:

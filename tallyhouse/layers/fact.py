@@ -29,7 +29,7 @@ def checked_value(dimension: TextDimension) -> Column:
 
 def keys_fit_broadcast(dimensions: Dimensions) -> bool:
     """Whether the dimensions are small enough for lines to find their keys without being shuffled."""
-    return fits_broadcast(*(it.listings(dimensions[it.table]) for it in TEXT_DIMENSIONS))
+    return fits_broadcast(*(it.listings(dimensions[it.table]) for it in TEXT_DIMENSIONS), bulky=True)
 
 
 def _with_keys(
@@ -38,7 +38,7 @@ def _with_keys(
     keyed = lines.withColumns({f"_{it.name}": value for it, value in values.items()})
     keys = TextDimension.listings if unique_members else TextDimension.keys_by_value
     tables = [LookupTable(keys(it, dimensions[it.table]).toDF(f"_{it.name}", it.key), [f"_{it.name}"]) for it in values]
-    found = lookup_all(keyed, tables).drop(*(f"_{it.name}" for it in values))
+    found = lookup_all(keyed, tables, bulky=True).drop(*(f"_{it.name}" for it in values))
     return found.withColumn("date_key", date_key("invoice_date"))
 
 

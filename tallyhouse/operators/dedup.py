@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import lookup, narrow_to
+from tallyhouse.operators.joins import lookup, narrow_to, sift
 from tallyhouse.scratch import materialize
 
 
@@ -49,6 +49,19 @@ def _repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return marked, materialize(marked.groupBy("_fingerprint").count().where("count > 1").drop("count"))
 
 
+def deduplicate_in_place(
+    rows: DataFrame, keys: Sequence[str], order_by: str, ignore_case: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `deduplicate`, of which only those that may have a copy are sorted and shuffled.
+
+    All others stay in their tasks and their order. `rows` are read three times, so pass stored ones.
+    """
+    comparable = _comparable(keys, ignore_case)
+    marked, repeated = _repeated_fingerprints(rows.select("*", *named(**comparable)), list(comparable))
+    suspects, singles = (part.select(*rows.columns) for part in sift(marked, repeated))
+    return singles.unionByName(deduplicate(suspects, keys, order_by, ignore_case))
+
+
 def _groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(group_size="count(*)", first_id=f"min({row_id})")).where("group_size > 1")
 

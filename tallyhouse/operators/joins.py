@@ -12,7 +12,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.scratch import materialize
-from tallyhouse.session import broadcast_limit, in_parallel, shuffle_partitions
+from tallyhouse.session import broadcast_capacity, broadcast_limit, in_parallel, shuffle_partitions
 
 # Rows from each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 1_000
@@ -44,14 +44,17 @@ def sizes_in_bytes(*tables: DataFrame) -> list[int]:
     return list(stack(starmap(row_sizes, enumerate(tables))).selectExpr(*totals).first())
 
 
-def _fit_broadcasts(*tables: DataFrame) -> list[bool]:
-    limit = broadcast_limit(tables[0].sparkSession)
+def _fit_broadcasts(*tables: DataFrame, bulky: bool = False) -> list[bool]:
+    limit = (broadcast_capacity if bulky else broadcast_limit)(tables[0].sparkSession)
     return [False] * len(tables) if limit < 0 else [size <= limit for size in sizes_in_bytes(*tables)]
 
 
-def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether every table measures no more than `spark.sql.autoBroadcastJoinThreshold`. This reads each once."""
-    return all(_fit_broadcasts(*tables))
+def fits_broadcast(*tables: DataFrame, bulky: bool = False) -> bool:
+    """Whether every table measures no more than `spark.sql.autoBroadcastJoinThreshold`. This reads each once.
+
+    For a join to `bulky` rows, whose shuffle would cost far more, the limit is the `broadcast_capacity` instead.
+    """
+    return all(_fit_broadcasts(*tables, bulky=bulky))
 
 
 def equi_join(
@@ -74,17 +77,18 @@ class LookupTable:
     null_safe: bool = False
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[LookupTable]) -> DataFrame:
+def lookup_all(rows: DataFrame, tables: Sequence[LookupTable], *, bulky: bool = False) -> DataFrame:
     """Join many `rows` to several tables, each on columns that `rows` already has.
 
     A table that fits is broadcast. A larger one is shuffled, with the hot keys of `rows`, null included,
     salted over several tasks. Either side may be read twice, so pass stored or materialized frames.
+    See `fits_broadcast` for `bulky`.
     """
     for it in tables:
         # Salts are derived from a hash of the key, and equal numbers of different types hash differently.
         if any(dict(rows.dtypes)[key] != dict(it.table.dtypes)[key] for key in it.on):
             raise TypeError(f"The keys {', '.join(it.on)} must have the same types on both sides")
-    fitting = _fit_broadcasts(*(it.table for it in tables))
+    fitting = _fit_broadcasts(*(it.table for it in tables), bulky=bulky)
 
     def hot_keys_unless_small(place: int) -> HotKeys | None:
         return None if fitting[place] else HotKeys.find(rows, tables[place].on)
@@ -103,21 +107,43 @@ def lookup_all(rows: DataFrame, tables: Sequence[LookupTable]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    *,
+    bulky: bool = False,
 ) -> DataFrame:
     """`lookup_all` for a single table."""
-    return lookup_all(rows, [LookupTable(table, on, how, null_safe)])
+    return lookup_all(rows, [LookupTable(table, on, how, null_safe)], bulky=bulky)
 
 
-def _bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """The rows that pass a Bloom filter of `keys`, kept as a table of 64-bit words. A key sets four bits of one."""
+def _bloom_filter(keys: DataFrame, words: int) -> tuple[DataFrame, str, str]:
+    """A Bloom filter of `keys` as a table of 64-bit words, and SQL for a key's word and for its four bits there."""
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod(shiftright({hashed}, 24), {words})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
-    bits = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({mask})"))
+    return keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({mask})")), word, mask
+
+
+def _bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    bits, word, mask = _bloom_filter(keys, words)
     return rows.join(F.broadcast(bits), F.expr(f"_word = {word} AND ({mask}) & ~_bits = 0"), "left_semi")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without moving them, into those whose key may be among `keys` and those whose key is not.
+
+    The Bloom filter has a bounded size, so beyond five million keys ever more unrelated rows join the first
+    part. Pass stored or materialized `keys`, with the types that they have in `rows`.
+    """
+    bits, word, mask = _bloom_filter(keys, min(keys.count() // BLOOM_KEYS_PER_WORD + 1, MOST_BLOOM_WORDS))
+    probed = rows.join(F.broadcast(materialize(bits)), F.expr(f"_word = {word}"), "left")
+    passes = F.expr(f"({mask}) & ~coalesce(_bits, 0L) = 0")
+    return probed.where(passes).drop(*bits.columns), probed.where(~passes).drop(*bits.columns)
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Shed rows whose key is not among `keys`, for a later step that ignores such rows anyway.
 

@@ -22,7 +22,7 @@ from tallyhouse.layers.dimensions import (
 from tallyhouse.layers.fact import build_fact_sales, keys_fit_broadcast
 from tallyhouse.operators.frames import row_count, side_by_side, stack
 from tallyhouse.plans.layout import keeps_every_row, replace_layer
-from tallyhouse.plans.run import Check, Run
+from tallyhouse.plans.run import Check, Checks, Run
 from tallyhouse.quality import checks
 from tallyhouse.quality.constraints import FACT_FOREIGN_KEYS, WAREHOUSE_RULES, constraint_violations
 from tallyhouse.quality.duplicates import residual_duplicates
@@ -36,7 +36,7 @@ from tallyhouse.schemas import (
     STAGING_TABLE,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, load_session
 from tallyhouse.sources.tables import read_lines
 from tallyhouse.storage.layout import MONTH_COLUMN
 from tallyhouse.storage.warehouse import Warehouse
@@ -61,6 +61,11 @@ _FACT_COUNT_CHECK = "every line became a fact"
 STAGES = ("cleaned", "analytics", "dimensions", "fact")
 
 
+def store_cleaned(run: Run, staging: DataFrame, cleaned_checks: Checks | None = None) -> DataFrame:
+    """Replace the cleaned table. Every task lays out the lines that it read, so only likely copies are shuffled."""
+    return replace_layer(run, CLEANED_TABLE, build_cleaned(staging, in_place=True), cleaned_checks, clustered=True)
+
+
 def load_cleaned(run: Run, staging: DataFrame) -> DataFrame:
     """Replace the cleaned table, making sure that no duplicates remain."""
 
@@ -72,7 +77,7 @@ def load_cleaned(run: Run, staging: DataFrame) -> DataFrame:
         ]
 
     if not run.has_loaded(CLEANED_TABLE):
-        replace_layer(run, CLEANED_TABLE, build_cleaned(staging), cleaned_checks)
+        store_cleaned(run, staging, cleaned_checks)
     cleaned = run.warehouse.read(CLEANED_TABLE)
     run.log(CLEANED_STEP, staging, cleaned)
     return cleaned
@@ -202,6 +207,7 @@ def refresh_warehouse(
     Pass the `run_id` of a stopped run to finish it. The views in the SQL `namespace` move on only when the
     last stage is done, so they always show a complete build.
     """
+    spark = load_session(spark)
     run = Run.start(Warehouse(spark, warehouse_location), run_id)
     staging = read_lines(spark, staging_location) if staging_location else run.warehouse.read(STAGING_TABLE)
     run_stages(run, staging, until)

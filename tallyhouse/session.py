@@ -37,6 +37,12 @@ LARGE_STATE_SETTINGS = {
 # Settings that give way to whatever the cluster or the caller has chosen.
 FALLBACK_SETTINGS = {"spark.sql.session.timeZone": "UTC", **LINE_SETTINGS, **LARGE_STATE_SETTINGS}
 
+# The most Parquet that one task of a load reads. Lines take some forty times that while they are being sorted.
+LOAD_SPLIT_BYTES = 8 << 20
+
+# A broadcast table takes about five times its measured size in memory, and a join may hold several.
+HEAP_PER_BROADCAST_BYTE = 32
+
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
@@ -62,6 +68,21 @@ def derived_session(spark: SparkSession, fallbacks: Mapping[str, str]) -> SparkS
     return session
 
 
+def load_session(spark: SparkSession) -> SparkSession:
+    """`spark`, or a copy of it, in which a task reads no more lines than it can sort in memory."""
+    split_size = "spark.sql.files.maxPartitionBytes"
+    if _in_bytes(spark.conf.get(split_size)) <= LOAD_SPLIT_BYTES:
+        return spark
+    session = derived_session(spark, LINE_SETTINGS)
+    session.conf.set(split_size, str(LOAD_SPLIT_BYTES))
+    return session
+
+
+def _in_bytes(setting: str, default_unit: str = "") -> int:
+    amount, unit, suffix = re.fullmatch(r"(-?\d+)([kmgtp]?)(b?)", setting.strip().lower()).groups()
+    return int(amount) * _BYTE_UNITS[unit if unit or suffix else default_unit]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is divided into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,9 +96,15 @@ def task_count(spark: SparkSession, work: float, least_each: int, most_each: int
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative when broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * _BYTE_UNITS[unit]
+    return _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def broadcast_capacity(spark: SparkSession) -> int:
+    """The most bytes that driver and executors have room for in a broadcast; negative when broadcasts are off."""
+    limit, context = broadcast_limit(spark), spark.sparkContext
+    holders = ["driver"] if re.fullmatch(r"local(\[.*\])?", context.master) else ["driver", "executor"]
+    heap = min(_in_bytes(context.getConf().get(f"spark.{it}.memory", "1g"), "m") for it in holders)
+    return limit if limit < 0 else max(limit, heap // HEAP_PER_BROADCAST_BYTE)
 
 
 def in_parallel[Item, Result](

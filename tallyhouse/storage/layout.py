@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE
+from tallyhouse.session import LOAD_SPLIT_BYTES
 
 MONTH_COLUMN = "month_key"
 
+# Version 2 stores ids and times as differences. Row groups are as small as a load's tasks, so that files split.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": str(LOAD_SPLIT_BYTES)}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -43,6 +47,7 @@ class Layout:
         """Add the lookup columns and order the rows. The order ends in a unique id, so a busy day splits.
 
         Rows that are `clustered` by time already, as when read from another arranged table, are not shuffled.
+        Each task then writes a file for every month that it has rows of.
         """
         order = [MONTH_COLUMN, *self.sort_by]
         extended = rows.drop(*self.lookup_columns).select("*", *named(**self.lookup_columns))
@@ -57,7 +62,8 @@ class Layout:
         """The warehouse options for arranged rows: month folders, and Bloom filters sized to their contents."""
         filtered = [*(f"{name}_upper" for name in self.text_lookups), *self.key_lookups]
         switches = [*(f"enabled#{name}" for name in filtered), "adaptive.enabled"]
-        return {"partition_by": MONTH_COLUMN, "options": {f"parquet.bloom.filter.{it}": "true" for it in switches}}
+        filters = {f"parquet.bloom.filter.{it}": "true" for it in switches}
+        return {"partition_by": MONTH_COLUMN, "options": _FILE_OPTIONS | filters}
 
 
 def in_months(table: DataFrame, months: Sequence[int | None]) -> DataFrame:
