@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.operators import joins
+from tallyhouse.plans.comparison import compare_loads
 from tallyhouse.session import LOAD_SPLIT_BYTES, broadcast_capacity, load_session
 from tallyhouse.sources.tables import read_staging
 from tallyhouse.storage.warehouse import Warehouse
@@ -68,3 +69,14 @@ def test_a_load_respects_the_callers_settings(large):
     before, session = large.conf.getAll, load_session(large)
     assert large.conf.getAll == before and load_session(session) is session
     assert broadcast_capacity(session) < 0
+
+
+def test_loads_are_compared_by_digests_that_tell_nulls_and_case_apart(spark, warehouse, capsys):
+    old = [(1, "a", None), (2, "a", None), (3, "a", "b"), (4, None, None), (5, "a", "b")]
+    new = [(1, "a", None), (2, None, "a"), (3, "A", "b"), (4, None, None), (6, None, None)]
+    for rows in (old, new):
+        warehouse.replace("cleaned_lines", inputs.frame(spark, rows, "source_staging_id bigint, x string, y string"))
+    compared = compare_loads(warehouse, {"cleaned_lines": 1})
+    compared.explain()
+    assert "struct(" not in capsys.readouterr().out
+    assert_same_rows(compared, [("cleaned_lines", 5, 5, 1, 1, 2)])
