@@ -119,6 +119,19 @@ def lookup(
     return lookup_all(rows, [LookupTable(table, on, how, null_safe)], bulky=bulky)
 
 
+def part_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is in the one integer column of `ids`, and all others. Null matches nothing.
+
+    Each 64 neighbouring ids are looked up as one word of bits, so even many ids rarely make the rows move.
+    """
+    [name] = ids.columns
+    word, bit = named(_word=f"shiftright(bigint({name}), 6)"), f"shiftleft(1L, int({name} & 63))"
+    words = materialize(ids.groupBy(*word).agg(*named(_bits=f"bit_or({bit})")))
+    probed = lookup(rows.select("*", *word), words, ["_word"], bulky=True)
+    is_listed = F.expr(f"coalesce(_bits & {bit}, 0L) != 0")
+    return probed.where(is_listed).drop(*words.columns), probed.where(~is_listed).drop(*words.columns)
+
+
 def _bloom_filter(keys: DataFrame, words: int) -> tuple[DataFrame, str, str]:
     """A Bloom filter of `keys` as a table of 64-bit words, and SQL for a key's word and for its four bits there."""
     hashed = f"xxhash64({', '.join(keys.columns)})"

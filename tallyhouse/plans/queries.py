@@ -134,11 +134,12 @@ def backfill_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retract_nightly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the loads of the busiest month from a built warehouse; return the facts, marking those restored."""
+    spark = load_session(spark)
     run, staging = Run(_refreshed(spark, data_dir).warehouse), read_staging(spark, data_dir)
     months = staging.groupBy(*named(first=month_start("imported_at"), last="last_day(imported_at)")).count()
     busiest = months.orderBy(F.desc("count"), "first").drop("count").first()
     retraction.retract_loads(run, staging, *(busiest or (date.max, date.min)))
     restored = run.warehouse.read(retraction.RESTORED_TABLE).select(*named(sales_key="cleaned_id", restored="true"))
-    facts = lookup(run.warehouse.read(FACT_TABLE), restored, ["sales_key"]).fillna({"restored": False})
+    facts = lookup(run.warehouse.read(FACT_TABLE), restored, ["sales_key"], bulky=True).fillna({"restored": False})
     keys = ["date_key", "customer_key", "country_key"]
     return facts.select("source_staging_id", "restored", "invoice_no", *keys, "transaction_status", "net_revenue")

@@ -10,7 +10,7 @@ from tallyhouse.layers.analytics import build_analytics
 from tallyhouse.layers.cleaned import as_cleaned_rows, standardize_text
 from tallyhouse.layers.fact import build_fact_sales
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.joins import equi_join, lookup, narrow_to
+from tallyhouse.operators.joins import equi_join, narrow_to, part_by_ids
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.incremental import CONTENT, refuse_unfinished_runs
 from tallyhouse.plans.refresh import read_star, reconciliation
@@ -52,7 +52,7 @@ def retract_loads(run: Run, staging: DataFrame, first_day: date, last_day: date)
     is_withdrawn = F.expr(f"to_date(imported_at) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     if not run.has_loaded(RETRACTED_TABLE):
         sources = staging.where(is_withdrawn).select(*named(source_staging_id="staging_id"))
-        lines = lookup(warehouse.read(CLEANED_TABLE), sources, ["source_staging_id"], "left_semi")
+        lines, _ = part_by_ids(warehouse.read(CLEANED_TABLE), sources)
         warehouse.append(RETRACTED_TABLE, lines.drop(*LAYOUTS[CLEANED_TABLE].lookup_columns), label=run.id)
     retracted = warehouse.read_loads(RETRACTED_TABLE, run.id)
     if not run.has_loaded(RESTORED_TABLE):
@@ -61,8 +61,8 @@ def retract_loads(run: Run, staging: DataFrame, first_day: date, last_day: date)
 
     def correct(table: str, row_id: str, added: DataFrame, checks: Checks | None = None) -> None:
         leaving = retracted.select(F.col("cleaned_id").alias(row_id))
-        staying = lookup(in_months(warehouse.read(table), months), leaving, [row_id], "left_anti")
-        rows = LAYOUTS[table].arrange(staying.select(*added.columns).union(added))
+        _, staying = part_by_ids(in_months(warehouse.read(table), months), leaving)
+        rows = LAYOUTS[table].arrange(staying.select(*added.columns).union(added), clustered=True)
         verify = run.verifier(table, checks) if checks else None
         warehouse.replace_partitions(table, rows, cleared=months, label=run.id, verify=verify)
 

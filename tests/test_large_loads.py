@@ -80,3 +80,21 @@ def test_loads_are_compared_by_digests_that_tell_nulls_and_case_apart(spark, war
     compared.explain()
     assert "struct(" not in capsys.readouterr().out
     assert_same_rows(compared, [("cleaned_lines", 5, 5, 1, 1, 2)])
+
+
+def test_rows_are_parted_exactly_by_their_ids(any_size):
+    listed, others = [(-(2**63),), (-1,), (0,), (63,), (63,), (2**63 - 1,)], [(-65,), (1,), (64,), (127,), (None,)]
+    rows, ids = (inputs.frame(any_size, it, "id bigint") for it in (listed + others, [*listed, (None,)]))
+    for part, expected in zip(joins.part_by_ids(rows, ids), (listed, others), strict=True):
+        assert_same_rows(part, expected)
+
+
+def test_a_retraction_does_not_shuffle_the_lines_that_stay(frugal, few_lines, monkeypatch, capsys):
+    def explained(warehouse, table, rows, **options):
+        rows.explain()
+        replace_partitions(warehouse, table, rows, **options)
+
+    replace_partitions = Warehouse.replace_partitions
+    monkeypatch.setattr(Warehouse, "replace_partitions", explained)
+    all_queries()["retract_nightly_loads"](frugal, few_lines).explain()
+    assert not re.search("Exchange rangepartitioning|SortMergeJoin", capsys.readouterr().out)
