@@ -8,6 +8,7 @@ from tallyhouse.catalog import all_queries
 from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.operators import joins
 from tallyhouse.plans.comparison import compare_loads
+from tallyhouse.quality.constraints import TableRules, constraint_violations
 from tallyhouse.session import LOAD_SPLIT_BYTES, broadcast_capacity, load_session
 from tallyhouse.sources.tables import read_staging
 from tallyhouse.storage.warehouse import Warehouse
@@ -98,3 +99,11 @@ def test_a_retraction_does_not_shuffle_the_lines_that_stay(frugal, few_lines, mo
     monkeypatch.setattr(Warehouse, "replace_partitions", explained)
     all_queries()["retract_nightly_loads"](frugal, few_lines).explain()
     assert not re.search("Exchange rangepartitioning|SortMergeJoin", capsys.readouterr().out)
+
+
+def test_neighbouring_ids_are_checked_together_and_every_repeat_is_counted(spark, capsys):
+    ids = inputs.frame(spark, [(it,) for it in (*range(-130, 130), -64, -1, 63, 63, 64, None, None)], "id bigint")
+    found = constraint_violations({"ids": ids}, {"ids": TableRules(unique=["id"])})
+    found.explain()
+    assert not re.search(r"hashpartitioning\(place#\d+, number#", capsys.readouterr().out)
+    assert_same_rows(found, [("ids", "id", "unique", 5, "FAIL")])
