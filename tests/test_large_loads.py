@@ -20,6 +20,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # Queries, each with the last layer that it loads in full.
 LOADS = [
     ("warehouse_full_refresh", "fact_sales"),
+    ("warehouse_resume_after_stop", "fact_sales"),
 ]
 
 
