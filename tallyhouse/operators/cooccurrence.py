@@ -1,8 +1,8 @@
 """Exact counts of the items that share baskets, without ever making a row per pair of a basket.
 
 Every pair is owned by its rarer item, and items are dealt to shards, as in parallel FP-growth (Li et al.,
-2008). A basket travels as one array to each shard that owns an item of it. The shard counts its items'
-partners in memory and returns only the pairs that can reach the threshold.
+2008). Each item of a basket takes its more frequent partners to its shard, packed into a byte or two each. The
+shard counts them item after item and returns only the pairs that can reach the threshold.
 
 Three things keep every task bounded, none of which changes a count:
 - A hot item is dealt to several shards, whose partial counts are added up.
@@ -14,6 +14,7 @@ Three things keep every task bounded, none of which changes a count:
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ WIDE_BASKET = 2_000
 MIN_SHARD_WORK = 200_000
 MAX_SHARD_WORK = 20_000_000
 
+# The packed partners that Python works on at once, however many a shard has.
+CHUNK_BYTES = 1 << 18
+
 _MASK_BITS = 63
 
 
@@ -73,10 +77,7 @@ def pair_counts(baskets: Baskets, min_shared: int, min_jaccard: Fraction = Fract
     # The partner is in at least as many baskets as the owner, which turns the Jaccard bound into a count.
     share = 2 * min_jaccard / (1 + min_jaccard)
     needed = f"greatest({min_shared}, support * {share.numerator} div {share.denominator}) - bit_count(mask)"
-    routing = named(
-        shard=f"int((id + pmod(xxhash64(basket), {parts})) % {shards})",
-        needed=f"if({parts} > 1, 1, {needed})",
-    )
+    routing = named(part=f"pmod(xxhash64(basket), {parts})", needed=f"if({parts} > 1, 1, {needed})")
     dealt = lookup(postings.where("bit = 0"), items, ["item"], "inner").select("basket", "pieces", "id", *routing)
     counted = _count_partners(_tiles(dealt), shards).groupBy("id_a", "id_b").agg(*named(shared="sum(shared)"))
 
@@ -108,34 +109,95 @@ def _tiles(dealt: DataFrame) -> DataFrame:
     steps = named(piece="pmod(xxhash64(id), pieces)", step="explode(sequence(1 - pieces, pieces - 1))")
     grid = named(owning="pmod(piece + least(step, 0), pieces)", partnering="pmod(piece + greatest(step, 0), pieces)")
     roles = named(
-        owners="collect_list(if(piece = owning, struct(id, needed, shard), NULL))",
+        owners="collect_list(if(piece = owning, struct(id, needed, part), NULL))",
         partners="collect_list(if(piece = partnering, id, NULL))",
     )
     return dealt.select("*", *steps).select("*", *grid).groupBy("basket", "owning", "partnering").agg(*roles)
 
 
-def _count_partners(tiles: DataFrame, shards: int) -> DataFrame:
-    def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        shard = pa.concat_batches(batches)
-        tile_of = pc.list_parent_indices(shard["owners"]).to_numpy()
-        owners = shard["owners"].flatten()
-        ids, needed = owners.field("id").to_numpy(), owners.field("needed").to_numpy()
-        by_owner = np.argsort(ids)
-        pairs = []
-        for postings in np.split(by_owner, np.flatnonzero(np.diff(ids[by_owner])) + 1):
-            owner = ids[postings[0]]
-            met = shard["partners"].take(tile_of[postings]).flatten().to_numpy()
-            partners, counts = np.unique(met[met < owner], return_counts=True)
-            enough = counts >= needed[postings[0]]
-            pairs.append(np.stack([np.full(enough.sum(), owner), partners[enough], counts[enough]]))
-        yield pa.record_batch(list(np.concatenate(pairs, axis=1)), names=["id_a", "id_b", "shared"])
+def _to_varints(numbers: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Numbers in seven bits per byte, the eighth set on all but a number's last, and the offsets between them."""
+    sizes = np.searchsorted(1 << np.arange(7, 63, 7), numbers, "right") + 1
+    offsets = np.append(0, np.cumsum(sizes))
+    rest = np.repeat(numbers, sizes) >> 7 * (np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes))
+    return (rest & 127 | (rest > 127) << 7).astype(np.uint8).tobytes(), offsets
+
+
+def _pack_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each owner in a tile, with its more frequent `partners` as varints of the gaps between their ids."""
+    for tiles in batches:
+        partners, owners = tiles["partners"].flatten().to_numpy(), tiles["owners"].flatten()
+        partner_tiles, owner_tiles = (pc.list_parent_indices(tiles[it]).to_numpy() for it in ("partners", "owners"))
+        ids = owners.field("id").to_numpy()
+        gaps = np.where(np.diff(partner_tiles, prepend=-1), partners, np.diff(partners, prepend=0))
+        packed, offsets = _to_varints(gaps)
+        span = max(partners.max(initial=0), ids.max(initial=0)) + 1
+        places = partner_tiles * span + partners
+        starts, ends = (offsets[np.searchsorted(places, owner_tiles * span + bound)] for bound in (0, ids))
+        met = np.flatnonzero(ends > starts)
+        for chosen in np.split(met, _chunk_starts((ends - starts)[met])[1:]):
+            lists = [packed[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)]
+            rows = pa.RecordBatch.from_struct_array(owners.take(chosen))
+            yield rows.append_column("partners", pa.array(lists, pa.binary()))
+
+
+def _chunk_starts(sizes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))
+
+
+def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All partners in some packed lists, none of them empty, and how many each list holds."""
+    packed = np.frombuffer(b"".join(lists.to_pylist()), np.uint8)
+    lasts = np.flatnonzero(packed < 128)
+    gaps, longer, depth = packed[lasts].astype(np.int64), np.flatnonzero(packed[lasts - 1] > 127), 1
+    while len(longer):
+        places = lasts[longer] - depth
+        gaps[longer] = gaps[longer] << 7 | packed[places] & 127
+        longer, depth = longer[packed[places - 1] > 127], depth + 1
+    ends = np.searchsorted(lasts, np.cumsum(pc.binary_length(lists).to_numpy()))
+    totals, sizes = np.cumsum(gaps), np.diff(ends, prepend=0)
+    return totals - np.repeat(np.append(0, totals[ends[:-1] - 1]), sizes), sizes
+
+
+def _count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the partners of owners that come in order, holding only one chunk and the last owner's counts."""
+
+    def reaching(counted: np.ndarray) -> pa.RecordBatch:
+        enough = counted[2] >= counted[3]
+        return pa.record_batch([column[enough] for column in counted[:3]], names=["id_a", "id_b", "shared"])
+
+    # Rows of owners, partners, shared baskets and the count that is needed.
+    unfinished = np.empty((4, 0), np.int64)
+    for batch in batches:
+        for start, end in pairwise([*_chunk_starts(pc.binary_length(batch["partners"]).to_numpy()), len(batch)]):
+            chunk = batch[start:end]
+            partners, sizes = _unpacked(chunk["partners"])
+            owners, firsts, places = np.unique(chunk["id"].to_numpy(), return_index=True, return_inverse=True)
+            needed, bits = chunk["needed"].to_numpy()[firsts], int(owners[-1]).bit_length()
+            pairs, shared = np.unique(np.repeat(places << bits, sizes) | partners, return_counts=True)
+            if unfinished.size and unfinished[0, 0] == owners[0]:
+                # The chunk's first owner has place 0, so its pairs are just its partners.
+                _, earlier, counts, _ = unfinished
+                at = np.searchsorted(pairs, earlier)
+                again = pairs.take(at, mode="clip") == earlier
+                shared[at[again]] += counts[again]
+                pairs = np.insert(pairs, at[~again], earlier[~again])
+                shared = np.insert(shared, at[~again], counts[~again])
+            else:
+                yield reaching(unfinished)
+            kept = np.flatnonzero(shared >= np.append(needed[:-1], 0)[pairs >> bits])
+            places = pairs[kept] >> bits
+            counted = np.stack([owners[places], pairs[kept] & (1 << bits) - 1, shared[kept], needed[places]])
+            finished, unfinished = np.hsplit(counted, [np.searchsorted(places, len(owners) - 1)])
+            yield reaching(finished)
+    yield reaching(unfinished)
 
+
+def _count_partners(tiles: DataFrame, shards: int) -> DataFrame:
     return (
-        tiles.select("owners", "partners", *named(target="explode(array_distinct(owners.shard))"))
-        .withColumn("owners", F.expr("filter(owners, owner -> owner.shard = target)"))
-        .repartitionById(shards, "target")
-        .mapInArrow(count_shard, "id_a bigint, id_b bigint, shared bigint")
+        tiles.select("owners", *named(partners="sort_array(partners)"))
+        .mapInArrow(_pack_partners, "id bigint, needed bigint, part bigint, partners binary")
+        .repartition(shards, "id", "part")
+        .sortWithinPartitions("id")
+        .mapInArrow(_count_shard, "id_a bigint, id_b bigint, shared bigint")
     )

@@ -1,13 +1,16 @@
 """Basket, graph and similarity operators against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.analysis import queries
+from tallyhouse.operators import cooccurrence
 from tallyhouse.operators.cooccurrence import Baskets, pair_counts
 from tallyhouse.operators.graph import both_ways, connected_components, page_rank
 from tallyhouse.operators.itemsets import association_rules
@@ -153,3 +156,21 @@ def test_short_sets_meet_only_if_they_are_similar(spark):
     sets = frame(spark, enumerate(map(sorted, edited_sets(range(8, 17)))), "set_id bigint, tokens array<string>")
     met = tuples(candidate_pairs(sets, Fraction(4, 5)))
     assert met and all(5 * len({*a} & {*b}) >= 4 * len({*a, *b}) for a, b in met)
+
+
+def packed_partners(baskets: list[list[int]], needed: int) -> pa.Table:
+    """What one shard receives of baskets of sorted ids."""
+    owners = [[{"id": item, "needed": needed, "part": 0} for item in basket] for basket in baskets]
+    tiles = pa.record_batch({"owners": owners, "partners": baskets})
+    return pa.Table.from_batches(cooccurrence._pack_partners(iter([tiles]))).sort_by("id")
+
+
+def test_the_memory_for_counting_does_not_grow_with_a_shard():
+    shard = packed_partners([list(range(1, 501))] * 100, needed=100).to_batches(10_000)
+    tracemalloc.start()
+    try:
+        pairs = sum(map(len, cooccurrence._count_shard(iter(shard))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pairs == 500 * 499 // 2 and peak < 100 * cooccurrence.CHUNK_BYTES
