@@ -174,3 +174,12 @@ def test_the_memory_for_counting_does_not_grow_with_a_shard():
     finally:
         tracemalloc.stop()
     assert pairs == 500 * 499 // 2 and peak < 100 * cooccurrence.CHUNK_BYTES
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_counts_carry_across_batches_whatever_the_gaps_between_ids(batch_rows):
+    chance, ids = random.Random(3), [1, 2, 127, 128, 129, 256, 16_384, 16_512, 2**21, 2**21 + 1, 2**35]
+    baskets = [sorted(chance.sample(ids, chance.randint(1, 7))) for _ in range(60)]
+    shared = Counter(pair[::-1] for basket in baskets for pair in combinations(basket, 2))
+    counted = cooccurrence._count_shard(iter(packed_partners(baskets, needed=8).to_batches(batch_rows)))
+    assert_same_rows(pa.Table.from_batches(counted), [(*pair, count) for pair, count in shared.items() if count >= 8])
