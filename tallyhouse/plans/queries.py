@@ -24,6 +24,7 @@ from tallyhouse.storage.warehouse import Warehouse
 
 
 def _stored_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    spark = load_session(spark)
     warehouse = Warehouse.in_scratch(spark)
     refresh.store_star(warehouse, read_staging(spark, data_dir))
     return warehouse
@@ -84,11 +85,12 @@ def merge_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a stored star with the new lines, keeping every existing key; return the appended facts."""
+    spark = load_session(spark)
     run = Run(_stored_star(spark, data_dir))
     incremental.load_increment(run, _incoming(spark, data_dir))
     codes = run.warehouse.read(PRODUCT.table).select("product_key", *named(stock_code="upper(stock_code)"))
     keys = ["date_key", "product_key", "customer_key", "country_key"]
-    appended = lookup(run.warehouse.read_loads(FACT_TABLE, run.id), codes, ["product_key"])
+    appended = lookup(run.warehouse.read_loads(FACT_TABLE, run.id), codes, ["product_key"], bulky=True)
     return appended.select("source_staging_id", *keys, "stock_code", "transaction_status", "net_revenue")
 
 

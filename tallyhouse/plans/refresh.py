@@ -219,10 +219,11 @@ def refresh_warehouse(
 def store_star(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Store the cleaned layer and the star without audit rows, as a quick working copy; return the facts."""
     run = Run(warehouse)
-    analytics = build_analytics(replace_layer(run, CLEANED_TABLE, build_cleaned(staging)))
-    fact = build_fact_sales(analytics, load_dimensions(run, analytics), unique_members=True)
-    dated = analytics.dropna(subset="invoice_date")
-    return replace_layer(run, FACT_TABLE, fact, lambda stored: [keeps_every_row(dated, stored)])
+    analytics = build_analytics(store_cleaned(run, staging))
+    dimensions = load_dimensions(run, analytics)
+    fact = build_fact_sales(analytics, dimensions, unique_members=True)
+    dated, clustered = analytics.dropna(subset="invoice_date"), keys_fit_broadcast(dimensions)
+    return replace_layer(run, FACT_TABLE, fact, lambda stored: [keeps_every_row(dated, stored)], clustered=clustered)
 
 
 def read_star(warehouse: Warehouse) -> tuple[DataFrame, Dimensions]:

@@ -21,6 +21,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 LOADS = [
     ("warehouse_full_refresh", "fact_sales"),
     ("warehouse_resume_after_stop", "fact_sales"),
+    ("load_star_increment", "fact_sales"),
 ]
 
 
