@@ -13,7 +13,7 @@ from tallyhouse.plans.layout import replace_layer
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS
 from tallyhouse.scratch import materialize
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, load_session
 from tallyhouse.sources.tables import read_prior_dimensions, read_staging, read_table
 from tallyhouse.storage.layout import LAYOUTS
 from tallyhouse.storage.warehouse import Warehouse
@@ -67,13 +67,14 @@ def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked star schema's fact rows, each with the stock code that its product key stands for."""
+    spark = load_session(spark)
     run = Run.in_scratch(spark)
-    lines = analytics.build_analytics(run.warehouse.replace(CLEANED_TABLE, _cleaned(spark, data_dir)))
+    lines = analytics.build_analytics(refresh.store_cleaned(run, read_staging(spark, data_dir)))
     star = refresh.load_dimensions(run, lines)
     internal = ["sales_key", "source_analytics_id", "created_at", *LAYOUTS[FACT_TABLE].lookup_columns]
-    stored = refresh.load_fact(run, lines, star).drop(*internal)
+    stored = refresh.load_fact(run, lines, star, clustered=True).drop(*internal)
     after_keys = stored.columns.index("country_key") + 1
-    with_code = lookup(stored, star[PRODUCT.table].select("product_key", "stock_code"), ["product_key"])
+    with_code = lookup(stored, star[PRODUCT.table].select("product_key", "stock_code"), ["product_key"], bulky=True)
     return with_code.select(*stored.columns[:after_keys], "stock_code", *stored.columns[after_keys:])
 
 

@@ -157,11 +157,12 @@ def reconciliation(totals: DataFrame, fact: DataFrame) -> list[Check]:
     ]
 
 
-def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions) -> DataFrame:
+def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions, *, clustered: bool = False) -> DataFrame:
     """Replace the fact table, reconcile it with the analytics layer and validate all tables' constraints.
 
     A difference from the dated lines stops the load, as when a dimension lists a member twice. Broken
-    constraints are only reported, so an over-long value is neither cut nor dropped.
+    constraints are only reported, so an over-long value is neither cut nor dropped. Lines that are derived
+    from an arranged table are `clustered`, just as those read from one.
     """
     warehouse = run.warehouse
 
@@ -174,8 +175,8 @@ def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions) -> DataFra
     if not run.has_loaded(FACT_TABLE):
         rows = build_fact_sales(analytics, dimensions, unique_members=True)
         # Where every dimension is broadcast the lines stay in their months, and need no shuffle at all.
-        clustered = MONTH_COLUMN in analytics.columns and keys_fit_broadcast(dimensions)
-        replace_layer(run, FACT_TABLE, rows, fact_checks, clustered=clustered)
+        in_months = (clustered or MONTH_COLUMN in analytics.columns) and keys_fit_broadcast(dimensions)
+        replace_layer(run, FACT_TABLE, rows, fact_checks, clustered=in_months)
     fact, counted = warehouse.read(FACT_TABLE), run.figures(_FACT_COUNT_CHECK)
     run.log(STAR_STEP, counted.get("analytics_rows", analytics), counted.get("fact_total_rows", fact))
     return fact

@@ -22,6 +22,7 @@ LOADS = [
     ("warehouse_full_refresh", "fact_sales"),
     ("warehouse_resume_after_stop", "fact_sales"),
     ("load_star_increment", "fact_sales"),
+    ("build_fact_sales", "fact_sales"),
 ]
 
 
