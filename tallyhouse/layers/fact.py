@@ -72,7 +72,7 @@ def build_fact_sales(analytics: DataFrame, dimensions: Dimensions, *, unique_mem
 
 def with_members(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Facts with the members that their keys stand for, trimmed and in upper case. A missing one is `UNKNOWN`."""
-    joined = lookup_all(fact, [LookupTable(dimensions[it.table], [it.key]) for it in TEXT_DIMENSIONS])
+    joined = lookup_all(fact, [LookupTable(dimensions[it.table], [it.key]) for it in TEXT_DIMENSIONS], bulky=True)
     return joined.withColumns({it.member_column: or_unknown(match_key(it.member_column)) for it in TEXT_DIMENSIONS})
 
 

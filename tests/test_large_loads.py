@@ -23,6 +23,7 @@ LOADS = [
     ("warehouse_resume_after_stop", "fact_sales"),
     ("load_star_increment", "fact_sales"),
     ("build_fact_sales", "fact_sales"),
+    ("backfill_prior_history", "fact_sales"),
 ]
 
 
