@@ -24,6 +24,7 @@ LOADS = [
     ("load_star_increment", "fact_sales"),
     ("build_fact_sales", "fact_sales"),
     ("backfill_prior_history", "fact_sales"),
+    ("publish_business_reports", "fact_sales"),
 ]
 
 
