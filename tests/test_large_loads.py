@@ -25,6 +25,7 @@ LOADS = [
     ("build_fact_sales", "fact_sales"),
     ("backfill_prior_history", "fact_sales"),
     ("publish_business_reports", "fact_sales"),
+    ("write_fact_layout", "fact_sales"),
 ]
 
 
