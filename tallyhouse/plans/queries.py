@@ -73,8 +73,9 @@ def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer after merging the new lines in batches, the last of which a second run applies again."""
+    spark = load_session(spark)
     warehouse = Warehouse.in_scratch(spark)
-    stored = layout.replace_layer(Run(warehouse), CLEANED_TABLE, build_cleaned(read_staging(spark, data_dir)))
+    stored = refresh.store_cleaned(Run(warehouse), read_staging(spark, data_dir))
     batches = split_by_import_time(_incoming(spark, data_dir))
     runs = [(Run(warehouse), lines) for lines in (*batches, batches[-1])]
     for run, lines in runs:

@@ -26,6 +26,7 @@ LOADS = [
     ("backfill_prior_history", "fact_sales"),
     ("publish_business_reports", "fact_sales"),
     ("write_fact_layout", "fact_sales"),
+    ("merge_incoming_lines", "cleaned_lines"),
 ]
 
 
