@@ -9,7 +9,6 @@ from tallyhouse.operators.frames import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import refresh
 from tallyhouse.plans.incremental import store_upserted
-from tallyhouse.plans.layout import replace_layer
 from tallyhouse.plans.run import Run
 from tallyhouse.schemas import ANALYTICS_TABLE, CLEANED_TABLE, FACT_TABLE, LINE_COLUMNS
 from tallyhouse.scratch import materialize
@@ -40,8 +39,9 @@ def build_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics layer: each cleaned line with its money measures, calendar features and indicators."""
+    spark = load_session(spark)
     run = Run.in_scratch(spark)
-    stored = refresh.load_analytics(run, replace_layer(run, CLEANED_TABLE, _cleaned(spark, data_dir)))
+    stored = refresh.load_analytics(run, refresh.store_cleaned(run, read_staging(spark, data_dir)))
     return stored.drop("analytics_id", "source_cleaned_id", "created_at", *LAYOUTS[ANALYTICS_TABLE].lookup_columns)
 
 

@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
-# Queries, each with the last layer that it loads in full.
+# Queries, each with a layer that it loads in full.
 LOADS = [
     ("warehouse_full_refresh", "fact_sales"),
     ("warehouse_resume_after_stop", "fact_sales"),
@@ -27,6 +27,7 @@ LOADS = [
     ("publish_business_reports", "fact_sales"),
     ("write_fact_layout", "fact_sales"),
     ("merge_incoming_lines", "cleaned_lines"),
+    ("build_analytics", "cleaned_lines"),
 ]
 
 
