@@ -28,6 +28,7 @@ LOADS = [
     ("write_fact_layout", "fact_sales"),
     ("merge_incoming_lines", "cleaned_lines"),
     ("build_analytics", "cleaned_lines"),
+    ("build_cleaned", "cleaned_lines"),
 ]
 
 
