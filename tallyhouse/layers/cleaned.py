@@ -73,11 +73,12 @@ def build_cleaned(staging: DataFrame, *, case_sensitive: bool = False, in_place:
     return as_cleaned_rows(distinct(lines, LINE_COLUMNS, "staging_id", ignore_case))
 
 
-def build_cleaned_upper(staging: DataFrame) -> DataFrame:
+def build_cleaned_upper(staging: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The lines of `build_cleaned` with their text in upper case.
 
     No spelling has to be carried along, which lets Spark deduplicate by hashing instead of sorting. Use it
     wherever results show no text, or show it in upper case.
     """
     lines = standardize_text(staging, upper_case=True).select("staging_id", *LINE_COLUMNS)
-    return as_cleaned_rows(deduplicate(lines, LINE_COLUMNS, "staging_id"))
+    distinct = deduplicate_in_place if in_place else deduplicate
+    return as_cleaned_rows(distinct(lines, LINE_COLUMNS, "staging_id"))

@@ -98,8 +98,9 @@ def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly totals, then rewrite only the months that new and late lines change."""
-    run = Run.in_scratch(spark)
-    cleaned = layout.replace_layer(run, CLEANED_TABLE, build_cleaned_upper(read_staging(spark, data_dir)))
+    spark = load_session(spark)
+    run, lines = Run.in_scratch(spark), build_cleaned_upper(read_staging(spark, data_dir), in_place=True)
+    cleaned = layout.replace_layer(run, CLEANED_TABLE, lines, clustered=True)
     incremental.store_monthly_totals(run, cleaned)
     added = incremental.new_lines(cleaned, _incoming(spark, data_dir))
     return incremental.restate_months(run, as_cleaned_rows(added))

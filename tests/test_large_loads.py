@@ -29,6 +29,7 @@ LOADS = [
     ("merge_incoming_lines", "cleaned_lines"),
     ("build_analytics", "cleaned_lines"),
     ("build_cleaned", "cleaned_lines"),
+    ("restate_changed_months", "cleaned_lines"),
 ]
 
 
