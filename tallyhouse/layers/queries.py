@@ -19,7 +19,7 @@ from tallyhouse.storage.warehouse import Warehouse
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned.build_cleaned(read_staging(spark, data_dir))
+    return cleaned.build_cleaned(read_staging(load_session(spark), data_dir), in_place=True)
 
 
 def _dimension(spark: SparkSession, data_dir: str, dimension: TextDimension) -> DataFrame:

@@ -162,7 +162,7 @@ def missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty stock codes with the most competing descriptions."""
-    return checks.description_conflicts(build_cleaned(read_staging(spark, data_dir)))
+    return checks.description_conflicts(build_cleaned(read_staging(spark, data_dir), in_place=True))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def _daily_facts(spark: SparkSession, data_dir: str, *measures: str) -> tuple[Da
 
 
 def _totals(spark: SparkSession, data_dir: str, grain: list[str], measures: list[str]) -> DataFrame:
-    return line_totals(build_analytics(_cleaned(spark, data_dir)), grain, measures)
+    cleaned = build_cleaned(read_staging(spark, data_dir), in_place=True)
+    return line_totals(build_analytics(cleaned), grain, measures)
 
 
 def _product_totals(spark: SparkSession, data_dir: str) -> DataFrame:

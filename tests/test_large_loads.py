@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.cleaned import build_cleaned
-from tallyhouse.operators import joins
+from tallyhouse.operators import dedup, joins
 from tallyhouse.plans.comparison import compare_loads
 from tallyhouse.quality.constraints import TableRules, constraint_violations
 from tallyhouse.session import LOAD_SPLIT_BYTES, broadcast_capacity, load_session
@@ -117,3 +117,15 @@ def test_neighbouring_ids_are_checked_together_and_every_repeat_is_counted(spark
     found.explain()
     assert not re.search(r"hashpartitioning\(place#\d+, number#", capsys.readouterr().out)
     assert_same_rows(found, [("ids", "id", "unique", 5, "FAIL")])
+
+
+@pytest.mark.parametrize("query", ["upsert_dim_product", "top_products"])
+def test_only_likely_copies_are_sorted_to_find_the_products(spark, tmp_path, monkeypatch, query):
+    def stop(rows, *arguments):
+        raise Planned(rows)
+
+    lines = [inputs.Line(number, quantity=number % 1000) for number in range(1010)]
+    monkeypatch.setattr(dedup, "deduplicate", stop)
+    with pytest.raises(Planned) as stopped:
+        all_queries()[query](spark, inputs.write_tables(tmp_path / "tables", {"staging_lines": lines}))
+    assert 20 <= stopped.value.args[0].count() < 60
