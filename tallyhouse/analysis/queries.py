@@ -7,6 +7,7 @@ from tallyhouse.analysis.lines import read_sales_lines
 from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.layers.dimensions import PRODUCT
 from tallyhouse.scratch import materialize
+from tallyhouse.session import load_session
 from tallyhouse.sources.tables import read_staging
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -151,7 +152,8 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that may be listed twice, under nearly the same description."""
-    return baskets.similar_descriptions(PRODUCT.members(build_cleaned(read_staging(spark, data_dir))))
+    cleaned = build_cleaned(read_staging(load_session(spark), data_dir), in_place=True)
+    return baskets.similar_descriptions(PRODUCT.members(cleaned))
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def test_neighbouring_ids_are_checked_together_and_every_repeat_is_counted(spark
     assert_same_rows(found, [("ids", "id", "unique", 5, "FAIL")])
 
 
-@pytest.mark.parametrize("query", ["upsert_dim_product", "top_products"])
+@pytest.mark.parametrize("query", ["upsert_dim_product", "top_products", "similar_descriptions"])
 def test_only_likely_copies_are_sorted_to_find_the_products(spark, tmp_path, monkeypatch, query):
     def stop(rows, *arguments):
         raise Planned(rows)
