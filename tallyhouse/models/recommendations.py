@@ -22,25 +22,34 @@ from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.ordered import number_rows, running, running_sum
 from tallyhouse.scratch import materialize
 
+# The tasks that share one customer's offers. Each passes on only its best.
+OFFER_SALTS = 8
 
-def _linked_offers(history: DataFrame, bought: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+
+def _linked_offers(
+    history: DataFrame, bought: DataFrame, products: DataFrame, min_shared: int, min_jaccard: Fraction
+) -> DataFrame:
     """For each purchase, its product's partners with the share of that product's baskets that they join."""
     pairs = pair_counts(invoice_baskets(history), min_shared, min_jaccard)
     # Decimals add up to the same total in any order, which keeps the ranking repeatable.
     affinity = named(affinity="CAST(shared / if(node = item_a, support_a, support_b) AS decimal(8,7))")
     links = both_ways(pairs, "item_a", "item_b", *pairs.columns).select(*named(stock_code="node"), "partner", *affinity)
+    partners = products.select(*named(partner="stock_code"), "popularity")
+    links = lookup(materialize(links), partners, ["partner"], bulky=True)
     offers = tiled_join(bought, materialize(links), ["stock_code"])
-    return offers.select("customer_id", *named(stock_code="partner"), "affinity")
+    return offers.select("customer_id", *named(stock_code="partner"), "popularity", "affinity")
 
 
 def _popular_offers(bought: DataFrame, products: DataFrame, size: int) -> DataFrame:
-    """The `size` most popular products, plus one further down the list for each that the customer has."""
-    ranks = products.select("stock_code", "rank")
-    owned = running(lookup(bought, ranks, ["stock_code"]), ["customer_id"], ["rank"], {"nth": running_sum("1")})
-    reach = owned.where(f"nth = 1 OR rank - nth < {size}").select(
+    """At least the `size` most popular products that each customer lacks, if there are so many."""
+    ranked = lookup(bought, products.select("stock_code", "rank"), ["stock_code"], bulky=True).drop("stock_code")
+    owned = running(ranked, ["customer_id"], ["rank"], {"nth": running_sum("1")})
+    leading = materialize(owned.where(f"nth = 1 OR rank - nth < {size}"))
+    reach = leading.select(
         "customer_id", *named(rank=f"explode(sequence(if(nth = 1, 1, {size} + nth), {size} + nth))")
     )
-    return lookup(reach, ranks, ["rank"], "inner").select(*PURCHASE, *named(is_popular="true"))
+    lacking = reach.join(leading, ["customer_id", "rank"], "left_anti")
+    return materialize(lookup(lacking, products, ["rank"], "inner", bulky=True).select(*PURCHASE, "popularity"))
 
 
 def _best(candidates: DataFrame, merit: str, size: int) -> DataFrame:
@@ -70,19 +79,21 @@ def product_recommendations(
     buyers = bought.groupBy("stock_code").agg(*named(popularity=f"count(*) / {customer_count}"))
     products = number_rows(buyers, "rank", [F.desc("popularity"), "stock_code"])
 
-    offers = [_linked_offers(history, bought, min_shared, min_jaccard), _popular_offers(bought, products, size)]
-    unbought = materialize(
-        stack([*offers, bought.withColumn("is_bought", F.lit(True))])
-        .groupBy(*PURCHASE)
-        .agg(*named(affinity="sum(affinity)", is_popular="bool_or(is_popular)", is_bought="bool_or(is_bought)"))
+    popular = _popular_offers(bought, products, size)
+    linked = _linked_offers(history, bought, products, min_shared, min_jaccard)
+    unbought = (
+        stack([linked, popular, bought.withColumn("is_bought", F.lit(True))])
+        .withColumn("salt", F.expr(f"pmod(hash(stock_code), {OFFER_SALTS})"))
+        .repartition("customer_id", "salt")
+        .groupBy(*PURCHASE, "salt")
+        .agg(*named(affinity="sum(affinity)", popularity="max(popularity)", is_bought="bool_or(is_bought)"))
         .where("is_bought IS NULL")
     )
     score = named(score=f"popularity + {affinity_weight} * coalesce(double(affinity), 0)")
-    candidates = lookup(unbought, products, ["stock_code"]).select("*", *score)
-    recommended = materialize(_best(candidates, "score", size))
+    recommended = materialize(_best(unbought.select("*", *score), "score", size))
 
     later = sales.where(f"age < {holdout_days}").select(*PURCHASE).distinct()
-    baseline = _best(candidates.where("is_popular"), "popularity", size)
+    baseline = _best(popular, "popularity", size)
     hits = stack([recommended, baseline]).join(later, list(PURCHASE))
     scores = hits.agg(*named(hits="count(score)", baseline_hits="count(popularity)"))
     return Evaluated(recommended, scores.first().asDict())

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.cleaned import build_cleaned
+from tallyhouse.models import recommendations
 from tallyhouse.operators import dedup, joins
 from tallyhouse.plans.comparison import compare_loads
 from tallyhouse.quality.constraints import TableRules, constraint_violations
@@ -129,3 +130,17 @@ def test_only_likely_copies_are_sorted_to_find_the_products(spark, tmp_path, mon
     with pytest.raises(Planned) as stopped:
         all_queries()[query](spark, inputs.write_tables(tmp_path / "tables", {"staging_lines": lines}))
     assert 20 <= stopped.value.args[0].count() < 60
+
+
+def test_offers_are_ranked_without_being_stored_first(spark, odd_tables, monkeypatch):
+    def recorded(rows):
+        if "position" in rows.columns:
+            raise Planned(rows)
+        stored.append(set(rows.columns))
+        return materialize(rows)
+
+    stored, materialize = [], recommendations.materialize
+    monkeypatch.setattr(recommendations, "materialize", recorded)
+    with pytest.raises(Planned):
+        all_queries()["product_recommendations"](spark, odd_tables)
+    assert not any({"customer_id", "affinity"} <= columns for columns in stored)
