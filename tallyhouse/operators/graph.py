@@ -60,16 +60,24 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(roots, materialize(components), ["target"]).drop("target")
 
 
-def _arrange_for_joins(links: DataFrame, nodes: DataFrame, link_count: int) -> tuple[DataFrame, _JoinByNode]:
-    """Partition links once, and return a join that brings a value per node to them without moving them again."""
+def _arrange_for_joins(links: DataFrame, nodes: DataFrame, link_count: int) -> tuple[DataFrame, _JoinByNode, int]:
+    """Links partitioned once, a join that brings a value per node to them where they lie, and a checkpoint interval."""
     spark = links.sparkSession
-    if fits_broadcast(nodes):
+    if fits_broadcast(nodes, bulky=True):
         tasks = task_count(spark, link_count, MIN_TASK_LINKS, MAX_TASK_LINKS)
-        return links.repartition(tasks, "node", "partner"), lambda rows, values: rows.join(F.broadcast(values), "node")
+        # A node has no more links than there are nodes, so one task can add them up and no iteration shuffles.
+        arranged = links.repartition(tasks, "partner")
+        # All broadcasts since the last checkpoint are in memory together.
+        interval = CHECKPOINT_INTERVAL if fits_broadcast(nodes) else 1
+        return arranged, lambda rows, values: rows.join(F.broadcast(values), "node"), interval
     hubs = HotKeys.find(links, ["node"])
     place = ["node", *hubs.salt_columns]
     arranged = hubs.scatter(links, ["node"]).repartition(shuffle_partitions(spark), *place)
-    return arranged, lambda rows, values: rows.join(hubs.replicate(values, ["node"]).hint("shuffle_hash"), place)
+
+    def join_by_node(rows: DataFrame, values: DataFrame) -> DataFrame:
+        return rows.join(hubs.replicate(values, ["node"]).hint("shuffle_hash"), place)
+
+    return arranged, join_by_node, CHECKPOINT_INTERVAL
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -80,7 +88,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     links = materialize(links)
     nodes = materialize(links.groupBy("node").agg(*named(partners="count(*)", total_weight="sum(weight)")))
     node_count, link_count = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(partners), 0)").first()
-    arranged, join_by_node = _arrange_for_joins(links, nodes, link_count)
+    arranged, join_by_node, interval = _arrange_for_joins(links, nodes, link_count)
     weighted = join_by_node(arranged, nodes.drop("partners"))
     shares = weighted.withColumn("share", F.expr("weight / total_weight")).drop("weight", "total_weight").persist()
     try:
@@ -89,7 +97,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         new_score = named(score=F.lit((1 - damping) / node_count) + F.expr("sum(score * share)") * damping)
         for iteration in range(1, iterations + 1):
             scores = join_by_node(shares, scores).groupBy("partner").agg(*new_score).toDF("node", "score")
-            if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
+            if iteration % interval == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
         shares.unpersist()

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.catalog import all_queries
 from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.models import recommendations
-from tallyhouse.operators import dedup, joins
+from tallyhouse.operators import dedup, graph, joins
 from tallyhouse.plans.comparison import compare_loads
 from tallyhouse.quality.constraints import TableRules, constraint_violations
 from tallyhouse.session import LOAD_SPLIT_BYTES, broadcast_capacity, load_session
@@ -144,3 +144,17 @@ def test_offers_are_ranked_without_being_stored_first(spark, odd_tables, monkeyp
     with pytest.raises(Planned):
         all_queries()["product_recommendations"](spark, odd_tables)
     assert not any({"customer_id", "affinity"} <= columns for columns in stored)
+
+
+def test_page_rank_does_not_shuffle_scores_that_fit_in_memory(frugal, monkeypatch, capsys):
+    def explained(rows):
+        if "score" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    materialize = graph.materialize
+    monkeypatch.setattr(graph, "materialize", explained)
+    links = inputs.frame(frugal, [("a", "b", 1), ("a", "c", 1)], "one string, other string, weight bigint")
+    scores = graph.page_rank(graph.both_ways(links, "one", "other", "weight"), iterations=2, damping=0.5)
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    assert_same_rows(scores, [("a", 2, 5 / 12), ("b", 1, 7 / 24), ("c", 1, 7 / 24)])
