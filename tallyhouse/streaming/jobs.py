@@ -22,10 +22,10 @@ from tallyhouse.streaming.lines import (
     EVENT_TIME,
     distinct_recent_rows,
     distinct_rows,
+    gather_invoices,
     is_on_time,
     landing_reader,
     read_line_stream,
-    thin_copies,
     with_event_time,
 )
 from tallyhouse.streaming.sinks import batch_label, batch_writer, table_writer, watermarked_writer
@@ -41,6 +41,9 @@ ALERTS_TABLE = "quick_cancellations"
 # The tasks that share one day's sales of a product to a customer. Each holds a copy of the few cancellations.
 ALERT_SALTS = 8
 
+# A cancellation looks through all bundles of its customer's day, so customers with more invoices in a batch get none.
+MOST_BUNDLED_INVOICES = 4
+
 _NET_REVENUE = "CAST(sum(net_revenue) AS decimal(28,4))"
 
 
@@ -140,6 +143,15 @@ def watch_unlisted_products(warehouse: Warehouse, landing: str, dim_product: Dat
     return [batch_writer(lines, warehouse, UNLISTED_PRODUCTS_TABLE, lambda batch, _: update(batch))]
 
 
+def _bundled_sales(sales: DataFrame) -> DataFrame:
+    """Sales as rows of `stock_codes` with a `salt`: 0 for a whole invoice, any other for a single line."""
+    is_whole = f"customer_invoices <= {MOST_BUNDLED_INVOICES}"
+    bundles = f"explode(if({is_whole}, array(stock_codes), transform(stock_codes, code -> array(code))))"
+    salt = f"if(size(stock_codes) > 1, 0, 1 + pmod(hash(invoice_no, invoice_date), {ALERT_SALTS - 1}))"
+    rows = gather_invoices(sales).withColumn("stock_codes", F.expr(bundles)).drop("customer_invoices")
+    return rows.withColumn("salt", F.expr(salt))
+
+
 def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataStreamWriter]:
     """Append an alert for each sale that its customer cancels within a day, whichever line arrives first."""
     deliveries = read_line_stream(warehouse.spark, landing)
@@ -147,16 +159,18 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
     lines = classify_status(_comparable_lines(on_time).where(is_known(*PURCHASE)))
     event = [*PURCHASE, "invoice_no", "invoice_date"]
     # Sales far outnumber alerts, so their last copies are cheaper to drop after the join than before it.
-    sales = with_event_time(thin_copies(completed(lines).select(*event)))
+    sales = with_event_time(_bundled_sales(completed(lines)))
     cancels = distinct_recent_rows(cancelled(lines).select(*event), deliveries)
 
     # The sale's day and a salt are part of the join key, which spreads a customer's favourite product over many tasks.
     day = "to_date(invoice_date)"
-    sales = sales.select("*", *named(sale_day=day, salt=f"pmod(hash(invoice_no, invoice_date), {ALERT_SALTS})"))
+    sales = sales.select("*", *named(sale_day=day, product="if(salt = 0, '', stock_codes[0])"))
     cancels = cancels.withColumn("sale_day", F.expr(f"explode(array({day}, {day} - 1))"))
     cancels = cancels.withColumn("salt", F.explode(F.lit(list(range(ALERT_SALTS)))))
+    cancels = cancels.withColumn("product", F.expr("if(salt = 0, '', stock_code)"))
     conditions = [
-        *(f"sale.{key} = cancel.{key}" for key in (*PURCHASE, "sale_day", "salt")),
+        *(f"sale.{key} = cancel.{key}" for key in ("customer_id", "product", "sale_day", "salt")),
+        "array_contains(sale.stock_codes, cancel.stock_code)",
         "(cancel.invoice_date BETWEEN sale.invoice_date AND sale.invoice_date + INTERVAL 24 HOURS) IS TRUE",
         # The same bounds, loosely, on the watermarked times tell Spark when a waiting line can be forgotten.
         f"cancel.{EVENT_TIME} >= sale.{EVENT_TIME}",
@@ -169,5 +183,5 @@ def alert_quick_cancellations(warehouse: Warehouse, landing: str) -> list[DataSt
         cancel_invoice_no="cancel.invoice_no",
         cancel_time="cancel.invoice_date",
     )
-    alerts = pairs.select("sale.customer_id", "sale.stock_code", *alert, f"sale.{EVENT_TIME}").dropDuplicates()
+    alerts = pairs.select("sale.customer_id", "cancel.stock_code", *alert, f"sale.{EVENT_TIME}").dropDuplicates()
     return [watermarked_writer(alerts.drop(EVENT_TIME), on_time, warehouse, ALERTS_TABLE)]

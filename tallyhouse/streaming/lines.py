@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,24 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
+def gather_invoices(sales: DataFrame) -> DataFrame:
+    """Within each Arrow batch, one row per customer, invoice and time, with its distinct `stock_codes`.
+
+    `customer_invoices` counts the rows that the batch makes for the same customer.
+    """
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(header, use_threads=False)
+            invoices = groups.aggregate([("stock_code", "distinct")]).rename_columns([*header, "stock_codes"])
+            customers = invoices["customer_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            yield from invoices.append_column("customer_invoices", [np.bincount(customers)[customers]]).to_batches()
+
+    header = ["customer_id", "invoice_no", "invoice_date"]
+    schema = f"{sales.select(*header).schema.toDDL()}, stock_codes array<string>, customer_invoices bigint"
+    return sales.select(*header, "stock_code").mapInArrow(gathered, schema)
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once, however far apart its copies arrive. State grows with the distinct rows."""
     return thin_copies(rows).dropDuplicates()

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.scratch import new_folder
-from tallyhouse.session import derived_session
+from tallyhouse.session import derived_session, shuffle_partitions
 from tallyhouse.sources.archives import numbered_name, unpack_files
 from tallyhouse.sources.deliveries import Deliveries, divide, divide_by_import_time
 from tallyhouse.storage.files import Folder
 from tallyhouse.streaming.sinks import drain
 
+# RocksDB reads a key before every write only to count its rows for a metric, which nobody watches in a replay.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def _folder_name(deliveries: Deliveries) -> Column:
     """A row's delivery number, padded so that the names sort in delivery order."""
@@ -27,8 +30,9 @@ class Replay:
 
     def __init__(self, spark: SparkSession):
         # Every partition saves state in every batch. This state is not kept, so it need only fit today's cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        self.spark = derived_session(spark, partitions)
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        self.spark = derived_session(spark, _UNCOUNTED_STATE)
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
         self._folder = Folder(spark, new_folder(spark, "replay"))
         self.landing = self._folder.create("landing")
 

@@ -169,3 +169,19 @@ def test_stream_csv_ingest(spark, odd_tables):
         if loaded or rejected:
             expected.append((file_id, len(loaded), len(rejected), units, latest))
     assert_same_rows(queries.stream_csv_ingest(spark, odd_tables), expected)
+
+
+def test_an_invoice_waits_as_one_row_unless_its_customer_has_many(warehouse, landing, deliver):
+    [writer] = jobs.alert_quick_cancellations(warehouse, landing)
+    long_invoice = [line(0, 1, stock_code=f"P{code}") for code in range(400)]
+    short_ones = [line(0, 1, invoice_no=it, stock_code=code, customer_id="8") for it in "12345" for code in "AB"]
+    cancelled = [("C1", "P7", "7"), ("C2", "B", "8"), ("C3", "B", "7")]
+    cancels = [line(1, 2, invoice_no=it, stock_code=code, customer_id=buyer) for it, code, buyer in cancelled]
+    for lines in ([*long_invoice, *short_ones], cancels):
+        deliver(*lines)
+        stream = writer.trigger(availableNow=True).start()
+        stream.awaitTermination()
+    alerts = warehouse.read(jobs.ALERTS_TABLE).drop("sale_time", "cancel_time")
+    assert_same_rows(alerts, [("7", "P7", "100", "C1"), *(("8", "B", it, "C2") for it in "12345")])
+    waiting = 1 + len(short_ones) + 3 * 2 * jobs.ALERT_SALTS
+    assert max(state.numRowsTotal for state in stream.lastProgress.stateOperators) == waiting
