@@ -4,13 +4,15 @@ Each step stores its table ready for lookups, checks it, publishes it and logs i
 has already published is skipped, so starting a stopped run again under its id finishes it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.numbers import money_totals
+from tallyhouse.layers import cleaned as cleaning
 from tallyhouse.layers.analytics import build_analytics
-from tallyhouse.layers.cleaned import build_cleaned
 from tallyhouse.layers.dimensions import (
     DIMENSION_TABLES,
     PRODUCT,
@@ -60,10 +62,13 @@ _FACT_COUNT_CHECK = "every line became a fact"
 
 STAGES = ("cleaned", "analytics", "dimensions", "fact")
 
+# A load stores every line, so it always cleans in place.
+build_cleaned = partial(cleaning.build_cleaned, in_place=True)
+
 
 def store_cleaned(run: Run, staging: DataFrame, cleaned_checks: Checks | None = None) -> DataFrame:
     """Replace the cleaned table. Every task lays out the lines that it read, so only likely copies are shuffled."""
-    return replace_layer(run, CLEANED_TABLE, build_cleaned(staging, in_place=True), cleaned_checks, clustered=True)
+    return replace_layer(run, CLEANED_TABLE, build_cleaned(staging), cleaned_checks, clustered=True)
 
 
 def load_cleaned(run: Run, staging: DataFrame) -> DataFrame:
