@@ -8,7 +8,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.text import match_key, or_unknown
 from tallyhouse.layers.dimensions import DATE_TABLE, PRODUCT, TEXT_DIMENSIONS, UNKNOWN_KEY, Dimensions, TextDimension
 from tallyhouse.operators.frames import conform
-from tallyhouse.operators.joins import LookupTable, fits_broadcast, lookup_all
+from tallyhouse.operators.joins import LookupTable, fits_packed, lookup_all
 from tallyhouse.schemas import FACT_SCHEMA
 from tallyhouse.session import in_parallel
 
@@ -29,7 +29,7 @@ def checked_value(dimension: TextDimension) -> Column:
 
 def keys_fit_broadcast(dimensions: Dimensions) -> bool:
     """Whether the dimensions are small enough for lines to find their keys without being shuffled."""
-    return fits_broadcast(*(it.listings(dimensions[it.table]) for it in TEXT_DIMENSIONS), bulky=True)
+    return fits_packed(*(it.listings(dimensions[it.table]) for it in TEXT_DIMENSIONS))
 
 
 def _with_keys(

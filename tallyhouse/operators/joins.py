@@ -21,6 +21,10 @@ TILE_ROWS = 1_000
 BLOOM_KEYS_PER_WORD = 5
 MOST_BLOOM_WORDS = 1_000_000
 
+# The keys that share a row of a packed broadcast, and how many times more of them then fit in the same memory.
+PACKED_KEYS = 16
+PACKING_GAIN = 3
+
 
 def _size_in_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
@@ -44,9 +48,11 @@ def sizes_in_bytes(*tables: DataFrame) -> list[int]:
     return list(stack(starmap(row_sizes, enumerate(tables))).selectExpr(*totals).first())
 
 
-def _fit_broadcasts(*tables: DataFrame, bulky: bool = False) -> list[bool]:
+def _fit_broadcasts(*tables: DataFrame, bulky: bool = False) -> tuple[list[bool], list[bool]]:
+    """Whether each table fits a broadcast as it is, and whether it does when packed for `bulky` rows."""
     limit = (broadcast_capacity if bulky else broadcast_limit)(tables[0].sparkSession)
-    return [False] * len(tables) if limit < 0 else [size <= limit for size in sizes_in_bytes(*tables)]
+    sizes = [0] * len(tables) if limit < 0 else sizes_in_bytes(*tables)
+    return [size <= limit for size in sizes], [bulky and size <= limit * PACKING_GAIN for size in sizes]
 
 
 def fits_broadcast(*tables: DataFrame, bulky: bool = False) -> bool:
@@ -54,7 +60,14 @@ def fits_broadcast(*tables: DataFrame, bulky: bool = False) -> bool:
 
     For a join to `bulky` rows, whose shuffle would cost far more, the limit is the `broadcast_capacity` instead.
     """
-    return all(_fit_broadcasts(*tables, bulky=bulky))
+    fitting, _ = _fit_broadcasts(*tables, bulky=bulky)
+    return all(fitting)
+
+
+def fits_packed(*tables: DataFrame) -> bool:
+    """Whether bulky rows stay where they are in a left `lookup` of one key in each table. This reads each once."""
+    _, fitting = _fit_broadcasts(*tables, bulky=True)
+    return all(fitting)
 
 
 def equi_join(
@@ -76,25 +89,47 @@ class LookupTable:
     how: str = "left"
     null_safe: bool = False
 
+    @property
+    def is_packable(self) -> bool:
+        """Whether the join only adds columns, found by one key."""
+        return self.how == "left" and len(self.on) == 1 and not self.null_safe
+
+
+def _join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join to a table that is broadcast as short arrays, which spares most of a hash table's cost per key."""
+    bucket = f"pmod(xxhash64({key}), {table.count() // PACKED_KEYS + 1})"
+    entries = F.sort_array(F.collect_list(F.struct(*table.columns))).alias("entries")
+    arrays = {f"_packed_{name}": F.col("entries")[name] for name in table.columns}
+    buckets = table.where(F.isnotnull(key)).groupBy(*named(_bucket=bucket)).agg(entries)
+    packed = materialize(buckets.select("_bucket", *named(**arrays)))
+    place = f"int(array_position(_packed_{key}, {key})) - 1"
+    found = {name: F.expr(f"get(_packed_{name}, {place})") for name in table.columns if name != key}
+    joined = rows.join(F.broadcast(packed), F.expr(f"_bucket = {bucket}"), "left")
+    return joined.select("*", *named(**found)).drop(*packed.columns)
+
 
 def lookup_all(rows: DataFrame, tables: Sequence[LookupTable], *, bulky: bool = False) -> DataFrame:
     """Join many `rows` to several tables, each on columns that `rows` already has.
 
     A table that fits is broadcast. A larger one is shuffled, with the hot keys of `rows`, null included,
     salted over several tasks. Either side may be read twice, so pass stored or materialized frames.
-    See `fits_broadcast` for `bulky`.
+    See `fits_broadcast` and `fits_packed` for `bulky`.
     """
     for it in tables:
         # Salts are derived from a hash of the key, and equal numbers of different types hash differently.
         if any(dict(rows.dtypes)[key] != dict(it.table.dtypes)[key] for key in it.on):
             raise TypeError(f"The keys {', '.join(it.on)} must have the same types on both sides")
-    fitting = _fit_broadcasts(*(it.table for it in tables), bulky=bulky)
+    fitting, fitting_packed = _fit_broadcasts(*(it.table for it in tables), bulky=bulky)
+    packed = [it.is_packable and fitting_packed[place] and not fitting[place] for place, it in enumerate(tables)]
 
     def hot_keys_unless_small(place: int) -> HotKeys | None:
-        return None if fitting[place] else HotKeys.find(rows, tables[place].on)
+        return None if fitting[place] or packed[place] else HotKeys.find(rows, tables[place].on)
 
-    joined = rows
-    for it, hot in zip(tables, in_parallel(rows.sparkSession, hot_keys_unless_small, range(len(tables))), strict=True):
+    joined, hot_keys = rows, in_parallel(rows.sparkSession, hot_keys_unless_small, range(len(tables)))
+    for it, is_packed, hot in zip(tables, packed, hot_keys, strict=True):
+        if is_packed:
+            joined = _join_packed(joined, it.table, *it.on)
+            continue
         if hot is None:
             joined = equi_join(joined, F.broadcast(it.table), it.on, it.how, it.null_safe)
             continue

@@ -38,7 +38,7 @@ from tallyhouse.schemas import (
     STAGING_TABLE,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.session import in_parallel, load_session
+from tallyhouse.session import in_long_tasks, in_parallel, load_session
 from tallyhouse.sources.tables import read_lines
 from tallyhouse.storage.layout import MONTH_COLUMN
 from tallyhouse.storage.warehouse import Warehouse
@@ -133,7 +133,7 @@ def load_dimensions(run: Run, analytics: DataFrame) -> Dimensions:
     Keys that will not resolve and stock codes with competing descriptions are only reported.
     """
     if missing := [table for table in DIMENSION_TABLES if not run.has_loaded(table)]:
-        counts = materialize(member_counts(analytics))
+        counts = materialize(member_counts(in_long_tasks(analytics)))
         built = dimensions_from(counts)
         coverage = checks.key_coverage(counts, built)
         products = counts.where(F.col("dimension") == PRODUCT.name).withColumnRenamed("value", "stock_code")
@@ -174,7 +174,7 @@ def load_fact(run: Run, analytics: DataFrame, dimensions: Dimensions, *, cluster
     def fact_checks(fact: DataFrame) -> list[Check]:
         totals = _totals(analytics)
         layers = {table: warehouse.read(table) for table in (CLEANED_TABLE, ANALYTICS_TABLE) if run.has_loaded(table)}
-        violations = constraint_violations({**layers, **dimensions, FACT_TABLE: fact}, WAREHOUSE_RULES)
+        violations = constraint_violations({**layers, **dimensions, FACT_TABLE: in_long_tasks(fact)}, WAREHOUSE_RULES)
         return [*reconciliation(totals, fact), Check(CONSTRAINT_CHECK, violations, "violations = 0", blocking=False)]
 
     if not run.has_loaded(FACT_TABLE):

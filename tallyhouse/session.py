@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can only be chosen before a session starts.
 STARTUP_SETTINGS = {
@@ -40,6 +40,9 @@ FALLBACK_SETTINGS = {"spark.sql.session.timeZone": "UTC", **LINE_SETTINGS, **LAR
 # The most Parquet that one task of a load reads. Lines take some forty times that while they are being sorted.
 LOAD_SPLIT_BYTES = 8 << 20
 
+# The most lines that one task adds up per product or customer. It holds their groups only, and can spill them.
+LONG_TASK_LINES = 16_000_000
+
 # A broadcast table takes about five times its measured size in memory, and a join may hold several.
 HEAP_PER_BROADCAST_BYTE = 32
 
@@ -94,6 +97,15 @@ def task_count(spark: SparkSession, work: float, least_each: int, most_each: int
     return max(1, worthwhile, math.ceil(work / most_each))
 
 
+def in_long_tasks(lines: DataFrame) -> DataFrame:
+    """Stored `lines` in as few tasks as keep every core busy, for adding them up per product or customer.
+
+    A small task meets most members of a large catalogue only once, and so would shuffle a group for nearly every line.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(max(cores, math.ceil(lines.count() / LONG_TASK_LINES)))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative when broadcasts are off."""
     return _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))

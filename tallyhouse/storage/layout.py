@@ -20,6 +20,9 @@ MONTH_COLUMN = "month_key"
 # Version 2 stores ids and times as differences. Row groups are as small as a load's tasks, so that files split.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": str(LOAD_SPLIT_BYTES)}
 
+# Parquet chooses among this many halvings of a megabyte. Its usual five give a file of a few late lines 64 KB a filter.
+_BLOOM_FILTER_SIZES = 11
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -63,6 +66,7 @@ class Layout:
         filtered = [*(f"{name}_upper" for name in self.text_lookups), *self.key_lookups]
         switches = [*(f"enabled#{name}" for name in filtered), "adaptive.enabled"]
         filters = {f"parquet.bloom.filter.{it}": "true" for it in switches}
+        filters |= {f"parquet.bloom.filter.candidates.number#{name}": str(_BLOOM_FILTER_SIZES) for name in filtered}
         return {"partition_by": MONTH_COLUMN, "options": _FILE_OPTIONS | filters}
 
 
