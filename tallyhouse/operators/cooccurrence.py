@@ -11,7 +11,7 @@ Three things keep every task bounded, none of which changes a count:
 - Any other wide basket is cut into pieces, which meet each other in separate tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -35,7 +35,7 @@ WIDE_BASKET = 2_000
 MIN_SHARD_WORK = 200_000
 MAX_SHARD_WORK = 20_000_000
 
-# The packed partners that Python works on at once, however many a shard has.
+# The partners, packed or not, that Python works on at once, however many a batch or a shard has.
 CHUNK_BYTES = 1 << 18
 
 _MASK_BITS = 63
@@ -125,7 +125,7 @@ def _to_varints(numbers: np.ndarray) -> tuple[bytes, np.ndarray]:
 
 def _pack_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each owner in a tile, with its more frequent `partners` as varints of the gaps between their ids."""
-    for tiles in batches:
+    for tiles in _chunks(batches, _tile_bytes):
         partners, owners = tiles["partners"].flatten().to_numpy(), tiles["owners"].flatten()
         partner_tiles, owner_tiles = (pc.list_parent_indices(tiles[it]).to_numpy() for it in ("partners", "owners"))
         ids = owners.field("id").to_numpy()
@@ -145,6 +145,18 @@ def _chunk_starts(sizes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))
 
 
+def _chunks(
+    batches: Iterator[pa.RecordBatch], row_bytes: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise([*_chunk_starts(row_bytes(batch)), len(batch)]):
+            yield batch[start:end]
+
+
+def _tile_bytes(tiles: pa.RecordBatch) -> np.ndarray:
+    return 8 * sum(pc.list_value_length(tiles[it]).to_numpy() for it in ("owners", "partners"))
+
+
 def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All partners in some packed lists, none of them empty, and how many each list holds."""
     packed = np.frombuffer(b"".join(lists.to_pylist()), np.uint8)
@@ -168,28 +180,26 @@ def _count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     # Rows of owners, partners, shared baskets and the count that is needed.
     unfinished = np.empty((4, 0), np.int64)
-    for batch in batches:
-        for start, end in pairwise([*_chunk_starts(pc.binary_length(batch["partners"]).to_numpy()), len(batch)]):
-            chunk = batch[start:end]
-            partners, sizes = _unpacked(chunk["partners"])
-            owners, firsts, places = np.unique(chunk["id"].to_numpy(), return_index=True, return_inverse=True)
-            needed, bits = chunk["needed"].to_numpy()[firsts], int(owners[-1]).bit_length()
-            pairs, shared = np.unique(np.repeat(places << bits, sizes) | partners, return_counts=True)
-            if unfinished.size and unfinished[0, 0] == owners[0]:
-                # The chunk's first owner has place 0, so its pairs are just its partners.
-                _, earlier, counts, _ = unfinished
-                at = np.searchsorted(pairs, earlier)
-                again = pairs.take(at, mode="clip") == earlier
-                shared[at[again]] += counts[again]
-                pairs = np.insert(pairs, at[~again], earlier[~again])
-                shared = np.insert(shared, at[~again], counts[~again])
-            else:
-                yield reaching(unfinished)
-            kept = np.flatnonzero(shared >= np.append(needed[:-1], 0)[pairs >> bits])
-            places = pairs[kept] >> bits
-            counted = np.stack([owners[places], pairs[kept] & (1 << bits) - 1, shared[kept], needed[places]])
-            finished, unfinished = np.hsplit(counted, [np.searchsorted(places, len(owners) - 1)])
-            yield reaching(finished)
+    for chunk in _chunks(batches, lambda batch: pc.binary_length(batch["partners"]).to_numpy()):
+        partners, sizes = _unpacked(chunk["partners"])
+        owners, firsts, places = np.unique(chunk["id"].to_numpy(), return_index=True, return_inverse=True)
+        needed, bits = chunk["needed"].to_numpy()[firsts], int(owners[-1]).bit_length()
+        pairs, shared = np.unique(np.repeat(places << bits, sizes) | partners, return_counts=True)
+        if unfinished.size and unfinished[0, 0] == owners[0]:
+            # The chunk's first owner has place 0, so its pairs are just its partners.
+            _, earlier, counts, _ = unfinished
+            at = np.searchsorted(pairs, earlier)
+            again = pairs.take(at, mode="clip") == earlier
+            shared[at[again]] += counts[again]
+            pairs = np.insert(pairs, at[~again], earlier[~again])
+            shared = np.insert(shared, at[~again], counts[~again])
+        else:
+            yield reaching(unfinished)
+        kept = np.flatnonzero(shared >= np.append(needed[:-1], 0)[pairs >> bits])
+        places = pairs[kept] >> bits
+        counted = np.stack([owners[places], pairs[kept] & (1 << bits) - 1, shared[kept], needed[places]])
+        finished, unfinished = np.hsplit(counted, [np.searchsorted(places, len(owners) - 1)])
+        yield reaching(finished)
     yield reaching(unfinished)
 
 

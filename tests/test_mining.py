@@ -176,6 +176,22 @@ def test_the_memory_for_counting_does_not_grow_with_a_shard():
     assert pairs == 500 * 499 // 2 and peak < 100 * cooccurrence.CHUNK_BYTES
 
 
+def test_the_memory_for_packing_does_not_grow_with_the_baskets_in_a_batch():
+    basket = list(range(1, 41))
+    tile = pa.record_batch({"owners": [[{"id": it, "needed": 1, "part": 0} for it in basket]], "partners": [basket]})
+    [alone], tiles = cooccurrence._pack_partners(iter([tile])), tile.take([0] * 10_000)
+    tracemalloc.start()
+    try:
+        owners = 0
+        for packed in cooccurrence._pack_partners(iter([tiles])):
+            assert packed.equals(alone.take([(owners + it) % len(alone) for it in range(len(packed))]))
+            owners += len(packed)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert owners == 39 * 10_000 and peak < 20 * cooccurrence.CHUNK_BYTES
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
 def test_counts_carry_across_batches_whatever_the_gaps_between_ids(batch_rows):
     chance, ids = random.Random(3), [1, 2, 127, 128, 129, 256, 16_384, 16_512, 2**21, 2**21 + 1, 2**35]
