@@ -12,7 +12,7 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.plans.refresh import read_star
 from tallyhouse.reports import adjustments, business
 from tallyhouse.scratch import materialize
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_long_tasks, in_parallel
 from tallyhouse.storage.warehouse import Warehouse
 
 # The column of each business report whose sum lets a recipient check that they got all of it.
@@ -46,7 +46,8 @@ def business_reports(fact: DataFrame, dimensions: Dimensions) -> dict[str, DataF
 
 def publish_business_reports(warehouse: Warehouse) -> DataFrame:
     """Publish the six business reports from the stored star; return each one's size and control total."""
-    reports = business_reports(*read_star(warehouse))
+    fact, dimensions = read_star(warehouse)
+    reports = business_reports(in_long_tasks(fact), dimensions)
     return stack(
         report.agg(
             *named(report=F.lit(name), row_count="count(*)", control_total=money(f"sum({CONTROL_COLUMNS[name]})"))
